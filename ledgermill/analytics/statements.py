@@ -12,7 +12,7 @@ from ledgermill.operators.ordered import by_ranges
 from ledgermill.operators.relational import lookup
 from ledgermill.sources.current import load_current
 from ledgermill.sources.workspace import output_folder, write_table
-from ledgermill.vocabulary import BALANCE_SHEET, FLOW_STATEMENTS
+from ledgermill.vocabulary import BALANCE_SHEET, FLOW_STATEMENTS, INCOME, KEY_INDICATORS
 
 
 def wide_statements(current: DataFrame) -> DataFrame:
@@ -53,14 +53,21 @@ def export_wide_statements(spark: SparkSession, data_dir: str, out_dir: str | No
     return write_table(ordered, f"{output_folder(spark, 'wide', out_dir)}/wide_statements", "statement")
 
 
+def with_base(lines: DataFrame, current: DataFrame) -> DataFrame:
+    """Add ``base_value``: the report's total assets for balance-sheet lines, its revenue for flows."""
+    report = ["stock_code", "period_end", "currency", "base_statement"]
+    statement = F.col("statement")
+    base_statement = F.when(statement.isin(*FLOW_STATEMENTS), INCOME).otherwise(statement).alias("base_statement")
+    bases = current.where(is_top_line("revenue") | is_top_line("total_assets")).select("*", base_statement)
+    base_values = bases.select(*report, F.col("value").alias("base_value"))
+    return lookup(lines.select("*", base_statement), base_values, report).drop("base_statement")
+
+
 def common_size(current: DataFrame) -> DataFrame:
-    """Balance-sheet lines as shares of total assets, income and cash-flow lines as shares of revenue."""
-    valued = current.where(F.col("statement").isin(BALANCE_SHEET, *FLOW_STATEMENTS) & F.col("value").isNotNull())
-    lines = valued.withColumn("is_flow", F.col("statement") != BALANCE_SHEET)
-    report = ["stock_code", "period_end", "currency", "is_flow"]
-    bases = lines.where(is_top_line("revenue") | is_top_line("total_assets"))
-    based = lookup(lines, bases.select(*report, F.col("value").alias("base_value")), report)
-    return based.select(*FACT_KEY, "value", "base_value", ratio("value", "base_value").alias("base_share"))
+    """Each valued line of the three main statements as a share of its base."""
+    valued = current.where((F.col("statement") != KEY_INDICATORS) & F.col("value").isNotNull())
+    share = ratio("value", "base_value").alias("base_share")
+    return with_base(valued, current).select(*FACT_KEY, "value", "base_value", share)
 
 
 def common_size_statements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,5 +67,10 @@ def clip(number: Column | str, low: float, high: float) -> Column:
     return F.when(number < low, low).when(number > high, high).otherwise(number)
 
 
+def exact_sum(number: Column | str) -> Column:
+    """A sum to six decimal places that, unlike a floating one, does not depend on the order of rows."""
+    return F.try_sum(as_column(number).try_cast("decimal(28, 6)")).cast("double")
+
+
 def _finite(number: Column) -> Column:
     return F.when(F.abs(number) <= sys.float_info.max, number)

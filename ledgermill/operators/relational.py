@@ -55,7 +55,11 @@ def union_batches(*batches: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), batches)
 
 
-def counts_by(rows: DataFrame, column: str, weight: Column | None = None) -> dict:
-    """Row counts for a run report, by a column with a handful of values such as an outcome."""
-    total = F.count("*") if weight is None else F.sum(weight)
-    return dict(sorted(rows.groupBy(column).agg(total).collect(), key=str))
+def run_summary(rows: DataFrame, *by: str) -> DataFrame:
+    """How many rows there are, as ``n_rows``, for each value of some columns."""
+    return rows.groupBy(*by).agg(F.count("*").alias("n_rows"))
+
+
+def counts_by(rows: DataFrame, column: str) -> dict:
+    """A `run_summary` for a run report, by a column with a handful of values such as an outcome."""
+    return dict(sorted(run_summary(rows, column).collect(), key=str))
