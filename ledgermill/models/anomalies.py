@@ -7,10 +7,9 @@ the root mean square of its signals' deviations from them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgermill.analytics.series import yearly_growth
 from ledgermill.analytics.statements import with_base
 from ledgermill.functions.amounts import ratio
 from ledgermill.operators.facts import FACT_KEY, METRIC
@@ -33,13 +32,24 @@ _NORM = ["statement", *METRIC, "signal"]
 
 
 def signals(current: DataFrame) -> DataFrame:
-    """A row per figure and ``signal``, mix or movement, with its ``reading``."""
-    figures = with_base(yearly_growth(current), current).select(
-        *FACT_KEY,
-        F.asinh(ratio("value", "base_value") / _SMALL_SHARE).alias("mix"),
-        F.log(ratio(F.abs("value"), F.abs("prior_value"))).alias("movement"),
+    """A row per figure and ``signal``, mix or movement, with its ``reading``.
+
+    Movement is measured from the closer of the two years before, so that the return to normal after
+    an odd year is not odd as well. A line's first year is measured from the two years after it.
+    """
+    years = Window.partitionBy(*SERIES, "currency", F.month("period_end")).orderBy("period_end")
+
+    def smaller_change(step: int) -> Column:
+        near, far = (F.col("log_size") - F.lag("log_size", n * step).over(years) for n in (1, 2))
+        return F.when(F.abs(far) < F.abs(near), far).otherwise(near)
+
+    moved = (
+        current.withColumn("log_size", F.log(F.abs("value")))
+        .where(F.col("value").isNotNull())
+        .withColumn("movement", F.coalesce(smaller_change(1), smaller_change(-1)))
     )
-    long = figures.unpivot(list(FACT_KEY), ["mix", "movement"], "signal", "reading")
+    mixed = with_base(moved, current).withColumn("mix", F.asinh(ratio("value", "base_value") / _SMALL_SHARE))
+    long = mixed.unpivot(list(FACT_KEY), ["mix", "movement"], "signal", "reading")
     return long.where(F.abs("reading") < float("inf"))
 
 

@@ -18,6 +18,7 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _HIDDEN = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.IGNORECASE)
 _SPAN = re.compile(r"\s*\+?0*([0-9]{1,9})")
+_LONG_ENTITY = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # Most cells are a bare text, perhaps in one wrapper. A run of them is read in one step.
 _PLAIN_CELL = re.compile(r"<(t[dh])>(?:<(span|b)>)?([^<]*+)(?(2)</\2>)</\1>\s*+")
@@ -33,6 +34,11 @@ _BLOCKS = set(_TABLE_LEVEL) | set(
 _MAX_COLSPAN = 1000
 
 
+def _decode(text: str) -> str:
+    """Resolve character entities. Overlong numbers mean the same when cut, and ``int`` refuses them."""
+    return unescape(_LONG_ENTITY.sub(r"&#\1", text)) if "&" in text else text
+
+
 class Element:
     """An element, with the stretch of the page's texts and elements that it encloses."""
 
@@ -40,7 +46,7 @@ class Element:
         self.tag, self.index, self.text_start = tag, index, text_start
         self.end = self.text_end = None
         self.attributes = {
-            name.lower(): unescape(double or single or bare)
+            name.lower(): _decode(double or single or bare)
             for name, double, single, bare in reversed(_ATTRIBUTE.findall(source))
         }
         self.depth = parent.depth + 1 if parent else 0
@@ -141,7 +147,7 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         if text:
-            self.texts.append((unescape(text), self._stack[-1]))
+            self.texts.append((_decode(text), self._stack[-1]))
 
     def _read_raw_text(self, html: str, start: int, tag: str) -> int:
         closing = re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE).search(html, start)
@@ -153,7 +159,7 @@ class Page:
         """Plain cells get no element of their own; their row stands in as the owner of their text."""
         row = self._stack[-1]
         while cell := _PLAIN_CELL.match(html, position):
-            text = unescape(cell[3])
+            text = _decode(cell[3])
             row.parts.append((cell[1], text))
             self.texts.append((text, row))
             position = cell.end()

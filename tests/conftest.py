@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from ledgermill.session import build_session
+from tests.awkward import awkward_tables
 from tests.support import write_tables
 
 
@@ -41,3 +42,13 @@ def make_data(tmp_path):
 @pytest.fixture
 def out_dir(tmp_path):
     return str(tmp_path / "out")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
