@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import sys
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgermill.functions.text import as_column, strip
+from ledgermill.functions.text import as_column
 
 # The CJK unified ideographs, of which units are made, and the units that scale an amount.
 CJK_RANGE = r"一-鿿"
@@ -17,7 +17,7 @@ UNIT_SCALES = {"万": 1e4, "亿": 1e8, "万亿": 1e12}
 PLAIN_AMOUNT = r"^-?[0-9]{1,30}+(?:\.[0-9]++)?+万?亿?\z"
 
 # Spark's cast alone would also take "1d", "0x1p3", "NaN" and "inf".
-_DECIMAL = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_DECIMAL = r"(?U)^\s*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)\s*+\z"
 
 
 def extract_cjk(text: Column | str) -> Column:
@@ -27,8 +27,10 @@ def extract_cjk(text: Column | str) -> Column:
 
 def parse_number(text: Column | str) -> Column:
     """The finite decimal number that is left without the Chinese characters, else null."""
-    rest = strip(F.regexp_replace(text, f"[{CJK_RANGE}]++", ""))
-    return _finite(F.regexp_extract(rest, _DECIMAL, 0).try_cast("double"))
+    # Each step uses the one before only once. Guards with ``when`` would repeat them and make the
+    # generated code too long for the JVM to compile.
+    matches = F.regexp_extract_all(F.regexp_replace(text, f"[{CJK_RANGE}]++", ""), F.lit(_DECIMAL))
+    return F.get(F.array_remove(F.array_remove(matches.cast("array<double>"), math.inf), -math.inf), 0)
 
 
 def scale_by_unit(
@@ -40,19 +42,16 @@ def scale_by_unit(
 
 
 def parse_amount(text: Column | str) -> Column:
-    """The finite value of a printed amount, or null for ``--``, percentages and other text.
+    """The value of a printed amount, or null for ``--``, percentages and other text.
 
-    Plain amounts and the usual non-amounts are settled first, without any rewriting of the text.
+    Plain amounts are settled first, without any rewriting of the text.
     """
     text = as_column(text)
     scale = F.lit(1.0)
     for unit, factor in UNIT_SCALES.items():
         scale = F.when(text.endswith(unit), factor).otherwise(scale)
-    return (
-        F.when(text.rlike(PLAIN_AMOUNT), F.rtrim(text, F.lit("万亿")).try_cast("double") * scale)
-        .when((text == "--") | text.endswith("%"), None)
-        .otherwise(_finite(scale_by_unit(parse_number(text), extract_cjk(text))))
-    )
+    plain = F.rtrim(text, F.lit("万亿")).try_cast("double") * scale
+    return F.when(text.rlike(PLAIN_AMOUNT), plain).otherwise(scale_by_unit(parse_number(text), extract_cjk(text)))
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
@@ -70,7 +69,3 @@ def clip(number: Column | str, low: float, high: float) -> Column:
 def exact_sum(number: Column | str) -> Column:
     """A sum to six decimal places that, unlike a floating one, does not depend on the order of rows."""
     return F.try_sum(as_column(number).try_cast("decimal(28, 6)")).cast("double")
-
-
-def _finite(number: Column) -> Column:
-    return F.when(F.abs(number) <= sys.float_info.max, number)

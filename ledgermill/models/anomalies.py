@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.analytics.statements import with_base
 from ledgermill.functions.amounts import ratio
-from ledgermill.operators.facts import FACT_KEY, METRIC
+from ledgermill.operators.facts import FACT_KEY, METRIC, SERIES
 from ledgermill.operators.ordered import by_ranges
 from ledgermill.operators.relational import lookup
 from ledgermill.sources.current import load_current

@@ -16,7 +16,8 @@ from ledgermill.functions.labels import file_statement, is_top_line
 from ledgermill.functions.periods import fiscal_month, parse_period_end, period_month
 from ledgermill.operators.ordered import by_position
 from ledgermill.operators.relational import last_row, lookup, none_null
-from ledgermill.vocabulary import STATEMENTS
+from ledgermill.sources.workspace import materialize
+from ledgermill.vocabulary import STATEMENTS, TOP_LINES
 
 METRIC = ("metric_group", "metric_name")
 FACT_KEY = ("statement", "stock_code", "period_end", *METRIC)
@@ -49,6 +50,13 @@ def with_normal_code(rows: DataFrame) -> DataFrame:
     return rows.withColumn("stock_code", normalize_code("stock_code"))
 
 
+def of_stocks(rows: DataFrame, stocks: DataFrame, how: str = "semi") -> DataFrame:
+    """The unchanged rows whose normal code is among some stocks' or, for ``how="anti"``, is not."""
+    coded = rows.withColumn("normal_code", normalize_code("stock_code"))
+    wanted = stocks.select(F.col("stock_code").alias("normal_code"))
+    return lookup(coded, wanted, ["normal_code"], how).drop("normal_code")
+
+
 def dedup_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Of the rows of a file that are equal in these columns, keep the first."""
     first = (F.min("row_no").alias("row_no"), F.min_by("written_at", "row_no").alias("written_at"))
@@ -92,8 +100,11 @@ def metric_order(raw: DataFrame) -> DataFrame:
 
 
 def attach_metric_order(facts: DataFrame, order: DataFrame) -> DataFrame:
-    """Give each fact the ``order_index`` that `metric_order` found for its file and metric."""
-    return lookup(facts, order, ["source_file", *METRIC])
+    """Give each fact the ``order_index`` that `metric_order` found for its file and metric.
+
+    The order is stored first. Spark then knows its size, and spares the facts a shuffle if it is small.
+    """
+    return lookup(facts, materialize(order), ["source_file", *METRIC])
 
 
 def clean(raw: DataFrame) -> DataFrame:
@@ -103,7 +114,7 @@ def clean(raw: DataFrame) -> DataFrame:
 
 def keyed(raw: DataFrame, statements: Sequence[str] = STATEMENTS) -> DataFrame:
     """The `typed` rows that have a whole FACT_KEY, and so are versions of some fact."""
-    return typed(raw, statements).where(none_null(*FACT_KEY))
+    return typed(raw.where(none_null("stock_code", *METRIC)), statements).where(none_null("period_end"))
 
 
 def last_writes(versions: DataFrame) -> DataFrame:
@@ -113,8 +124,8 @@ def last_writes(versions: DataFrame) -> DataFrame:
 
 def current(raw: DataFrame, statements: Sequence[str] = STATEMENTS) -> DataFrame:
     """One fact per stock, period and metric: the last write wins, even with a null value."""
-    # Amounts are parsed after the shuffle, for the winners only.
-    winners = last_writes(keyed(raw, statements)).withColumn("value", parse_amount("raw_value"))
+    # The flag is set after the shuffle, where the period and fiscal month are already parsed.
+    winners = flag_annual(last_writes(keyed(raw, statements)))
     return winners.select(*schemas.columns(schemas.CURRENT_FACTS))
 
 
@@ -124,5 +135,7 @@ def top_lines(current_facts: DataFrame, names: Sequence[str], *more: Column) ->
     Figures in different currencies thus never meet. ``more`` are further aggregates of those facts.
     """
     figures = (F.max(F.when(is_top_line(name), F.col("value"))).alias(name) for name in names)
-    wanted = current_facts.where(reduce(operator.or_, map(is_top_line, names)))
+    # The test of the label alone is implied by the others, but it is the one that reaches the scan.
+    has_label = F.col("metric_name").isin([TOP_LINES[name][1] for name in names])
+    wanted = current_facts.where(has_label & reduce(operator.or_, map(is_top_line, names)))
     return wanted.groupBy("stock_code", "period_end", "currency").agg(*figures, *more)

@@ -9,6 +9,7 @@ from ledgermill import schemas
 from ledgermill.functions.amounts import parse_amount
 from ledgermill.operators import facts as fact_ops
 from ledgermill.operators.relational import distinct_keys, lookup, top_rows
+from ledgermill.sources.workspace import materialize
 from ledgermill.vocabulary import INCOME, KEY_INDICATORS
 
 MART_COLUMNS = schemas.columns(schemas.MART)
@@ -81,15 +82,16 @@ def build_mart(
 ) -> DataFrame:
     """The mart of these raw facts. Pass a calendar or a metric order that is already at hand.
 
-    All that is known per stock is joined first, so the facts meet one dimension and lose their
-    interim reports before anything else. They are not compacted, since the last step removes
+    All that is known per stock is joined and stored first, so the facts meet one dimension of known
+    size and lose their interim reports before anything else.
+    They are not compacted, since the last step removes
     repeats anyway.
     """
     calendar = build_calendar(raw) if calendar is None else calendar
     order = fact_ops.metric_order(raw) if order is None else order
     return (
         fact_ops.typed(raw)
-        .transform(join_stock_master, attach_latest_period(listed_names(master), calendar))
+        .transform(join_stock_master, materialize(attach_latest_period(listed_names(master), calendar)))
         .transform(attach_fiscal_calendar)
         .transform(flag_latest)
         .transform(keep_annual_or_latest)

@@ -112,7 +112,7 @@ class LiveMart:
     def _rebuild_stocks(self, number: int, raw: DataFrame, master: DataFrame, arrived: DataFrame) -> DataFrame:
         coded = facts.with_normal_code(raw)
         stocks = materialize(distinct_keys(lookup(coded, arrived, ["source_file"], "semi"), "stock_code"))
-        theirs = lookup(coded, stocks, ["stock_code"], "semi")
+        theirs = facts.of_stocks(raw, stocks)
         calendar = materialize(mart.build_calendar(theirs))
         # Line order is shared by all stocks of a file, so it is taken from their whole files.
         whole_files = lookup(raw, distinct_keys(theirs, "source_file"), ["source_file"], "semi")

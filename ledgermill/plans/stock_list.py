@@ -67,8 +67,8 @@ def stock_name_history(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def unlisted_stock_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stocks that the mart drops for not being on the stock list, and when they were listed."""
-    coded = facts.with_normal_code(load(spark, data_dir, "raw_facts").where(F.col("stock_code").isNotNull()))
-    unlisted = lookup(coded, listed_codes(load(spark, data_dir, "stock_master")), ["stock_code"], "anti")
+    coded = load(spark, data_dir, "raw_facts").where(F.col("stock_code").isNotNull())
+    unlisted = facts.of_stocks(coded, listed_codes(load(spark, data_dir, "stock_master")), "anti")
     dropped = facts.with_types(facts.compact(unlisted)).groupBy("stock_code").agg(
         F.count("*").alias("n_facts"),
         F.countDistinct("source_file").alias("n_files"),

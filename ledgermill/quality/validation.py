@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.amounts import PLAIN_AMOUNT, parse_amount, scale_by_unit
 from ledgermill.functions.codes import normalize_code
+from ledgermill.functions.grids import bind
 from ledgermill.functions.labels import file_statement
 from ledgermill.functions.periods import utc_date
 from ledgermill.functions.text import compatibility_form, remove_spaces
@@ -57,12 +58,17 @@ def quarantine_bad_facts(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def lenient_amount(folded: Column) -> Column:
     """Read an amount in form NFKC, allowing commas, accountants' brackets and all MAGNITUDES."""
-    text = F.translate(remove_spaces(folded), "−,", "-")
-    is_bracketed = text.startswith("(") & text.endswith(")")
-    inner = F.when(is_bracketed, F.substr(text, F.lit(2), F.length(text) - 2)).otherwise(text)
-    number = F.regexp_extract(inner, _LENIENT_AMOUNT, 1).try_cast("double")
-    scaled = scale_by_unit(number, F.regexp_extract(inner, _LENIENT_AMOUNT, 2), MAGNITUDES)
-    return scaled / F.when(inner.endswith("%"), 100).otherwise(1) * F.when(is_bracketed, -1).otherwise(1)
+
+    def read(inner: Column) -> Column:
+        number = F.get(F.regexp_extract_all(inner, F.lit(_LENIENT_AMOUNT)), 0).cast("double")
+        scaled = scale_by_unit(number, F.regexp_extract(inner, _LENIENT_AMOUNT, 2), MAGNITUDES)
+        return scaled / F.when(inner.endswith("%"), 100).otherwise(1)
+
+    def signed(text: Column) -> Column:
+        inner = F.substr(text, F.lit(2), F.length(text) - 2)
+        return F.when(text.startswith("(") & text.endswith(")"), -read(inner)).otherwise(read(text))
+
+    return bind(F.translate(remove_spaces(folded), "−,", "-"), signed)
 
 
 def lost_amounts(raw: DataFrame) -> DataFrame:

@@ -86,7 +86,7 @@ def test_facts_stay_in_the_jvm_and_in_many_partitions(spark, sample_dir, job):
 def test_ratios_read_only_their_lines_and_reduce_before_the_shuffle(spark, sample_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "100000"}):
         plan = plan_of(financial_ratios(spark, sample_dir))
-    assert re.search(r"PushedFilters: .*EqualTo\(metric_name,营业额\)", plan)
+    assert re.search(r"PushedFilters: .*In\(metric_name, \[[^]]*营业额", plan)
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
