@@ -11,7 +11,7 @@ from ledgermill.operators.facts import FACT_KEY, METRIC, SERIES, WRITE_ORDER
 from ledgermill.operators.ordered import by_ranges
 from ledgermill.operators.relational import lookup
 from ledgermill.sources.current import load_current
-from ledgermill.sources.workspace import output_folder, write_table
+from ledgermill.sources.workspace import dropping_intermediates, output_folder, write_table
 from ledgermill.vocabulary import BALANCE_SHEET, FLOW_STATEMENTS, INCOME, KEY_INDICATORS
 
 
@@ -47,6 +47,7 @@ def wide_statements(current: DataFrame) -> DataFrame:
     )
 
 
+@dropping_intermediates()
 def export_wide_statements(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild readable statements from the long store: one output per type, by stock and line."""
     ordered = wide_statements(load_current(spark, data_dir)).orderBy("statement", "stock_code", "line_idx")

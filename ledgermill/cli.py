@@ -14,7 +14,7 @@ from ledgermill.models import anomalies, chart, fetching, imputation, outlook, p
 from ledgermill.plans import audit, chain, crawl, ingest, mart, recrawl, stock_list, store
 from ledgermill.quality import completeness, consistency, validation
 from ledgermill.session import build_session
-from ledgermill.sources.workspace import drop_intermediates
+from ledgermill.sources.workspace import dropping_intermediates
 from ledgermill.stages import crawl as crawl_stages
 from ledgermill.stages import ingest as ingest_stages
 from ledgermill.stages import mart as mart_stages
@@ -73,12 +73,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("ledgermill").setLevel(logging.INFO)
     spark = build_session()
-    try:
+    with dropping_intermediates():
         result = job(spark, **arguments)
         if save_to:
             result.write.parquet(save_to)
             result = spark.read.parquet(save_to)
         if n_shown:
             result.show(n_shown)
-    finally:
-        drop_intermediates(spark)

@@ -1,4 +1,4 @@
-"""Fixed-size summaries of sets of rows, so that no set has to be gathered in one place."""
+"""Fixed-size stand-ins for texts and sets of rows, so that neither has to be shuffled or gathered."""
 
 from __future__ import annotations
 
@@ -6,9 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def fingerprint(*columns: Column | str) -> list[Column]:
+    """128 bits, as two integers, that stand in for non-null values in a shuffle."""
+    return [F.xxhash64(F.lit(seed), *columns).alias(f"half_{seed}") for seed in (1, 2)]
+
+
 def set_fingerprint(*columns: str) -> Column:
     """An aggregate of 128 bits and a count that tells sets of distinct, non-null rows apart."""
-    halves = (F.bit_xor(F.xxhash64(F.lit(seed), *columns)).alias(f"half_{seed}") for seed in (1, 2))
+    halves = (F.bit_xor(half).alias(f"half_{number}") for number, half in enumerate(fingerprint(*columns)))
     return F.struct(*halves, F.count("*").alias("size"))
 
 

@@ -36,7 +36,7 @@ def clean_cell(text: Column) -> Column:
         is_number = cell.contains(",") & cell.rlike(_GROUPED_NUMBER)
         return F.when(is_number, F.replace(cell, F.lit(","))).otherwise(null_if_missing(cell))
 
-    return bind(collapse_spaces(text), tidy)
+    return F.when(text.rlike(r"(?U)[\s,]"), bind(collapse_spaces(text), tidy)).otherwise(null_if_missing(text))
 
 
 def flatten_header(header_rows: Column, body_rows: Column) -> Column:

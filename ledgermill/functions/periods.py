@@ -22,7 +22,9 @@ _SECONDS_PER_DAY = 86_400
 def parse_period_end(period_raw: Column | str) -> Column:
     """The date of a ``YY-M-D`` text; null for any other form and for days that do not exist."""
     period_raw = as_column(period_raw)
-    well_formed = period_raw.rlike(r"^[0-9]{2}-[0-9]{1,2}-[0-9]{1,2}\z")
+    # Nearly all periods are quarter ends, which need no pattern match.
+    is_quarter_end = F.substr(period_raw, F.lit(3)).isin("-03-31", "-06-30", "-09-30", "-12-31")
+    well_formed = is_quarter_end | period_raw.rlike(r"^[0-9]{2}-[0-9]{1,2}-[0-9]{1,2}\z")
     return F.when(well_formed, F.concat(F.lit(CENTURY), period_raw).try_cast("date"))
 
 

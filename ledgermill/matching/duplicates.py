@@ -1,7 +1,8 @@
 """Pairs of stocks that show nearly the same report.
 
-Identical reports are folded into one original first. MinHash bands then propose pairs of originals,
-each proposal is measured exactly, and only pairs that qualify are unfolded to their copies.
+One pass gives each report its MinHash bands, and only the few that share a band go further. Of
+those, identical reports are folded into one original. The bands propose pairs of originals, each
+proposal is measured exactly, and only pairs that qualify are unfolded to their copies.
 """
 
 from __future__ import annotations
@@ -26,19 +27,24 @@ N_BANDS, BAND_SIZE = 16, 5
 # The most reports that one report meets under one join key.
 TILE_SIZE = 64
 
+_STRETCH_BITS = 16
 _REPORT = ["period_end", "stock_code"]
 _ITEM = ["statement", "metric_name", "raw_value"]
 
 
 def similar_reports(current: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     """The pairs of reports of one period whose items have a Jaccard similarity of MIN_SIMILARITY."""
-    items = materialize(current.where(F.col("value").isNotNull()).select(*_REPORT, *_ITEM).distinct())
-    reports = (
-        items.withColumn("item", F.xxhash64(*_ITEM))
-        .groupBy(*_REPORT)
-        .agg(set_fingerprint(*_ITEM).alias("content"), minhash_bands("item", N_BANDS, BAND_SIZE).alias("bands"))
-        .where(F.col("content.size") >= MIN_REPORT_ITEMS)
-    )
+    stretch = F.xxhash64("source_file", F.shiftright("row_no", _STRETCH_BITS)).alias("stretch")
+    valued = materialize(current.where(F.col("value").isNotNull()).select(*_REPORT, *_ITEM, stretch))
+    # A partial signature is far larger than an item, so items are brought together first: by the
+    # stretch of the file they came from, which holds all of a usual table but is bounded for any.
+    gathered = valued.withColumn("item", F.xxhash64(*_ITEM)).repartition(*_REPORT, "stretch")
+    signed = materialize(gathered.groupBy(*_REPORT).agg(minhash_bands("item", N_BANDS, BAND_SIZE).alias("bands")))
+    suspects = materialize(_shared_bands(signed).select(*_REPORT).distinct())
+
+    items = materialize(lookup(valued, suspects, _REPORT, "semi").distinct())
+    contents = items.groupBy(*_REPORT).agg(set_fingerprint(*_ITEM).alias("content"))
+    reports = contents.where(F.col("content.size") >= MIN_REPORT_ITEMS).join(signed, _REPORT)
     copies = materialize(_in_tiles(reports, ["period_end", "content"], tile_size))
     originals = copies.where(F.col("stock_code") == F.col("first_stock"))
 
@@ -73,18 +79,23 @@ def _in_tiles(members: DataFrame, keys: Sequence[str], tile_size: int) -> DataFr
     return sized.withColumn("tile", F.pmod(F.xxhash64("stock_code"), "n_tiles"))
 
 
+def _shared_bands(reports: DataFrame) -> DataFrame:
+    """Each report's bands that other reports have too, as a ``bucket`` with its ``count`` of reports."""
+    banded = reports.select(*_REPORT, F.explode("bands").alias("bucket"))
+    crowds = banded.groupBy("period_end", "bucket").count().where("count > 1")
+    return lookup(banded, crowds, ["period_end", "bucket"], "inner")
+
+
 def _propose(originals: DataFrame, items: DataFrame, tile_size: int) -> DataFrame:
     """Pairs of originals that share a band, or a rare item where a band is crowded.
 
     Lines that many companies have in common can put them all in one band although no two are alike.
     """
-    banded = originals.select(*_REPORT, F.explode("bands").alias("bucket"))
-    crowds = banded.groupBy("period_end", "bucket").count().where("count > 1")
-    sharing = materialize(lookup(banded, crowds, ["period_end", "bucket"], "inner"))
+    sharing = materialize(_shared_bands(originals))
     buckets, crowded = (sharing.where(test) for test in (F.col("count") <= tile_size, F.col("count") > tile_size))
     buckets = buckets.withColumns({"n_tiles": F.lit(1).cast("long"), "tile": F.lit(0).cast("long")})
     if not crowded.isEmpty():
-        rare = _rarest_items(lookup(items, crowded.select(*_REPORT), _REPORT, "semi"))
+        rare = _rarest_items(lookup(items, crowded.select(*_REPORT).distinct(), _REPORT, "semi"))
         buckets = union_batches(buckets, _in_tiles(rare, ["period_end", "bucket"], tile_size))
     every_tile = F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)).alias("tile")
     first = buckets.select("period_end", "bucket", every_tile, F.col("stock_code").alias("stock_a"))
@@ -105,9 +116,8 @@ def _rarest_items(items: DataFrame) -> DataFrame:
 
 def _count_shared(pairs: DataFrame, items: DataFrame) -> DataFrame:
     of_first = lookup(items.withColumnRenamed("stock_code", "stock_a"), pairs, ["period_end", "stock_a"], "inner")
-    second = ["period_end", "stock_b"]
-    of_second = lookup(items.withColumnRenamed("stock_code", "stock_b"), pairs.select(*second), second, "semi")
-    shared = lookup(of_first, of_second, [*second, *_ITEM], "semi")
+    of_second = items.withColumnRenamed("stock_code", "stock_b")
+    shared = lookup(of_first, of_second, ["period_end", "stock_b", *_ITEM], "semi")
     return shared.groupBy(*pairs.columns).agg(F.count("*").alias("n_shared"))
 
 

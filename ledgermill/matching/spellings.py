@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermill.functions.fingerprints import fingerprint
 from ledgermill.functions.text import fold_label
 from ledgermill.operators import facts
 from ledgermill.operators.components import connected_by_keys
@@ -16,27 +17,30 @@ from ledgermill.sources.workspace import materialize
 MIN_FUZZY_LENGTH = 5
 
 
-def gap_patterns(forms: DataFrame) -> DataFrame:
-    """Each ``form`` with a gap in place of one character, or between two, as a digest in ``pattern``.
+def patterns(labels: DataFrame) -> DataFrame:
+    """Each label's ``form`` as it is and, if long enough, with a gap for or before each character.
 
-    Two forms are one edit apart exactly if they share a pattern, so no pairs have to be compared.
-    The gap is a space, which a folded form never contains.
+    Two forms are at most one edit apart exactly if they share such a pattern, so no pairs have to
+    be compared. The gap is a space, which a folded form never contains.
     """
-    places = forms.withColumn("at", F.explode(F.sequence(F.lit(1), F.length("form") + 1)))
-    gapped = (F.overlay("form", F.lit(" "), F.col("at"), width) for width in (0, 1))
-    digests = F.array(*(F.unhex(F.sha2(text, 224)) for text in gapped))
-    return places.select(*forms.columns, F.explode(F.array_distinct(digests)).alias("pattern"))
+    at, length = F.col("at"), F.length("form")
+    last_gap = F.when(length >= MIN_FUZZY_LENGTH, length + 1).otherwise(0)
+    widths = F.when(at.between(1, length), F.lit([0, 1])).otherwise(F.lit([0]))
+    pattern = F.when(at == 0, F.col("form")).otherwise(F.overlay("form", F.lit(" "), at, F.col("width")))
+    gaps = labels.withColumn("at", F.explode(F.sequence(F.lit(0), last_gap))).withColumn("width", F.explode(widths))
+    return gaps.select("label_id", *fingerprint("statement", pattern))
 
 
 def label_groups(raw: DataFrame) -> DataFrame:
     """Each label with the most used label of its group of spellings, and that group's size."""
-    usage = facts.keyed(raw).groupBy("statement", "metric_name").agg(F.countDistinct("stock_code").alias("n_stocks"))
-    folded = usage.withColumn("form", fold_label("metric_name"))
-    labels = materialize(folded.withColumn("spelling", F.sha2(F.concat_ws(" ", "statement", "form"), 224)))
-
-    forms = labels.where(F.length("form") >= MIN_FUZZY_LENGTH).select("statement", "form", "spelling")
-    linked = connected_by_keys(gap_patterns(forms), ["pattern", "statement"], "spelling")
-    grouped = lookup(labels, linked, ["spelling"]).withColumn("root", F.coalesce("root", "spelling"))
+    n_stocks = F.countDistinct("stock_code").alias("n_stocks")
+    usage = facts.keyed(raw).groupBy("statement", "metric_name").agg(n_stocks)
+    identity = {"form": fold_label("metric_name"), "label_id": F.monotonically_increasing_id()}
+    labels = materialize(usage.withColumns(identity))
+
+    keys = patterns(labels)
+    linked = connected_by_keys(keys, keys.drop("label_id").columns, "label_id")
+    grouped = labels.join(linked, "label_id", "left").withColumn("root", F.coalesce("root", "label_id"))
     groups = grouped.groupBy("root").agg(
         F.min_by("metric_name", F.struct(-F.col("n_stocks"), "metric_name")).alias("main_label"),
         F.count("*").alias("n_labels"),

@@ -14,7 +14,7 @@ from ledgermill.functions.text import remove_spaces
 from ledgermill.operators.facts import METRIC, keyed
 from ledgermill.operators.relational import lookup, top_rows
 from ledgermill.sources.tables import load
-from ledgermill.sources.workspace import materialize, output_folder, write_table
+from ledgermill.sources.workspace import dropping_intermediates, materialize, output_folder, write_table
 
 # A line is standard if this share of the companies with such a statement print it, and at least so
 # many. The chart is thus never longer than four average statements.
@@ -85,6 +85,7 @@ def map_to_chart(printed: DataFrame, chart: DataFrame) -> DataFrame:
     return labelled.select(*usage.columns, "role", "account_no", "standard_group", "standard_name", "confidence")
 
 
+@dropping_intermediates()
 def standardize_line_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn and store one chart of accounts, and map every company's line labels onto it."""
     out = output_folder(spark, "chart", out_dir)

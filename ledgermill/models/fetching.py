@@ -15,7 +15,7 @@ from ledgermill.operators.facts import with_normal_code
 from ledgermill.operators.ordered import by_position
 from ledgermill.operators.relational import lookup, none_null
 from ledgermill.sources.tables import load
-from ledgermill.sources.workspace import materialize, output_folder, report, write_table
+from ledgermill.sources.workspace import dropping_intermediates, materialize, output_folder, report, write_table
 
 # A proxy or stock is judged as if it also had this many attempts of average luck.
 PRIOR_ATTEMPTS = 5
@@ -63,6 +63,7 @@ def proxy_and_stock_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return blame_effects(load(spark, data_dir, "fetch_attempts"))
 
 
+@dropping_intermediates()
 def learn_fetch_success(attempts: DataFrame, probes: DataFrame, model_dir: str) -> None:
     """Store the track records of proxies and stocks, and a logistic model that weighs them.
 
@@ -112,8 +113,8 @@ def predict_fetch_success(
 
 
 def _labelled(attempts: DataFrame) -> DataFrame:
-    judged = attempts.withColumn("succeeded", succeeded().cast("int"))
-    return with_normal_code(delivered_once(judged, "run_id", "proxy", "stock_code", "attempt_no", "succeeded"))
+    assessed = attempts.withColumn("succeeded", succeeded().cast("int"))
+    return with_normal_code(delivered_once(assessed, "run_id", "proxy", "stock_code", "attempt_no", "succeeded"))
 
 
 def _with_features(attempts: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from ledgermill.models.fitting import median_errors
 from ledgermill.operators.facts import METRIC
 from ledgermill.operators.relational import lookup
 from ledgermill.sources.current import load_current
-from ledgermill.sources.workspace import materialize, output_folder, report, write_table
+from ledgermill.sources.workspace import dropping_intermediates, materialize, output_folder, report, write_table
 from ledgermill.vocabulary import BALANCE_SHEET, SUBTOTAL_SUFFIX
 
 # A log distance from a line's median beyond this is a misprinted magnitude, not a movement.
@@ -56,6 +56,7 @@ def estimate_blanks(sheets: DataFrame, hidden: Column) -> DataFrame:
     return lookup(targets, sums, [*_SHEET, "sum_name"]).select(*_SHEET, *METRIC, "value", estimate, "baseline")
 
 
+@dropping_intermediates()
 def impute_missing_amounts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, hide_every: int = 10
 ) -> DataFrame:

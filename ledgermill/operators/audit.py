@@ -66,5 +66,5 @@ def audit_by_types(raw: DataFrame, log: DataFrame, master: DataFrame) -> DataFra
     """The strict audit: the ``missing`` types of every listed stock, even one without any facts."""
     coverage = listed_codes(master).join(statement_coverage(raw), "stock_code", "left")
     missing = statements_where(lambda name: F.coalesce(name, F.lit(0)) == 0).alias("missing")
-    judged = select_refetch(coverage.select("stock_code", missing), with_normal_code(parse_failures(log)))
-    return judged.withColumn("refetch", F.col("refetch") & (F.size("missing") > 0))
+    assessed = select_refetch(coverage.select("stock_code", missing), with_normal_code(parse_failures(log)))
+    return assessed.withColumn("refetch", F.col("refetch") & (F.size("missing") > 0))

@@ -76,7 +76,7 @@ def work_lists(stocks: DataFrame, url_template: str, size: int = BATCH_SIZE) ->
 def attempt_outcomes(
     attempts: DataFrame, item: Sequence[str], budget: Column | int, *more: Column
 ) -> DataFrame:
-    """Judge each item by its attempts within the retry budget, adding ``more`` aggregates of them.
+    """Rate each item by its attempts within the retry budget, adding ``more`` aggregates of them.
 
     ``outcome`` is ok after a success, exhausted if the last allowed attempt was made, else pending.
     """
@@ -99,7 +99,7 @@ def probe_outcomes(probes: DataFrame) -> DataFrame:
     return attempt_outcomes(probes.where(F.col("attempt_no") >= 1), ["proxy"], PROBE_PASSES)
 
 
-def judge_proxies(proxy_list: DataFrame, probes: DataFrame) -> DataFrame:
+def listed_proxy_outcomes(proxy_list: DataFrame, probes: DataFrame) -> DataFrame:
     """Each listed proxy's outcome over both test passes, and the pass in which it first worked."""
     entries = list_entries(proxy_list, PROXY_LIST_PREAMBLE)
     listed = entries.groupBy(F.col("line").alias("proxy")).agg(F.min("line_no").alias("line_no"))
@@ -112,7 +112,7 @@ def judge_proxies(proxy_list: DataFrame, probes: DataFrame) -> DataFrame:
     )
 
 
-def judge_fetches(attempts: DataFrame) -> DataFrame:
+def stock_fetch_outcomes(attempts: DataFrame) -> DataFrame:
     """Each stock's outcome in each crawl run. A run may try once per proxy in its pool."""
     needed = ("run_id", "stock_code", "attempt_no", "pool_size", "proxy", "status", "error")
     once = with_normal_code(delivered_once(attempts.where(F.col("stock_code").isNotNull()), *needed))

@@ -100,16 +100,16 @@ def metric_order(raw: DataFrame) -> DataFrame:
 
 
 def attach_metric_order(facts: DataFrame, order: DataFrame) -> DataFrame:
-    """Give each fact the ``order_index`` that `metric_order` found for its file and metric.
-
-    The order is stored first. Spark then knows its size, and spares the facts a shuffle if it is small.
-    """
-    return lookup(facts, materialize(order), ["source_file", *METRIC])
+    """Give each fact the ``order_index`` that `metric_order` found for its file and metric."""
+    return lookup(facts, order, ["source_file", *METRIC])
 
 
 def clean(raw: DataFrame) -> DataFrame:
-    """Compacted facts with dates, fiscal months, scaled amounts and statement order."""
-    return attach_metric_order(with_types(compact(raw)), metric_order(raw)).select(*CLEAN_COLUMNS)
+    """Compacted facts with dates, fiscal months, scaled amounts and statement order.
+
+    The order is stored first. Spark then knows its size, and spares the facts a shuffle if it is small.
+    """
+    return attach_metric_order(with_types(compact(raw)), materialize(metric_order(raw))).select(*CLEAN_COLUMNS)
 
 
 def keyed(raw: DataFrame, statements: Sequence[str] = STATEMENTS) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.operators.facts import with_normal_code
-from ledgermill.operators.relational import last_row, top_rows
+from ledgermill.operators.relational import last_row, none_null, top_rows
 from ledgermill.sources.html_tables import extract_html_tables
 from ledgermill.vocabulary import STOCK_LIST_HEADERS
 
@@ -37,8 +37,8 @@ def listing_rows(read: DataFrame) -> DataFrame:
 
 
 def extract_stock_listing(pages: DataFrame) -> DataFrame:
-    """The securities of stored listing pages that have a code, with that code in normal form."""
-    return with_normal_code(listing_rows(read_listing_pages(pages)).where(F.col("stock_code").isNotNull()))
+    """The securities of stored listing pages, with their codes in normal form."""
+    return with_normal_code(listing_rows(read_listing_pages(pages)))
 
 
 def snapshots(listing: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def first_entries(master: DataFrame) -> DataFrame:
 def merge_listing(names_by_date: DataFrame, master: DataFrame) -> DataFrame:
     """Compare the newest of the `snapshots` with a stock list: insert, delist, rename or keep."""
     newest = names_by_date.where(F.col("crawl_date") == names_by_date.agg(F.max("crawl_date")).scalar())
-    listed = newest.withColumnRenamed("stock_name", "new_name")
+    listed = newest.where(none_null("stock_code")).withColumnRenamed("stock_name", "new_name")
     known = first_entries(master).select("list_pos", "stock_code", F.col("stock_name").alias("old_name"))
     new_name = F.col("new_name")
     action = (
@@ -79,8 +79,9 @@ def name_history(names_by_date: DataFrame) -> DataFrame:
 
     A code has at most one row per calendar day, which bounds the windows and the list of dates.
     """
-    dates = names_by_date.agg(F.sort_array(F.collect_set("crawl_date"))).scalar()
-    numbered = names_by_date.withColumn("snapshot", F.array_position(dates, F.col("crawl_date")))
+    sightings = names_by_date.where(none_null("stock_code"))
+    dates = sightings.agg(F.sort_array(F.collect_set("crawl_date"))).scalar()
+    numbered = sightings.withColumn("snapshot", F.array_position(dates, F.col("crawl_date")))
     # Snapshot number minus sighting number stays the same exactly as long as no snapshot is skipped.
     sighting = F.row_number().over(Window.partitionBy("stock_code", "stock_name").orderBy("snapshot"))
     runs = (

@@ -83,15 +83,15 @@ def build_mart(
     """The mart of these raw facts. Pass a calendar or a metric order that is already at hand.
 
     All that is known per stock is joined and stored first, so the facts meet one dimension of known
-    size and lose their interim reports before anything else.
-    They are not compacted, since the last step removes
-    repeats anyway.
+    size and lose their interim reports before anything else. They are not compacted, since the last
+    step removes repeats anyway.
     """
     calendar = build_calendar(raw) if calendar is None else calendar
-    order = fact_ops.metric_order(raw) if order is None else order
+    order = materialize(fact_ops.metric_order(raw)) if order is None else order
+    stocks = materialize(attach_latest_period(listed_names(master), calendar))
     return (
         fact_ops.typed(raw)
-        .transform(join_stock_master, materialize(attach_latest_period(listed_names(master), calendar)))
+        .transform(join_stock_master, stocks)
         .transform(attach_fiscal_calendar)
         .transform(flag_latest)
         .transform(keep_annual_or_latest)
@@ -110,14 +110,6 @@ def preview(mart: DataFrame, n: int = 5) -> DataFrame:
     return top_rows(mart, ["statement"], _published_order(), n, "row_rank")
 
 
-def changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The distinct rows that only one of two marts has, with the ``action`` that leads to the new."""
-    sides = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
-    action = F.when(F.bool_and("is_new"), "insert").when(~F.bool_or("is_new"), "delete")
-    compared = sides.groupBy(*MART_COLUMNS).agg(action.alias("action"))
-    return compared.where(F.col("action").isNotNull()).select("action", *MART_COLUMNS)
-
-
 def _published_order() -> list[Column]:
     within_report = map(F.asc_nulls_last, ("order_index", *fact_ops.METRIC, "raw_value"))
     return [F.asc_nulls_last("stock_code"), F.desc_nulls_last("period_end"), *within_report]

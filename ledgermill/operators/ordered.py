@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.functions.text import as_column
-from ledgermill.operators.relational import lookup, union_batches
+from ledgermill.operators.relational import union_batches
 from ledgermill.sources.workspace import materialize
 
-# Amounts are cut into this many blocks per doubling, so a block spans about two per cent.
-_BLOCKS_PER_DOUBLING = 32
+# Amounts are cut into this many blocks per doubling, so a block spans about nine per cent.
+_BLOCKS_PER_DOUBLING = 8
 _SMALLEST_EXPONENT = -1075
 
 
@@ -37,28 +37,28 @@ class SplitWindow:
         combine: Callable[[str], Column],
         value: Column,
         include_own: bool = True,
+        overall: str | None = None,
     ) -> DataFrame:
-        """Add column ``name``: ``combine`` (sum, min or max) of ``value`` over the rows so far."""
+        """Add column ``name``: ``combine`` (sum, min or max) of ``value`` over the rows so far.
+
+        ``overall`` names a second column for the same aggregate over the whole group.
+        """
         own = rows.withColumns({"_block": as_column(self.block), "_value": value})
-        earlier_blocks = Window.partitionBy(*self.keys).orderBy("_block")
-        carried = combine("_value").over(earlier_blocks.rowsBetween(Window.unboundedPreceding, -1))
-        seeds = (
-            own.groupBy(*self.keys, "_block")
-            .agg(combine("_value").alias("_value"))
-            .withColumns({"_value": carried, "_is_seed": F.lit(True)})
-            .where(F.col("_value").isNotNull())
-        )
+        group = Window.partitionBy(*self.keys)
+        earlier_blocks = group.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
         so_far = (
             Window.partitionBy(*self.keys, "_block")
             .orderBy(F.desc_nulls_last("_is_seed"), *self.order)
             .rowsBetween(Window.unboundedPreceding, 0 if include_own else -1)
         )
-        return (
-            union_batches(own, seeds)
-            .withColumn(name, combine("_value").over(so_far))
-            .where(F.col("_is_seed").isNull())
-            .drop("_block", "_value", "_is_seed")
-        )
+        carried = {"_value": combine("_value").over(earlier_blocks), "_is_seed": F.lit(True)}
+        results = {name: combine("_value").over(so_far)}
+        if overall:
+            carried[overall] = combine("_value").over(group)
+            results[overall] = F.first(overall).over(so_far)
+        seeds = own.groupBy(*self.keys, "_block").agg(combine("_value").alias("_value")).withColumns(carried)
+        seeded = union_batches(own, seeds if overall else seeds.where(F.col("_value").isNotNull()))
+        return seeded.withColumns(results).where(F.col("_is_seed").isNull()).drop("_block", "_value", "_is_seed")
 
     def number(self, rows: DataFrame, name: str) -> DataFrame:
         """Add column ``name``: the row's position in its group, from 1."""
@@ -91,10 +91,8 @@ def value_positions(rows: DataFrame, keys: Sequence[str], value: str) -> DataFra
     tallies = rows.where(amount.isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("n_equal"))
     size = F.floor((F.log2(F.abs(amount)) - _SMALLEST_EXPONENT) * _BLOCKS_PER_DOUBLING)
     window = SplitWindow(keys, [value], F.signum(amount) * F.coalesce(size, F.lit(0)))
-    sizes = tallies.groupBy(*keys).agg(F.sum("n_equal").alias("n_values"))
-    placed = window.running(tallies, "n_up_to", F.sum, F.col("n_equal"))
-    n_below = (F.col("n_up_to") - F.col("n_equal")).alias("n_below")
-    return lookup(placed.select(*keys, value, n_below, "n_equal"), sizes, keys)
+    placed = window.running(tallies, "n_up_to", F.sum, F.col("n_equal"), overall="n_values")
+    return placed.select(*keys, value, (F.col("n_up_to") - F.col("n_equal")).alias("n_below"), "n_equal", "n_values")
 
 
 def exact_median(value: str) -> Column:

@@ -55,6 +55,14 @@ def union_batches(*batches: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), batches)
 
 
+def changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The distinct rows that only one of two tables has, with the ``action`` that leads to the new."""
+    sides = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    action = F.when(F.bool_and("is_new"), "insert").when(~F.bool_or("is_new"), "delete")
+    compared = sides.groupBy(*new.columns).agg(action.alias("action"))
+    return compared.where(F.col("action").isNotNull()).select("action", *new.columns)
+
+
 def run_summary(rows: DataFrame, *by: str) -> DataFrame:
     """How many rows there are, as ``n_rows``, for each value of some columns."""
     return rows.groupBy(*by).agg(F.count("*").alias("n_rows"))

@@ -33,7 +33,7 @@ def version_history(raw: DataFrame) -> DataFrame:
     writes = facts.keyed(raw).select(*FACT_KEY, *WRITE_ORDER, F.struct(*READING).alias("reading"))
     differ = (F.min("reading") != F.max("reading")).alias("differ")
     restated = writes.groupBy(*FACT_KEY).agg(differ).where("differ")
-    ordered, window = by_ranges(lookup(writes, restated, FACT_KEY, "semi"), FACT_KEY, WRITE_ORDER)
+    ordered, window = by_ranges(materialize(lookup(writes, restated, FACT_KEY, "semi")), FACT_KEY, WRITE_ORDER)
 
     compared = window.running(ordered, "before", F.max, F.struct(*WRITE_ORDER, "reading"), include_own=False)
     changes = compared.where(~F.col("reading").eqNullSafe(F.col("before.reading")))

@@ -9,9 +9,10 @@ from ledgermill.operators.relational import counts_by
 from ledgermill.sources.statement_files import scan_fact_store
 from ledgermill.sources.tables import load, table_path
 from ledgermill.sources.text_files import scan_lines, write_line_log
-from ledgermill.sources.workspace import output_folder, report, write_table
+from ledgermill.sources.workspace import dropping_intermediates, output_folder, report, write_table
 
 
+@dropping_intermediates()
 def audit_store(spark: SparkSession, fact_store: str, failure_log: str, out_dir: str) -> DataFrame:
     """Write the incomplete stocks of a fact store, and the codes worth fetching again as text."""
     audited = audit.audit_by_files(scan_fact_store(spark, fact_store), scan_lines(spark, failure_log))

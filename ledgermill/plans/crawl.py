@@ -9,7 +9,7 @@ from ledgermill.operators import crawl
 from ledgermill.operators.relational import counts_by
 from ledgermill.sources.tables import load
 from ledgermill.sources.text_files import write_line_log
-from ledgermill.sources.workspace import output_folder, report, write_table
+from ledgermill.sources.workspace import dropping_intermediates, output_folder, report, write_table
 
 # Where the crawl stands unless the caller says otherwise, and the address of a company's page.
 LAST_CRAWLED_CODE = "08426"
@@ -17,10 +17,10 @@ PAGE_URL_TEMPLATE = "https://reports.example/statements?code={code}"
 
 
 def validate_proxies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Judge a downloaded proxy list by two passes of stored probes, and save the working proxies."""
+    """Sort a downloaded proxy list by two passes of stored probes, and save the working proxies."""
     out = output_folder(spark, "proxies", out_dir)
-    judged = crawl.judge_proxies(load(spark, data_dir, "proxy_list"), load(spark, data_dir, "proxy_probes"))
-    proxies = write_table(judged, f"{out}/proxy_outcomes")
+    assessed = crawl.listed_proxy_outcomes(load(spark, data_dir, "proxy_list"), load(spark, data_dir, "proxy_probes"))
+    proxies = write_table(assessed, f"{out}/proxy_outcomes")
     valid = proxies.where(F.col("outcome") == crawl.OK).orderBy("ok_pass", "line_no")
     write_line_log(valid, "proxy", f"{out}/valid_proxies")
 
@@ -32,6 +32,7 @@ def validate_proxies(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return proxies
 
 
+@dropping_intermediates()
 def plan_fetch_batches(
     spark: SparkSession,
     data_dir: str,
@@ -54,7 +55,7 @@ def read_work_list(spark: SparkSession, out_dir: str, batch_no: int) -> DataFram
 
 def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each stock of each run was fetched, used up its retries or was left unfinished."""
-    return crawl.judge_fetches(load(spark, data_dir, "fetch_attempts"))
+    return crawl.stock_fetch_outcomes(load(spark, data_dir, "fetch_attempts"))
 
 
 def proxy_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,9 @@ from ledgermill.operators.facts import PRINTED_COLUMNS
 from ledgermill.operators.relational import counts_by
 from ledgermill.sources.statement_files import accepted_facts, scan_statement_csv
 from ledgermill.sources.stores import BatchTable, batch_folder
-from ledgermill.sources.tables import load, read_parquet, table_path
+from ledgermill.sources.tables import load, read_parquet, spread, table_path
 from ledgermill.sources.text_files import write_line_log
-from ledgermill.sources.workspace import materialize, output_folder, report, write_table
+from ledgermill.sources.workspace import dropping_intermediates, materialize, output_folder, report, write_table
 from ledgermill.vocabulary import FUND_PAGE, PAGE_NOT_FOUND, RETRIES_EXCEEDED
 
 
@@ -37,10 +37,12 @@ class CrawlOutput:
         return self.facts.write(number, pages.pages_to_files(read, f"pages_{number:08d}"))
 
 
+@dropping_intermediates()
 def ingest_pages(spark: SparkSession, stored_pages: str, out_dir: str) -> DataFrame:
     """Append the facts and failures of a Parquet table of pages to a `CrawlOutput`."""
     output = CrawlOutput(spark, out_dir)
-    read = materialize(pages.read_pages(read_parquet(spark, stored_pages, schemas.TABLES["statement_pages"])))
+    stored = read_parquet(spark, stored_pages, schemas.TABLES["statement_pages"])
+    read = materialize(pages.read_pages(spread(stored)))
     added = output.add_pages(output.facts.next_number(), read)
     report(spark, out_dir, pages=counts_by(read, "outcome"), facts=counts_by(added, "statement"))
     return added.select(*pages.CELL_COLUMNS)
@@ -54,29 +56,30 @@ def ingest_statement_pages(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def classify_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell fund and not-found pages from company pages, and read each company's currency."""
-    return pages.classify(load(spark, data_dir, "statement_pages").drop("fetched_at"))
+    return pages.classify(spread(load(spark, data_dir, "statement_pages")).drop("fetched_at"))
 
 
 def extract_statement_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four statement tables of every stored page, as rows of text cells."""
-    return pages.table_rows(load(spark, data_dir, "statement_pages"))
+    return pages.table_rows(spread(load(spark, data_dir, "statement_pages")))
 
 
 def statement_to_long(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reshape wide statements into facts labelled by section, and list the unusable tables."""
     out = output_folder(spark, "reshape", out_dir)
-    shaped = reshape.shape_statements(load(spark, data_dir, "wide_statements"))
+    shaped = reshape.shape_statements(spread(load(spark, data_dir, "wide_statements")))
     unusable = shaped.where(F.col("problem").isNotNull()).drop("currency", "periods", "lines")
     report(spark, out, unusable_tables=counts_by(write_table(unusable, f"{out}/unusable"), "problem"))
     long = reshape.melt_metrics(reshape.usable(shaped))
     return long.select("table_id", "line_idx", "period_idx", "statement", *PRINTED_COLUMNS)
 
 
+@dropping_intermediates()
 def import_statement_folder(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """Load a folder of statement CSV files into one fact table, quarantining bad files and records."""
     records = materialize(scan_statement_csv(spark, folder))
     rejected = records.where(F.col("problem").isNotNull()).select("source_file", "row_no", "problem", "record")
     quarantine = write_table(rejected, f"{out_dir}/quarantine")
-    imported = write_table(accepted_facts(records), table_path(out_dir, "raw_facts"))
+    imported = write_table(accepted_facts(records), f"{out_dir}/imported_facts")
     report(spark, out_dir, imported=counts_by(imported, "statement"), rejected=counts_by(quarantine, "problem"))
     return imported.select("source_file", "row_no", "statement", *PRINTED_COLUMNS)

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from ledgermill import schemas
 from ledgermill.functions.periods import utc_midnight
 from ledgermill.operators import facts, mart
-from ledgermill.operators.relational import counts_by, distinct_keys, lookup, union_batches
+from ledgermill.operators.relational import changed_rows, counts_by, distinct_keys, lookup, run_summary, union_batches
 from ledgermill.plans.store import NEW_FILES_SINCE
 from ledgermill.sources.statement_files import scan_fact_store
 from ledgermill.sources.stores import BatchTable, KeyedTable
 from ledgermill.sources.tables import load, table_path
 from ledgermill.sources.text_files import scan_stock_master, write_csv
-from ledgermill.sources.workspace import materialize, output_folder, report, write_table
+from ledgermill.sources.workspace import dropping_intermediates, materialize, output_folder, report, write_table
 from ledgermill.vocabulary import CALENDAR_HEADERS, MART_HEADERS, STATEMENTS
 
 
@@ -27,6 +27,7 @@ def publish_calendar(raw: DataFrame, out_dir: str) -> DataFrame:
     return calendar
 
 
+@dropping_intermediates()
 def publish_mart(spark: SparkSession, fact_store: str, stock_list: str, out_dir: str) -> DataFrame:
     """Write the calendar and the mart as tables, and the mart as sorted CSV per statement type.
 
@@ -82,45 +83,49 @@ def mart_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class LiveMart:
-    """A stored mart and calendar that follow a growing fact store, stock by stock."""
+    """A stored mart and calendar that follow an append-only fact store and a changing stock list."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.mart = KeyedTable(spark, f"{folder}/mart", schemas.MART, ["stock_code"])
         self.calendar = KeyedTable(spark, f"{folder}/calendar", schemas.CALENDAR, ["stock_code"])
+        self.line_order = KeyedTable(spark, f"{folder}/line_order", schemas.LINE_ORDER, ["source_file"])
         self.changes = BatchTable(spark, f"{folder}/changes", f"action string, {schemas.MART}")
-        self.seen_files = BatchTable(spark, f"{folder}/seen_files", "source_file string, n_rows bigint")
+        self.inputs = BatchTable(
+            spark, f"{folder}/inputs", "source_file string, n_rows bigint, stock_code string, stock_name string"
+        )
 
+    @dropping_intermediates()
     def refresh(self, raw: DataFrame, master: DataFrame) -> DataFrame:
-        """Rebuild the stocks of new or grown files, and return the rows to insert and delete.
+        """Rebuild the stocks whose files or names changed, and return the rows to insert and delete.
 
-        The first refresh is the full build and returns no changes. The files are noted last, so an
-        interrupted refresh is simply done again. A changed stock list needs a new folder.
+        The first refresh is the full build and returns no changes. Each ends by noting the file
+        sizes and names that it saw, so an interrupted refresh is simply done again.
         """
-        number = self.seen_files.next_number()
-        sizes = raw.groupBy("source_file").agg(F.count("*").alias("n_rows"))
-        arrived = materialize(sizes.subtract(self.seen_files.read()))
+        number, changes = self.inputs.next_number(), self.changes.read_batches([])
+        inputs = union_batches(run_summary(raw, "source_file"), mart.listed_names(master))
         if number == 0:
-            self.calendar.replace(number, mart.build_calendar(raw))
-            self.mart.replace(number, mart.build_mart(raw, master, self.calendar.read()))
-            self.seen_files.write(number, arrived)
-        elif not arrived.isEmpty():
-            changes = self._rebuild_stocks(number, raw, master, arrived)
-            self.seen_files.write(number, arrived)
-            return changes
-        return self.changes.read(before=0)
-
-    def _rebuild_stocks(self, number: int, raw: DataFrame, master: DataFrame, arrived: DataFrame) -> DataFrame:
-        coded = facts.with_normal_code(raw)
-        stocks = materialize(distinct_keys(lookup(coded, arrived, ["source_file"], "semi"), "stock_code"))
+            calendar = self.calendar.replace(number, mart.build_calendar(raw))
+            order = self.line_order.replace(number, facts.metric_order(raw))
+            self.mart.replace(number, mart.build_mart(raw, master, calendar, order))
+        else:
+            inputs = materialize(inputs)
+            news = materialize(changed_rows(self.inputs.read_batches([number - 1]).drop("batch"), inputs))
+            if news.isEmpty():
+                return changes
+            changes = self._rebuild_stocks(number, raw, master, news)
+        self.inputs.write(number, inputs)
+        return changes
+
+    def _rebuild_stocks(self, number: int, raw: DataFrame, master: DataFrame, news: DataFrame) -> DataFrame:
+        # Line order is shared by all stocks of a file, so a file that grew counts as new as a whole.
+        arrived = lookup(raw, distinct_keys(news, "source_file"), ["source_file"], "semi")
+        self.line_order.replace(number, facts.metric_order(arrived))
+        stocks = materialize(distinct_keys(union_batches(facts.with_normal_code(arrived), news), "stock_code"))
         theirs = facts.of_stocks(raw, stocks)
-        calendar = materialize(mart.build_calendar(theirs))
-        # Line order is shared by all stocks of a file, so it is taken from their whole files.
-        whole_files = lookup(raw, distinct_keys(theirs, "source_file"), ["source_file"], "semi")
-        rebuilt = materialize(mart.build_mart(theirs, master, calendar, facts.metric_order(whole_files)))
-        former = lookup(self.mart.read(before=number), stocks, ["stock_code"], "semi")
-        self.calendar.replace(number, calendar, stocks)
-        self.mart.replace(number, rebuilt, stocks)
-        return self.changes.write(number, mart.changed_rows(former, rebuilt))
+        calendar = self.calendar.replace(number, mart.build_calendar(theirs), stocks)
+        rebuilt = self.mart.replace(number, mart.build_mart(theirs, master, calendar, self.line_order.read()), stocks)
+        old, new = (lookup(rows, stocks, ["stock_code"], "semi") for rows in (self.mart.read(before=number), rebuilt))
+        return self.changes.write(number, changed_rows(old, new))
 
 
 def refresh_report_mart(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgermill.operators import audit, crawl, pages
 from ledgermill.operators.facts import with_normal_code
 from ledgermill.operators.relational import counts_by, last_row
+from ledgermill.operators.reshape import count_facts
 from ledgermill.plans.crawl import LAST_CRAWLED_CODE
 from ledgermill.plans.ingest import CrawlOutput
 from ledgermill.sources.stores import BatchTable
@@ -81,15 +82,21 @@ def refetch_incomplete_stocks(spark: SparkSession, data_dir: str, out_dir: str |
     )
     read = materialize(pages.read_pages(stored.join(wanted, "page_id", "semi")))
 
-    types_after = F.size(F.coalesce(F.array_union("before", "tables.statement"), "before"))
-    outcome = F.when(types_after == len(STATEMENTS), "complete").otherwise(F.col("outcome"))
+    with_facts = F.filter("tables", lambda table: count_facts(table["periods"], table["lines"]) > 0)
+    types_after = F.size(F.coalesce(F.array_union("before", with_facts["statement"]), "before"))
+    outcome = (
+        F.when(types_after == len(STATEMENTS), "complete")
+        .when(F.col("page_id").isNull(), crawl.PENDING)
+        .when(F.col("outcome") == pages.INGESTED, RETRIES_EXCEEDED)
+        .otherwise(F.col("outcome"))
+    )
     outcomes = wanted.join(read.drop("stock_code"), "page_id", "left").select(
         "stock_code",
         "page_id",
         F.coalesce("n_facts", F.lit(0)).alias("n_new_facts"),
         F.size("before").alias("types_before"),
         types_after.alias("types_after"),
-        F.coalesce(outcome, F.lit(crawl.PENDING)).alias("outcome"),
+        outcome.alias("outcome"),
     )
 
     output, used_pages = CrawlOutput(spark, out), BatchTable(spark, f"{out}/used_pages", "page_id bigint")

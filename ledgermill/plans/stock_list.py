@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 from ledgermill.functions.text import null_if_missing
 from ledgermill.operators import facts, listing
 from ledgermill.operators.mart import listed_codes
-from ledgermill.operators.relational import counts_by, lookup
-from ledgermill.sources.tables import load
+from ledgermill.operators.ordered import by_ranges
+from ledgermill.operators.relational import counts_by
+from ledgermill.sources.tables import load, spread
 from ledgermill.sources.text_files import scan_stock_master, write_csv, write_stock_master
-from ledgermill.sources.workspace import materialize, output_folder, report, write_table
+from ledgermill.sources.workspace import dropping_intermediates, materialize, output_folder, report, write_table
 from ledgermill.vocabulary import STOCK_LIST_HEADERS
 
 
 def import_stock_listing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn stored captures of the exchange's securities list into the stock list file."""
     out = output_folder(spark, "listing", out_dir)
-    read = materialize(listing.read_listing_pages(load(spark, data_dir, "listing_pages")))
+    read = materialize(listing.read_listing_pages(_listing_pages(spark, data_dir)))
     rows = listing.listing_rows(read)
     write_csv(rows.orderBy(*listing.CAPTURE_ORDER), f"{out}/stock_list", STOCK_LIST_HEADERS)
     unusable = write_table(read.where(F.col("stocks").isNull()).drop("stocks"), f"{out}/unusable_pages")
@@ -26,10 +27,11 @@ def import_stock_listing(spark: SparkSession, data_dir: str, out_dir: str | None
     return rows
 
 
+@dropping_intermediates()
 def normalize_stock_master(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring every code of the stock list to its five-digit form and rewrite the list.
 
-    The crawl depends on this file, so it is read back and the job fails if a code did not survive.
+    The crawl depends on this file, so it is read back and the job fails unless each code is in its place.
     """
     out = output_folder(spark, "stock-list", out_dir)
     master = load(spark, data_dir, "stock_master").withColumn("raw_code", F.col("stock_code"))
@@ -37,13 +39,15 @@ def normalize_stock_master(spark: SparkSession, data_dir: str, out_dir: str | No
     normal = facts.with_normal_code(master).select("list_pos", "raw_code", "stock_code", "stock_name", changed)
     write_stock_master(normal, f"{out}/stock_list")
 
-    reread = scan_stock_master(spark, f"{out}/stock_list").select("stock_code")
-    if not normal.select(null_if_missing("stock_code")).exceptAll(reread).isEmpty():
+    ranged, window = by_ranges(normal, [], ["list_pos"])
+    written = window.number(ranged, "position").select("position", null_if_missing("stock_code"))
+    if not written.subtract(scan_stock_master(spark, f"{out}/stock_list").drop("stock_name")).isEmpty():
         raise RuntimeError(f"The stock list in {out} does not read back as it was written.")
     report(spark, out, codes_changed=normal.where("changed").count())
     return normal
 
 
+@dropping_intermediates()
 def merge_listing_into_master(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the newest exchange listing into the stock list: new, renamed and delisted securities.
 
@@ -59,6 +63,7 @@ def merge_listing_into_master(spark: SparkSession, data_dir: str, out_dir: str |
     return changes.drop("list_pos")
 
 
+@dropping_intermediates()
 def stock_name_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """When each security was listed under which name, from repeated captures of the list."""
     history = listing.name_history(_snapshots(spark, data_dir))
@@ -74,10 +79,14 @@ def unlisted_stock_facts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.countDistinct("source_file").alias("n_files"),
         F.max("period_end").alias("latest_period_end"),
     )
-    sightings = listing.extract_stock_listing(load(spark, data_dir, "listing_pages"))
+    sightings = listing.extract_stock_listing(_listing_pages(spark, data_dir))
     last_listed = sightings.groupBy("stock_code").agg(F.max("crawl_date").alias("last_listed"))
     return dropped.join(last_listed, "stock_code", "left")
 
 
+def _listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(load(spark, data_dir, "listing_pages"))
+
+
 def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(listing.snapshots(listing.extract_stock_listing(load(spark, data_dir, "listing_pages"))))
+    return materialize(listing.snapshots(listing.extract_stock_listing(_listing_pages(spark, data_dir))))

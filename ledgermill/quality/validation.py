@@ -49,8 +49,8 @@ def quarantine_bad_facts(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     out = output_folder(spark, "validated", out_dir)
     verdict = F.when(F.size("reasons") > 0, "quarantined").otherwise("accepted")
-    judged = with_reasons(load(spark, data_dir, "raw_facts")).withColumn("verdict", verdict)
-    stored = write_table(judged, f"{out}/facts", "verdict")
+    assessed = with_reasons(load(spark, data_dir, "raw_facts")).withColumn("verdict", verdict)
+    stored = write_table(assessed, f"{out}/facts", "verdict")
     report(spark, out, facts=counts_by(stored, "verdict"))
     quarantined = stored.where(F.col("verdict") == "quarantined")
     return quarantined.select("source_file", "row_no", "reasons", *facts.PRINTED_COLUMNS)

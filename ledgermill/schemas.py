@@ -38,6 +38,7 @@ CURRENT_FACTS = (
     "fiscal_month int, is_annual int, currency string, raw_value string, value double, "
     "written_at timestamp, source_file string, row_no bigint"
 )
+LINE_ORDER = "source_file string, metric_group string, metric_name string, order_index bigint"
 CALENDAR = "stock_code string, latest_period_end date, fiscal_month int"
 MART = (
     "statement string, stock_code string, stock_name string, period_end date, fiscal_month int, "

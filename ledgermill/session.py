@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
-    "spark.ui.enabled": "false",
+_AT_START = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+
+_UNLESS_SET = {
     "spark.sql.session.timeZone": "UTC",
     # One stock or file can hold a third of the store, so splitting it is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -14,26 +14,25 @@ DEFAULTS = {
     # planner would take a table for small enough to broadcast when it is not.
     "spark.sql.sources.fileCompressionFactor": "20",
     # For the same reason a few megabytes on disk are already worth several tasks.
-    "spark.sql.files.openCostInBytes": str(256 * 1024),
-    "spark.sql.files.maxPartitionBytes": str(32 * 1024 * 1024),
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # The streams never forget a key, so their state has to live outside the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Outputs are split by statement type at most, so each task can keep all its files open unsorted.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
 
+def set_defaults(spark: SparkSession, defaults: dict[str, str]) -> list[str]:
+    """Apply the settings that nobody has chosen yet, and return their names."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
+
+
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session. What the cluster has set wins over DEFAULTS, and ``settings`` over both."""
-    chosen = SparkConf(loadDefaults=False).setAll(list((settings or {}).items()))
-    if master:
-        chosen.setMaster(master)
-    # The submitted settings can only be read once the JVM is up.
-    SparkContext._ensure_initialized(conf=chosen)
-    conf = SparkConf().setAll(chosen.getAll())
-    for key, value in DEFAULTS.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=conf).appName("ledgermill").getOrCreate()
+    """Start a session. ``settings`` and what the cluster has set win over the tuning done here."""
+    builder = SparkSession.builder.appName("ledgermill").config(map=_AT_START | (settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    set_defaults(spark, _UNLESS_SET)
+    return spark

@@ -5,12 +5,28 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgermill import schemas
 from ledgermill.operators import facts
-from ledgermill.sources.tables import load
+from ledgermill.sources import files
+from ledgermill.sources.stores import KeyedTable
+from ledgermill.sources.tables import load, table_path
 from ledgermill.vocabulary import STATEMENTS
 
 
+def current_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The stored table of current facts in a folder."""
+    return KeyedTable(spark, f"{folder}/current_facts", schemas.CURRENT_FACTS, facts.FACT_KEY)
+
+
 def load_current(spark: SparkSession, data_dir: str, statements: Sequence[str] = STATEMENTS) -> DataFrame:
-    """The current facts of these types. Later filters on the fact key still reach the scan."""
+    """The current facts of these types. Later filters on the fact key still reach the scan.
+
+    They are worked out from the folder's raw facts. A folder that has only a `current_table` gives
+    that, so many jobs can share one pass over the store.
+    """
+    stored = current_table(spark, data_dir)
+    if not files.exists(spark, table_path(data_dir, "raw_facts")) and stored.batches.numbers():
+        return stored.read().where(F.col("statement").isin(*statements))
     return facts.current(load(spark, data_dir, "raw_facts"), statements)

@@ -30,6 +30,13 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
+def overlap(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two paths are the same or one lies inside the other."""
+    located = (locate(spark, path) for path in (one, other))
+    shorter, longer = sorted((f"{system.makeQualified(location)}/" for system, location in located), key=len)
+    return longer.startswith(shorter)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     system, location = locate(spark, pattern)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from html import unescape
+from itertools import repeat
 
 _TOKEN = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+)(>?)"""
@@ -20,8 +21,12 @@ _HIDDEN = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.IGNORECASE)
 _SPAN = re.compile(r"\s*\+?0*([0-9]{1,9})")
 _LONG_ENTITY = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
-# Most cells are a bare text, perhaps in one wrapper. A run of them is read in one step.
-_PLAIN_CELL = re.compile(r"<(t[dh])>(?:<(span|b)>)?([^<]*+)(?(2)</\2>)</\1>\s*+")
+# Most cells are a bare text, perhaps in simple wrappers. A run of them is read in one step.
+_PLAIN_CELLS = re.compile(
+    r"(?=<(t[dh])>)"
+    r"""(?:<\1>(?:<span>|<b>|<a href="[^"<>]*+">)*+[^<]*+(?:</span>|</b>|</a>)*+</\1>\s*+)++"""
+)
+_PLAIN_TEXT = re.compile(r"<t[dh]>(?:<[^/][^>]*+>)*+([^<]*+)")
 
 # Element classes and limits of the HTML standard.
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -33,6 +38,8 @@ _BLOCKS = set(_TABLE_LEVEL) | set(
 )
 _MAX_COLSPAN = 1000
 
+_RUN_OF_CELLS = "plain cells"
+
 
 def _decode(text: str) -> str:
     """Resolve character entities. Overlong numbers mean the same when cut, and ``int`` refuses them."""
@@ -47,7 +54,7 @@ class Element:
         self.end = self.text_end = None
         self.attributes = {
             name.lower(): _decode(double or single or bare)
-            for name, double, single, bare in reversed(_ATTRIBUTE.findall(source))
+            for name, double, single, bare in reversed(_ATTRIBUTE.findall(source) if source else ())
         }
         self.depth = parent.depth + 1 if parent else 0
         # The nearest enclosing element, itself included, of each kind that matters.
@@ -62,7 +69,7 @@ class Element:
         return set(names) <= set(self.attributes.get("class", "").split())
 
     def span(self, name: str) -> int:
-        digits = _SPAN.match(self.attributes.get(name, ""))
+        digits = name in self.attributes and _SPAN.match(self.attributes[name])
         return int(digits[1]) if digits else 1
 
 
@@ -84,11 +91,11 @@ class Page:
             tag = name.lower()
             if is_end:
                 self._end_tag(tag)
-                continue
-            self._start_tag(tag, source)
-            if tag in _RAW_TEXT:
+            else:
+                self._start_tag(tag, source)
+            if tag in _RAW_TEXT and not is_end:
                 position = self._read_raw_text(html, position, tag)
-            elif tag == "tr" and self._stack[-1].tag == "tr":
+            elif self._stack[-1].tag == "tr":
                 position = self._read_plain_cells(html, position)
         self._add_text(html[position:])
 
@@ -103,7 +110,7 @@ class Page:
         if not hits:
             return None
         owner, text = min(hits, key=lambda hit: hit[0].index)
-        if owner.tag == "tr":
+        if owner.tag == _RUN_OF_CELLS:
             return text
         return "".join(text for text, _ in self.texts[owner.text_start : owner.text_end])
 
@@ -124,27 +131,33 @@ class Page:
         return header, body
 
     def _section_rows(self, section: Element) -> list[tuple[bool, list]]:
+        """Each row's cells, and whether all are headings. Cells span rows only within their section."""
         rows, hanging = [], {}
         for row_no, row in enumerate(section.parts):
             covered = {column: text for column, (text, until) in hanging.items() if row_no < until}
             cells = []
             for _, cell in row.parts:
-                while len(cells) in covered:
-                    cells.append(covered[len(cells)])
-                if isinstance(cell, str):
-                    cells.append(cell)
+                texts, height = self._cell_texts(cell), cell.span("rowspan") or len(section.parts)
+                if not covered and height == 1:
+                    cells += texts
                     continue
-                pieces = self.texts[cell.text_start : cell.text_end]
-                text = "".join(text for text, owner in pieces if owner.hidden_depth < cell.depth)
-                height = cell.span("rowspan") or len(section.parts)
-                for _ in range(min(cell.span("colspan") or 1, _MAX_COLSPAN)):
-                    if height > 1:
-                        hanging[len(cells)] = (text, row_no + height)
+                for text in texts:
+                    while len(cells) in covered:
+                        cells.append(covered[len(cells)])
+                    hanging[len(cells)] = (text, row_no + height)
                     cells.append(text)
-            cells += [covered.get(column) for column in range(len(cells), max(covered, default=-1) + 1)]
+            if covered:
+                cells += [covered.get(column) for column in range(len(cells), max(covered) + 1)]
             rows.append((all(tag == "th" for tag, _ in row.parts), cells))
         return rows
 
+    def _cell_texts(self, cell: Element) -> list[str]:
+        if cell.tag == _RUN_OF_CELLS:
+            return cell.parts
+        pieces = self.texts[cell.text_start : cell.text_end]
+        visible = "".join(text for text, owner in pieces if owner.hidden_depth < cell.depth)
+        return [visible] * min(cell.span("colspan") or 1, _MAX_COLSPAN)
+
     def _add_text(self, text: str) -> None:
         if text:
             self.texts.append((_decode(text), self._stack[-1]))
@@ -155,15 +168,19 @@ class Page:
             self._add_text(html[start : closing.start()])
         return closing.start()
 
-    def _read_plain_cells(self, html: str, position: int) -> int:
-        """Plain cells get no element of their own; their row stands in as the owner of their text."""
-        row = self._stack[-1]
-        while cell := _PLAIN_CELL.match(html, position):
-            text = _decode(cell[3])
-            row.parts.append((cell[1], text))
-            self.texts.append((text, row))
-            position = cell.end()
-        return position
+    def _read_plain_cells(self, html: str, start: int) -> int:
+        """Take a run of plain cells as one element, whose parts are their texts."""
+        run = _PLAIN_CELLS.match(html, start)
+        if not run:
+            return start
+        cells = Element(_RUN_OF_CELLS, "", self._stack[-1], len(self.elements), len(self.texts))
+        cells.parts = _PLAIN_TEXT.findall(run[0])
+        if "&" in run[0]:
+            cells.parts = list(map(_decode, cells.parts))
+        self.elements.append(cells)
+        self.texts += zip(cells.parts, repeat(cells))
+        self._stack[-1].parts.append((run[1], cells))
+        return run.end()
 
     def _start_tag(self, tag: str, source: str) -> None:
         level, part = _TABLE_LEVEL.get(tag), self._stack[-1].table_part

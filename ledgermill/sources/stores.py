@@ -94,7 +94,7 @@ class KeyedTable:
         if touched is not None:
             change = union_batches(change, touched.select(*self.keys, F.lit(True).alias("is_removal")))
         if number % self.snapshot_every == 0:
-            untouched = lookup(self.read(before=number), change.select(*self.keys), self.keys, "anti")
+            untouched = lookup(self.read(before=number), change.select(*self.keys).distinct(), self.keys, "anti")
             whole = untouched.unionByName(rows.select(*self.columns))
             change = whole.withColumn("is_removal", F.lit(False))
         return self.batches.write(number, change).where(~F.col("is_removal")).select(*self.columns)

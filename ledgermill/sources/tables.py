@@ -24,10 +24,19 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), schemas.TABLES[name])
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan out to all cores if it has too few splits to keep them busy.
+
+    Pages compress so well that one small split is a lot of parsing. Large inputs are not shuffled.
+    """
+    n_cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(n_cores) if 0 < scan.rdd.getNumPartitions() < n_cores else scan
+
+
 def empty(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimizer removes from unions and joins."""
     row = F.lit(None).cast(f"struct<{schema}>").alias("row")
-    return spark.range(0).select(row).select("row.*").limit(0)
+    return spark.range(1).where(F.lit(False)).select(row).select("row.*")
 
 
 def scan_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -14,7 +14,7 @@ from ledgermill.operators.ordered import SplitWindow
 from ledgermill.sources import files, tables
 from ledgermill.vocabulary import STOCK_LIST_HEADERS
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def write_csv(

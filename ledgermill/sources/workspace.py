@@ -10,6 +10,9 @@ import json
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +20,7 @@ from ledgermill.sources import files
 
 log = logging.getLogger("ledgermill")
 
-_own_tables: list[str] = []
+_own_tables: ContextVar[list] = ContextVar("own_tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,15 +49,24 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into an intermediate table, which also cuts their lineage."""
     path = output_folder(rows.sparkSession, "intermediate")
-    _own_tables.append(path)
+    _own_tables.get([]).append(files.locate(rows.sparkSession, path))
     return write_table(rows, path)
 
 
-def drop_intermediates(spark: SparkSession) -> None:
-    """Remove the tables that `materialize` made in this process. Results that read them go stale."""
-    while _own_tables:
-        system, location = files.locate(spark, _own_tables.pop())
-        system.delete(location, True)
+@contextmanager
+def dropping_intermediates() -> Iterator[None]:
+    """Remove the tables that `materialize` made within a block or function, once that has ended.
+
+    This suits jobs that return a stored output; a result that reads such a table would go stale.
+    """
+    made = []
+    outer = _own_tables.set(made)
+    try:
+        yield
+    finally:
+        _own_tables.reset(outer)
+        for system, location in made:
+            system.delete(location, True)
 
 
 def report(spark: SparkSession, folder: str, **figures) -> None:

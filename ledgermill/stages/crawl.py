@@ -28,8 +28,8 @@ def incomplete_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incomplete stocks for which another fetch can help."""
-    judged = audit.select_refetch(incomplete_stocks(spark, data_dir), logged_failures(spark, data_dir))
-    return judged.where("refetch").select("stock_code")
+    assessed = audit.select_refetch(incomplete_stocks(spark, data_dir), logged_failures(spark, data_dir))
+    return assessed.where("refetch").select("stock_code")
 
 
 def remaining_stocks(spark: SparkSession, data_dir: str, start_after: str = LAST_CRAWLED_CODE) -> DataFrame:

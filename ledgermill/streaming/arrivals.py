@@ -5,17 +5,28 @@ No stream here has a watermark: files and log records turn up days late and must
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgermill import schemas
+from ledgermill.session import set_defaults
 from ledgermill.sources import files
 from ledgermill.sources.tables import table_path
+from ledgermill.sources.workspace import dropping_intermediates
 
 FILES_PER_BATCH = 1000
 
+# Without a watermark no key is ever forgotten, so state has to live outside the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def arrivals(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """One of the crawler's tables as a stream of the Parquet files that it gains."""
@@ -28,10 +39,32 @@ def arrivals(spark: SparkSession, data_dir: str, name: str, files_per_batch: int
     return reader.schema(schema).parquet(path).select(*schemas.columns(schema))
 
 
-def catch_up(writer: DataStreamWriter, out_dir: str) -> None:
+def first_deliveries(stream: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Each distinct row of a stream once, remembered by ``keys`` if those identify it.
+
+    Spark's streaming deduplication shuffles every copy to the one task that holds its state. So
+    each task first thins out the copies within its own Arrow batches.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
+
+
+def catch_up(spark: SparkSession, writer: DataStreamWriter, out_dir: str) -> None:
     """Work off all files that have arrived since the last run in ``out_dir``, then stop."""
-    resumable = writer.option("checkpointLocation", f"{out_dir}/stream_checkpoint")
-    resumable.trigger(availableNow=True).start().awaitTermination()
+    resumable = writer.option("checkpointLocation", f"{out_dir}/stream_checkpoint").trigger(availableNow=True)
+    # A stream copies the session's settings as it starts, so the session can have its own back.
+    borrowed = set_defaults(spark, _STATE_ON_DISK)
+    try:
+        running = resumable.start()
+    finally:
+        for key in borrowed:
+            spark.conf.unset(key)
+    running.awaitTermination()
 
 
 def for_each_batch(stream: DataFrame, out_dir: str, handle: Callable[[DataFrame, int], object]) -> None:
@@ -40,4 +73,5 @@ def for_each_batch(stream: DataFrame, out_dir: str, handle: Callable[[DataFrame,
     After a stop the last batch comes again under the same number, so ``handle`` has to replace what
     it wrote for that number.
     """
-    catch_up(stream.writeStream.outputMode("update").foreachBatch(handle), out_dir)
+    writer = stream.writeStream.outputMode("update").foreachBatch(dropping_intermediates()(handle))
+    catch_up(stream.sparkSession, writer, out_dir)

@@ -13,9 +13,9 @@ from ledgermill.operators.mart import join_stock_master, latest_period
 from ledgermill.operators.relational import distinct_keys, lookup, union_batches
 from ledgermill.plans.ingest import CrawlOutput
 from ledgermill.sources.stores import KeyedTable
-from ledgermill.sources.tables import load, scan_or_empty
+from ledgermill.sources.tables import load, scan_or_empty, spread
 from ledgermill.sources.workspace import materialize, output_folder
-from ledgermill.streaming.arrivals import FILES_PER_BATCH, arrivals, catch_up, for_each_batch
+from ledgermill.streaming.arrivals import FILES_PER_BATCH, arrivals, catch_up, first_deliveries, for_each_batch
 from ledgermill.vocabulary import INCOME, STATEMENTS
 
 NEW_FACTS = (
@@ -38,7 +38,7 @@ def stream_ingest_pages(
     output = CrawlOutput(spark, out)
 
     def ingest(batch: DataFrame, number: int) -> None:
-        output.add_pages(number, materialize(pages.read_pages(batch)))
+        output.add_pages(number, materialize(pages.read_pages(spread(batch))))
 
     for_each_batch(arrivals(spark, data_dir, "statement_pages", files_per_batch), out, ingest)
     return output.facts.read().select(*pages.CELL_COLUMNS)
@@ -50,9 +50,9 @@ def stream_new_facts(
     """Append each distinct fact once, although retries and refetches keep delivering it."""
     out = output_folder(spark, "new-facts", out_dir)
     delivered = facts.typed(arrivals(spark, data_dir, "raw_facts", files_per_batch))
-    first_seen = facts.with_types(delivered.select("statement", *facts.PRINTED_COLUMNS).dropDuplicates())
+    first_seen = facts.with_types(first_deliveries(delivered.select("statement", *facts.PRINTED_COLUMNS)))
     feed = first_seen.select(*schemas.columns(NEW_FACTS)).writeStream
-    catch_up(feed.format("parquet").option("path", f"{out}/facts"), out)
+    catch_up(spark, feed.format("parquet").option("path", f"{out}/facts"), out)
     return scan_or_empty(spark, f"{out}/facts", NEW_FACTS)
 
 

@@ -12,7 +12,7 @@ from ledgermill.operators.ordered import by_ranges
 from ledgermill.operators.relational import lookup, union_batches
 from ledgermill.sources.stores import BatchTable, KeyedTable
 from ledgermill.sources.workspace import materialize, output_folder
-from ledgermill.streaming.arrivals import FILES_PER_BATCH, arrivals, for_each_batch
+from ledgermill.streaming.arrivals import FILES_PER_BATCH, arrivals, first_deliveries, for_each_batch
 
 BLOCKED_STATUSES = (403, 429)
 OUTAGE_FAILURES = 5
@@ -41,9 +41,9 @@ def stream_fetch_error_rates(
     """Keep failures, blocks and latency per proxy and UTC hour. Late records reopen their hour."""
     out = output_folder(spark, "error-rates", out_dir)
     rates = KeyedTable(spark, f"{out}/hourly_rates", HOURLY_RATES, ["window_start", "proxy"])
+    log = arrivals(spark, data_dir, "fetch_attempts", files_per_batch)
     hours = (
-        arrivals(spark, data_dir, "fetch_attempts", files_per_batch)
-        .dropDuplicates(["attempt_id"])
+        first_deliveries(log.select("attempt_id", "proxy", "started_at", "status", "latency"), ["attempt_id"])
         .groupBy(F.window("started_at", "1 hour"), "proxy")
         .agg(
             F.count("*").alias("n_attempts"),

@@ -9,7 +9,7 @@ import random
 from ledgermill.vocabulary import TOP_LINES
 from tests.support import fact, fact_file, instant
 
-ODD_CODES = [None, "", " ", "7", "　00007", "00007\t", "7.0", "t7", "１２", "1234567"]
+ODD_CODES = [None, "", " ", "7", "\u300000007", "00007\t", "7.0", "t7", "１２", "1234567"]
 RARE_CODES = [f"{number:05d}" for number in range(900, 908)]
 ODD_PERIODS = [None, "--", "2024-12-31", "24/12/31", "24-02-30", "99-12-31", "24-2-29", "23-2-28", "24-12-28"]
 ODD_YEAR_ENDS = [None, "--", "12月", "13-01", "0-31", "2-28", "6-30"]

@@ -174,7 +174,7 @@ def file_facts(name, content):
         "stock_code": "股票代码",
         "currency": "币种",
     }
-    text = io.StringIO(content.removeprefix("﻿"), newline="")
+    text = io.StringIO(content.removeprefix("\ufeff"), newline="")
     header, *records = [record for record in csv.reader(text) if record] or [[]]
     if statement not in TYPES or not set(labels.values()) <= {*header, "年结日"}:
         return []

@@ -18,7 +18,7 @@ HEADER = "报表截止日,年结日,数值,指标组,指标名称,股票代码,
 
 # Damaged files, made up for the tests.
 ODD_FILES = {
-    "lrb_a+b (1) 100%.csv": f'﻿{HEADER}\r\n\r\n1,2,"3,4","a ""b""","c\r\n\r\nd",007, x \r\n1,"N/A"\r\n,,,,,,,\r\n',
+    "lrb_a+b (1) 100%.csv": f'\ufeff{HEADER}\r\n\r\n1,2,"3,4","a ""b""","c\r\n\r\nd",007, x \r\n1,"N/A"\r\n,,,,,,,\r\n',
     "lrb_again.csv": f'\n{HEADER}\n{HEADER}\n""\n \n1,2,3,4,5,6,"{"长" * 20_000}"',
     "zyzb_甲.csv": '"币种",,截止日期,数值,指标组,指标名称,股票代码\n港元,0,24-12-31,nan,g,n,5\n',
     "zcfzb_wrong_date.csv": f"{HEADER}\n1,2,3,4,5,6,7\n",
@@ -92,7 +92,7 @@ def test_a_stock_list_keeps_order_zeros_and_odd_names(spark, out_dir):
 
 
 def test_a_hand_kept_stock_list_may_have_other_columns(spark, tmp_path):
-    folder = write_folder(tmp_path / "in", {"a.csv": "﻿股份簡稱,買賣單位,股份代號\r\n甲,500,00005\r\n", "b.csv": "x\n"})
+    folder = write_folder(tmp_path / "in", {"a.csv": "\ufeff股份簡稱,買賣單位,股份代號\r\n甲,500,00005\r\n", "b.csv": "x\n"})
     assert text_files.scan_stock_master(spark, f"{folder}/a.csv").collect() == [(1, "00005", "甲")]
     with pytest.raises(ValueError, match="lacks the columns"):
         text_files.scan_stock_master(spark, f"{folder}/b.csv")

@@ -19,7 +19,7 @@ def apply(spark, function, texts):
 
 CASES = {
     codes.normalize_code: {
-        "700": "00700", " 5 ": "00005", "　\t42\xa0": "00042", "123456": "123456", "700.0": "700.0",
+        "700": "00700", " 5 ": "00005", "\u3000\t42\xa0": "00042", "123456": "123456", "700.0": "700.0",
         "-5": "-5", "AB1": "AB1", "１２": "１２", "": "", " 1234567\n": "1234567", "00700\n": "00700", None: None,
     },
     codes.parse_failure_line: {
@@ -47,7 +47,7 @@ CASES = {
     periods.fiscal_month: {"12-31": 12, "03-31": 3, "6": 6, "--": None, "12月": None, None: None},
     grids.clean_cell: {
         " a \n\xa0b ": "a b", "1,234.5": "1234.5", "-1,000": "-1000", "1,234万": "1,234万", "a,b": "a,b",
-        " N/A ": None, "　": None, "--": "--", None: None,
+        " N/A ": None, "\u3000": None, "--": "--", None: None,
     },
     extract_currency: {"币种：港元": "港元", "单位：元 币种： 人民币\n": "人民币", None: None},
     text.fold_label: {"Ａ b（净）": "ab(净)", None: None},

@@ -161,9 +161,10 @@ def test_an_unknown_checkpoint_gives_an_empty_batch(spark, sample_dir):
 
 
 def test_refetching_completes_stocks_and_adds_nothing_twice(spark, make_data, out_dir):
-    old = [fact(code, "23-12-31", "营业额", "1") for code in "123456"]
+    old = [fact(code, "23-12-31", "营业额", "1") for code in "1234567"]
     three = company_page("zyzb", "zcfzb", "lrb")
     stored = [("1", None), ("1", three), ("2", company_page("zyzb")), ("3", "<div class=empty>"), ("5", three)]
+    stored.append(("7", company_page(*plain.TYPES).replace("<tr><td>营业额<td>1万", "", 1)))
     data = make_data(
         raw_facts=fact_file("xjllb_1.csv", old) + fact_file("xjllb_2.csv", old[:5]),
         failure_log=[(1, "00005: Fund page"), (2, "6: Fund page")],
@@ -175,11 +176,13 @@ def test_refetching_completes_stocks_and_adds_nothing_twice(spark, make_data, ou
         ("00003", 3, 0, 1, 1, "Page not found"),
         ("00004", None, 0, 1, 1, "pending"),
         ("00006", None, 0, 1, 1, "pending"),
+        ("00007", 5, 3, 1, 3, plain.RETRY),
     ]
     for _ in range(2):
         assert_same_rows(recrawl.refetch_incomplete_stocks(spark, data, out_dir), expected)
-        assert ingest.CrawlOutput(spark, out_dir).facts.read().count() == 4
-        assert text_lines(f"{out_dir}/failure_log") == [f"00002: {plain.RETRY}", "00003: Page not found"]
+        assert ingest.CrawlOutput(spark, out_dir).facts.read().count() == 7
+        logged = [f"00002: {plain.RETRY}", "00003: Page not found", f"00007: {plain.RETRY}"]
+        assert text_lines(f"{out_dir}/failure_log") == logged
 
 
 def test_pages_are_reconciled_with_the_store(spark, sample_dir, pages):

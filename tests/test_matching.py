@@ -7,6 +7,7 @@ import random
 import unicodedata
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgermill.analytics.fundamentals import PROFILE
 from ledgermill.matching import duplicates, peers, spellings
@@ -62,7 +63,7 @@ def test_copies_and_shared_boilerplate_are_paired_exactly(spark):
     current = spark.createDataFrame(
         [(day, code, "lrb", "line", item, 1.0) for code, items in reports.items() for item in items],
         "period_end date, stock_code string, statement string, metric_name string, raw_value string, value double",
-    )
+    ).withColumns({"source_file": F.lit("lrb_1"), "row_no": F.monotonically_increasing_id()})
     pairs = [
         (day, a, b, len(reports[a] & reports[b]), len(reports[a] & reports[b]) / len(reports[a] | reports[b]))
         for a, b in itertools.combinations(sorted(code for code in reports if len(reports[code]) >= 10), 2)
@@ -74,8 +75,11 @@ def test_copies_and_shared_boilerplate_are_paired_exactly(spark):
 @pytest.mark.parametrize("n_stocks", [1, 4, 400])
 def test_nearest_peers_are_exact_with_copies_clumps_and_outliers(spark, n_stocks):
     dice = random.Random(0)
-    shapes = (lambda: 0.5, lambda: 0.5 + dice.gauss(0, 1e-7), lambda: dice.uniform(-1, 2), lambda: dice.choice([-1.0, 2.0]))
-    points = {f"{n:05d}": [shapes[n % 4]() for _ in PROFILE] for n in range(n_stocks)}
+
+    def coordinate(kind):
+        return [0.5, dice.gauss(0.5, 1e-7), dice.uniform(-1, 2), dice.choice([-1.0, 2.0])][kind]
+
+    points = {f"{n:05d}": [coordinate(n % 4) for _ in PROFILE] for n in range(n_stocks)}
     expected = []
     for code, point in points.items():
         others = ((math.sqrt(sum((a - b) ** 2 for a, b in zip(point, points[o]))), o) for o in points if o != code)

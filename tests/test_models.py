@@ -43,8 +43,12 @@ def test_revenue_forecasts_beat_carrying_forward(spark, large_dir, out_dir):
 
 
 def test_without_history_revenue_is_carried_forward(spark, make_data):
-    figures = [("23-12-31", "5", "港元"), ("24-12-31", "7", "港元"), ("25-12-31", "9", "美元"), ("26-12-31", "9", "港元")]
-    facts = [fact("1", end, line, value, currency=unit) for end, value, unit in figures for line in ("营业额", "净利润")]
+    figures = [(23, "5", "港元"), (24, "7", "港元"), (25, "9", "美元"), (26, "9", "港元")]
+    facts = [
+        fact("1", f"{year}-12-31", line, value, currency=currency)
+        for year, value, currency in figures
+        for line in ("营业额", "净利润")
+    ]
     data, day = make_data(raw_facts=fact_file("lrb_1", facts)), dt.date(2024, 12, 31)
     assert outlook.forecast_revenue(spark, data).collect() == [("00001", day, 5, 7, 5)]
     assert outlook.predict_loss_year(spark, data).collect() == [("00001", day, 0, 0.5)]
@@ -125,7 +129,8 @@ def test_fetch_predictions_do_not_see_the_answers(spark, awkward_dir, make_data)
 
 
 def test_reports_with_misprinted_magnitudes_score_as_unusual(spark, sample_dir):
-    misprinted = {(row["stock_code"], row["period_end"]) for row in records(defined_result("magnitude_outliers", sample_dir))}
+    outliers = records(defined_result("magnitude_outliers", sample_dir))
+    misprinted = {(row["stock_code"], row["period_end"]) for row in outliers}
     ranked = anomalies.score_unusual_reports(spark, sample_dir).orderBy("unusual_rank").collect()
     scores = [row.score for row in ranked]
     assert [row.unusual_rank for row in ranked] == list(range(1, len(ranked) + 1))

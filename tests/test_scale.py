@@ -23,6 +23,13 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def many_splits(spark):
+    """Let even the sample tables have more splits than there are cores, as large tables do."""
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        yield
+
+
 @pytest.fixture(scope="module")
 def lopsided(spark):
     dice = random.Random(0)
@@ -68,13 +75,13 @@ def test_a_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark):
 
 
 @pytest.mark.parametrize("job", [page_facts, ingest.extract_statement_tables, ingest.classify_pages])
-def test_pages_are_parsed_once_and_never_shuffled(spark, sample_dir, job):
+def test_pages_are_parsed_once_and_never_shuffled(spark, sample_dir, many_splits, job):
     plan = plan_of(job(spark, sample_dir))
     assert plan.count("MapInArrow") == 1
     assert "Exchange" not in plan
 
 
-def test_reshaping_needs_neither_a_shuffle_nor_python(spark, sample_dir):
+def test_reshaping_needs_neither_a_shuffle_nor_python(spark, sample_dir, many_splits):
     assert not re.search("Exchange|Python|Arrow", plan_of(ingest.statement_to_long(spark, sample_dir)))
 
 

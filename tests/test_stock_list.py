@@ -37,7 +37,7 @@ def test_listing_pages_become_the_stock_list_file(spark, sample_dir, listing, ou
     assert_same_rows(stock_list.import_stock_listing(spark, sample_dir, out_dir), listing)
     written = [{"股份代號": row["stock_code"] or "", "股份簡稱": row["stock_name"] or ""} for row in listing]
     assert csv_records(f"{out_dir}/stock_list") == written
-    coded = [row | {"stock_code": plain.normal_code(row["stock_code"])} for row in listing if row["stock_code"]]
+    coded = [row | {"stock_code": plain.normal_code(row["stock_code"])} for row in listing]
     assert_same_rows(listed_securities(spark, sample_dir), coded)
 
 

@@ -3,8 +3,10 @@
 import csv
 import io
 
+import pytest
 from pyspark.sql import functions as F
 
+from ledgermill.analytics.fundamentals import financial_ratios
 from ledgermill.plans import audit, crawl, mart, store
 from ledgermill.quality.validation import quarantine_bad_facts
 from ledgermill.sources.tables import load
@@ -92,8 +94,20 @@ def test_a_refreshed_mart_equals_a_full_rebuild(spark, awkward_dir, out_dir):
     assert_same_rows(live.calendar.read(), defined_result("reporting_calendar", awkward_dir))
 
 
+def test_a_live_mart_follows_the_stock_list(spark, make_data, out_dir):
+    raw = fact_file("lrb_1", [fact(code, "24-12-31", "营业额", "1") for code in "1234"])
+    for stocks in ([(1, "1", "甲"), (2, "2", "乙"), (3, "3", "丙")], [(1, "1", "甲"), (2, "2", "新"), (4, "4", None)]):
+        changes = mart.refresh_report_mart(spark, make_data(raw_facts=raw, stock_master=stocks), out_dir)
+    renamed = [("delete", "00002", "乙"), ("insert", "00002", "新")]
+    expected = [*renamed, ("delete", "00003", "丙"), ("insert", "00004", None)]
+    assert_same_rows(changes.select("action", "stock_code", "stock_name"), expected)
+    assert_same_rows(mart.LiveMart(spark, out_dir).mart.read().select("stock_name"), [("甲",), ("新",), (None,)])
+
+
 def test_compacting_twice_changes_nothing(spark, awkward_dir, out_dir):
     once = store.compact_fact_store(spark, awkward_dir, out_dir)
+    with pytest.raises(ValueError, match="must lie apart"):
+        store.compact_fact_store(spark, out_dir, out_dir)
     assert_same_rows(store.compact_fact_store(spark, out_dir), once)
 
 
@@ -101,7 +115,10 @@ def test_loads_can_be_merged_in_any_order_and_twice(spark, awkward_dir, out_dir)
     raw = load(spark, awkward_dir, "raw_facts")
     for part in (2, 0, 2, 1):
         merged = store.merge_load(raw.where(F.pmod(F.hash("source_file", "row_no"), F.lit(3)) == part), out_dir)
-    assert_same_rows(merged, defined_result("upsert_current_facts", awkward_dir))
+    expected = defined_result("upsert_current_facts", awkward_dir)
+    assert_same_rows(merged, expected)
+    assert_same_rows(store.merge_fact_files(spark, f"{awkward_dir}/raw_facts.parquet", out_dir), expected)
+    assert_same_rows(financial_ratios(spark, out_dir), defined_result("financial_ratios", awkward_dir))
 
 
 def test_every_fact_is_either_accepted_or_quarantined(spark, awkward_dir, out_dir):
