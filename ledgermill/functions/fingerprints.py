@@ -15,13 +15,3 @@ def set_fingerprint(*columns: str) -> Column:
     """An aggregate of 128 bits and a count that tells sets of distinct, non-null rows apart."""
     halves = (F.bit_xor(half).alias(f"half_{number}") for number, half in enumerate(fingerprint(*columns)))
     return F.struct(*halves, F.count("*").alias("size"))
-
-
-def minhash_bands(item_hash: str, n_bands: int, band_size: int) -> Column:
-    """An aggregate array of band keys. Sets of Jaccard similarity s agree in one with s**band_size."""
-
-    def band(number: int) -> Column:
-        seeds = range(number * band_size, (number + 1) * band_size)
-        return F.xxhash64(*(F.min(F.xxhash64(F.lit(seed), item_hash)) for seed in seeds))
-
-    return F.array(*map(band, range(n_bands)))

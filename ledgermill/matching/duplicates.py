@@ -1,18 +1,17 @@
-"""Pairs of stocks that show nearly the same report.
+"""Pairs of stocks that show nearly the same report, found exactly and without trying all pairs.
 
-One pass gives each report its MinHash bands, and only the few that share a band go further. Of
-those, identical reports are folded into one original. The bands propose pairs of originals, each
-proposal is measured exactly, and only pairs that qualify are unfolded to their copies.
+Identical reports are first folded into one original. Two similar originals must share one of their
+rarest items (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006), so only those propose pairs,
+and lines that everybody prints alike propose none. Each proposal is measured, and only the pairs
+that qualify are unfolded to their copies.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermill.functions.fingerprints import minhash_bands, set_fingerprint
+from ledgermill.functions.fingerprints import fingerprint, set_fingerprint
 from ledgermill.operators.ordered import by_ranges
 from ledgermill.operators.relational import lookup, union_batches
 from ledgermill.sources.current import load_current
@@ -21,48 +20,44 @@ from ledgermill.sources.workspace import materialize
 MIN_SIMILARITY = 0.8
 MIN_REPORT_ITEMS = 10
 
-# A pair right at MIN_SIMILARITY shares no band with a chance of 0.2 per cent.
-N_BANDS, BAND_SIZE = 16, 5
-
-# The most reports that one report meets under one join key.
+# About the most reports that one report meets under one join key.
 TILE_SIZE = 64
 
-_STRETCH_BITS = 16
+# Reports up to this size have few enough rare items to combine them two by two.
+MAX_COMBINED_ITEMS = 500
+
 _REPORT = ["period_end", "stock_code"]
-_ITEM = ["statement", "metric_name", "raw_value"]
-
-
-def similar_reports(current: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
-    """The pairs of reports of one period whose items have a Jaccard similarity of MIN_SIMILARITY."""
-    stretch = F.xxhash64("source_file", F.shiftright("row_no", _STRETCH_BITS)).alias("stretch")
-    valued = materialize(current.where(F.col("value").isNotNull()).select(*_REPORT, *_ITEM, stretch))
-    # A partial signature is far larger than an item, so items are brought together first: by the
-    # stretch of the file they came from, which holds all of a usual table but is bounded for any.
-    gathered = valued.withColumn("item", F.xxhash64(*_ITEM)).repartition(*_REPORT, "stretch")
-    signed = materialize(gathered.groupBy(*_REPORT).agg(minhash_bands("item", N_BANDS, BAND_SIZE).alias("bands")))
-    suspects = materialize(_shared_bands(signed).select(*_REPORT).distinct())
-
-    items = materialize(lookup(valued, suspects, _REPORT, "semi").distinct())
-    contents = items.groupBy(*_REPORT).agg(set_fingerprint(*_ITEM).alias("content"))
-    reports = contents.where(F.col("content.size") >= MIN_REPORT_ITEMS).join(signed, _REPORT)
-    copies = materialize(_in_tiles(reports, ["period_end", "content"], tile_size))
+
+
+def similar_reports(
+    current: DataFrame, tile_size: int = TILE_SIZE, max_combined: int = MAX_COMBINED_ITEMS
+) -> DataFrame:
+    """The pairs of reports of one period whose items reach a Jaccard similarity of MIN_SIMILARITY."""
+    item = F.struct(*fingerprint("period_end", "statement", "metric_name", "raw_value")).alias("item")
+    items = materialize(current.where(F.col("value").isNotNull()).select(*_REPORT, item).distinct())
+    repeated = items.groupBy("item").agg(F.count("*").alias("frequency")).where("frequency > 1")
+    shared = materialize(lookup(items, repeated, ["item"], "inner"))
+
+    # Most reports have too many items of their own to be like any other.
+    suspects = (
+        items.groupBy(*_REPORT)
+        .agg(set_fingerprint("item").alias("content"), F.count("*").alias("size"))
+        .join(shared.groupBy(*_REPORT).agg(F.count("*").alias("n_repeated")), _REPORT)
+        .where((F.col("size") >= MIN_REPORT_ITEMS) & (F.col("n_repeated") / F.col("size") >= MIN_SIMILARITY))
+    )
+    copies = materialize(_in_tiles(suspects, "content", tile_size))
     originals = copies.where(F.col("stock_code") == F.col("first_stock"))
 
-    identical = originals.where(F.col("n_members") > 1).select(
-        "period_end",
-        *(F.col("stock_code").alias(side) for side in ("stock_a", "stock_b")),
-        F.col("content.size").alias("n_shared"),
+    theirs = lookup(shared, originals.select(*_REPORT, "size", "n_repeated"), _REPORT, "inner")
+    proposed = _meetings(materialize(_buckets(theirs, tile_size, max_combined)), tile_size)
+    with_themselves = originals.where(F.col("n_members") > 1).selectExpr(
+        "period_end", "stock_code AS stock_a", "stock_code AS stock_b", "size AS n_shared"
     )
-    proposed = _propose(originals, items, tile_size)
-    pairs = union_batches(identical, _count_shared(proposed, items))
+    pairs = union_batches(with_themselves, _count_shared(proposed, shared))
     for side in ("a", "b"):
-        details = originals.select(
-            "period_end",
-            F.col("stock_code").alias(f"stock_{side}"),
-            F.col("content.size").alias(f"size_{side}"),
-            F.col("n_tiles").alias(f"n_tiles_{side}"),
-        )
-        pairs = lookup(pairs, details, ["period_end", f"stock_{side}"])
+        details = originals.select(*_REPORT, "size", "n_tiles")
+        named = details.toDF("period_end", f"stock_{side}", f"size_{side}", f"n_tiles_{side}")
+        pairs = lookup(pairs, named, ["period_end", f"stock_{side}"])
     similarity = F.col("n_shared") / (F.col("size_a") + F.col("size_b") - F.col("n_shared"))
     return _unfold(pairs.withColumn("similarity", similarity).where(F.col("similarity") >= MIN_SIMILARITY), copies)
 
@@ -72,53 +67,48 @@ def near_duplicate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_reports(load_current(spark, data_dir))
 
 
-def _in_tiles(members: DataFrame, keys: Sequence[str], tile_size: int) -> DataFrame:
+def _in_tiles(members: DataFrame, key: str, tile_size: int) -> DataFrame:
     """Deal the stocks of each group into tiles of about ``tile_size``."""
-    groups = members.groupBy(*keys).agg(F.min("stock_code").alias("first_stock"), F.count("*").alias("n_members"))
-    sized = lookup(members, groups.withColumn("n_tiles", F.ceil(F.col("n_members") / tile_size)), keys)
+    groups = members.groupBy(key).agg(F.min("stock_code").alias("first_stock"), F.count("*").alias("n_members"))
+    sized = lookup(members, groups.withColumn("n_tiles", F.ceil(F.col("n_members") / tile_size)), [key])
     return sized.withColumn("tile", F.pmod(F.xxhash64("stock_code"), "n_tiles"))
 
 
-def _shared_bands(reports: DataFrame) -> DataFrame:
-    """Each report's bands that other reports have too, as a ``bucket`` with its ``count`` of reports."""
-    banded = reports.select(*_REPORT, F.explode("bands").alias("bucket"))
-    crowds = banded.groupBy("period_end", "bucket").count().where("count > 1")
-    return lookup(banded, crowds, ["period_end", "bucket"], "inner")
-
+def _buckets(items: DataFrame, tile_size: int, max_combined: int) -> DataFrame:
+    """Put each report in buckets such that any two similar reports share one.
 
-def _propose(originals: DataFrame, items: DataFrame, tile_size: int) -> DataFrame:
-    """Pairs of originals that share a band, or a rare item where a band is crowded.
-
-    Lines that many companies have in common can put them all in one band although no two are alike.
+    The rarest item that two similar reports share is among the first that each of them could spare,
+    or right after those, and the second rarest at most one place further. Where the first is still
+    frequent, the bucket is named after both.
     """
-    sharing = materialize(_shared_bands(originals))
-    buckets, crowded = (sharing.where(test) for test in (F.col("count") <= tile_size, F.col("count") > tile_size))
-    buckets = buckets.withColumns({"n_tiles": F.lit(1).cast("long"), "tile": F.lit(0).cast("long")})
-    if not crowded.isEmpty():
-        rare = _rarest_items(lookup(items, crowded.select(*_REPORT).distinct(), _REPORT, "semi"))
-        buckets = union_batches(buckets, _in_tiles(rare, ["period_end", "bucket"], tile_size))
+    ordered, window = by_ranges(items, _REPORT, ["frequency", "item"])
+    n_to_spare = F.col("n_repeated") - F.floor(F.col("size") * MIN_SIMILARITY)
+    rarest = window.number(ordered, "place").where(F.col("place") <= n_to_spare + 2)
+    leading, is_rare = rarest.where(F.col("place") <= n_to_spare + 1), F.col("frequency") <= tile_size
+
+    # The two size ranges overlap by as much as the sizes of similar reports can differ.
+    alone = leading.where(is_rare | (F.col("size") >= max_combined * MIN_SIMILARITY))
+    can_combine = ~is_rare & (F.col("size") <= max_combined)
+    seconds = rarest.where(can_combine).selectExpr(*_REPORT, "item AS second", "place AS second_place")
+    combined = leading.where(can_combine).join(seconds, _REPORT)
+    keyed = union_batches(alone, combined.where(F.col("second_place") > F.col("place")))
+    return keyed.select(*_REPORT, F.xxhash64("item", "second").alias("bucket"))
+
+
+def _meetings(buckets: DataFrame, tile_size: int) -> DataFrame:
+    """The pairs of reports that share a bucket, with a large bucket worked off tile by tile."""
+    tiled = _in_tiles(buckets, "bucket", tile_size).where(F.col("n_members") > 1)
     every_tile = F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)).alias("tile")
-    first = buckets.select("period_end", "bucket", every_tile, F.col("stock_code").alias("stock_a"))
-    second = buckets.select("period_end", "bucket", "tile", F.col("stock_code").alias("stock_b"))
+    first = tiled.select("period_end", "bucket", every_tile, F.col("stock_code").alias("stock_a"))
+    second = tiled.select("period_end", "bucket", "tile", F.col("stock_code").alias("stock_b"))
     met = first.join(second, ["period_end", "bucket", "tile"]).where(F.col("stock_a") < F.col("stock_b"))
     return met.select("period_end", "stock_a", "stock_b").distinct()
 
 
-def _rarest_items(items: DataFrame) -> DataFrame:
-    """So many of each report's rarest items, as buckets, that two similar reports must share one."""
-    hashed = items.select(*_REPORT, F.xxhash64(*_ITEM).alias("bucket"))
-    frequencies = hashed.groupBy("period_end", "bucket").agg(F.count("*").alias("frequency"))
-    ordered, window = by_ranges(lookup(hashed, frequencies, ["period_end", "bucket"]), _REPORT, ["frequency", "bucket"])
-    ranked = lookup(window.number(ordered, "rarity"), ordered.groupBy(*_REPORT).count(), _REPORT)
-    n_needed = F.col("count") - F.floor(F.col("count") * MIN_SIMILARITY) + 1
-    return ranked.where((F.col("rarity") <= n_needed) & (F.col("frequency") > 1)).select(*hashed.columns)
-
-
 def _count_shared(pairs: DataFrame, items: DataFrame) -> DataFrame:
     of_first = lookup(items.withColumnRenamed("stock_code", "stock_a"), pairs, ["period_end", "stock_a"], "inner")
-    of_second = items.withColumnRenamed("stock_code", "stock_b")
-    shared = lookup(of_first, of_second, ["period_end", "stock_b", *_ITEM], "semi")
-    return shared.groupBy(*pairs.columns).agg(F.count("*").alias("n_shared"))
+    of_both = lookup(of_first, items.select("item", F.col("stock_code").alias("stock_b")), ["item", "stock_b"], "semi")
+    return of_both.groupBy(*pairs.columns).agg(F.count("*").alias("n_shared"))
 
 
 def _unfold(pairs: DataFrame, copies: DataFrame) -> DataFrame:
@@ -128,7 +118,7 @@ def _unfold(pairs: DataFrame, copies: DataFrame) -> DataFrame:
         members = copies.select(
             "period_end", F.col("first_stock").alias(f"stock_{side}"), "tile", F.col("stock_code").alias(f"copy_{side}")
         )
-        pairs = lookup(pairs.withColumn("tile", every_tile), members, ["period_end", f"stock_{side}", "tile"])
+        pairs = lookup(pairs.withColumn("tile", every_tile), members, ["period_end", f"stock_{side}", "tile"], "inner")
     return pairs.where((F.col("stock_a") != F.col("stock_b")) | (F.col("copy_a") < F.col("copy_b"))).select(
         "period_end",
         F.least("copy_a", "copy_b").alias("stock_a"),

@@ -1,4 +1,3 @@
--- Every qualifying pair. The job may miss the odd one near the threshold, but finds no others.
 WITH items AS (
     SELECT *, count(*) OVER (PARTITION BY stock_code, period_end) AS size
     FROM (

@@ -60,22 +60,28 @@ def map_to_chart(printed: DataFrame, chart: DataFrame) -> DataFrame:
     )
     accounts = chart.groupBy("statement").agg(F.collect_list("account_no").alias("accounts"))
     others = lookup(lookup(placed.where(~is_standard), outlines, _PRINTING), accounts, ["statement"])
+    names = chart.withColumnsRenamed({"metric_group": "standard_group", "metric_name": "standard_name"})
+    vacancies = others.select(*_PRINTING, *_LINE, F.explode(_vacant_accounts()).alias("account_no"))
+    claims = lookup(vacancies, names, ["statement", "account_no"])
+    # Where several labels fit one gap of a table, the vote goes to the one worded most like the account.
+    worded = materialize(claims.withColumn("wording", _shared_characters("metric_name", "standard_name")))
+    gap = [*_PRINTING, "account_no"]
+    voter = F.when(F.col("wording") == F.col("best_wording"), F.col("stock_code"))
     votes = (
-        others.withColumn("account_no", F.explode(_vacant_accounts()))
-        .groupBy(*_LINE, "account_no")
-        .agg(F.countDistinct("stock_code").alias("n_votes"))
+        lookup(worded, worded.groupBy(*gap).agg(F.max("wording").alias("best_wording")), gap)
+        .groupBy(*_LINE, "account_no", "coverage", "wording")
+        .agg(F.countDistinct("stock_code").alias("n_fits"), F.countDistinct(voter).alias("n_votes"))
     )
 
     usage = _usage(printed)
-    names = chart.withColumnsRenamed({"metric_group": "standard_group", "metric_name": "standard_name"})
     # Lacking a line says the more, the fewer companies lack it.
     log_odds = (
         _PRIOR
         - F.col("n_votes") * F.log(1 - F.col("coverage"))
-        + (F.col("n_stocks") - F.col("n_votes")) * _PER_CONTRADICTION
-        + _shared_characters("metric_name", "standard_name") * _SAME_WORDING
+        + (F.col("n_stocks") - F.col("n_fits")) * _PER_CONTRADICTION
+        + F.col("wording") * _SAME_WORDING
     )
-    weighed = lookup(lookup(votes, usage, _LINE), names, ["statement", "account_no"]).withColumn("odds", log_odds)
+    weighed = lookup(votes, usage, _LINE).withColumn("odds", log_odds)
     best = top_rows(weighed.where(F.col("odds") > 0), _LINE, [F.desc("odds"), "account_no"], 1, "rank")
     confidence = (1 / (1 + F.exp(-F.col("odds")))).alias("confidence")
     mapped = best.select(*_LINE, F.lit("synonym").alias("role"), "account_no", confidence).union(

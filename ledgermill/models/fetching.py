@@ -17,13 +17,10 @@ from ledgermill.operators.relational import lookup, none_null
 from ledgermill.sources.tables import load
 from ledgermill.sources.workspace import dropping_intermediates, materialize, output_folder, report, write_table
 
-# A proxy or stock is judged as if it also had this many attempts of average luck.
+# A proxy or stock is rated as if it also had this many attempts of average luck.
 PRIOR_ATTEMPTS = 5
 
-SUCCESS_FEATURES = (
-    "proxy_record", "proxy_novelty", "stock_record", "stock_novelty", "probe_success", "probe_slowness",
-    "retries",
-)
+SUCCESS_FEATURES = ("proxy_edge", "stock_edge", "proxy_novelty", "probe_success", "probe_slowness", "retries")
 
 _PARTIES = {"proxy": "proxy", "stock": "stock_code"}
 _SWEEPS_PER_CHECKPOINT = 3
@@ -76,14 +73,14 @@ def learn_fetch_success(attempts: DataFrame, probes: DataFrame, model_dir: str)
         F.avg(succeeded().cast("int")).alias("probe_success"), slowness.alias("probe_slowness")
     )
     examples = lookup(history, write_table(tests, f"{model_dir}/probes"), ["proxy"])
+    overall = history.agg((F.count_if(F.col("succeeded") == 1) + 1) / (F.count("*") + 2)).first()[0]
     for party, key in _PARTIES.items():
-        tries, successes = f"{party}_tries", f"{party}_successes"
-        runs = history.groupBy(key, "run_id").agg(F.count("*").alias(tries), F.sum("succeeded").alias(successes))
-        record = runs.groupBy(key).agg(F.sum(tries).alias(tries), F.sum(successes).alias(successes))
-        write_table(record, f"{model_dir}/{party}")
-        for name in (tries, successes):
+        runs = history.groupBy(key, "run_id").agg(F.count("*").alias("tries"), F.sum("succeeded").alias("successes"))
+        all_runs = runs.groupBy(key).agg(F.sum("tries").alias("tries"), F.sum("successes").alias("successes"))
+        write_table(all_runs.select(key, *_track_record(party, overall)), f"{model_dir}/{party}")
+        for name in ("tries", "successes"):
             runs = by_position([key], "run_id").running(runs, name, F.sum, F.col(name), include_own=False)
-        examples = lookup(examples, runs, [key, "run_id"])
+        examples = lookup(examples, runs.select(key, "run_id", *_track_record(party, overall)), [key, "run_id"])
     features = materialize(_with_features(examples).select(*SUCCESS_FEATURES, "succeeded"))
     fit_linear(features, SUCCESS_FEATURES, "succeeded", logistic=True, ridge=1.0).save(spark, model_dir)
 
@@ -117,13 +114,17 @@ def _labelled(attempts: DataFrame) -> DataFrame:
     return with_normal_code(delivered_once(assessed, "run_id", "proxy", "stock_code", "attempt_no", "succeeded"))
 
 
+def _track_record(party: str, overall: float) -> tuple[Column, Column]:
+    """By how much the log odds of success exceed the overall ones, and how little that rests on."""
+    weight = F.col("tries") + PRIOR_ATTEMPTS
+    rate = (F.col("successes") + PRIOR_ATTEMPTS * overall) / weight
+    edge = F.log(rate / (1 - rate) * (1 - overall) / overall)
+    return edge.alias(f"{party}_edge"), (PRIOR_ATTEMPTS / weight).alias(f"{party}_novelty")
+
+
 def _with_features(attempts: DataFrame) -> DataFrame:
-    """Turn track records into shrunken rates. Probes matter only as long as a proxy has little record."""
-    known, features = attempts.fillna(0), {"retries": F.log(F.greatest("attempt_no", F.lit(1)))}
-    for party in _PARTIES:
-        tries = F.col(f"{party}_tries") + PRIOR_ATTEMPTS
-        features[f"{party}_record"] = F.col(f"{party}_successes") / tries
-        features[f"{party}_novelty"] = PRIOR_ATTEMPTS / tries
-    for name in ("probe_success", "probe_slowness"):
-        features[name] = F.col(name) * features["proxy_novelty"]
-    return known.withColumns(features)
+    """Fill in what is unknown. Probes matter only as long as a proxy has little record."""
+    probes = {name: F.col(name) * F.col("proxy_novelty") for name in ("probe_success", "probe_slowness")}
+    retries = F.log(F.greatest("attempt_no", F.lit(1)))
+    derived = attempts.fillna(1.0, "proxy_novelty").withColumns(probes | {"retries": retries})
+    return derived.fillna(0.0, list(SUCCESS_FEATURES))

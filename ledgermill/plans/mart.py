@@ -137,6 +137,6 @@ def refresh_report_mart(
     """
     live = LiveMart(spark, output_folder(spark, "live-mart", out_dir))
     raw, master = load(spark, data_dir, "raw_facts"), load(spark, data_dir, "stock_master")
-    if not live.seen_files.numbers():
+    if not live.inputs.numbers():
         live.refresh(raw.where(F.col("written_at") < utc_midnight(since)), master)
     return live.refresh(raw, master)

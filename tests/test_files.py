@@ -92,7 +92,8 @@ def test_a_stock_list_keeps_order_zeros_and_odd_names(spark, out_dir):
 
 
 def test_a_hand_kept_stock_list_may_have_other_columns(spark, tmp_path):
-    folder = write_folder(tmp_path / "in", {"a.csv": "\ufeff股份簡稱,買賣單位,股份代號\r\n甲,500,00005\r\n", "b.csv": "x\n"})
+    hand_kept = "\ufeff股份簡稱,買賣單位,股份代號\r\n甲,500,00005\r\n"
+    folder = write_folder(tmp_path / "in", {"a.csv": hand_kept, "b.csv": "x\n"})
     assert text_files.scan_stock_master(spark, f"{folder}/a.csv").collect() == [(1, "00005", "甲")]
     with pytest.raises(ValueError, match="lacks the columns"):
         text_files.scan_stock_master(spark, f"{folder}/b.csv")

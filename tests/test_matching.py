@@ -13,7 +13,7 @@ from ledgermill.analytics.fundamentals import PROFILE
 from ledgermill.matching import duplicates, peers, spellings
 from ledgermill.operators.components import connected_by_keys
 from tests.plain import connected_groups
-from tests.support import as_on_a_cluster, assert_same_rows, defined_result, fact, fact_file
+from tests.support import as_on_a_cluster, assert_same_rows, fact, fact_file
 
 
 def test_long_chains_and_large_groups_are_connected(spark):
@@ -47,19 +47,14 @@ def test_label_spellings_are_grouped(spark, make_data):
     assert_same_rows(spellings.group_label_variants(spark, make_data(raw_facts=sum(files, []))), expected)
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
-def test_near_duplicate_reports_are_found(spark, request, data):
-    folder = request.getfixturevalue(data)
-    expected = defined_result("all_similar_reports", folder)
-    assert expected.num_rows
-    assert_same_rows(duplicates.near_duplicate_reports(spark, folder), expected)
-
-
-def test_copies_and_shared_boilerplate_are_paired_exactly(spark):
+@pytest.mark.parametrize(("tile_size", "max_combined"), [(3, 500), (1, 15)])
+def test_copies_and_shared_boilerplate_are_paired_exactly(spark, tile_size, max_combined):
     common, day = [f"common {n}" for n in range(15)], dt.date(2024, 12, 31)
     reports = {f"b{n:02d}": {*common, *(f"own {n // 2} {i}" for i in range(4)), f"last {n}"} for n in range(40)}
     reports |= {f"c{n:02d}": {*common, "copied"} for n in range(12)} | {"d": set(common), "e": set(common[:12])}
     reports |= {"small a": set(common[:9]), "small b": set(common[:9])}
+    dice = random.Random(0)
+    reports |= {f"r{n:02d}": set(dice.sample([*common, *"vwxyz"], dice.randint(10, 19))) for n in range(80)}
     current = spark.createDataFrame(
         [(day, code, "lrb", "line", item, 1.0) for code, items in reports.items() for item in items],
         "period_end date, stock_code string, statement string, metric_name string, raw_value string, value double",
@@ -69,7 +64,8 @@ def test_copies_and_shared_boilerplate_are_paired_exactly(spark):
         for a, b in itertools.combinations(sorted(code for code in reports if len(reports[code]) >= 10), 2)
     ]
     with as_on_a_cluster(spark):
-        assert_same_rows(duplicates.similar_reports(current, tile_size=3), [pair for pair in pairs if pair[4] >= 0.8])
+        found = duplicates.similar_reports(current, tile_size, max_combined)
+        assert_same_rows(found, [pair for pair in pairs if pair[4] >= 0.8])
 
 
 @pytest.mark.parametrize("n_stocks", [1, 4, 400])
