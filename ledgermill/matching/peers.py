@@ -35,7 +35,8 @@ def distance_to(other: Sequence[Column | float]) -> Column:
 
 def nearest(profiles: DataFrame, n_peers: int = 5) -> DataFrame:
     """The ``n_peers`` other stocks nearest to each of the `business_profiles`, ties going by code."""
-    stocks = materialize(profiles.select("stock_code", *PROFILE))
+    # Adding zero turns a negative zero into the plain one, so that equal profiles group together.
+    stocks = materialize(profiles.select("stock_code", *((F.col(name) + 0.0).alias(name) for name in PROFILE)))
     # A stock counts itself until the end. Of equal profiles, only the first codes can be peers.
     n_nearest = n_peers + 1
     eligible = top_rows(stocks, PROFILE, ["stock_code"], n_nearest, "copy")

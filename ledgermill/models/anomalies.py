@@ -32,7 +32,7 @@ _NORM = ["statement", *METRIC, "signal"]
 
 
 def signals(current: DataFrame) -> DataFrame:
-    """A row per figure and ``signal``, mix or movement, with its ``reading``.
+    """A row per figure and ``signal``, mix or movement, with its ``reading`` if there is one.
 
     Movement is measured from the closer of the two years before, so that the return to normal after
     an odd year is not odd as well. A line's first year is measured from the two years after it.
@@ -49,8 +49,7 @@ def signals(current: DataFrame) -> DataFrame:
         .withColumn("movement", F.coalesce(smaller_change(1), smaller_change(-1)))
     )
     mixed = with_base(moved, current).withColumn("mix", F.asinh(ratio("value", "base_value") / _SMALL_SHARE))
-    long = mixed.unpivot(list(FACT_KEY), ["mix", "movement"], "signal", "reading")
-    return long.where(F.abs("reading") < float("inf"))
+    return mixed.unpivot(list(FACT_KEY), ["mix", "movement"], "signal", "reading")
 
 
 def learn_norms(readings: DataFrame) -> DataFrame:
@@ -58,7 +57,7 @@ def learn_norms(readings: DataFrame) -> DataFrame:
     quantiles = F.percentile_approx("reading", [0.05, 0.5, 0.95], 1000)
     spread = F.greatest((quantiles[2] - quantiles[0]) / _WIDTH_OF_MIDDLE, F.lit(_MIN_SPREAD))
     norms = readings.groupBy(*_NORM).agg(
-        F.count("*").alias("n_observations"), quantiles[1].alias("usual"), spread.alias("spread")
+        F.count("reading").alias("n_observations"), quantiles[1].alias("usual"), spread.alias("spread")
     )
     return norms.where(F.col("n_observations") >= MIN_OBSERVATIONS)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.functions.amounts import clip, exact_sum
@@ -78,9 +78,9 @@ def learn_fetch_success(attempts: DataFrame, probes: DataFrame, model_dir: str)
         runs = history.groupBy(key, "run_id").agg(F.count("*").alias("tries"), F.sum("succeeded").alias("successes"))
         all_runs = runs.groupBy(key).agg(F.sum("tries").alias("tries"), F.sum("successes").alias("successes"))
         write_table(all_runs.select(key, *_track_record(party, overall)), f"{model_dir}/{party}")
-        for name in ("tries", "successes"):
-            runs = by_position([key], "run_id").running(runs, name, F.sum, F.col(name), include_own=False)
-        examples = lookup(examples, runs.select(key, "run_id", *_track_record(party, overall)), [key, "run_id"])
+        sums = {name: (F.sum, F.col(name)) for name in ("tries", "successes")}
+        earlier = by_position([key], "run_id").running(runs, sums, include_own=False)
+        examples = lookup(examples, earlier.select(key, "run_id", *_track_record(party, overall)), [key, "run_id"])
     features = materialize(_with_features(examples).select(*SUCCESS_FEATURES, "succeeded"))
     fit_linear(features, SUCCESS_FEATURES, "succeeded", logistic=True, ridge=1.0).save(spark, model_dir)
 

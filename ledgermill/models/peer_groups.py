@@ -15,7 +15,7 @@ from ledgermill.matching.peers import distance_to
 from ledgermill.sources.current import load_current
 from ledgermill.sources.workspace import materialize, output_folder, write_table
 
-# The grid summary has at most (_GRID_STEPS + 1) ** 4 cells, however many stocks there are.
+# The grid summary has at most (_GRID_STEPS + 2) ** 4 cells, however many stocks there are.
 _GRID_STEPS = 12
 _N_STARTS = 20
 _MAX_PASSES = 25

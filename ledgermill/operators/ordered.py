@@ -7,7 +7,7 @@ continues on its own from the summary of the blocks before it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,17 +33,14 @@ class SplitWindow:
     def running(
         self,
         rows: DataFrame,
-        name: str,
-        combine: Callable[[str], Column],
-        value: Column,
+        aggregates: Mapping[str, tuple[Callable[[str], Column], Column]],
         include_own: bool = True,
-        overall: str | None = None,
+        with_overall: bool = False,
     ) -> DataFrame:
-        """Add column ``name``: ``combine`` (sum, min or max) of ``value`` over the rows so far.
+        """Add a column per ``name: (combine, value)``: the sum, min or max of the value so far.
 
-        ``overall`` names a second column for the same aggregate over the whole group.
+        ``with_overall`` also adds each aggregate over the whole group, as ``overall_<name>``.
         """
-        own = rows.withColumns({"_block": as_column(self.block), "_value": value})
         group = Window.partitionBy(*self.keys)
         earlier_blocks = group.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
         so_far = (
@@ -51,18 +48,22 @@ class SplitWindow:
             .orderBy(F.desc_nulls_last("_is_seed"), *self.order)
             .rowsBetween(Window.unboundedPreceding, 0 if include_own else -1)
         )
-        carried = {"_value": combine("_value").over(earlier_blocks), "_is_seed": F.lit(True)}
-        results = {name: combine("_value").over(so_far)}
-        if overall:
-            carried[overall] = combine("_value").over(group)
-            results[overall] = F.first(overall).over(so_far)
-        seeds = own.groupBy(*self.keys, "_block").agg(combine("_value").alias("_value")).withColumns(carried)
-        seeded = union_batches(own, seeds if overall else seeds.where(F.col("_value").isNotNull()))
-        return seeded.withColumns(results).where(F.col("_is_seed").isNull()).drop("_block", "_value", "_is_seed")
+        combined = {name: combine(name) for name, (combine, _) in aggregates.items()}
+        carried = {name: aggregate.over(earlier_blocks) for name, aggregate in combined.items()}
+        results = {name: aggregate.over(so_far) for name, aggregate in combined.items()}
+        if with_overall:
+            carried |= {f"overall_{name}": aggregate.over(group) for name, aggregate in combined.items()}
+            results |= {f"overall_{name}": F.first(f"overall_{name}").over(so_far) for name in combined}
+
+        values = {name: value for name, (_, value) in aggregates.items()}
+        own = rows.withColumns({"_block": as_column(self.block)} | values)
+        summaries = own.groupBy(*self.keys, "_block").agg(*(combined[name].alias(name) for name in combined))
+        seeded = union_batches(own, summaries.withColumns(carried | {"_is_seed": F.lit(True)}))
+        return seeded.withColumns(results).where(F.col("_is_seed").isNull()).drop("_block", "_is_seed")
 
     def number(self, rows: DataFrame, name: str) -> DataFrame:
         """Add column ``name``: the row's position in its group, from 1."""
-        return self.running(rows, name, F.sum, F.lit(1).cast("long"))
+        return self.running(rows, {name: (F.sum, F.lit(1).cast("long"))})
 
 
 def by_position(keys: Sequence[str], position: str, *then: str, block_bits: int = 16) -> SplitWindow:
@@ -91,8 +92,9 @@ def value_positions(rows: DataFrame, keys: Sequence[str], value: str) -> DataFra
     tallies = rows.where(amount.isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("n_equal"))
     size = F.floor((F.log2(F.abs(amount)) - _SMALLEST_EXPONENT) * _BLOCKS_PER_DOUBLING)
     window = SplitWindow(keys, [value], F.signum(amount) * F.coalesce(size, F.lit(0)))
-    placed = window.running(tallies, "n_up_to", F.sum, F.col("n_equal"), overall="n_values")
-    return placed.select(*keys, value, (F.col("n_up_to") - F.col("n_equal")).alias("n_below"), "n_equal", "n_values")
+    placed = window.running(tallies, {"count": (F.sum, F.col("n_equal"))}, with_overall=True)
+    n_below = (F.col("count") - F.col("n_equal")).alias("n_below")
+    return placed.select(*keys, value, n_below, "n_equal", F.col("overall_count").alias("n_values"))
 
 
 def exact_median(value: str) -> Column:

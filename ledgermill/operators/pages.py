@@ -102,7 +102,7 @@ def pages_to_files(read: DataFrame, name: str, *then_by: str) -> DataFrame:
     """
     size = count_facts(F.col("periods"), F.col("lines"))
     window = by_position(["statement"], "page_id", *then_by, block_bits=12)
-    tables = window.running(tag_facts(read, "fetched_at", *then_by), "n_up_to", F.sum, size)
+    tables = window.running(tag_facts(read, "fetched_at", *then_by), {"n_up_to": (F.sum, size)})
     placed = tables.withColumns({"n_before": F.col("n_up_to") - size, "width": F.size("periods")})
     cell = F.col("line_idx").cast("long") * F.col("width") + F.col("period_idx")
     provenance = {

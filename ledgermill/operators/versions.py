@@ -35,7 +35,7 @@ def version_history(raw: DataFrame) -> DataFrame:
     restated = writes.groupBy(*FACT_KEY).agg(differ).where("differ")
     ordered, window = by_ranges(materialize(lookup(writes, restated, FACT_KEY, "semi")), FACT_KEY, WRITE_ORDER)
 
-    compared = window.running(ordered, "before", F.max, F.struct(*WRITE_ORDER, "reading"), include_own=False)
+    compared = window.running(ordered, {"before": (F.max, F.struct(*WRITE_ORDER, "reading"))}, include_own=False)
     changes = compared.where(~F.col("reading").eqNullSafe(F.col("before.reading")))
     versions = materialize(
         window.number(changes, "version_no").select(

@@ -92,16 +92,9 @@ def cross_statement_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def outliers(current: DataFrame, factor: float = 1000, min_periods: int = 4) -> DataFrame:
     """The facts that are ``factor`` times larger or smaller than the median of their series."""
     series, size = Window.partitionBy(*SERIES, "currency"), F.abs("value")
-    in_order = series.orderBy("size").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sized = current.withColumn("size", size).where(F.col("size") > 0)
-    n = F.size("sizes")
-    median = (F.get("sizes", F.shiftright(n - 1, 1)) + F.get("sizes", F.shiftright(n, 1))) / 2
-    return (
-        sized.withColumn("sizes", F.collect_list("size").over(in_order))
-        .where(n >= min_periods)
-        .select(*FACT_KEY, "raw_value", "value", median.alias("typical_size"), (size / median).alias("ratio"))
-        .where(~F.col("ratio").between(1 / factor, factor))
-    )
+    typical = F.when(F.count("*").over(series) >= min_periods, F.median(size).over(series))
+    sized = current.where(size > 0).select(*FACT_KEY, "raw_value", "value", typical.alias("typical_size"))
+    return sized.withColumn("ratio", size / F.col("typical_size")).where(~F.col("ratio").between(1 / factor, factor))
 
 
 def magnitude_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

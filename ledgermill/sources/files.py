@@ -46,10 +46,11 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
 def holds_parquet(spark: SparkSession, path: str) -> bool:
     """Whether a path is a Parquet table and not text, judged by the start of its first data file."""
     system, location = locate(spark, path)
-    listing = system.listFiles(location, True)
+    root, listing = system.makeQualified(location).toString(), system.listFiles(location, True)
     while listing.hasNext():
         status = listing.next()
-        if status.getLen() and not status.getPath().getName().startswith(("_", ".")):
+        below_root = status.getPath().toString().removeprefix(root)
+        if status.getLen() and "/_" not in below_root and "/." not in below_root:
             stream = system.open(status.getPath())
             try:
                 return bytes(stream.readNBytes(4)) == b"PAR1"

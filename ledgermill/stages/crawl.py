@@ -32,6 +32,11 @@ def refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return assessed.where("refetch").select("stock_code")
 
 
+def stock_list_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The first rows of the stock list, with normal codes."""
+    return crawl.next_batch(load(spark, data_dir, "stock_master"), None, n)
+
+
 def remaining_stocks(spark: SparkSession, data_dir: str, start_after: str = LAST_CRAWLED_CODE) -> DataFrame:
     """The stock list after the checkpoint."""
     return crawl.remaining_after(load(spark, data_dir, "stock_master"), start_after)

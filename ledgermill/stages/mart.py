@@ -10,7 +10,7 @@ from ledgermill.operators import facts, mart
 from ledgermill.operators.relational import distinct_keys, run_summary, union_batches
 from ledgermill.sources.statement_files import accepted_facts, parse_contents
 from ledgermill.sources.tables import load, scan_or_empty, table_path
-from ledgermill.vocabulary import INCOME
+from ledgermill.vocabulary import INCOME, MART_HEADERS
 
 _ROW = ("source_file", "row_no")
 
@@ -101,6 +101,11 @@ def mart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.build_mart(_raw(spark, data_dir), load(spark, data_dir, "stock_master"))
 
 
+def published_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart's type and twelve published columns, under the headers of its CSV files."""
+    return mart_rows(spark, data_dir).withColumnsRenamed(MART_HEADERS)
+
+
 def sorted_mart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart in the order in which it is published."""
     return mart.sort_mart(mart_rows(spark, data_dir))

@@ -7,12 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgermill import schemas
 from ledgermill.functions.codes import format_failure_line
 from ledgermill.operators import audit
+from ledgermill.operators.relational import run_summary
+from ledgermill.plans.ingest import CrawlOutput
 from ledgermill.plans.mart import publish_calendar
+from ledgermill.plans.store import compact_fact_store
 from ledgermill.sources.statement_files import accepted_facts, parse_contents
 from ledgermill.sources.stores import BatchTable
 from ledgermill.sources.tables import load
 from ledgermill.sources.text_files import read_csv, scan_lines, write_line_log
 from ledgermill.sources.workspace import output_folder
+from ledgermill.streaming.facts import stream_ingest_pages
 from ledgermill.vocabulary import CALENDAR_HEADERS
 
 
@@ -37,3 +41,16 @@ def appended_store(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     store = BatchTable(spark, path, f"{schemas.RAW_FACTS}, statement string", partition_by="statement")
     store.write(store.next_number(), accepted_facts(parse_contents(load(spark, data_dir, "statement_files"))))
     return store.read()
+
+
+def compacted_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How many rows each file has left in the compacted store."""
+    return run_summary(compact_fact_store(spark, data_dir, out_dir), "source_file")
+
+
+def streamed_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How many facts of each type each batch of the streaming ingest has added so far."""
+    out = output_folder(spark, "live-ingest", out_dir)
+    stream_ingest_pages(spark, data_dir, out)
+    store = CrawlOutput(spark, out).facts
+    return run_summary(store.read_batches(store.numbers()), "batch", "statement")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.functions.periods import MICROS_PER_SECOND, time_bucket
@@ -67,7 +67,7 @@ def find_outages(attempts: DataFrame, min_failures: int = OUTAGE_FAILURES) -> Da
     is_success = succeeded().cast("long")
     failed_at = F.when(~succeeded(), F.col("started_at"))
     return (
-        window.running(ordered, "n_successes", F.sum, is_success)
+        window.running(ordered, {"n_successes": (F.sum, is_success)})
         .groupBy("proxy", (F.col("n_successes") - is_success).alias("run"))
         .agg(
             F.min_by("attempt_id", _place()).alias("first_attempt_id"),
@@ -131,14 +131,12 @@ def trace_pages(slotted: DataFrame) -> DataFrame:
 
     is_page = F.col("page_id").isNotNull()
     steps = F.when(is_page, F.array(step(0, 0))).otherwise(F.array(step(0, 1), step(DELIVERY_SECONDS, -1)))
-    in_order = Window.partitionBy("stock_code", "slot").orderBy("moment", F.desc("change"), "attempt_id")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    started = F.when(F.col("change") == 1, F.struct("attempt_id", "run_id", "proxy"))
-    swept = slotted.select("*", F.inline(steps)).withColumns(
-        {"n_candidates": F.sum("change").over(so_far), "origin": F.last(started, True).over(so_far)}
-    )
+    order = ["moment", F.desc("change")]
+    events, window = by_ranges(slotted.select("*", F.inline(steps)), ["stock_code", "slot"], order)
+    started = F.when(F.col("change") == 1, F.struct("moment", "attempt_id", "run_id", "proxy"))
+    swept = window.running(events, {"n_candidates": (F.sum, F.col("change")), "origin": (F.max, started)})
     traced = swept.where(is_page).withColumn("origin", F.when(F.col("n_candidates") > 0, F.col("origin")))
-    return traced.select("page_id", "stock_code", "n_candidates", "origin.*")
+    return traced.select("page_id", "stock_code", "n_candidates", "origin.*").drop("moment")
 
 
 def stream_match_pages_to_attempts(

@@ -62,7 +62,11 @@ def awkward_tables(seed=1):
             for n in range(16)
         ],
         "fetch_attempts": attempts + attempts[:1] * 150 + dice.sample(attempts, 40),
-        "statement_pages": [(n, dice.choice(["1"] * 5 + ODD_CODES), moment(), None) for n in range(60)],
+        "statement_pages": [
+            (n**3, dice.choice(["1"] * 9 + codes[:6] + RARE_CODES + ODD_CODES), moment(), _company_page(dice))
+            for n in range(90)
+        ],
+        "listing_pages": [_listing_page(dice, number, codes[10:] + ODD_CODES) for number in range(21)],
         "wide_statements": [_wide_statement(dice, number) for number in range(150)],
     }
 
@@ -116,3 +120,32 @@ def _wide_statement(dice, number):
         rows.insert(dice.randrange(len(rows) + 1), dice.choice([None, [], [None, None], ["日期"]]))
     n_header = dice.choice([0, 1, 2, 2, 2, 3])
     return number, dice.choice(ODD_CODES), statement, "港元", rows[:n_header], rows[n_header:]
+
+
+def _table(dice, table_class, header_rows, body_rows):
+    def rows(tag, cells_by_row):
+        end = dice.choice(["", f"</{tag}>"])
+        return "".join("<tr>" + "".join(f"<{tag}>{cell or ''}{end}" for cell in row) for row in cells_by_row)
+
+    return f'<table class="x {table_class}">{rows("th", header_rows)}{rows("td", body_rows)}</table>'
+
+
+def _company_page(dice):
+    parts = [dice.choice(["<p>币种：港元</p>"] * 8 + ["", "<p>币种：美元</p>", "<div class=empty></div>", "基金概况"])]
+    for statement, lines in LINES.items():
+        has_title, periods = statement in ("lrb", "xjllb"), dice.choices(PERIODS + ODD_PERIODS, k=dice.randrange(4))
+        rows = [["标题"]] * has_title + [["报表截止日" if has_title else "截止日期", *periods]]
+        rows += [["年结日", "12-31", "12-31", dice.choice(ODD_YEAR_ENDS)]] * (statement != "zyzb")
+        for label in dice.choices(["营业额", "毛利", *map("_".join, lines)] * 12 + [None], k=dice.randrange(5)):
+            rows.append([label, *dice.choices(["8.25万", "9.25万", "1,000", "N/A", *ODD_VALUES], k=len(periods))])
+        table = _table(dice, "commonTable", rows[:2], rows[2:])
+        parts.append(f'<div class="content content_{statement}">{table}</div>')
+    return dice.choice(["".join(parts) + "基金代码"] * 8 + ["".join(parts[:3]), None])
+
+
+def _listing_page(dice, number, codes):
+    """The last page is alone on the newest date; the date before it has only rows without a code."""
+    day = dt.date(2025, 1, 1 + (number if number > 18 else number % 6))
+    stocks = [[dice.choice(["甲", "甲", "乙", None]), None if number == 19 else dice.choice(codes)] for _ in range(9)]
+    header = ["股份簡稱", "Code" if number == 3 else "股份代號"]
+    return number, day, None if number == 4 else _table(dice, "table-stocklist", [header], stocks)

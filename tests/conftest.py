@@ -52,3 +52,9 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
+def data_dir(request):
+    """Each of the two data folders in turn."""
+    return request.getfixturevalue(request.param)

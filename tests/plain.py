@@ -135,19 +135,20 @@ def currency(html):
 
 
 def ingest(page):
-    """A stored page with its ``outcome``, ``currency`` and ``facts`` added."""
-    html, facts = page["html"] or "", []
-    reader = PageReader(html, "commonTable")
+    """A stored page with its ``outcome``, ``currency``, ``facts`` and the ``sizes`` of its tables."""
+    html, facts, sizes = page["html"] or "", [], {}
+    page, reader = page | {"facts": facts, "sizes": sizes}, PageReader(html, "commonTable")
     is_fund = "基金概况" in html and "基金代码" in html
     if is_fund or reader.not_found:
-        return page | {"outcome": "Fund page" if is_fund else "Page not found", "currency": None, "facts": []}
+        return page | {"outcome": "Fund page" if is_fund else "Page not found", "currency": None}
     tags = {"page_id": page["page_id"], "stock_code": page["stock_code"], "currency": currency(html)}
     for statement in TYPES:
         found = table_facts(statement, *reader.rows(statement)) if statement in reader.tables else None
         if found is None:
-            return page | tags | {"outcome": RETRY, "facts": facts}
+            return page | tags | {"outcome": RETRY}
         facts += [row | tags for row in found]
-    return page | tags | {"outcome": "ok", "facts": facts}
+        sizes[statement] = len(found)
+    return page | tags | {"outcome": "ok"}
 
 
 def listing_rows(pages):

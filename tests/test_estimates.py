@@ -16,12 +16,12 @@ from ledgermill.sources.tables import load
 from tests.support import assert_same_rows, defined_result, instant, read_table, records, write_tables
 
 
-def test_quantiles_are_within_one_per_cent_in_rank(spark, sample_dir):
+def test_quantiles_are_within_one_per_cent_in_rank(spark, data_dir):
     groups = defaultdict(list)
-    for row in records(defined_result("upsert_current_facts", sample_dir)):
+    for row in records(defined_result("upsert_current_facts", data_dir)):
         if row["is_annual"] and row["value"] is not None:
             groups[tuple(row[name] for name in market.LINE_IN_CURRENCY)].append(row["value"])
-    found = market.approx_metric_quantiles(spark, sample_dir).collect()
+    found = market.approx_metric_quantiles(spark, data_dir).collect()
     assert {row[:4]: row.n_values for row in found} == {key: len(values) for key, values in groups.items()}
     for row in found:
         values, n = sorted(groups[row[:4]]), row.n_values
@@ -29,12 +29,11 @@ def test_quantiles_are_within_one_per_cent_in_rank(spark, sample_dir):
             assert estimate in values[max(math.floor((q - 0.01) * n) - 1, 0) : math.ceil((q + 0.01) * n) + 1]
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
-def test_cardinalities_are_within_five_per_cent(spark, request, data):
-    folder, months = request.getfixturevalue(data), defaultdict(list)
-    for row in records(defined_result("keyed_facts", folder).select([*FACT_KEY, "written_on"])):
+def test_cardinalities_are_within_five_per_cent(spark, data_dir):
+    months = defaultdict(list)
+    for row in records(defined_result("keyed_facts", data_dir).select([*FACT_KEY, "written_on"])):
         months[row["statement"], row["written_on"].replace(day=1)].append(tuple(row[name] for name in FACT_KEY))
-    found = store_profile.approx_store_cardinality(spark, folder).collect()
+    found = store_profile.approx_store_cardinality(spark, data_dir).collect()
     assert {row[:2]: row.n_rows for row in found} == {month: len(keys) for month, keys in months.items()}
     for row in found:
         so_far = [key for month, keys in months.items() if month[0] == row[0] and month[1] <= row[1] for key in keys]
@@ -75,11 +74,10 @@ def test_the_sample_covers_every_stratum_evenly_and_repeatably(spark, sample_dir
     assert_same_rows(validation.stratified_sample(load(spark, sample_dir, "raw_facts").repartition(7)), sample)
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
-def test_lost_amounts_are_recovered(spark, request, data):
-    folder, expected = request.getfixturevalue(data), []
+def test_lost_amounts_are_recovered(spark, data_dir):
+    expected = []
     powers = {"": 0, "千": 3, "万": 4, "百万": 6, "千万": 7, "亿": 8, "万亿": 12}
-    for row in records(defined_result("clean_facts", folder)):
+    for row in records(defined_result("clean_facts", data_dir)):
         text = re.sub(r"[\s,]", "", unicodedata.normalize("NFKC", row["raw_value"] or "")).replace("−", "-")
         parts = re.fullmatch(r"(\()?([+-]?[0-9]*\.?[0-9]+)(.*?)(元|港元|美元|%)?(?(1)\))", text)
         if parts and parts[3] in powers:
@@ -87,4 +85,4 @@ def test_lost_amounts_are_recovered(spark, request, data):
             if row["value"] is None or not math.isclose(row["value"], amount, rel_tol=1e-6):
                 kept = ("source_file", "row_no", "stock_code", "raw_value", "value")
                 expected.append((*(row[name] for name in kept), amount))
-    assert_same_rows(validation.recover_lost_amounts(spark, folder), expected)
+    assert_same_rows(validation.recover_lost_amounts(spark, data_dir), expected)

@@ -1,4 +1,4 @@
-"""Pages and wide statements to facts, against a plain Python ingest of the sample pages."""
+"""Pages and wide statements to facts, against a plain Python ingest of the same pages."""
 
 from collections import Counter, defaultdict
 
@@ -25,8 +25,8 @@ NOW = instant("2025-12-01")
 
 
 @pytest.fixture(scope="module")
-def pages(sample_dir):
-    stored = read_table(sample_dir, "statement_pages")
+def pages(data_dir):
+    stored = read_table(data_dir, "statement_pages")
     return sorted(map(plain.ingest, stored), key=lambda page: (page["fetched_at"], page["page_id"]))
 
 
@@ -49,15 +49,15 @@ def company_page(*statements):
     return "<p>币种：港元</p>" + "".join(tables)
 
 
-def test_pages_are_classified(spark, sample_dir, pages):
+def test_pages_are_classified(spark, data_dir, pages):
     kinds = {"ok": "accepted", plain.RETRY: "accepted"}
     expected = [(p["page_id"], p["stock_code"], kinds.get(p["outcome"], p["outcome"]), p["currency"]) for p in pages]
-    assert_same_rows(ingest.classify_pages(spark, sample_dir), expected)
-    currencies = stages.currency_captions(spark, sample_dir).select("page_id", "currency")
+    assert_same_rows(ingest.classify_pages(spark, data_dir), expected)
+    currencies = stages.currency_captions(spark, data_dir).select("page_id", "currency")
     assert_same_rows(currencies, [(page["page_id"], plain.currency(page["html"])) for page in pages])
 
 
-def test_tables_are_extracted(spark, sample_dir, pages):
+def test_tables_are_extracted(spark, data_dir, pages):
     readers = {page["page_id"]: plain.PageReader(page["html"], "commonTable") for page in pages}
     tables = [(page_id, kind, *reader.rows(kind)) for page_id, reader in readers.items() for kind in reader.tables]
     expected = [
@@ -65,18 +65,18 @@ def test_tables_are_extracted(spark, sample_dir, pages):
         for page_id, kind, header, body in tables
         for row_idx, cells in enumerate(header + body)
     ]
-    assert_same_rows(ingest.extract_statement_tables(spark, sample_dir), expected)
-    assert_same_rows(stages.parsed_tables(spark, sample_dir), [(t[0], f"content_{t[1]}", *t[2:]) for t in tables])
+    assert_same_rows(ingest.extract_statement_tables(spark, data_dir), expected)
+    assert_same_rows(stages.parsed_tables(spark, data_dir), [(t[0], f"content_{t[1]}", *t[2:]) for t in tables])
     counts = Counter(kind for _, kind, _, _ in tables).items()
-    assert_same_rows(stages.tables_per_statement(spark, sample_dir).drop("container"), counts)
+    assert_same_rows(stages.tables_per_statement(spark, data_dir).drop("container"), counts)
 
 
-def test_ingest_writes_facts_log_and_report(spark, sample_dir, pages, out_dir):
+def test_ingest_writes_facts_log_and_report(spark, data_dir, pages, out_dir):
     facts = [row for page in pages for row in page["facts"]]
-    assert_same_rows(ingest.ingest_statement_pages(spark, sample_dir, out_dir), facts)
-    assert_same_rows(stages.page_facts(spark, sample_dir), facts)
-    sizes = Counter((row["page_id"], row["stock_code"], row["currency"], row["statement"]) for row in facts)
-    assert_same_rows(stages.tagged_tables(spark, sample_dir), [(*table, n) for table, n in sizes.items()])
+    assert_same_rows(ingest.ingest_statement_pages(spark, data_dir, out_dir), facts)
+    assert_same_rows(stages.page_facts(spark, data_dir), facts)
+    tables = [(p["page_id"], p["stock_code"], p["currency"], *size) for p in pages for size in p["sizes"].items()]
+    assert_same_rows(stages.tagged_tables(spark, data_dir), tables)
 
     failed = [page for page in sorted(pages, key=lambda page: page["page_id"]) if page["outcome"] != "ok"]
     assert text_lines(f"{out_dir}/failure_log") == [f"{p['stock_code'] or ''}: {p['outcome']}" for p in failed]
@@ -123,15 +123,15 @@ def test_sections_of_a_balance_sheet(spark, make_data, out_dir):
     assert_same_rows(labels, [line[:2] for line in lines])
 
 
-def test_a_batch_tries_each_stocks_pages_in_turn(spark, sample_dir, pages):
+def test_a_batch_tries_each_stocks_pages_in_turn(spark, data_dir, pages):
     expected, stored = [], by_stock(pages)
-    for entry in records(defined_result("upcoming_batch", sample_dir)):
+    for entry in records(defined_result("upcoming_batch", data_dir)):
         outcome, n_tried, n_facts = "pending", 0, 0
         for page in stored[entry["stock_code"]]:
             if outcome in ("pending", plain.RETRY):
                 outcome, n_tried, n_facts = page["outcome"], n_tried + 1, n_facts + len(page["facts"])
         expected.append((entry["list_pos"], entry["stock_code"], outcome, n_tried, n_facts))
-    assert_same_rows(recrawl.resume_ingest_batch(spark, sample_dir), expected)
+    assert_same_rows(recrawl.resume_ingest_batch(spark, data_dir), expected)
 
 
 def test_batches_resume_from_the_checkpoint_also_after_a_stop(spark, make_data, out_dir, monkeypatch):
@@ -156,8 +156,8 @@ def test_batches_resume_from_the_checkpoint_also_after_a_stop(spark, make_data,
     assert text_lines(f"{out_dir}/failure_log") == ["00003: Fund page", f"00004: {plain.RETRY}"]
 
 
-def test_an_unknown_checkpoint_gives_an_empty_batch(spark, sample_dir):
-    assert recrawl.resume_ingest_batch(spark, sample_dir, start_after="none").count() == 0
+def test_an_unknown_checkpoint_gives_an_empty_batch(spark, data_dir):
+    assert recrawl.resume_ingest_batch(spark, data_dir, start_after="none").count() == 0
 
 
 def test_refetching_completes_stocks_and_adds_nothing_twice(spark, make_data, out_dir):
@@ -185,12 +185,12 @@ def test_refetching_completes_stocks_and_adds_nothing_twice(spark, make_data, ou
         assert text_lines(f"{out_dir}/failure_log") == logged
 
 
-def test_pages_are_reconciled_with_the_store(spark, sample_dir, pages):
+def test_pages_are_reconciled_with_the_store(spark, data_dir, pages):
     def entry(row, period_end):
         return (period_end, row["metric_group"], row["metric_name"]), (row["raw_value"], row["currency"])
 
     stored, newest = defaultdict(dict), {}
-    for row in records(defined_result("upsert_current_facts", sample_dir)):
+    for row in records(defined_result("upsert_current_facts", data_dir)):
         stored[row["stock_code"], row["statement"]].update([entry(row, row["period_end"])])
     for code, own_pages in by_stock(pages).items():
         for page in own_pages:
@@ -203,23 +203,24 @@ def test_pages_are_reconciled_with_the_store(spark, sample_dir, pages):
         old = stored[scope]
         n_both, n_same = len(new.keys() & old.keys()), len(new.items() & old.items())
         expected.append((*scope, page_id, len(new) - n_both, n_both - n_same, n_same, len(old) - n_both))
-    assert_same_rows(store.reconcile_pages_with_store(spark, sample_dir), expected)
+    assert_same_rows(store.reconcile_pages_with_store(spark, data_dir), expected)
 
 
 def test_the_chain_resumes_without_redoing_finished_stages(
-    spark, sample_dir, pages, make_data, out_dir, monkeypatch
+    spark, data_dir, pages, make_data, out_dir, monkeypatch
 ):
     in_order = [row for page in sorted(pages, key=lambda page: page["page_id"]) for row in page["facts"]]
     files = [fact_file(kind, [row for row in in_order if row["statement"] == kind]) for kind in plain.TYPES]
-    as_files = make_data(raw_facts=sum(files, []), stock_master=read_table(sample_dir, "stock_master"))
+    log = [(p["page_id"], f"{p['stock_code'] or ''}: {p['outcome']}") for p in pages if p["outcome"] != "ok"]
+    as_files = make_data(raw_facts=sum(files, []), failure_log=log, stock_master=read_table(data_dir, "stock_master"))
 
     with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
         stopped.setattr(chain, "publish_mart", lambda *_: 1 / 0)
-        chain.pages_to_mart(spark, sample_dir, out_dir)
+        chain.pages_to_mart(spark, data_dir, out_dir)
     for finished in ("ingest_pages", "compact_store", "audit_store"):
         monkeypatch.delattr(chain, finished)
-    assert_same_rows(chain.pages_to_mart(spark, sample_dir, out_dir), defined_result("build_report_mart", as_files))
+    assert_same_rows(chain.pages_to_mart(spark, data_dir, out_dir), defined_result("build_report_mart", as_files))
 
     assert BatchTable(spark, f"{out_dir}/ingest/facts", "row_no bigint").read().count() == len(in_order)
-    incomplete = defined_result("incomplete_stocks", as_files)["stock_code"].to_pylist()
-    assert text_lines(f"{out_dir}/audit/refetch_list") == sorted(incomplete)
+    to_refetch = defined_result("refetch_list", as_files)["stock_code"].to_pylist()
+    assert text_lines(f"{out_dir}/audit/refetch_list") == sorted(to_refetch)

@@ -73,7 +73,7 @@ def test_nearest_peers_are_exact_with_copies_clumps_and_outliers(spark, n_stocks
     dice = random.Random(0)
 
     def coordinate(kind):
-        return [0.5, dice.gauss(0.5, 1e-7), dice.uniform(-1, 2), dice.choice([-1.0, 2.0])][kind]
+        return [0.5, dice.gauss(0.5, 1e-7), dice.uniform(-1, 2), dice.choice([-1.0, -0.0, 0.0, 2.0])][kind]
 
     points = {f"{n:05d}": [coordinate(n % 4) for _ in PROFILE] for n in range(n_stocks)}
     expected = []

@@ -48,7 +48,7 @@ def test_split_windows_equal_plain_windows(spark, lopsided, cut, combine, includ
         if cut == "ranges":
             rows, window = ordered.by_ranges(lopsided, ["key"], ["position"])
         assert rows.where("key = 'hot'").select(window.block).distinct().count() > 1
-        split = window.running(rows, "result", combine, value, include_own).select(*lopsided.columns, "result")
+        split = window.running(rows, {"result": (combine, value)}, include_own).select(*lopsided.columns, "result")
         assert_same_rows(split, lopsided.withColumn("result", combine(value).over(so_far)))
 
 

@@ -1,4 +1,4 @@
-"""The exchange's listing and the stock list, against plain Python over the sample pages."""
+"""The exchange's listing and the stock list, against plain Python over the same pages."""
 
 import csv
 import datetime as dt
@@ -16,8 +16,8 @@ from tests.support import assert_same_rows, defined_result, part_texts, read_rep
 
 
 @pytest.fixture(scope="module")
-def listing(sample_dir):
-    return plain.listing_rows(read_table(sample_dir, "listing_pages"))
+def listing(data_dir):
+    return plain.listing_rows(read_table(data_dir, "listing_pages"))
 
 
 @pytest.fixture(scope="module")
@@ -33,12 +33,12 @@ def csv_records(folder):
     return [row for text in part_texts(folder) for row in csv.DictReader(io.StringIO(text))]
 
 
-def test_listing_pages_become_the_stock_list_file(spark, sample_dir, listing, out_dir):
-    assert_same_rows(stock_list.import_stock_listing(spark, sample_dir, out_dir), listing)
+def test_listing_pages_become_the_stock_list_file(spark, data_dir, listing, out_dir):
+    assert_same_rows(stock_list.import_stock_listing(spark, data_dir, out_dir), listing)
     written = [{"股份代號": row["stock_code"] or "", "股份簡稱": row["stock_name"] or ""} for row in listing]
     assert csv_records(f"{out_dir}/stock_list") == written
     coded = [row | {"stock_code": plain.normal_code(row["stock_code"])} for row in listing]
-    assert_same_rows(listed_securities(spark, sample_dir), coded)
+    assert_same_rows(listed_securities(spark, data_dir), coded)
 
 
 def test_pages_without_a_usable_table_are_reported(spark, make_data, out_dir):
@@ -51,25 +51,25 @@ def test_pages_without_a_usable_table_are_reported(spark, make_data, out_dir):
     assert read_report(out_dir) == {"rows": 2, "pages_without_table": 4}
 
 
-def test_merging_the_newest_listing_twice(spark, sample_dir, names_by_date, make_data, out_dir):
+def test_merging_the_newest_listing_twice(spark, data_dir, names_by_date, make_data, out_dir):
     new, old, expected = names_by_date[max(names_by_date)], {}, []
-    for row in sorted(read_table(sample_dir, "stock_master"), key=lambda row: row["list_pos"]):
+    for row in sorted(read_table(data_dir, "stock_master"), key=lambda row: row["list_pos"]):
         old.setdefault(plain.normal_code(row["stock_code"]), row["stock_name"])
     for code in {*new, *old} - {None}:
         renamed = new.get(code) not in (None, old.get(code))
         action = "insert" if code not in old else "delist" if code not in new else "rename" if renamed else "keep"
         expected.append((code, action, old.get(code), new.get(code), new.get(code) or old.get(code)))
-    assert_same_rows(stock_list.merge_listing_into_master(spark, sample_dir, out_dir), expected)
+    assert_same_rows(stock_list.merge_listing_into_master(spark, data_dir, out_dir), expected)
 
     first = csv_records(f"{out_dir}/stock_list")
     assert sum(row["delisted"] == "true" for row in first) == read_report(out_dir)["actions"]["delist"]
-    merged = records(scan_stock_master(spark, f"{out_dir}/stock_list"))
-    again = make_data(stock_master=merged, listing_pages=read_table(sample_dir, "listing_pages"))
+    merged = records(scan_stock_master(spark, f"{out_dir}/merged_list"))
+    again = make_data(stock_master=merged, listing_pages=read_table(data_dir, "listing_pages"))
     stock_list.merge_listing_into_master(spark, again, out_dir)
     assert csv_records(f"{out_dir}/stock_list") == first
 
 
-def test_name_history(spark, sample_dir, names_by_date):
+def test_name_history(spark, data_dir, names_by_date):
     dates, expected = list(names_by_date), []
     following = dict(zip(dates, dates[1:]))
     for code in {code for names in names_by_date.values() for code in names}:
@@ -77,13 +77,13 @@ def test_name_history(spark, sample_dir, names_by_date):
             run = list(run)
             if name != "absent":
                 expected.append((code, run[0], following.get(run[-1]), name, len(run)))
-    assert_same_rows(stock_list.stock_name_history(spark, sample_dir), expected)
+    assert_same_rows(stock_list.stock_name_history(spark, data_dir), expected)
 
 
-def test_unlisted_stocks(spark, sample_dir, names_by_date):
-    listed = {plain.normal_code(row["stock_code"]) for row in read_table(sample_dir, "stock_master")}
+def test_unlisted_stocks(spark, data_dir, names_by_date):
+    listed = {plain.normal_code(row["stock_code"]) for row in read_table(data_dir, "stock_master")}
     unlisted = defaultdict(list)
-    for row in records(defined_result("clean_facts", sample_dir)):
+    for row in records(defined_result("clean_facts", data_dir)):
         if row["stock_code"] is not None and row["stock_code"] not in listed:
             unlisted[row["stock_code"]].append(row)
     expected = [
@@ -97,4 +97,4 @@ def test_unlisted_stocks(spark, sample_dir, names_by_date):
         for code, rows in unlisted.items()
     ]
     assert expected
-    assert_same_rows(stock_list.unlisted_stock_facts(spark, sample_dir), expected)
+    assert_same_rows(stock_list.unlisted_stock_facts(spark, data_dir), expected)

@@ -55,3 +55,6 @@ def test_each_streamed_page_is_ingested_once(spark, sample_dir, tmp_path):
     result = run_in_pieces(spark, "stream_ingest_pages", ["statement_pages"], sample_dir, tmp_path)
     assert_same_rows(result, [row for page in pages for row in page["facts"]])
     assert len(text_lines(tmp_path / "out/failure_log")) == sum(page["outcome"] != "ok" for page in pages)
+    batches = JOBS["streamed_batches"](spark, str(tmp_path / "data"), str(tmp_path / "out")).collect()
+    assert {row.batch for row in batches} == {0, 1, 2, 3}
+    assert sum(row.n_rows for row in batches) == result.count()
