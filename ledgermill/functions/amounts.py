@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.text import as_column
 
-# The CJK unified ideographs, of which units are made, and the units that scale an amount.
+# The ideographs U+4E00 to U+9FFF, of which units are made, and the units that scale an amount.
 CJK_RANGE = r"一-鿿"
 UNIT_SCALES = {"万": 1e4, "亿": 1e8, "万亿": 1e12}
 
@@ -33,9 +33,7 @@ def parse_number(text: Column | str) -> Column:
     return F.get(F.array_remove(F.array_remove(matches.cast("array<double>"), math.inf), -math.inf), 0)
 
 
-def scale_by_unit(
-    number: Column | str, unit: Column | str, scales: dict[str, float] = UNIT_SCALES
-) -> Column:
+def scale_by_unit(number: Column | str, unit: Column | str, scales: dict[str, float] = UNIT_SCALES) -> Column:
     """Multiply by the unit's magnitude. Only exact units count: ``亿元`` leaves the number as it is."""
     table = F.create_map(*(F.lit(entry) for pair in scales.items() for entry in pair))
     return as_column(number) * F.coalesce(F.try_element_at(table, as_column(unit)), F.lit(1.0))

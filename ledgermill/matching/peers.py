@@ -54,8 +54,9 @@ def nearest(profiles: DataFrame, n_peers: int = 5) -> DataFrame:
         *(F.col(name).alias(f"peer_{name}") for name in PROFILE),
         F.col("stock_code").alias("peer_code"),
     )
+    # Both sides are exploded, which Spark's size estimates miss, so neither may be broadcast.
     near = (
-        lookup(residents, probes, ["width", *cells], "inner")
+        lookup(residents, probes.hint("merge"), ["width", *cells], "inner")
         .withColumn("distance", distance_to([F.col(f"peer_{name}") for name in PROFILE]))
         .where(F.col("distance") <= F.col("radius"))
     )

@@ -19,7 +19,8 @@ def connected_by_keys(members: DataFrame, keys: Sequence[str], node: str) -> Dat
     MapReduce and Beyond" (2014), which never add links and halve long chains with each pass.
     """
     shared = members.groupBy(*keys).agg(F.min(node).alias("low"), F.count("*").alias("n")).where("n > 1")
-    starred = lookup(members, shared, keys, "inner").select(F.col(node).alias("high"), "low")
+    # Members may be exploded rows, which Spark underestimates and could choose to broadcast.
+    starred = lookup(members, shared.hint("merge"), keys, "inner").select(F.col(node).alias("high"), "low")
     links = materialize(starred.where(F.col("high") != F.col("low")).distinct())
     while not _is_settled(links):
         links = materialize(_small_star(_large_star(links)))

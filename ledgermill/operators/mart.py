@@ -77,37 +77,50 @@ def project_mart(facts: DataFrame) -> DataFrame:
     return once.withColumn("value", parse_amount("raw_value")).select(*MART_COLUMNS)
 
 
-def build_mart(
-    raw: DataFrame, master: DataFrame, calendar: DataFrame | None = None, order: DataFrame | None = None
-) -> DataFrame:
-    """The mart of these raw facts. Pass a calendar or a metric order that is already at hand.
+def stock_dimension(master: DataFrame, calendar: DataFrame) -> DataFrame:
+    """All that the mart needs per stock, stored so that the facts meet one dimension of known size."""
+    return materialize(attach_latest_period(listed_names(master), calendar))
 
-    All that is known per stock is joined and stored first, so the facts meet one dimension of known
-    size and lose their interim reports before anything else. They are not compacted, since the last
-    step removes repeats anyway.
-    """
-    calendar = build_calendar(raw) if calendar is None else calendar
-    order = materialize(fact_ops.metric_order(raw)) if order is None else order
-    stocks = materialize(attach_latest_period(listed_names(master), calendar))
+
+def reported_facts(raw: DataFrame, stocks: DataFrame) -> DataFrame:
+    """The rows of the annual and latest reports of the stocks in a `stock_dimension`."""
     return (
         fact_ops.typed(raw)
         .transform(join_stock_master, stocks)
         .transform(attach_fiscal_calendar)
         .transform(flag_latest)
         .transform(keep_annual_or_latest)
-        .transform(fact_ops.attach_metric_order, order)
-        .transform(project_mart)
     )
 
 
+def build_mart(
+    raw: DataFrame, master: DataFrame, calendar: DataFrame | None = None, order: DataFrame | None = None
+) -> DataFrame:
+    """The mart of these raw facts. Pass a calendar or a metric order that is already at hand.
+
+    Interim reports are dropped first. The facts are not compacted, since the last step removes
+    repeats anyway.
+    """
+    stocks = stock_dimension(master, build_calendar(raw) if calendar is None else calendar)
+    order = materialize(fact_ops.metric_order(raw)) if order is None else order
+    return project_mart(fact_ops.attach_metric_order(reported_facts(raw, stocks), order))
+
+
 def sort_mart(mart: DataFrame) -> DataFrame:
     """Each statement's rows in published order: by code, newest period first, then line order."""
     return mart.orderBy("statement", *_published_order())
 
 
-def preview(mart: DataFrame, n: int = 5) -> DataFrame:
-    """The first ``n`` rows of each statement in published order, numbered in ``row_rank``."""
-    return top_rows(mart, ["statement"], _published_order(), n, "row_rank")
+def preview(raw: DataFrame, master: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` rows of each statement's mart in published order, numbered in ``row_rank``.
+
+    They belong to the first ``n`` stocks that have any row, so the mart is built for those alone.
+    """
+    calendar = materialize(build_calendar(raw))
+    published = reported_facts(raw, stock_dimension(master, calendar)).select("statement", "stock_code").distinct()
+    leading = materialize(top_rows(published, ["statement"], ["stock_code"], n, "place"))
+    head = build_mart(raw, fact_ops.of_stocks(master, leading), calendar)
+    return top_rows(head, ["statement"], _published_order(), n, "row_rank")
 
 
 def _published_order() -> list[Column]:

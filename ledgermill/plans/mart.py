@@ -54,7 +54,7 @@ def reporting_calendar(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def mart_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five rows of each statement's mart, in published order."""
-    rows = mart.preview(mart.build_mart(load(spark, data_dir, "raw_facts"), load(spark, data_dir, "stock_master")))
+    rows = mart.preview(load(spark, data_dir, "raw_facts"), load(spark, data_dir, "stock_master"))
     return rows.select(
         "statement", "row_rank", "stock_code", "period_end", "order_index", *facts.METRIC, "raw_value", "value"
     )
@@ -109,23 +109,23 @@ class LiveMart:
             self.mart.replace(number, mart.build_mart(raw, master, calendar, order))
         else:
             inputs = materialize(inputs)
-            news = materialize(changed_rows(self.inputs.read_batches([number - 1]).drop("batch"), inputs))
-            if news.isEmpty():
+            differences = materialize(changed_rows(self.inputs.read_batches([number - 1]).drop("batch"), inputs))
+            if differences.isEmpty():
                 return changes
-            changes = self._rebuild_stocks(number, raw, master, news)
+            changes = self._rebuild_stocks(number, raw, master, differences)
         self.inputs.write(number, inputs)
         return changes
 
-    def _rebuild_stocks(self, number: int, raw: DataFrame, master: DataFrame, news: DataFrame) -> DataFrame:
+    def _rebuild_stocks(self, number: int, raw: DataFrame, master: DataFrame, differences: DataFrame) -> DataFrame:
         # Line order is shared by all stocks of a file, so a file that grew counts as new as a whole.
-        arrived = lookup(raw, distinct_keys(news, "source_file"), ["source_file"], "semi")
+        arrived = lookup(raw, distinct_keys(differences, "source_file"), ["source_file"], "semi")
         self.line_order.replace(number, facts.metric_order(arrived))
-        stocks = materialize(distinct_keys(union_batches(facts.with_normal_code(arrived), news), "stock_code"))
+        stocks = materialize(distinct_keys(union_batches(facts.with_normal_code(arrived), differences), "stock_code"))
         theirs = facts.of_stocks(raw, stocks)
         calendar = self.calendar.replace(number, mart.build_calendar(theirs), stocks)
         rebuilt = self.mart.replace(number, mart.build_mart(theirs, master, calendar, self.line_order.read()), stocks)
-        old, new = (lookup(rows, stocks, ["stock_code"], "semi") for rows in (self.mart.read(before=number), rebuilt))
-        return self.changes.write(number, changed_rows(old, new))
+        former = facts.of_stocks(self.mart.read(before=number), stocks)
+        return self.changes.write(number, changed_rows(former, facts.of_stocks(rebuilt, stocks)))
 
 
 def refresh_report_mart(

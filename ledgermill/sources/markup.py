@@ -11,6 +11,7 @@ from collections import defaultdict
 from html import unescape
 from itertools import repeat
 
+# A tag, as its slash, name, attributes and closing bracket; or else a comment or a declaration.
 _TOKEN = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+)(>?)"""
     r"|<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?/][^>]*+>?",
@@ -63,12 +64,15 @@ class Element:
         self.table_part = self if tag in _TABLE_LEVEL else parent and parent.table_part
         is_hidden = source and _HIDDEN.search(self.attributes.get("style", ""))
         self.hidden_depth = self.depth if is_hidden else parent.hidden_depth if parent else 0
+        # The visible sections of a table, rows of a section, or (tag, cell) pairs of a row.
         self.parts = []
 
     def has_classes(self, *names: str) -> bool:
+        """Whether all these names are whole tokens of the class attribute."""
         return set(names) <= set(self.attributes.get("class", "").split())
 
     def span(self, name: str) -> int:
+        """The number in ``colspan`` or ``rowspan``; 1 if there is none."""
         digits = name in self.attributes and _SPAN.match(self.attributes[name])
         return int(digits[1]) if digits else 1
 
@@ -183,6 +187,7 @@ class Page:
         return run.end()
 
     def _start_tag(self, tag: str, source: str) -> None:
+        """Open an element, after closing those whose end tags it implies."""
         level, part = _TABLE_LEVEL.get(tag), self._stack[-1].table_part
         if tag in ("html", "head", "body") or (level and not part):
             return
