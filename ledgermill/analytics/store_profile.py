@@ -16,6 +16,8 @@ from ledgermill.sources.workspace import output_folder
 # HyperLogLog sketches of 2**14 registers have a standard error of 0.8 per cent.
 SKETCH_BITS = 14
 
+_MERGE_GROUPS = 256
+_SKETCHED = ("stocks", "facts")
 _MONTH = ("statement", "month_start")
 _SUMMARY = "statement string, month_start date, n_rows bigint, stocks binary, facts binary"
 
@@ -47,15 +49,21 @@ def metric_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_summaries(raw: DataFrame) -> DataFrame:
-    """Per type and month of writing: the keyed rows, and mergeable sketches of stocks and facts."""
+    """Per type and month of writing: the keyed rows, and mergeable sketches of stocks and facts.
+
+    The sketches are merged in two steps, so that no task has to take those of all a month's files.
+    """
+    month_start = F.trunc(utc_date("written_at"), "month").alias("month_start")
     return (
         facts.keyed(raw)
-        .groupBy("statement", F.trunc(utc_date("written_at"), "month").alias("month_start"))
+        .groupBy("statement", month_start, F.pmod(F.hash("source_file"), F.lit(_MERGE_GROUPS)))
         .agg(
             F.count("*").alias("n_rows"),
             F.hll_sketch_agg(F.xxhash64("stock_code"), SKETCH_BITS).alias("stocks"),
             F.hll_sketch_agg(F.xxhash64(*facts.FACT_KEY), SKETCH_BITS).alias("facts"),
         )
+        .groupBy(*_MONTH)
+        .agg(F.sum("n_rows").alias("n_rows"), *(F.hll_union_agg(kind).alias(kind) for kind in _SKETCHED))
     )
 
 
@@ -68,12 +76,11 @@ def crawl_progress(summaries: DataFrame) -> DataFrame:
         # Only a merged sketch is estimated from its registers alone, whatever order its rows had.
         return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
-    kinds = ("stocks", "facts")
     return summaries.select(
         *_MONTH,
         "n_rows",
-        *(estimate(F.col(kind)).alias(f"approx_{kind}") for kind in kinds),
-        *(estimate(F.hll_union_agg(kind).over(to_date)).alias(f"approx_{kind}_to_date") for kind in kinds),
+        *(estimate(F.col(kind)).alias(f"approx_{kind}") for kind in _SKETCHED),
+        *(estimate(F.hll_union_agg(kind).over(to_date)).alias(f"approx_{kind}_to_date") for kind in _SKETCHED),
     )
 
 

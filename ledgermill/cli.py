@@ -14,6 +14,8 @@ from ledgermill.models import anomalies, chart, fetching, imputation, outlook, p
 from ledgermill.plans import audit, chain, crawl, ingest, mart, recrawl, stock_list, store
 from ledgermill.quality import completeness, consistency, validation
 from ledgermill.session import build_session
+from ledgermill.sources.statement_files import scan_fact_store
+from ledgermill.sources.text_files import scan_line_list, scan_lines, scan_stock_master
 from ledgermill.sources.workspace import dropping_intermediates
 from ledgermill.stages import crawl as crawl_stages
 from ledgermill.stages import ingest as ingest_stages
@@ -45,6 +47,8 @@ JOBS: dict[str, Callable] = {
     for name, member in vars(module).items()
     if _is_job(name, member, module.__name__)
 }
+# With --save, these turn CSV and text files into the tables of a data folder.
+JOBS |= {reader.__name__: reader for reader in (scan_fact_store, scan_stock_master, scan_lines, scan_line_list)}
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -15,7 +15,10 @@ from ledgermill.sources.workspace import has_report, output_folder
 
 
 def run_chain(spark: SparkSession, stored_pages: str, stock_list: str, out_dir: str) -> DataFrame:
-    """Ingest, compact, audit and publish. Stages that finished in an earlier run are skipped."""
+    """Ingest, compact, audit and publish. Stages that finished in an earlier run are skipped.
+
+    An ``out_dir`` thus belongs to one set of pages; the next crawl needs a folder of its own.
+    """
     ingested = CrawlOutput(spark, f"{out_dir}/ingest")
     compacted = table_path(f"{out_dir}/compacted", "raw_facts")
     if not ingested.facts.numbers():

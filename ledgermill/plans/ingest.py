@@ -10,11 +10,18 @@ from ledgermill.functions.codes import format_failure_line
 from ledgermill.operators import pages, reshape
 from ledgermill.operators.facts import PRINTED_COLUMNS
 from ledgermill.operators.relational import counts_by
-from ledgermill.sources.statement_files import accepted_facts, scan_statement_csv
+from ledgermill.sources.statement_files import scan_statement_csv
 from ledgermill.sources.stores import BatchTable, batch_folder
 from ledgermill.sources.tables import load, read_parquet, spread, table_path
 from ledgermill.sources.text_files import write_line_log
-from ledgermill.sources.workspace import dropping_intermediates, materialize, output_folder, report, write_table
+from ledgermill.sources.workspace import (
+    dropping_intermediates,
+    materialize,
+    output_folder,
+    report,
+    write_table,
+    write_with_quarantine,
+)
 from ledgermill.vocabulary import FUND_PAGE, PAGE_NOT_FOUND, RETRIES_EXCEEDED
 
 
@@ -74,12 +81,9 @@ def statement_to_long(spark: SparkSession, data_dir: str, out_dir: str | None =
     return long.select("table_id", "line_idx", "period_idx", "statement", *PRINTED_COLUMNS)
 
 
-@dropping_intermediates()
 def import_statement_folder(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """Load a folder of statement CSV files into one fact table, quarantining bad files and records."""
-    records = materialize(scan_statement_csv(spark, folder))
-    rejected = records.where(F.col("problem").isNotNull()).select("source_file", "row_no", "problem", "record")
-    quarantine = write_table(rejected, f"{out_dir}/quarantine")
-    imported = write_table(accepted_facts(records), f"{out_dir}/imported_facts")
+    records = scan_statement_csv(spark, folder)
+    imported, quarantine = write_with_quarantine(records, F.col("problem").isNotNull(), f"{out_dir}/records")
     report(spark, out_dir, imported=counts_by(imported, "statement"), rejected=counts_by(quarantine, "problem"))
     return imported.select("source_file", "row_no", "statement", *PRINTED_COLUMNS)

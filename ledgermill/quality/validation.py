@@ -12,9 +12,9 @@ from ledgermill.functions.labels import file_statement
 from ledgermill.functions.periods import utc_date
 from ledgermill.functions.text import compatibility_form, remove_spaces
 from ledgermill.operators import facts
-from ledgermill.operators.relational import counts_by, lookup, none_null, top_rows
+from ledgermill.operators.relational import lookup, none_null, top_rows
 from ledgermill.sources.tables import load
-from ledgermill.sources.workspace import output_folder, report, write_table
+from ledgermill.sources.workspace import output_folder, report, write_with_quarantine
 from ledgermill.vocabulary import BALANCE_SHEET, FLOW_STATEMENTS, STATEMENTS
 
 # Every magnitude that statements print, and the endings that may follow one.
@@ -42,17 +42,11 @@ def with_reasons(raw: DataFrame) -> DataFrame:
 
 
 def quarantine_bad_facts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validate every stored fact and set aside those that cannot be trusted, with their reasons.
-
-    One write fills the tables ``verdict=accepted`` and ``verdict=quarantined``, so every row lands
-    in exactly one of them.
-    """
+    """Validate every stored fact and set aside those that cannot be trusted, with their reasons."""
     out = output_folder(spark, "validated", out_dir)
-    verdict = F.when(F.size("reasons") > 0, "quarantined").otherwise("accepted")
-    assessed = with_reasons(load(spark, data_dir, "raw_facts")).withColumn("verdict", verdict)
-    stored = write_table(assessed, f"{out}/facts", "verdict")
-    report(spark, out, facts=counts_by(stored, "verdict"))
-    quarantined = stored.where(F.col("verdict") == "quarantined")
+    checked = with_reasons(load(spark, data_dir, "raw_facts"))
+    accepted, quarantined = write_with_quarantine(checked, F.size("reasons") > 0, f"{out}/validated_facts")
+    report(spark, out, accepted=accepted.count(), quarantined=quarantined.count())
     return quarantined.select("source_file", "row_no", "reasons", *facts.PRINTED_COLUMNS)
 
 

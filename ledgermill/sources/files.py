@@ -44,8 +44,10 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def holds_parquet(spark: SparkSession, path: str) -> bool:
-    """Whether a path is a Parquet table and not text, judged by the start of its first data file."""
+    """Whether a path is a Parquet table and not text, going by the start of its first data file."""
     system, location = locate(spark, path)
+    if not system.exists(location):
+        raise FileNotFoundError(path)
     root, listing = system.makeQualified(location).toString(), system.listFiles(location, True)
     while listing.hasNext():
         status = listing.next()

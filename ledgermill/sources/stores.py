@@ -79,7 +79,8 @@ class KeyedTable:
         needed = [number for number in numbers if number >= snapshot]
         rows = self.batches.read_batches(needed)
         if len(needed) > 1:
-            changes = rows.where(F.col("batch") > snapshot)
+            # A scan of their own lets Spark see how small the changes are and broadcast them.
+            changes = self.batches.read_batches(needed[1:])
             last_change = changes.groupBy(*self.keys).agg(F.max("batch").alias("changed_in"))
             is_newest = F.col("batch") == F.coalesce("changed_in", "batch")
             rows = lookup(rows.where(~F.col("is_removal")), last_change, self.keys).where(is_newest)

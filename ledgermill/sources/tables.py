@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgermill import schemas
 from ledgermill.sources import files
+from ledgermill.sources.workspace import log
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -41,4 +42,7 @@ def empty(spark: SparkSession, schema: str) -> DataFrame:
 
 def scan_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The output of earlier runs; empty if there has been none."""
-    return read_parquet(spark, path, schema) if files.exists(spark, path) else empty(spark, schema)
+    if files.exists(spark, path):
+        return read_parquet(spark, path, schema)
+    log.warning("%s does not exist and counts as empty.", path)
+    return empty(spark, schema)

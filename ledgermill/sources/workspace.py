@@ -14,7 +14,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgermill.sources import files
 
@@ -46,6 +47,16 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def write_with_quarantine(rows: DataFrame, is_bad: Column, path: str) -> tuple[DataFrame, DataFrame]:
+    """Fill and return the tables ``verdict=accepted`` and ``verdict=quarantined`` under a path.
+
+    It is one write, so every row lands in exactly one of the two.
+    """
+    verdict = F.when(is_bad, "quarantined").otherwise("accepted")
+    stored = write_table(rows.withColumn("verdict", verdict), path, "verdict")
+    return stored.where("verdict = 'accepted'"), stored.where("verdict = 'quarantined'")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into an intermediate table, which also cuts their lineage."""
     path = output_folder(rows.sparkSession, "intermediate")

@@ -52,8 +52,8 @@ def stream_new_facts(
     delivered = facts.typed(arrivals(spark, data_dir, "raw_facts", files_per_batch))
     first_seen = facts.with_types(first_deliveries(delivered.select("statement", *facts.PRINTED_COLUMNS)))
     feed = first_seen.select(*schemas.columns(NEW_FACTS)).writeStream
-    catch_up(spark, feed.format("parquet").option("path", f"{out}/facts"), out)
-    return scan_or_empty(spark, f"{out}/facts", NEW_FACTS)
+    catch_up(spark, feed.format("parquet").option("path", f"{out}/new_facts"), out)
+    return scan_or_empty(spark, f"{out}/new_facts", NEW_FACTS)
 
 
 def stream_latest_reports(

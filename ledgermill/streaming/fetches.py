@@ -131,7 +131,7 @@ def trace_pages(slotted: DataFrame) -> DataFrame:
 
     is_page = F.col("page_id").isNotNull()
     steps = F.when(is_page, F.array(step(0, 0))).otherwise(F.array(step(0, 1), step(DELIVERY_SECONDS, -1)))
-    order = ["moment", F.desc("change")]
+    order = ["moment", F.desc("change"), "attempt_id", "page_id"]
     events, window = by_ranges(slotted.select("*", F.inline(steps)), ["stock_code", "slot"], order)
     started = F.when(F.col("change") == 1, F.struct("moment", "attempt_id", "run_id", "proxy"))
     swept = window.running(events, {"n_candidates": (F.sum, F.col("change")), "origin": (F.max, started)})

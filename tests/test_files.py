@@ -55,8 +55,9 @@ def test_statement_files_read_as_the_csv_module_does(spark, tmp_path, sample_fil
 def test_import_quarantines_bad_files_and_records(spark, tmp_path, out_dir):
     imported = import_statement_folder(spark, write_folder(tmp_path / "in", ODD_FILES), out_dir)
     assert_same_rows(imported, facts_of(ODD_FILES))
+    quarantine = f"{out_dir}/records/verdict=quarantined"
     assert_same_rows(
-        spark.read.parquet(f"{out_dir}/quarantine").select("source_file", "row_no", "problem"),
+        spark.read.parquet(quarantine).select("source_file", "row_no", "problem"),
         [
             ("lrb_a+b (1) 100%.csv", 3, "more fields than the header"),
             ("zcfzb_wrong_date.csv", 0, "required column missing"),

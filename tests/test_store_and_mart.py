@@ -123,7 +123,8 @@ def test_loads_can_be_merged_in_any_order_and_twice(spark, awkward_dir, out_dir)
 
 def test_every_fact_is_either_accepted_or_quarantined(spark, awkward_dir, out_dir):
     n_quarantined = quarantine_bad_facts(spark, awkward_dir, out_dir).count()
-    accepted, rejected = (spark.read.parquet(f"{out_dir}/facts/verdict={v}") for v in ("accepted", "quarantined"))
+    accepted = spark.read.parquet(f"{out_dir}/validated_facts/verdict=accepted")
+    rejected = spark.read.parquet(f"{out_dir}/validated_facts/verdict=quarantined")
     assert rejected.count() == n_quarantined
     assert_same_rows(accepted.union(rejected).drop("reasons"), read_table(awkward_dir, "raw_facts"))
 
