@@ -28,10 +28,15 @@ def fundamentals(current: DataFrame) -> DataFrame:
     return top_lines(current, FIGURES, is_annual).where("is_annual").drop("is_annual")
 
 
+def load_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `fundamentals` of a data folder, for which only the rows with their labels are read."""
+    return fundamentals(load_current(spark, data_dir, lines=FIGURES))
+
+
 def annual_fundamentals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One wide row per company and annual report, with the main figures of three statements."""
     path = f"{output_folder(spark, 'fundamentals', out_dir)}/annual_fundamentals"
-    return write_table(fundamentals(load_current(spark, data_dir)), path)
+    return write_table(load_fundamentals(spark, data_dir), path)
 
 
 def comparable_years() -> WindowSpec:
@@ -64,12 +69,12 @@ def ratios(reports: DataFrame) -> DataFrame:
 
 def financial_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Margins, leverage, asset turnover, return on equity and cash conversion per annual report."""
-    return ratios(fundamentals(load_current(spark, data_dir)))
+    return ratios(load_fundamentals(spark, data_dir))
 
 
-def business_profiles(current: DataFrame) -> DataFrame:
-    """Each stock's PROFILE, from the latest annual report that has all four ratios."""
-    latest = last_row(ratios(fundamentals(current)).where(none_null(*PROFILE)), ["stock_code"], ["period_end"])
+def business_profiles(reports: DataFrame) -> DataFrame:
+    """Each stock's PROFILE, from the latest of its `fundamentals` that has all four ratios."""
+    latest = last_row(ratios(reports).where(none_null(*PROFILE)), ["stock_code"], ["period_end"])
     return latest.select("stock_code", "period_end", *(clip(name, *PROFILE_RANGE).alias(name) for name in PROFILE))
 
 
@@ -99,4 +104,4 @@ def growth_streaks(reports: DataFrame, min_years: int = 3) -> DataFrame:
 
 def growth_streak_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen for companies with at least three years in a row of rising revenue and a profit."""
-    return growth_streaks(fundamentals(load_current(spark, data_dir)))
+    return growth_streaks(load_fundamentals(spark, data_dir))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermill.analytics.fundamentals import fundamentals
+from ledgermill.analytics.fundamentals import load_fundamentals
 from ledgermill.operators.facts import METRIC
 from ledgermill.operators.mart import listed_codes
 from ledgermill.operators.ordered import exact_median, value_positions
@@ -70,7 +70,7 @@ def market_summary(reports: DataFrame, n_largest: int = 10) -> DataFrame:
 
 def market_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the market per year and currency: size, profit, loss makers and concentration."""
-    return market_summary(fundamentals(load_current(spark, data_dir)))
+    return market_summary(load_fundamentals(spark, data_dir))
 
 
 def line_benchmarks(current: DataFrame) -> DataFrame:

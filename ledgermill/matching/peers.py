@@ -13,10 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgermill.analytics.fundamentals import PROFILE, PROFILE_RANGE, business_profiles
+from ledgermill.analytics.fundamentals import PROFILE, PROFILE_RANGE, business_profiles, load_fundamentals
 from ledgermill.operators.ordered import by_ranges
 from ledgermill.operators.relational import lookup, top_rows
-from ledgermill.sources.current import load_current
 from ledgermill.sources.workspace import materialize
 
 _LOW, _SPAN = PROFILE_RANGE[0], PROFILE_RANGE[1] - PROFILE_RANGE[0]
@@ -69,7 +68,7 @@ def nearest(profiles: DataFrame, n_peers: int = 5) -> DataFrame:
 
 def nearest_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for every company the five with the most similar margins, leverage and asset turnover."""
-    return nearest(business_profiles(load_current(spark, data_dir)))
+    return nearest(business_profiles(load_fundamentals(spark, data_dir)))
 
 
 def _search_radii(eligible: DataFrame, n_nearest: int) -> DataFrame:

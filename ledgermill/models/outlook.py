@@ -11,10 +11,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermill.analytics.fundamentals import comparable_years, fundamentals, years_before
+from ledgermill.analytics.fundamentals import comparable_years, load_fundamentals, years_before
 from ledgermill.functions.amounts import clip, ratio
 from ledgermill.models.fitting import LinearModel, classifier_quality, fit_linear, median_errors
-from ledgermill.sources.current import load_current
 from ledgermill.sources.workspace import materialize, output_folder, report
 
 BACKTEST_FROM = dt.date(2024, 1, 1)
@@ -93,7 +92,7 @@ def predict_loss_year(
 def _examples(spark: SparkSession, data_dir: str, figure: str, usable: Column) -> DataFrame:
     """Reports with revenue, with the ``period_end`` and, as ``outcome``, a figure of the year after."""
     year_after = {"outcome": years_before(figure, -1), "period_end": years_before("period_end", -1)}
-    paired = with_features(fundamentals(load_current(spark, data_dir))).withColumns(year_after)
+    paired = with_features(load_fundamentals(spark, data_dir)).withColumns(year_after)
     return materialize(paired.where((F.col("revenue") > 0) & usable))
 
 

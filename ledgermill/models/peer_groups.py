@@ -10,9 +10,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermill.analytics.fundamentals import PROFILE, business_profiles
+from ledgermill.analytics.fundamentals import PROFILE, business_profiles, load_fundamentals
 from ledgermill.matching.peers import distance_to
-from ledgermill.sources.current import load_current
 from ledgermill.sources.workspace import materialize, output_folder, write_table
 
 # The grid summary has at most (_GRID_STEPS + 2) ** 4 cells, however many stocks there are.
@@ -38,7 +37,7 @@ def cluster_peer_groups(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_groups: int = 5
 ) -> DataFrame:
     """Learn peer groups, since the stock list names no industries, and store their mean profiles."""
-    members = peer_groups(materialize(business_profiles(load_current(spark, data_dir))), n_groups)
+    members = peer_groups(materialize(business_profiles(load_fundamentals(spark, data_dir))), n_groups)
     path = f"{output_folder(spark, 'peer-groups', out_dir)}/groups"
     groups = write_table(_mean_profiles(members, F.col("cluster_id")), path)
     distance = distance_to([F.col(f"mean_{name}") for name in PROFILE]).alias("distance")

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.operators.facts import with_normal_code
-from ledgermill.operators.relational import last_row, none_null, top_rows
+from ledgermill.operators.ordered import by_ranges
+from ledgermill.operators.relational import last_row, none_null, top_rows, union_batches
 from ledgermill.sources.html_tables import extract_html_tables
 from ledgermill.vocabulary import STOCK_LIST_HEADERS
 
@@ -74,6 +75,18 @@ def merge_listing(names_by_date: DataFrame, master: DataFrame) -> DataFrame:
     )
 
 
+def merged_list(changes: DataFrame) -> DataFrame:
+    """The stock list after `merge_listing`, with delisted stocks marked and new ones at its end.
+
+    Known stocks keep their positions, on which the crawl's checkpoint relies.
+    """
+    ranged, window = by_ranges(changes.where(F.col("list_pos").isNull()), [], ["stock_code"])
+    end = changes.agg(F.coalesce(F.max("list_pos"), F.lit(0))).scalar()
+    appended = window.number(ranged, "list_pos").withColumn("list_pos", F.col("list_pos") + end)
+    whole = union_batches(changes.where(none_null("list_pos")), appended)
+    return whole.select("list_pos", "stock_code", "stock_name", (F.col("action") == "delist").alias("delisted"))
+
+
 def name_history(names_by_date: DataFrame) -> DataFrame:
     """The runs of consecutive `snapshots` in which a code is listed under one name.
 

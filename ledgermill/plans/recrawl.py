@@ -5,16 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermill.operators import audit, crawl, pages
+from ledgermill.operators import audit, crawl, pages, recrawl
 from ledgermill.operators.facts import with_normal_code
-from ledgermill.operators.relational import counts_by, last_row
-from ledgermill.operators.reshape import count_facts
+from ledgermill.operators.relational import counts_by
 from ledgermill.plans.crawl import LAST_CRAWLED_CODE
 from ledgermill.plans.ingest import CrawlOutput
 from ledgermill.sources.stores import BatchTable
 from ledgermill.sources.tables import load
 from ledgermill.sources.workspace import materialize, output_folder, report
-from ledgermill.vocabulary import RETRIES_EXCEEDED, STATEMENTS
 
 
 def resume_ingest_batch(
@@ -36,25 +34,12 @@ def resume_ingest_batch(
     checkpoint = start_after if reached is None else reached
 
     master = load(spark, data_dir, "stock_master")
-    batch = crawl.next_batch(master, checkpoint, size).select("list_pos", "stock_code")
-    # All that is broadcast below has at most one row per stock of the batch.
+    batch = materialize(crawl.next_batch(master, checkpoint, size).select("list_pos", "stock_code"))
     stored = with_normal_code(load(spark, data_dir, "statement_pages"))
+    # The batch has at most ``size`` rows, and broadcasting it keeps the HTML out of any shuffle.
     read = materialize(pages.read_pages(stored.join(F.broadcast(batch), "stock_code", "semi")))
-    fetch = F.struct(*pages.FETCH_ORDER)
-    settling = read.where(F.col("outcome") != RETRIES_EXCEEDED)
-    last_tries = settling.groupBy("stock_code").agg(F.min(fetch).alias("last_try"))
-    tried = read.join(F.broadcast(last_tries), "stock_code", "left").where(fetch <= F.coalesce("last_try", fetch))
-
-    per_stock = tried.groupBy("stock_code").agg(
-        F.max_by("outcome", fetch).alias("outcome"),
-        F.count("*").alias("n_tried"),
-        F.sum("n_facts").alias("n_facts"),
-    )
-    outcomes = materialize(
-        batch.join(F.broadcast(per_stock), "stock_code", "left")
-        .fillna({"outcome": crawl.PENDING, "n_tried": 0, "n_facts": 0})
-        .select("list_pos", "stock_code", "outcome", "n_tried", "n_facts")
-    )
+    tried = recrawl.tried_pages(read)
+    outcomes = materialize(recrawl.batch_outcomes(batch, tried))
 
     number = output.facts.next_number()
     checkpoints.write(number, outcomes.orderBy(F.desc("list_pos")).limit(1))
@@ -74,30 +59,9 @@ def refetch_incomplete_stocks(spark: SparkSession, data_dir: str, out_dir: str |
     out = output_folder(spark, "refetch", out_dir)
     audited = audit.audit_by_files(load(spark, data_dir, "raw_facts"), load(spark, data_dir, "failure_log"))
     stored = with_normal_code(load(spark, data_dir, "statement_pages"))
-    # Pages are chosen by their ids alone; only the chosen ones bring their HTML along.
-    newest = last_row(stored.drop("html"), ["stock_code"], pages.FETCH_ORDER)
-    types_before = F.array_distinct("statements").alias("before")
-    wanted = materialize(
-        audited.where("refetch").join(newest, "stock_code", "left").select("stock_code", "page_id", types_before)
-    )
+    wanted = materialize(recrawl.newest_pages(audited.where("refetch"), stored))
     read = materialize(pages.read_pages(stored.join(wanted, "page_id", "semi")))
-
-    with_facts = F.filter("tables", lambda table: count_facts(table["periods"], table["lines"]) > 0)
-    types_after = F.size(F.coalesce(F.array_union("before", with_facts["statement"]), "before"))
-    outcome = (
-        F.when(types_after == len(STATEMENTS), "complete")
-        .when(F.col("page_id").isNull(), crawl.PENDING)
-        .when(F.col("outcome") == pages.INGESTED, RETRIES_EXCEEDED)
-        .otherwise(F.col("outcome"))
-    )
-    outcomes = wanted.join(read.drop("stock_code"), "page_id", "left").select(
-        "stock_code",
-        "page_id",
-        F.coalesce("n_facts", F.lit(0)).alias("n_new_facts"),
-        F.size("before").alias("types_before"),
-        types_after.alias("types_after"),
-        outcome.alias("outcome"),
-    )
+    outcomes = recrawl.refetch_outcomes(wanted, read)
 
     output, used_pages = CrawlOutput(spark, out), BatchTable(spark, f"{out}/used_pages", "page_id bigint")
     used = _finished(used_pages, output)

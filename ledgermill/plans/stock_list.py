@@ -51,17 +51,12 @@ def normalize_stock_master(spark: SparkSession, data_dir: str, out_dir: str | No
 def merge_listing_into_master(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the newest exchange listing into the stock list: new, renamed and delisted securities.
 
-    The merged list keeps its order, marks delisted stocks and has new ones at its end, by code. It
-    is stored as a table, which can be the next merge's stock list, and exported as CSV.
+    The merged list is stored as a table, which can be the next merge's stock list, and as CSV.
     """
     out = output_folder(spark, "merged-list", out_dir)
     merged = listing.merge_listing(_snapshots(spark, data_dir), load(spark, data_dir, "stock_master"))
     changes = write_table(merged, f"{out}/changes")
-    ranged, window = by_ranges(changes, [], [F.asc_nulls_last("list_pos"), "stock_code"])
-    marked = window.number(ranged, "position").selectExpr(
-        "position AS list_pos", "stock_code", "stock_name", "action = 'delist' AS delisted"
-    )
-    stored = write_table(marked, f"{out}/merged_list")
+    stored = write_table(listing.merged_list(changes), f"{out}/merged_list")
     write_csv(stored.orderBy("list_pos"), f"{out}/stock_list", STOCK_LIST_HEADERS | {"delisted": "delisted"})
     report(spark, out, actions=counts_by(changes, "action"))
     return changes.drop("list_pos")

@@ -20,6 +20,7 @@ IDENTITIES = {
     "profit": ("pretax_profit", "tax", "net_profit"),
     "cash": ("closing_cash", "opening_cash", "change_in_cash"),
 }
+_IDENTITY_LINES = [name for names in IDENTITIES.values() for name in names]
 
 
 def broken_identities(current: DataFrame) -> DataFrame:
@@ -35,14 +36,14 @@ def broken_identities(current: DataFrame) -> DataFrame:
             (F.abs(total) + F.abs(first) + F.abs(second)).alias("size"),
         )
 
-    reports = top_lines(current, [name for names in IDENTITIES.values() for name in names])
+    reports = top_lines(current, _IDENTITY_LINES)
     tested = reports.select("stock_code", "period_end", F.inline(F.array(*map(test, IDENTITIES))))
     return tested.where(F.abs("gap") > ROUNDING_MARGIN * F.col("size")).drop("size")
 
 
 def accounting_identity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find reports whose main totals do not add up, which points to misread or corrupt figures."""
-    return broken_identities(load_current(spark, data_dir))
+    return broken_identities(load_current(spark, data_dir, lines=_IDENTITY_LINES))
 
 
 def broken_subtotals(current: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from ledgermill.operators import facts
 from ledgermill.sources import files
 from ledgermill.sources.stores import KeyedTable
 from ledgermill.sources.tables import load, table_path
-from ledgermill.vocabulary import STATEMENTS
+from ledgermill.vocabulary import STATEMENTS, TOP_LINES
 
 
 def current_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -20,13 +20,16 @@ def current_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/current_facts", schemas.CURRENT_FACTS, facts.FACT_KEY)
 
 
-def load_current(spark: SparkSession, data_dir: str, statements: Sequence[str] = STATEMENTS) -> DataFrame:
-    """The current facts of these types. Later filters on the fact key still reach the scan.
+def load_current(
+    spark: SparkSession, data_dir: str, statements: Sequence[str] = STATEMENTS, lines: Sequence[str] = ()
+) -> DataFrame:
+    """The current facts of these types and, if ``lines`` names some TOP_LINES, with their labels.
 
     They are worked out from the folder's raw facts. A folder that has only a `current_table` gives
     that, so many jobs can share one pass over the store.
     """
+    is_wanted = F.col("metric_name").isin([TOP_LINES[name][1] for name in lines]) if lines else F.lit(True)
     stored = current_table(spark, data_dir)
     if not files.exists(spark, table_path(data_dir, "raw_facts")) and stored.batches.numbers():
-        return stored.read().where(F.col("statement").isin(*statements))
-    return facts.current(load(spark, data_dir, "raw_facts"), statements)
+        return stored.read().where(is_wanted & F.col("statement").isin(*statements))
+    return facts.current(load(spark, data_dir, "raw_facts").where(is_wanted), statements)

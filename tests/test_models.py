@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ledgermill.analytics.fundamentals import PROFILE, business_profiles, fundamentals
+from ledgermill.analytics.fundamentals import PROFILE, business_profiles, load_fundamentals
 from ledgermill.models import anomalies, chart, fetching, imputation, outlook, peer_groups
 from ledgermill.models.fitting import LinearModel
 from ledgermill.sources.current import load_current
@@ -37,7 +37,7 @@ def test_revenue_forecasts_beat_carrying_forward(spark, large_dir, out_dir):
     assert len(rows) > 100 and error < 0.7 * naive
     assert read_report(out_dir)["model_error"] == pytest.approx(error, rel=0.02)
 
-    reports = outlook.with_features(fundamentals(load_current(spark, large_dir)))
+    reports = outlook.with_features(load_fundamentals(spark, large_dir))
     rescored = reports.select("stock_code", outlook.next_revenue(LinearModel.load(spark, out_dir))).collect()
     assert {(row.stock_code, row.forecast) for row in rows} <= set(map(tuple, rescored))
 
@@ -73,7 +73,7 @@ def test_predictions_do_not_see_the_year_they_predict(spark, awkward_dir, make_d
 
 def test_peer_groups_are_tight_and_settled(spark, large_dir, out_dir):
     members = peer_groups.cluster_peer_groups(spark, large_dir, out_dir)
-    table = members.join(business_profiles(load_current(spark, large_dir)), "stock_code", "full").toPandas()
+    table = members.join(business_profiles(load_fundamentals(spark, large_dir)), "stock_code", "full").toPandas()
     points, means = table[list(PROFILE)].to_numpy(), table.groupby("cluster_id")[list(PROFILE)].mean()
     distances = np.linalg.norm(points[:, None] - means.to_numpy()[None], axis=2)
     assert list(means.index) == [0, 1, 2, 3, 4]

@@ -13,7 +13,7 @@ from ledgermill.analytics.fundamentals import financial_ratios
 from ledgermill.operators import ordered
 from ledgermill.operators.relational import lookup
 from ledgermill.plans import ingest, store
-from ledgermill.sources import workspace
+from ledgermill.sources import files, workspace
 from ledgermill.stages.ingest import page_facts
 from ledgermill.stages.mart import mart_rows
 from tests.support import as_on_a_cluster, assert_same_rows, settings
@@ -103,6 +103,9 @@ def test_a_cluster_must_name_a_shared_folder():
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_intermediate_tables_lie_in_the_shared_folder(spark):
-    stored = workspace.materialize(spark.range(3))
-    assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
+def test_intermediate_tables_lie_in_the_shared_folder_and_go_with_their_block(spark):
+    kept = workspace.materialize(spark.range(3)).inputFiles()
+    with workspace.dropping_intermediates():
+        dropped = workspace.materialize(spark.range(3)).inputFiles()
+    assert all(spark.conf.get("spark.checkpoint.dir") in path for path in kept + dropped)
+    assert [path for path in kept + dropped if files.exists(spark, path)] == kept

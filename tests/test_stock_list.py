@@ -64,6 +64,9 @@ def test_merging_the_newest_listing_twice(spark, data_dir, names_by_date, make_d
     first = csv_records(f"{out_dir}/stock_list")
     assert sum(row["delisted"] == "true" for row in first) == read_report(out_dir)["actions"]["delist"]
     merged = records(scan_stock_master(spark, f"{out_dir}/merged_list"))
+    codes = {row["list_pos"]: plain.normal_code(row["stock_code"]) for row in read_table(data_dir, "stock_master")}
+    assert len({row["list_pos"] for row in merged}) == len(expected)
+    assert all(codes[row["list_pos"]] == row["stock_code"] for row in merged if row["stock_code"] in old)
     again = make_data(stock_master=merged, listing_pages=read_table(data_dir, "listing_pages"))
     stock_list.merge_listing_into_master(spark, again, out_dir)
     assert csv_records(f"{out_dir}/stock_list") == first
