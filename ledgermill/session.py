@@ -4,10 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-_AT_START = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+_AT_START = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job or stream batch generates more classes than the 100 that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
 _UNLESS_SET = {
     "spark.sql.session.timeZone": "UTC",
+    # Adaptive execution describes the plan anew after each stage, and the short form is quicker.
+    "spark.sql.ui.explainMode": "simple",
     # One stock or file can hold a third of the store, so splitting it is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Facts repeat their labels and shrink some twentyfold in Parquet. Without this factor the
@@ -31,7 +38,7 @@ def set_defaults(spark: SparkSession, defaults: dict[str, str]) -> list[str]:
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session. ``settings`` and what the cluster has set win over the tuning done here."""
+    """Start a session. ``settings`` win over all defaults, and so do the cluster's SQL options."""
     builder = SparkSession.builder.appName("ledgermill").config(map=_AT_START | (settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
     set_defaults(spark, _UNLESS_SET)
