@@ -52,6 +52,13 @@ def parse_amount(text: Column | str) -> Column:
     return F.when(text.rlike(PLAIN_AMOUNT), plain).otherwise(scale_by_unit(parse_number(text), extract_cjk(text)))
 
 
+def format_amount(value: Column | str) -> Column:
+    """A value as text for people: ``150000000.0`` where Spark would print ``1.5E8``."""
+    value = as_column(value)
+    digits = F.regexp_replace(value.cast("decimal(26, 10)").cast("string"), r"(?<=[0-9])0+\z", "")
+    return F.when((F.abs(value) >= 1e7) & (F.abs(value) < 1e16), digits).otherwise(value.cast("string"))
+
+
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """A quotient that is null unless its denominator is positive."""
     denominator = as_column(denominator)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill import schemas
+from ledgermill.functions.amounts import format_amount
 from ledgermill.functions.periods import utc_midnight
 from ledgermill.operators import facts, mart
 from ledgermill.operators.relational import changed_rows, counts_by, distinct_keys, lookup, run_summary, union_batches
@@ -35,7 +36,8 @@ def publish_mart(spark: SparkSession, fact_store: str, stock_list: str, out_dir:
     """
     raw, master = scan_fact_store(spark, fact_store), scan_stock_master(spark, stock_list)
     published = write_table(mart.build_mart(raw, master, publish_calendar(raw, out_dir)), f"{out_dir}/mart")
-    write_csv(mart.sort_mart(published), f"{out_dir}/mart_csv", MART_HEADERS, partition_by="statement")
+    printable = mart.sort_mart(published).withColumn("value", format_amount("value"))
+    write_csv(printable, f"{out_dir}/mart_csv", MART_HEADERS, partition_by="statement")
     before = counts_by(facts.route_by_filename(raw), "statement")
     report(spark, out_dir, rows_before=before, rows_after=counts_by(published, "statement"))
     return published

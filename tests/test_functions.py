@@ -68,6 +68,12 @@ def test_the_shortcuts_of_parse_amount_change_nothing(spark):
     assert apply(spark, amounts.parse_amount, texts) == apply(spark, step_by_step, texts)
 
 
+def test_amounts_are_printed_without_an_exponent(spark):
+    texts = ["150000000.0", "-110000000.00000001", "1250000000000.0", "10000000.5", "0.025", "0.0", None]
+    printed = apply(spark, lambda value: amounts.format_amount(value.cast("double")), texts)
+    assert printed == {text: text for text in texts}
+
+
 def test_page_url_takes_the_code_literally(spark):
     urls = apply(spark, lambda code: codes.page_url(code, "x?q=%20&c={code}"), ["$1", None])
     assert urls == {"$1": "x?q=%20&c=$1", None: None}

@@ -10,12 +10,15 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgermill.analytics.fundamentals import financial_ratios
+from ledgermill.analytics.market import peer_rankings
+from ledgermill.models.anomalies import score_unusual_reports
 from ledgermill.operators import ordered
 from ledgermill.operators.relational import lookup
 from ledgermill.plans import ingest, store
 from ledgermill.sources import files, workspace
 from ledgermill.stages.ingest import page_facts
 from ledgermill.stages.mart import mart_rows
+from ledgermill.stages.outputs import condensed_log
 from tests.support import as_on_a_cluster, assert_same_rows, settings
 
 
@@ -97,6 +100,14 @@ def test_ratios_read_only_their_lines_and_reduce_before_the_shuffle(spark, sampl
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
+@pytest.mark.parametrize("job", [condensed_log, peer_rankings, score_unusual_reports])
+def test_numbering_survives_the_loss_of_an_executors_shuffle_files(spark, awkward_dir, job):
+    result, environment = job(spark, awkward_dir), spark._jvm.org.apache.spark.SparkEnv.get()
+    before = set(result.collect())
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert set(result.collect()) == before
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="spark://cluster.example:7077", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
