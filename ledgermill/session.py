@@ -11,16 +11,19 @@ _AT_START = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-_UNLESS_SET = {
-    "spark.sql.session.timeZone": "UTC",
-    # Adaptive execution describes the plan anew after each stage, and the short form is quicker.
-    "spark.sql.ui.explainMode": "simple",
+_GUARDS = {
     # One stock or file can hold a third of the store, so splitting it is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Facts repeat their labels and shrink some twentyfold in Parquet. Without this factor the
     # planner would take a table for small enough to broadcast when it is not.
     "spark.sql.sources.fileCompressionFactor": "20",
-    # For the same reason a few megabytes on disk are already worth several tasks.
+}
+
+_UNLESS_SET = _GUARDS | {
+    "spark.sql.session.timeZone": "UTC",
+    # Adaptive execution describes the plan anew after each stage, and the short form is quicker.
+    "spark.sql.ui.explainMode": "simple",
+    # Facts compress so well that a few megabytes on disk are already worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -37,6 +40,11 @@ def set_defaults(spark: SparkSession, defaults: dict[str, str]) -> list[str]:
     return unset
 
 
+def guard_joins(spark: SparkSession) -> None:
+    """Have any session split hot keys and size broadcasts warily, unless its owner has chosen otherwise."""
+    set_defaults(spark, _GUARDS)
+
+
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session. ``settings`` win over all defaults, and so do the cluster's SQL options."""
     builder = SparkSession.builder.appName("ledgermill").config(map=_AT_START | (settings or {}))

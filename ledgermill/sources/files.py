@@ -61,11 +61,16 @@ def holds_parquet(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Write one short text, such as a run report, as a single file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file."""
     system, location = locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write one short text, such as a run report, as a single file."""
+    write_bytes(spark, path, text.encode("utf-8"))

@@ -51,7 +51,7 @@ class Element:
     """An element, with the stretch of the page's texts and elements that it encloses."""
 
     def __init__(self, tag: str, source: str, parent: Element | None, index: int, text_start: int):
-        self.tag, self.index, self.text_start = tag, index, text_start
+        self.tag, self.parent, self.index, self.text_start = tag, parent, index, text_start
         self.end = self.text_end = None
         self.attributes = {
             name.lower(): _decode(double or single or bare)

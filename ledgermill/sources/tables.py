@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill import schemas
+from ledgermill.session import guard_joins
 from ledgermill.sources import files
 from ledgermill.sources.workspace import log
 
@@ -17,6 +18,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Exactly the declared columns of a Parquet table."""
+    guard_joins(spark)
     return spark.read.schema(schema).parquet(path).select(*schemas.columns(schema))
 
 

@@ -17,6 +17,7 @@ from contextvars import ContextVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermill.session import guard_joins
 from ledgermill.sources import files
 
 log = logging.getLogger("ledgermill")
@@ -43,6 +44,7 @@ def output_folder(spark: SparkSession, purpose: str, chosen: str | None = None)
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace a Parquet table and return it as stored, so that its plan is not run again."""
+    guard_joins(rows.sparkSession)
     rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
@@ -57,11 +59,16 @@ def write_with_quarantine(rows: DataFrame, is_bad: Column, path: str) -> tuple[D
     return stored.where("verdict = 'accepted'"), stored.where("verdict = 'quarantined'")
 
 
+def new_table(spark: SparkSession) -> str:
+    """A new path for an intermediate table. It belongs to the `dropping_intermediates` block that asks."""
+    path = output_folder(spark, "intermediate")
+    _own_tables.get([]).append(files.locate(spark, path))
+    return path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into an intermediate table, which also cuts their lineage."""
-    path = output_folder(rows.sparkSession, "intermediate")
-    _own_tables.get([]).append(files.locate(rows.sparkSession, path))
-    return write_table(rows, path)
+    return write_table(rows, new_table(rows.sparkSession))
 
 
 @contextmanager
