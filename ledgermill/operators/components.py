@@ -14,14 +14,21 @@ from ledgermill.sources.workspace import materialize
 def connected_by_keys(members: DataFrame, keys: Sequence[str], node: str) -> DataFrame:
     """For each node that is connected to a smaller one, the smallest such node as ``root``.
 
-    Nodes that share a key are linked to the smallest of them, not to each other. The links are then
-    contracted by the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014), which never add links and halve long chains with each pass.
+    Nodes that share a key are linked to the smallest of them, not to each other.
     """
     shared = members.groupBy(*keys).agg(F.min(node).alias("low"), F.count("*").alias("n")).where("n > 1")
     # Members may be exploded rows, which Spark underestimates and could choose to broadcast.
     starred = lookup(members, shared.hint("merge"), keys, "inner").select(F.col(node).alias("high"), "low")
-    links = materialize(starred.where(F.col("high") != F.col("low")).distinct())
+    return connected_by_links(starred, node)
+
+
+def connected_by_links(links: DataFrame, node: str) -> DataFrame:
+    """The same for links from a ``high`` node to a ``low`` one.
+
+    They are contracted by the large-star and small-star steps of Kiveris et al., "Connected Components
+    in MapReduce and Beyond" (2014), which never add links and halve long chains with each pass.
+    """
+    links = materialize(links.select("high", "low").where(F.col("high") != F.col("low")).distinct())
     while not _is_settled(links):
         links = materialize(_small_star(_large_star(links)))
     return links.select(F.col("high").alias(node), F.col("low").alias("root"))
