@@ -19,6 +19,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme, as Spark reports the files that it has read."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder and its parents, and return its `qualified` path."""
+    system, location = locate(spark, path)
+    system.mkdirs(location)
+    return qualified(spark, path)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether a path is a single file and not a folder."""
     system, location = locate(spark, path)

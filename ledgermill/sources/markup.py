@@ -39,7 +39,7 @@ _BLOCKS = set(_TABLE_LEVEL) | set(
 )
 _MAX_COLSPAN = 1000
 
-_RUN_OF_CELLS = "plain cells"
+RUN_OF_CELLS = "plain cells"
 
 
 def _decode(text: str) -> str:
@@ -114,7 +114,7 @@ class Page:
         if not hits:
             return None
         owner, text = min(hits, key=lambda hit: hit[0].index)
-        if owner.tag == _RUN_OF_CELLS:
+        if owner.tag == RUN_OF_CELLS:
             return text
         return "".join(text for text, _ in self.texts[owner.text_start : owner.text_end])
 
@@ -156,7 +156,7 @@ class Page:
         return rows
 
     def _cell_texts(self, cell: Element) -> list[str]:
-        if cell.tag == _RUN_OF_CELLS:
+        if cell.tag == RUN_OF_CELLS:
             return cell.parts
         pieces = self.texts[cell.text_start : cell.text_end]
         visible = "".join(text for text, owner in pieces if owner.hidden_depth < cell.depth)
@@ -177,7 +177,7 @@ class Page:
         run = _PLAIN_CELLS.match(html, start)
         if not run:
             return start
-        cells = Element(_RUN_OF_CELLS, "", self._stack[-1], len(self.elements), len(self.texts))
+        cells = Element(RUN_OF_CELLS, "", self._stack[-1], len(self.elements), len(self.texts))
         cells.parts = _PLAIN_TEXT.findall(run[0])
         if "&" in run[0]:
             cells.parts = list(map(_decode, cells.parts))
