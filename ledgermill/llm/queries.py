@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermill.llm import credentials, exact_dedup, jaccard_join, mixing, packing
+from ledgermill.llm import credentials, exact_dedup, jaccard_join, main_text, mixing, packing, pii
 from ledgermill.llm.columns import span_list
 from ledgermill.llm.quality_classifier import fit_quality, score_quality
 from ledgermill.llm.quality_rules import apply_quality_rules
@@ -48,7 +48,9 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's credentials: counts and a digest of the strong matches, and all spans."""
     found = credentials.find_credentials(load(spark, data_dir, "documents"))
-    return found.select("doc_id", *_span_report("credentials", [part.kind for part in credentials.STRONG_PARTS]))
+    kinds = [part.kind for part in credentials.STRONG_PARTS]
+    strong = F.filter("credentials", lambda span: span.kind.isin(kinds))
+    return found.select("doc_id", *_span_report(found.credentials, strong, kinds))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,15 +79,28 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.select("doc_id", "n_shingles", "component_id", "component_size")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = load(spark, data_dir, "pages")
+    extracted = main_text.extract_main_text(pages, main_text.fit_extractor(main_text.bootstrap_labels(pages)))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data: counts and a digest of the pattern matches, and all spans."""
+    docs = load(spark, data_dir, "documents")
+    found = pii.find_personal_data(docs, pii.fit_tagger(pii.planted_spans(docs)))
+    matches = F.filter("personal_data", lambda span: span.by_pattern)
+    return found.select("doc_id", *_span_report(found.personal_data, matches, list(pii.PATTERNS)))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix takes in which the sources weigh 1, 2, 3, 1, 2, 3 and so on."""
     return mixing.mix_sources(load(spark, data_dir, "documents")).usage()
 
 
-def _span_report(spans: str, base_kinds: Sequence[str]) -> list[Column]:
-    def of_kinds(*kinds: str) -> Column:
-        return F.filter(spans, lambda span: span.kind.isin(*kinds))
+def _span_report(spans: Column, certain: Column, kinds: Sequence[str]) -> list[Column]:
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
 
-    counts = [F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds]
-    digest = F.sha2(span_list(of_kinds(*base_kinds)), 256).alias("base_sha256")
-    return [*counts, digest, span_list(F.col(spans)).alias("spans")]
+    return [*map(count, kinds), F.sha2(span_list(certain), 256).alias("base_sha256"), span_list(spans).alias("spans")]
