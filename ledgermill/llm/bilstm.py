@@ -26,12 +26,16 @@ class Network:
 
     def decode(self, characters: np.ndarray) -> np.ndarray:
         """The Viterbi labels of each window."""
-        emissions = np.zeros((len(characters), len(self.transitions), characters.shape[1]), np.float32)
+        return crf.viterbi(self.emit(characters), self.transitions)
+
+    def emit(self, characters: np.ndarray) -> np.ndarray:
+        """The score of each label at each position of each window."""
+        emissions = np.zeros((len(characters), len(self.transitions), characters.shape[1]), self.gates.dtype)
         for position, (_, _, _, state) in enumerate(self._steps(characters)):
             rightward, leftward = self.readout @ state
             emissions[position] += rightward
             emissions[-position - 1] += leftward
-        return crf.viterbi(emissions, self.transitions)
+        return emissions
 
     def gradients(self, characters: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
         """The gradient of the labels' negative log-likelihood by each parameter, back-propagated through time."""

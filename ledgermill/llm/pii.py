@@ -84,7 +84,7 @@ class Tagger:
         windows = sliding_window_view(np.frombuffer(b"".join(padded), np.uint8), STRIDE + 2 * MARGIN)
         groups = np.array_split(starts, -(-len(starts) // _WINDOWS_AT_ONCE))
         paths = np.concatenate([self.network.decode(windows[group].T.copy()).astype(np.uint8).T for group in groups])
-        joined = _reconcile(paths, owner[1:] == owner[:-1])
+        joined = reconcile(paths, owner[1:] == owner[:-1])
         return [joined[first : first + len(text)] for text, first in zip(texts, (counts.cumsum() - counts) * STRIDE)]
 
 
@@ -135,7 +135,7 @@ def _characters(text: bytes) -> bytes:
     return text.translate(_FOLDING, _CONTINUATIONS)
 
 
-def _reconcile(paths: np.ndarray, continues: np.ndarray) -> np.ndarray:
+def reconcile(paths: np.ndarray, continues: np.ndarray) -> np.ndarray:
     """Splice the paths of overlapping windows into one, so that a span across a border stays whole.
 
     Windows hand over in the middle of their overlap or, if they disagree there, at the nearest place
