@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.grids import bind
 from ledgermill.llm.columns import row_key, whole_text
-from ledgermill.llm.joins import join_by
+from ledgermill.llm.joins import by_count, join_by
 from ledgermill.sources.workspace import materialize
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
@@ -87,8 +87,8 @@ def find_credentials(
     )
     ordered = F.sort_array(F.collect_list(F.struct("start", "part", "kind", "end", is_linked)))
     spans = F.transform(ordered, lambda span: F.struct(span.kind, span.start, span.end, span.is_linked))
-    findings = reported.groupBy("key").agg(spans.cast(SPANS).alias("credentials"))
-    marked = join_by(docs, row_key("text"), findings)
+    findings = materialize(reported.groupBy("key").agg(spans.cast(SPANS).alias("credentials")))
+    marked = join_by(docs, row_key("text"), by_count(findings, F.size("credentials")))
     return marked.withColumn("credentials", F.coalesce("credentials", F.array().cast(SPANS)))
 
 

@@ -72,8 +72,9 @@ class Tagger:
     def __call__(self, texts: pa.Array) -> pa.Array:
         may_match = pc.match_substring_regex(texts, "[0-9@]").to_pylist()
         paths = self.label([_characters(text) for text in texts.cast(pa.binary()).to_pylist()])
-        found = zip(texts, paths, may_match)
-        return pa.array([_spans(text.as_py(), path) if may or path.any() else [] for text, path, may in found], _FINDINGS)
+        read = zip(texts, paths, may_match)
+        found = [_spans(text.as_py(), path) if may or path.any() else [] for text, path, may in read]
+        return pa.array(found, _FINDINGS)
 
     def label(self, texts: list[bytes]) -> list[np.ndarray]:
         """One label per character of each text. Windows start with their text, so its neighbours do not matter."""
@@ -100,7 +101,8 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 def fit_tagger(labelled: DataFrame, max_examples: int = 4000, n_steps: int = 400) -> Tagger:
     """Train on passages with ``text`` and ``spans``; on at most ``max_examples``, chosen by a hash."""
     passages = labelled.select(whole_text().alias("text"), "spans")
-    return train_tagger(passages.orderBy(F.xxhash64("text"), "spans").limit(max_examples).toArrow().to_pylist(), n_steps)
+    sample = passages.orderBy(F.xxhash64("text"), "spans").limit(max_examples)
+    return train_tagger(sample.toArrow().to_pylist(), n_steps)
 
 
 def train_tagger(examples: list[dict], n_steps: int) -> Tagger:

@@ -19,7 +19,7 @@ PAGES = {
     <main><article><header><h1>Flood &amp; fields</h1></header><p>{FIRST}</p>
     <div class="ad-slot">Buy our boots today, at half their usual price.</div><h2>Later</h2><p>{SECOND}
     <ul><li>Sand bags<li>Pumps</ul><script>document.write("<p>no</p>")</script></article>
-    <section id="comments"><h3>Comments</h3><article><p>{FIRST} I saw it too, and it was dreadful.</p></article></section>
+    <section id="comments"><h3>Comments</h3><article><p>{FIRST} I saw it too.</p></article></section>
     </main><aside><p>Our other stories cover the harvest and the fair.</p></aside>
     <form><label>Mail</label><input><select><option>Daily</select></form><footer>&copy; Gazette</footer>""": (
         f"Flood & fields\n\n{FIRST}\n\nLater\n\n{SECOND}\n\nSand bags\n\nPumps"
@@ -32,7 +32,9 @@ PAGES = {
     f"<div><a href=/>Home</a> <a href=/b>News</a></div><div><p>{FIRST}<p>{SECOND}</div><div>© Gazette</div>": (
         f"{FIRST}\n\n{SECOND}"
     ),
-    f"<article><p><b>{FIRST}<br><p>No.<p hidden>secret<p style='display:none'>gone</article><footer>x": f"{FIRST}\n\nNo.",
+    f"<article><p><b>{FIRST}<br><p>No.<p hidden>secret<p style='display:none'>gone</article><footer>x": (
+        f"{FIRST}\n\nNo."
+    ),
     "<article>" + f"<p>{FIRST}" * 5000: "\n\n".join([FIRST] * 5000),
     "<nav><a href=/>Home</a></nav>": "",
     "": "",

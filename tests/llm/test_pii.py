@@ -80,7 +80,8 @@ def test_windows_that_disagree_hand_over_where_they_agree():
 
 def test_long_runs_take_linear_time(tagger):
     found = tagger(pa.array(["a" * 500_000 + " x@y.zz", "1" * 500_000 + ".1.1.1"])).to_pylist()
-    assert [triples(span for span in spans if span["by_pattern"]) for spans in found] == [[("email", 500_001, 500_007)], []]
+    matches = [triples(span for span in spans if span["by_pattern"]) for spans in found]
+    assert matches == [[("email", 500_001, 500_007)], []]
 
 
 def test_empty_table(spark):

@@ -37,7 +37,8 @@ def test_measures_equal_plain_python(spark, sample_dir):
 def test_frequent_lines_go_per_host_and_copies_count_once(spark, monkeypatch):
     monkeypatch.setattr("ledgermill.llm.joins.BROADCAST_ROWS", 0)
     notice = prose("notice", 30)
-    rows = [(n, f"{prose(n)}\n\n{notice.replace('a', 'A')}  Page {n * 7}\nend {prose(-n, 2)}", None) for n in range(1, 7)]
+    recased = notice.replace("a", "A")
+    rows = [(n, f"{prose(n)}\n\n{recased}  Page {n * 7}\nend {prose(-n, 2)}", None) for n in range(1, 7)]
     rows += [(10, f"{notice} page 1\nonly this", None), (11, f"{notice} page 1\nonly this", "other")]
     rows += [(20 + n, prose("copied"), None) for n in range(50)]
     with as_on_a_cluster(spark):

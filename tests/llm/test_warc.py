@@ -45,7 +45,8 @@ def test_an_existing_folder_is_not_written_to(spark, archive):
 def test_audit_locates_each_kind_of_damage(spark, archive, tmp_path):
     stored = records(warc.read_warc(spark, str(archive)).orderBy("file", "offset"))
     flipped, cut, lost, padded, shifted, *sound = sorted({row["file"] for row in stored})
-    victim = {name: [row for row in stored if row["file"] == name][at] for name, at in ((flipped, 30), (cut, -1), (shifted, 50))}
+    chosen = {flipped: 30, cut: -1, shifted: 50}
+    victim = {name: [row for row in stored if row["file"] == name][at] for name, at in chosen.items()}
     mirror = shutil.copytree(archive, tmp_path / "mirror", ignore=shutil.ignore_patterns(lost))
 
     def splice(name, place, n_removed, inserted):
