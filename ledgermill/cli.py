@@ -32,7 +32,7 @@ _MODULES = (
     *(facts, fetches),
     *(readings, ingest_stages, mart_stages, crawl_stages, outputs),
 )
-_PARSERS = {"int": int, "dt.date": dt.date.fromisoformat}
+_PARSERS = {"int": int, "int | None": int, "dt.date": dt.date.fromisoformat}
 
 
 def _is_job(name: str, member: object, module: str) -> bool:

@@ -17,7 +17,7 @@ from ledgermill.vocabulary import STATEMENTS, TOP_LINES
 
 def current_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The stored table of current facts in a folder."""
-    return KeyedTable(spark, f"{folder}/current_facts", schemas.CURRENT_FACTS, facts.FACT_KEY)
+    return KeyedTable(spark, f"{folder}/current_facts", schemas.CURRENT_FACTS, facts.FACT_KEY, "stock_code")
 
 
 def load_current(

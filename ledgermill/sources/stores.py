@@ -7,13 +7,15 @@ is run again takes the place of its own folder, so retries neither lose nor repe
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill import schemas
 from ledgermill.operators.relational import lookup, union_batches
 from ledgermill.sources import files, tables
+from ledgermill.sources.workspace import materialize
 
 
 def batch_folder(path: str, number: int) -> str:
@@ -61,41 +63,59 @@ class BatchTable:
 class KeyedTable:
     """A table in which a batch replaces all rows of the keys that it touches.
 
-    A batch writes only those rows, so its cost follows the change and not the table. Every
-    ``snapshot_every``-th batch writes the whole table, which bounds what a reader has to merge and
-    makes all earlier folders dispensable. Batches are numbered from 0 without gaps.
+    It is plain partitioned Parquet. A batch rewrites the partitions that hold its keys, and the table is
+    the newest folder of each partition; older folders are dispensable. ``part`` is the partition's number,
+    or the key column to hash into as many buckets as the first writer had shuffle partitions.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_every: int = 16
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], part: Column | str | None = None
     ):
-        self.batches = BatchTable(spark, path, f"{schema}, is_removal boolean")
-        self.columns, self.keys, self.snapshot_every = schemas.columns(schema), keys, snapshot_every
+        self.batches = BatchTable(spark, path, f"{schema}, is_placeholder boolean, part bigint", "part")
+        self.spark, self.path, self.columns, self.keys = spark, path, schemas.columns(schema), keys
+        self._part_by = keys[0] if part is None else part
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is, or as it was before a batch."""
-        numbers = self.batches.numbers(before)
-        snapshot = max(numbers, default=0) // self.snapshot_every * self.snapshot_every
-        needed = [number for number in numbers if number >= snapshot]
-        rows = self.batches.read_batches(needed)
-        if len(needed) > 1:
-            # A scan of their own lets Spark see how small the changes are and broadcast them.
-            changes = self.batches.read_batches(needed[1:])
-            last_change = changes.groupBy(*self.keys).agg(F.max("batch").alias("changed_in"))
-            is_newest = F.col("batch") == F.coalesce("changed_in", "batch")
-            rows = lookup(rows.where(~F.col("is_removal")), last_change, self.keys).where(is_newest)
-        return rows.select(*self.columns)
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The table as it is or was before a batch; with ``near``, only the partitions where those rows belong."""
+        return self._read_parts(before, None if near is None else self._parts_of(near))
 
     def replace(self, number: int, rows: DataFrame, touched: DataFrame | None = None) -> DataFrame:
-        """Let ``rows`` replace the rows of their keys; ``touched`` keys without new rows vanish.
-
-        Returns the rows that were written, which for a snapshot are all of the table.
-        """
-        change = rows.select(*self.columns, F.lit(False).alias("is_removal"))
-        if touched is not None:
-            change = union_batches(change, touched.select(*self.keys, F.lit(True).alias("is_removal")))
-        if number % self.snapshot_every == 0:
-            untouched = lookup(self.read(before=number), change.select(*self.keys).distinct(), self.keys, "anti")
-            whole = untouched.unionByName(rows.select(*self.columns))
-            change = whole.withColumn("is_removal", F.lit(False))
-        return self.batches.write(number, change).where(~F.col("is_removal")).select(*self.columns)
+        """Let ``rows`` replace the rows of their keys, and return them as stored. Other ``touched`` keys vanish."""
+        if not self.batches.numbers(before=number):
+            return self._write(number, rows, set())
+        rows = materialize(rows.select(*self.columns))
+        keys = union_batches(*(some.select(*self.keys) for some in (rows, touched) if some is not None)).distinct()
+        parts = self._parts_of(keys)
+        untouched = lookup(self._read_parts(number, parts), keys, self.keys, "anti")
+        self._write(number, untouched.unionByName(rows), parts)
+        return rows
+
+    @cached_property
+    def _part(self) -> Column:
+        if isinstance(self._part_by, Column):
+            return F.coalesce(self._part_by.cast("long"), F.lit(0))
+        marker = f"{self.path}/_buckets-"
+        if not files.matching(self.spark, f"{marker}*"):
+            files.write_note(self.spark, marker + self.spark.conf.get("spark.sql.shuffle.partitions"), "")
+        n_buckets = int(files.matching(self.spark, f"{marker}*")[0].rpartition("-")[2])
+        return F.pmod(F.xxhash64(self._part_by), F.lit(n_buckets))
+
+    def _parts_of(self, rows: DataFrame) -> set[int]:
+        return {part for (part,) in rows.select(self._part).distinct().collect()}
+
+    def _read_parts(self, before: int | None, parts: set[int] | None) -> DataFrame:
+        complete, newest = set(self.batches.numbers(before)), {}
+        for folder in sorted(files.matching(self.spark, f"{self.path}/batch=*/part=*")):
+            number, part = (int(name.partition("=")[2]) for name in folder.split("/")[-2:])
+            if number in complete and (parts is None or part in parts):
+                newest[part] = folder
+        reader = self.spark.read.schema(self.batches.schema)
+        rows = reader.parquet(*newest.values()) if newest else tables.empty(self.spark, self.batches.schema)
+        return rows.where(F.isnull("is_placeholder")).select(*self.columns)
+
+    def _write(self, number: int, rows: DataFrame, parts: set[int]) -> DataFrame:
+        # A placeholder row gives a partition a new folder even if it has lost all its rows.
+        numbers = F.explode(F.lit(sorted(parts)).cast("array<bigint>")).alias("part")
+        placeholders = self.spark.range(1, numPartitions=1).select(numbers, F.lit(True).alias("is_placeholder"))
+        placed = union_batches(rows.select(*self.columns, self._part.alias("part")), placeholders)
+        return self.batches.write(number, placed.hint("rebalance", "part")).select(*self.columns)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill import schemas
@@ -27,6 +29,19 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), schemas.TABLES[name])
 
 
+def list_parts(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path`` of each file of a Parquet table, and a ``stamp`` that changes when the file is rewritten."""
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("path", _stamp())
+
+
+def read_parts(parts: DataFrame, schema: str) -> DataFrame:
+    """The rows of some files of `list_parts`, each with its file's ``stamp``. No other file is opened."""
+    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for (path,) in parts.select("path").collect()]
+    if not paths:
+        return empty(parts.sparkSession, f"{schema}, stamp string")
+    return parts.sparkSession.read.schema(schema).parquet(*paths).select(*schemas.columns(schema), _stamp())
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan out to all cores if it has too few splits to keep them busy.
 
@@ -48,3 +63,8 @@ def scan_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return read_parquet(spark, path, schema)
     log.warning("%s does not exist and counts as empty.", path)
     return empty(spark, schema)
+
+
+def _stamp() -> Column:
+    written = F.unix_millis("_metadata.file_modification_time")
+    return F.concat_ws(" ", "_metadata.file_path", "_metadata.file_size", written).alias("stamp")

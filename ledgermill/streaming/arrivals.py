@@ -17,7 +17,8 @@ from ledgermill.sources import files
 from ledgermill.sources.tables import table_path
 from ledgermill.sources.workspace import dropping_intermediates
 
-FILES_PER_BATCH = 1000
+# Unless a caller gives a number of files instead, a batch takes files up to this size in all.
+BYTES_PER_BATCH = 16 << 30
 
 # Without a watermark no key is ever forgotten, so state has to live outside the heap.
 _STATE_ON_DISK = {
@@ -28,14 +29,15 @@ _STATE_ON_DISK = {
 }
 
 
-def arrivals(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
+def arrivals(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None) -> DataFrame:
     """One of the crawler's tables as a stream of the Parquet files that it gains."""
     path, schema = table_path(data_dir, name), schemas.TABLES[name]
     if files.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a lone file is given as a pattern.
         path = table_path(data_dir, f"{{{name}}}")
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
     # By default Spark would ignore a file that is a week older than the newest it has seen.
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    reader = spark.readStream.options(maxFileAge="36500d", **limit)
     return reader.schema(schema).parquet(path).select(*schemas.columns(schema))
 
 

@@ -15,7 +15,7 @@ from ledgermill.plans.ingest import CrawlOutput
 from ledgermill.sources.stores import KeyedTable
 from ledgermill.sources.tables import load, scan_or_empty, spread
 from ledgermill.sources.workspace import materialize, output_folder
-from ledgermill.streaming.arrivals import FILES_PER_BATCH, arrivals, catch_up, first_deliveries, for_each_batch
+from ledgermill.streaming.arrivals import arrivals, catch_up, first_deliveries, for_each_batch
 from ledgermill.vocabulary import INCOME, STATEMENTS
 
 NEW_FACTS = (
@@ -31,7 +31,7 @@ REFETCH_QUEUE = "stock_code string, missing array<string>, last_reason string"
 
 
 def stream_ingest_pages(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Ingest pages as they are stored, appending their facts and failures, and return the store."""
     out = output_folder(spark, "live-ingest", out_dir)
@@ -45,7 +45,7 @@ def stream_ingest_pages(
 
 
 def stream_new_facts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Append each distinct fact once, although retries and refetches keep delivering it."""
     out = output_folder(spark, "new-facts", out_dir)
@@ -57,33 +57,37 @@ def stream_new_facts(
 
 
 def stream_latest_reports(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep every listed company's latest report, replacing it when a newer or restated one arrives.
 
     A stock's latest income period only moves forward, so older facts are dropped for good. Facts of
-    later periods wait as candidates until their income statement comes.
+    later periods wait as candidates until their income statement comes. The stock list is that of the
+    first run, and a batch reads only the buckets of its own stocks.
     """
     out, stock = output_folder(spark, "latest-reports", out_dir), ["stock_code"]
     candidates = KeyedTable(spark, f"{out}/candidates", f"{schemas.CURRENT_FACTS}, latest_period_end date", stock)
     reports = KeyedTable(spark, f"{out}/latest_reports", LATEST_REPORTS, stock)
-    names = first_entries(load(spark, data_dir, "stock_master"))
+    names = KeyedTable(spark, f"{out}/names", "stock_code string, stock_name string", stock)
+    if not names.batches.numbers():
+        names.replace(0, first_entries(load(spark, data_dir, "stock_master")))
     period, latest = F.col("period_end"), F.col("latest_period_end")
 
     def update(batch: DataFrame, number: int) -> None:
         arrived = facts.keyed(batch).select(*schemas.columns(schemas.CURRENT_FACTS))
-        waiting = lookup(candidates.read(before=number), distinct_keys(arrived, *stock), stock, "semi")
+        stocks = materialize(distinct_keys(arrived, *stock))
+        waiting = lookup(candidates.read(before=number, near=stocks), stocks, stock, "semi")
         known = arrived.unionByName(waiting.drop("latest_period_end"))
         dated = lookup(known, latest_period(known.where(F.col("statement") == INCOME)), stock)
         kept = candidates.replace(number, facts.last_writes(dated.where(latest.isNull() | (period >= latest))))
-        reports.replace(number, join_stock_master(kept.where(period == latest), names))
+        reports.replace(number, join_stock_master(kept.where(period == latest), names.read(near=stocks)))
 
     for_each_batch(arrivals(spark, data_dir, "raw_facts", files_per_batch), out, update)
     return reports.read()
 
 
 def stream_refetch_queue(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep the queue of stocks to fetch again while facts and failure lines arrive.
 

@@ -12,11 +12,14 @@ from ledgermill.operators.ordered import by_ranges
 from ledgermill.operators.relational import lookup, union_batches
 from ledgermill.sources.stores import BatchTable, KeyedTable
 from ledgermill.sources.workspace import materialize, output_folder
-from ledgermill.streaming.arrivals import FILES_PER_BATCH, arrivals, first_deliveries, for_each_batch
+from ledgermill.streaming.arrivals import arrivals, first_deliveries, for_each_batch
 
 BLOCKED_STATUSES = (403, 429)
 OUTAGE_FAILURES = 5
 DELIVERY_SECONDS = 120
+_DAY_SECONDS = 24 * 60 * 60
+# Pages are numbered as they arrive, and so many bits of that number vary within a partition.
+_PAGE_BITS = 20
 
 HOURLY_RATES = (
     "window_start timestamp, proxy string, n_attempts bigint, n_failed bigint, n_blocked bigint, "
@@ -29,18 +32,20 @@ OUTAGES = (
 PAGE_ORIGINS = (
     "page_id bigint, stock_code string, n_candidates bigint, attempt_id bigint, run_id bigint, proxy string"
 )
-_PROXY_HISTORY = "attempt_id bigint, proxy string, started_at timestamp, status int"
+_PROXY_HISTORY = "attempt_id bigint, proxy string, started_at timestamp, status int, day bigint"
+_PROXY_DIARY = "proxy string, day bigint, started_at timestamp, attempt_id bigint"
 _PAGES_AND_ATTEMPTS = (
-    "stock_code string, at timestamp, page_id bigint, attempt_id bigint, run_id bigint, proxy string"
+    "stock_code string, at timestamp, page_id bigint, attempt_id bigint, run_id bigint, proxy string, "
+    "slot bigint, day bigint"
 )
 
 
 def stream_fetch_error_rates(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep failures, blocks and latency per proxy and UTC hour. Late records reopen their hour."""
     out = output_folder(spark, "error-rates", out_dir)
-    rates = KeyedTable(spark, f"{out}/hourly_rates", HOURLY_RATES, ["window_start", "proxy"])
+    rates = KeyedTable(spark, f"{out}/hourly_rates", HOURLY_RATES, ["window_start", "proxy"], _week("window_start"))
     log = arrivals(spark, data_dir, "fetch_attempts", files_per_batch)
     hours = (
         first_deliveries(log.select("attempt_id", "proxy", "started_at", "status", "latency"), ["attempt_id"])
@@ -82,30 +87,39 @@ def find_outages(attempts: DataFrame, min_failures: int = OUTAGE_FAILURES) -> Da
 
 
 def stream_proxy_outages(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep the times at which a proxy failed five times in a row, and when it recovered.
 
     A late record can split or lengthen an old outage, but cannot reach behind a success. So a batch
-    redoes each of its proxies from the last known success before its earliest record.
+    redoes each of its proxies from a known success before its earliest record. The log is kept by day,
+    with a diary of each proxy's days and last successes, so only the days since that success are read.
     """
     out, proxy = output_folder(spark, "outages", out_dir), ["proxy"]
-    history = BatchTable(spark, f"{out}/attempts", _PROXY_HISTORY)
+    history = BatchTable(spark, f"{out}/attempts", _PROXY_HISTORY, partition_by="day")
+    diary = KeyedTable(spark, f"{out}/diary", _PROXY_DIARY, ["proxy", "day"])
     outages = KeyedTable(spark, f"{out}/outages", OUTAGES, proxy)
     anchor = F.col("anchor")
 
     def update(batch: DataFrame, number: int) -> None:
-        earlier, arrived = history.read(before=number), history.write(number, batch)
-        reach = arrived.groupBy(*proxy).agg(F.min("started_at").alias("earliest"))
-        successes = lookup(earlier.where(succeeded()), reach, proxy).where(F.col("started_at") < F.col("earliest"))
-        anchors = reach.join(successes.groupBy(*proxy).agg(F.max(_place()).alias("anchor")), proxy, "left")
-
-        reopened = lookup(earlier, anchors, proxy, "inner").where(anchor.isNull() | (_place() > anchor))
+        arrived = history.write(number, batch.withColumn("day", _day("started_at")))
+        reach = materialize(arrived.groupBy(*proxy).agg(F.min("started_at").alias("earliest")))
+        noted = lookup(diary.read(before=number, near=reach), reach, proxy, "inner")
+        last_success = F.max(F.when(F.col("started_at") < F.col("earliest"), _place())).alias("anchor")
+        anchors = materialize(noted.groupBy(*proxy).agg(last_success))
+
+        days = lookup(noted, anchors, proxy).where(anchor.isNull() | (F.col("day") >= _day("anchor.started_at")))
+        earlier = lookup(_on_days(history.read(before=number), days), anchors, proxy, "inner")
+        reopened = earlier.where(anchor.isNull() | (_place() > anchor))
         redone = find_outages(delivered_once(union_batches(arrived, reopened), "proxy", "started_at", "status"))
-        stored = lookup(outages.read(before=number), anchors, proxy, "inner")
+        stored = lookup(outages.read(before=number, near=reach), anchors, proxy, "inner")
         settled = stored.where(_place("first_failed_at", "first_attempt_id") < anchor)
         outages.replace(number, union_batches(settled, redone), reach)
 
+        entries = union_batches(noted.withColumn("is_ok", F.lit(True)), arrived.withColumn("is_ok", succeeded()))
+        daily = entries.groupBy("proxy", "day").agg(F.max(F.when(F.col("is_ok"), _place())).alias("last"))
+        diary.replace(number, daily.select("proxy", "day", "last.*"))
+
     attempts = arrivals(spark, data_dir, "fetch_attempts", files_per_batch)
     for_each_batch(attempts.where(F.col("proxy").isNotNull()), out, update)
     return outages.read()
@@ -140,19 +154,21 @@ def trace_pages(slotted: DataFrame) -> DataFrame:
 
 
 def stream_match_pages_to_attempts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Trace each arriving page to the attempt and proxy that delivered it.
 
-    Either side may come first, so a batch redoes the time slots in which anything has arrived.
+    Either side may come first, so a batch redoes the time slots in which anything has arrived. Earlier
+    arrivals are kept by day, and only the days of those slots are read.
     """
     out, slot = output_folder(spark, "page-origins", out_dir), ["stock_code", "slot"]
-    history = BatchTable(spark, f"{out}/events", _PAGES_AND_ATTEMPTS)
-    origins = KeyedTable(spark, f"{out}/page_origins", PAGE_ORIGINS, ["page_id"])
+    history = BatchTable(spark, f"{out}/events", _PAGES_AND_ATTEMPTS, partition_by="day")
+    origins = KeyedTable(spark, f"{out}/page_origins", PAGE_ORIGINS, ["page_id"], F.shiftright("page_id", _PAGE_BITS))
 
     def update(batch: DataFrame, number: int) -> None:
-        arrived = in_time_slots(history.write(number, batch))
-        earlier = lookup(in_time_slots(history.read(before=number)), arrived.select(*slot).distinct(), slot, "semi")
+        day = F.coalesce(F.floor(F.col("slot") * DELIVERY_SECONDS / _DAY_SECONDS), F.lit(0))
+        arrived = history.write(number, in_time_slots(batch).withColumn("day", day))
+        earlier = lookup(_on_days(history.read(before=number), arrived), arrived.select(*slot).distinct(), slot, "semi")
         origins.replace(number, trace_pages(arrived.unionByName(earlier).distinct()))
 
     stored_pages = arrivals(spark, data_dir, "statement_pages", files_per_batch)
@@ -165,6 +181,20 @@ def stream_match_pages_to_attempts(
     return origins.read()
 
 
+def _day(instant: str) -> Column:
+    """The UTC day as a number, with 0 for an unknown instant."""
+    return F.coalesce(time_bucket(instant, _DAY_SECONDS), F.lit(0))
+
+
+def _week(instant: str) -> Column:
+    return time_bucket(instant, 7 * _DAY_SECONDS)
+
+
+def _on_days(history: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The days are named outright, so that no other partition is opened."""
+    return history.where(F.col("day").isin([day for (day,) in wanted.select("day").distinct().collect()]))
+
+
 def _place(started_at: str = "started_at", attempt_id: str = "attempt_id") -> Column:
     """An attempt's place in the order of its proxy's attempts."""
     return F.struct(F.col(started_at).alias("started_at"), F.col(attempt_id).alias("attempt_id"))

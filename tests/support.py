@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import math
+import os
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -117,6 +118,32 @@ def read_report(folder):
     return json.loads(Path(folder, "report.json").read_text(encoding="utf-8"))
 
 
+def add_part(folder, table, name, rows):
+    """Add or replace one Parquet file of a table that is a folder of files."""
+    path = Path(folder, f"{table}.parquet", name)
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(table, rows), path)
+    return path
+
+
+@contextmanager
+def unreadable(paths):
+    """Deliberately corrupt files for a while, keeping size and time, so that opening any of them fails."""
+    originals = {path: (path.read_bytes(), path.stat().st_mtime_ns) for path in paths}
+    assert originals
+
+    def fill(content_of):
+        for path, (content, written) in originals.items():
+            path.write_bytes(content_of(content))
+            os.utime(path, ns=(written, written))
+
+    fill(lambda content: bytes(len(content)))
+    try:
+        yield
+    finally:
+        fill(bytes)
+
+
 @contextmanager
 def settings(spark, changes):
     before = {key: spark.conf.get(key, None) for key in changes}

@@ -8,7 +8,19 @@ import pytest
 
 from ledgermill.cli import JOBS
 from tests import plain
-from tests.support import arrow_table, assert_same_rows, defined_result, read_table, settings, text_lines
+from tests.support import (
+    add_part,
+    arrow_table,
+    assert_same_rows,
+    defined_result,
+    fact,
+    fact_file,
+    instant,
+    read_table,
+    settings,
+    text_lines,
+    unreadable,
+)
 
 INPUTS = {
     "stream_new_facts": ["raw_facts"],
@@ -58,3 +70,84 @@ def test_each_streamed_page_is_ingested_once(spark, sample_dir, tmp_path):
     batches = JOBS["streamed_batches"](spark, str(tmp_path / "data"), str(tmp_path / "out")).collect()
     assert {row.batch for row in batches} == {0, 1, 2, 3}
     assert sum(row.n_rows for row in batches) == result.count()
+
+
+def attempt(number, started, status=None, proxy="p", code="5", latency=None):
+    fields = {"proxy": proxy, "stock_code": code, "status": status, "latency": latency, "run_id": 1}
+    return fields | {"attempt_id": number, "started_at": instant(f"2025-01-{started}")}
+
+
+def days_before(folder, day):
+    number = instant(day).timestamp() // 86_400
+    return [path for path in Path(folder).glob("*/day=*/*.parquet") if int(path.parent.name[4:]) < number]
+
+
+def test_a_late_success_splits_an_outage_and_settled_days_stay_closed(spark, tmp_path, out_dir):
+    def outages(name, attempts):
+        add_part(tmp_path, "fetch_attempts", name, attempts)
+        found = JOBS["stream_proxy_outages"](spark, str(tmp_path), out_dir)
+        return sorted(found.selectExpr("first_attempt_id", "n_failures", "recovered_at IS NOT NULL").collect())
+
+    settled = [*(attempt(n, f"01T00:0{n}") for n in range(5)), attempt(9, "02", 200)]
+    assert outages("a", settled + [attempt(n, f"05T00:{n}") for n in range(10, 19)]) == [(0, 5, True), (10, 9, False)]
+    with unreadable(days_before(f"{out_dir}/attempts", "2025-01-02")):
+        late = [attempt(30, "05T00:13", 200), attempt(18, "05T00:18"), attempt(31, "05", proxy=None)]
+        assert outages("b", late) == [(0, 5, True), (14, 5, False)]
+
+
+def test_a_late_attempt_finds_its_page_across_midnight_without_opening_other_days(spark, tmp_path, out_dir):
+    def origins(name, attempts):
+        add_part(tmp_path, "fetch_attempts", name, attempts)
+        found = JOBS["stream_match_pages_to_attempts"](spark, str(tmp_path), out_dir)
+        return sorted(found.select("page_id", "n_candidates", "attempt_id").collect())
+
+    pages = [(1, "00005", instant("2025-01-01T12:00"), None), (2, "5", instant("2025-01-09T00:01"), None)]
+    add_part(tmp_path, "statement_pages", "a", pages)
+    assert origins("a", [attempt(1, "01T12:00")]) == [(1, 1, 1), (2, 0, None)]
+    with unreadable(days_before(f"{out_dir}/events", "2025-01-08")):
+        late = [attempt(2, "08T23:58:59"), attempt(3, "08T23:59"), attempt(4, "08T23:59"), attempt(5, "09T00:01:01")]
+        assert origins("b", late + late) == [(1, 1, 1), (2, 2, 4)]
+
+
+def test_a_late_record_reopens_its_hour_and_a_repeated_one_does_not(spark, tmp_path, out_dir):
+    first = [attempt(1, "01T10:00", 200, latency=1.0), attempt(2, "09T11:00")]
+    for name, attempts in {"a": first, "b": [first[0], attempt(3, "01T10:59:59", 429, latency=2.0)]}.items():
+        add_part(tmp_path, "fetch_attempts", name, attempts)
+        rates = JOBS["stream_fetch_error_rates"](spark, str(tmp_path), out_dir)
+    reopened, untouched = instant("2025-01-01T10:00"), instant("2025-01-09T11:00")
+    assert_same_rows(rates, [(reopened, "p", 2, 1, 1, 0.5, 1.5), (untouched, "p", 1, 1, 0, 1.0, None)])
+
+
+def test_a_balance_sheet_waits_for_its_income_statement_and_older_writes_lose(spark, tmp_path, out_dir):
+    def values(name, *files):
+        add_part(tmp_path, "raw_facts", name, sum(files, []))
+        return sorted(row.raw_value for row in JOBS["stream_latest_reports"](spark, str(tmp_path), out_dir).collect())
+
+    def file(name, period, value, written="2025-06-01"):
+        return fact_file(name, [fact("5", period, "x", value)], written)
+
+    add_part(tmp_path, "stock_master", "all", [(1, "5", "甲")])
+    assert values("a", file("lrb_1", "23-12-31", "old"), file("zcfzb_1", "24-12-31", "sheet")) == ["old"]
+    late = file("zcfzb_2", "24-12-31", "stale", "2025-01-01")
+    assert values("b", file("lrb_2", "24-12-31", "new"), late) == ["new", "sheet"]
+
+
+def test_a_refetched_fact_is_new_only_if_printed_differently(spark, tmp_path, out_dir):
+    for name, printed in {"1": [("5", "1万"), ("5", None)], "2": [("00005", "1万"), ("5", None), ("5", "10000")]}.items():
+        facts = [fact(code, "24-12-31", "x", value) for code, value in printed]
+        add_part(tmp_path, "raw_facts", name, fact_file(f"lrb_{name}", facts))
+        feed = JOBS["stream_new_facts"](spark, str(tmp_path), out_dir)
+    assert_same_rows(feed.select("raw_value", "value"), [("1万", 1e4), (None, None), ("10000", 1e4)])
+
+
+def test_stocks_leave_the_queue_when_complete_or_not_worth_a_retry(spark, tmp_path, out_dir):
+    def queue(name, holders, lines):
+        files = [fact_file(kind, [fact(code, None, "x", None) for code in codes]) for kind, codes in holders.items()]
+        add_part(tmp_path, "raw_facts", name, sum(files, []))
+        add_part(tmp_path, "failure_log", name, lines)
+        found = JOBS["stream_refetch_queue"](spark, str(tmp_path), out_dir).collect()
+        return {row.stock_code: len(row.missing) for row in found}
+
+    waiting = queue("a", {"lrb": "12", "zyzb": "1", "zcfzb": "1"}, [(5, f"3: {plain.RETRY}")])
+    assert waiting == {"00001": 1, "00002": 3, "00003": 4}
+    assert queue("b", {"xjllb": "1"}, [(4, "3: Fund page"), (6, "2: Fund page")]) == {"00003": 4}
