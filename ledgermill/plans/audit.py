@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgermill.operators import audit
 from ledgermill.operators.relational import counts_by
-from ledgermill.sources.statement_files import scan_fact_store
+from ledgermill.sources.statement_files import open_fact_store
 from ledgermill.sources.tables import load, table_path
 from ledgermill.sources.text_files import scan_lines, write_line_log
 from ledgermill.sources.workspace import dropping_intermediates, output_folder, report, write_table
@@ -15,11 +15,12 @@ from ledgermill.sources.workspace import dropping_intermediates, output_folder,
 @dropping_intermediates()
 def audit_store(spark: SparkSession, fact_store: str, failure_log: str, out_dir: str) -> DataFrame:
     """Write the incomplete stocks of a fact store, and the codes worth fetching again as text."""
-    audited = audit.audit_by_files(scan_fact_store(spark, fact_store), scan_lines(spark, failure_log))
+    raw, rejections = open_fact_store(spark, fact_store, out_dir)
+    audited = audit.audit_by_files(raw, scan_lines(spark, failure_log))
     incomplete = write_table(audited, f"{out_dir}/incomplete_stocks")
     write_line_log(incomplete.where("refetch").orderBy("stock_code"), "stock_code", f"{out_dir}/refetch_list")
     counts = counts_by(incomplete, "refetch")
-    report(spark, out_dir, incomplete=sum(counts.values()), to_refetch=counts.get(True, 0))
+    report(spark, out_dir, incomplete=sum(counts.values()), to_refetch=counts.get(True, 0), **rejections)
     return incomplete
 
 

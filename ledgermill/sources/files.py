@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 SUCCESS_MARKER = "_SUCCESS"
+_HIDDEN = ("_", ".")
 
 
 def locate(spark: SparkSession, path: str):
@@ -56,6 +59,33 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
+def visible_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's entries, without those that Spark takes for hidden."""
+    names = (path.rpartition("/")[2] for path in matching(spark, f"{folder}/*"))
+    return [name for name in names if not name.startswith(_HIDDEN)]
+
+
+def unopened(spark: SparkSession, path: str) -> pa.Table:
+    """What Spark's readers pass over under a path, by relative ``name``: what ``is_hidden``, and empty files."""
+    system, location = locate(spark, path)
+    found, folders = [], [("", location)]
+    for prefix, folder in folders:
+        for status in system.listStatus(folder):
+            name = status.getPath().getName()
+            if status.isDirectory() and not name.startswith(_HIDDEN):
+                folders.append((f"{prefix}{name}/", status.getPath()))
+            elif name != SUCCESS_MARKER and (name.startswith(_HIDDEN) or not status.getLen()):
+                found.append({"name": prefix + name, "is_hidden": name.startswith(_HIDDEN)})
+    return pa.Table.from_pylist(found, pa.schema({"name": pa.string(), "is_hidden": pa.bool_()}))
+
+
+def relative_name(spark: SparkSession, path: str, file_uri: Column) -> Column:
+    """A scanned file's path from the folder that was scanned, or its name if it was scanned alone."""
+    depth = len([part for part in qualified(spark, path).split("/") if part]) - is_file(spark, path)
+    below = F.regexp_replace(file_uri, f"^(?:[^/]++/++){{{depth}}}", "")
+    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
+
+
 def holds_parquet(spark: SparkSession, path: str) -> bool:
     """Whether a path is a Parquet table and not text, going by the start of its first data file."""
     system, location = locate(spark, path)

@@ -1,18 +1,33 @@
 """CSV files, line lists and batch tables."""
 
+import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgermill import schemas
+from ledgermill.operators import facts
 from ledgermill.plans.ingest import import_statement_folder
+from ledgermill.plans.store import export_statement_files
 from ledgermill.sources import statement_files, tables, text_files
 from ledgermill.sources.stores import BatchTable, KeyedTable, batch_folder
 from ledgermill.stages import ingest as ingest_stages
 from ledgermill.stages import mart as mart_stages
 from ledgermill.stages import outputs
+from ledgermill.vocabulary import MISSING_MARKERS
 from tests import plain
-from tests.support import as_on_a_cluster, assert_same_rows, instant, read_report, read_table, settings
+from tests.support import (
+    as_on_a_cluster,
+    assert_same_rows,
+    instant,
+    read_report,
+    read_table,
+    records,
+    settings,
+    text_lines,
+    unreadable,
+)
 
 HEADER = "报表截止日,年结日,数值,指标组,指标名称,股票代码,币种"
 
@@ -28,6 +43,12 @@ ODD_FILES = {
 }
 
 
+def quote_heavy_file():
+    dice = random.Random(0)
+    fields = ["1", "", '12" wafer', 'x""', '"a,b"', '"\n"', '"a\n\nb""\n"', '""', '",\n,"', '"a\n"""']
+    return "\n".join([HEADER, *(",".join(dice.choices(fields, k=dice.randint(2, 7))) for _ in range(600))])
+
+
 def write_folder(folder, contents):
     folder.mkdir()
     for name, content in contents.items():
@@ -44,16 +65,45 @@ def sample_files(sample_dir):
     return {row["source_file"]: row["content"] for row in read_table(sample_dir, "statement_files")}
 
 
-@pytest.mark.parametrize("whole_file_bytes", [10**9, 4000, 0], ids=["whole", "mixed", "split"])
-def test_statement_files_read_as_the_csv_module_does(spark, tmp_path, sample_files, whole_file_bytes):
-    contents = sample_files | ODD_FILES
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "6000", "spark.sql.files.openCostInBytes": "1"}):
-        found = statement_files.scan_statement_csv(spark, write_folder(tmp_path / "in", contents), whole_file_bytes)
+@pytest.mark.parametrize("split_bytes", [10**9, 6000, 1500])
+def test_statement_files_read_as_the_csv_module_does(spark, tmp_path, sample_files, split_bytes):
+    contents = (sample_files if split_bytes > 1500 else {}) | ODD_FILES | {"lrb_quotes.csv": quote_heavy_file()}
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": "1"}):
+        found = statement_files.scan_statement_csv(spark, write_folder(tmp_path / "in", contents))
         assert_same_rows(statement_files.accepted_facts(found).drop("written_at"), facts_of(contents))
 
 
+def test_a_quote_that_is_never_closed_costs_no_later_record(spark, tmp_path):
+    content = f'{HEADER}\n1,2,"a\nb"\n1,2,"open\n' + "1,2,3\n" * 500
+    folder = write_folder(tmp_path / "in", {"lrb_1.csv": content})
+    found = statement_files.scan_statement_csv(spark, f"{folder}/lrb_1.csv").where("problem IS NULL")
+    assert_same_rows(found.select("row_no", "raw_value"), enumerate(["a\nb", "open", *"3" * 500], 1))
+
+
+def test_a_store_of_batches_and_loose_files_is_refused(spark, tmp_path):
+    folder = write_folder(tmp_path / "in", {"lrb_1.csv": HEADER})
+    BatchTable(spark, folder, "id bigint").write(0, spark.range(1))
+    with pytest.raises(ValueError, match="also lrb_1.csv"):
+        statement_files.scan_fact_store(spark, folder)
+
+
+def test_exported_facts_import_again_in_the_same_order(spark, sample_dir, out_dir):
+    def in_order(rows, *order):
+        ranked = sorted(records(rows), key=lambda row: [row[column] for column in ("statement", *order, "row_no")])
+        cells = ([row[column] for column in ("statement", *facts.PRINTED_COLUMNS)] for row in ranked)
+        return [[None if cell in MISSING_MARKERS else cell for cell in row] for row in cells]
+
+    with as_on_a_cluster(spark):
+        export_statement_files(spark, sample_dir, out_dir)
+    stored = facts.route_by_filename(tables.load(spark, sample_dir, "raw_facts"))
+    imported = facts.route_by_filename(statement_files.scan_fact_store(spark, out_dir))
+    assert text_lines(f"{out_dir}/zyzb_data.csv")[0] == "截止日期,数值,指标组,指标名称,股票代码,币种"
+    assert in_order(imported, "source_file") == in_order(stored, "written_at", "source_file")
+
+
 def test_import_quarantines_bad_files_and_records(spark, tmp_path, out_dir):
-    imported = import_statement_folder(spark, write_folder(tmp_path / "in", ODD_FILES), out_dir)
+    unopened = {"lrb_zero.csv": "", "_lrb_1.csv": f"{HEADER}\n1,2,3\n", "_SUCCESS": ""}
+    imported = import_statement_folder(spark, write_folder(tmp_path / "in", ODD_FILES | unopened), out_dir)
     assert_same_rows(imported, facts_of(ODD_FILES))
     quarantine = f"{out_dir}/records/verdict=quarantined"
     assert_same_rows(
@@ -63,6 +113,8 @@ def test_import_quarantines_bad_files_and_records(spark, tmp_path, out_dir):
             ("zcfzb_wrong_date.csv", 0, "required column missing"),
             ("zcfzb_wrong_date.csv", 1, "required column missing"),
             ("xjllb_blank.csv", 0, "empty file"),
+            ("lrb_zero.csv", 0, "empty file"),
+            ("_lrb_1.csv", 0, "hidden file"),
             ("notes.txt", 0, "unknown type"),
         ],
     )
@@ -122,8 +174,8 @@ def test_an_unfinished_batch_is_invisible_and_gets_replaced(spark, out_dir):
     assert (table.numbers(), table.read().count()) == ([0, 1], 5)
 
 
-def test_a_keyed_table_follows_its_changes_across_snapshots(spark, out_dir):
-    table, model = KeyedTable(spark, out_dir, "key string, n int", ["key"], snapshot_every=3), {}
+def test_a_keyed_table_follows_its_changes(spark, out_dir):
+    table, model = KeyedTable(spark, out_dir, "key string, n int", ["key"]), {}
     changes = [{"a": [1, 2], None: [3]}, {"a": [4], "b": [5]}, {None: [], "b": [6]}, {"a": []}, {"a": [7, 7]}]
     for number, change in enumerate(changes):
         rows = spark.createDataFrame([(key, n) for key, ns in change.items() for n in ns], "key string, n int")
@@ -131,3 +183,12 @@ def test_a_keyed_table_follows_its_changes_across_snapshots(spark, out_dir):
         model |= change
         assert_same_rows(table.read(), [(key, n) for key, ns in model.items() for n in ns])
     assert_same_rows(table.read(before=2), [("a", 4), ("b", 5), (None, 3)])
+
+
+def test_a_keyed_table_opens_and_rewrites_only_the_partitions_of_a_change(spark, out_dir):
+    table = KeyedTable(spark, out_dir, "id bigint, n int", ["id"], F.floor(F.col("id") / 10))
+    table.replace(0, spark.range(30).withColumn("n", F.lit(0)))
+    with unreadable(Path(out_dir).glob("*/part=[02]/*.parquet")):
+        table.replace(1, spark.range(12, 14).withColumn("n", F.lit(1)))
+    assert [path.name for path in Path(batch_folder(out_dir, 1)).glob("part=*")] == ["part=1"]
+    assert_same_rows(table.read(), [(n, int(n in (12, 13))) for n in range(30)])
