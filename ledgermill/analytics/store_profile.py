@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgermill import schemas
 from ledgermill.functions.labels import file_statement
-from ledgermill.functions.periods import utc_date, utc_midnight
+from ledgermill.functions.periods import utc_date
 from ledgermill.operators import facts
-from ledgermill.operators.relational import lookup
-from ledgermill.sources.stores import KeyedTable
-from ledgermill.sources.tables import load
+from ledgermill.operators.relational import lookup, union_batches
+from ledgermill.sources.stores import BatchTable
+from ledgermill.sources.tables import list_parts, load, read_parts, table_path
 from ledgermill.sources.workspace import output_folder
 
 # HyperLogLog sketches of 2**14 registers have a standard error of 0.8 per cent.
@@ -19,7 +20,7 @@ SKETCH_BITS = 14
 _MERGE_GROUPS = 256
 _SKETCHED = ("stocks", "facts")
 _MONTH = ("statement", "month_start")
-_SUMMARY = "statement string, month_start date, n_rows bigint, stocks binary, facts binary"
+_SUMMARY = "stamp string, statement string, month_start date, n_rows bigint, stocks binary, facts binary"
 
 
 def catalog(raw: DataFrame) -> DataFrame:
@@ -48,25 +49,27 @@ def metric_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog(load(spark, data_dir, "raw_facts"))
 
 
-def monthly_summaries(raw: DataFrame) -> DataFrame:
-    """Per type and month of writing: the keyed rows, and mergeable sketches of stocks and facts.
-
-    The sketches are merged in two steps, so that no task has to take those of all a month's files.
-    """
+def monthly_summaries(raw: DataFrame, *by: str) -> DataFrame:
+    """Per type, month of writing and ``by``: the keyed rows, and mergeable sketches of stocks and facts."""
     month_start = F.trunc(utc_date("written_at"), "month").alias("month_start")
     return (
         facts.keyed(raw)
-        .groupBy("statement", month_start, F.pmod(F.hash("source_file"), F.lit(_MERGE_GROUPS)))
+        .groupBy(*by, "statement", month_start)
         .agg(
             F.count("*").alias("n_rows"),
             F.hll_sketch_agg(F.xxhash64("stock_code"), SKETCH_BITS).alias("stocks"),
             F.hll_sketch_agg(F.xxhash64(*facts.FACT_KEY), SKETCH_BITS).alias("facts"),
         )
-        .groupBy(*_MONTH)
-        .agg(F.sum("n_rows").alias("n_rows"), *(F.hll_union_agg(kind).alias(kind) for kind in _SKETCHED))
     )
 
 
+def merge_summaries(per_file: DataFrame) -> DataFrame:
+    """One summary per type and month, in two steps so that no task takes those of all a month's files."""
+    merged = [F.sum("n_rows").alias("n_rows"), *(F.hll_union_agg(kind).alias(kind) for kind in _SKETCHED)]
+    some = per_file.groupBy(*_MONTH, F.pmod(F.hash("stamp"), F.lit(_MERGE_GROUPS))).agg(*merged)
+    return some.groupBy(*_MONTH).agg(*merged)
+
+
 def crawl_progress(summaries: DataFrame) -> DataFrame:
     """Estimate distinct stocks and facts per month and to date, from `monthly_summaries` alone."""
     by_month = Window.partitionBy("statement").orderBy("month_start")
@@ -87,15 +90,17 @@ def crawl_progress(summaries: DataFrame) -> DataFrame:
 def approx_store_cardinality(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Track crawl progress cheaply: distinct stocks and facts written per month and in all.
 
-    The monthly summaries are stored, and a later run reads only from the last stored month on.
+    Monthly summaries are stored for each Parquet file of the store. A later run reads only the files
+    that are new or rewritten, whatever months they hold, and leaves out those that are gone.
     """
-    stored = KeyedTable(spark, f"{output_folder(spark, 'progress', out_dir)}/summaries", _SUMMARY, _MONTH)
-    raw, number = load(spark, data_dir, "raw_facts"), stored.batches.next_number()
-    open_month = stored.read().agg(F.max("month_start")).first()[0] if number else None
-    if open_month:
-        raw = raw.where(F.col("written_at") >= utc_midnight(open_month))
-    stored.replace(number, monthly_summaries(raw))
-    return crawl_progress(stored.read())
+    stored = BatchTable(spark, f"{output_folder(spark, 'progress', out_dir)}/summaries", _SUMMARY)
+    present = list_parts(spark, table_path(data_dir, "raw_facts"))
+    new = present.join(stored.read(), "stamp", "anti")
+    if not new.isEmpty():
+        # A bare stamp notes that a file was read, even if it has no keyed row.
+        summaries = monthly_summaries(read_parts(new, schemas.RAW_FACTS), "stamp")
+        stored.write(stored.next_number(), union_batches(summaries, new))
+    return crawl_progress(merge_summaries(stored.read().where("n_rows > 0").join(present, "stamp", "semi")))
 
 
 def heavy_stocks(raw: DataFrame, one_in: int = 500) -> DataFrame:

@@ -95,6 +95,11 @@ def typed(raw: DataFrame, statements: Sequence[str] = STATEMENTS) -> DataFrame:
 def metric_order(raw: DataFrame) -> DataFrame:
     """Number each file's distinct metrics from 0 by first appearance: the order of the statement."""
     first_seen = route_by_filename(raw).groupBy("source_file", *METRIC).agg(F.min("row_no").alias("row_no"))
+    return number_metrics(materialize(first_seen))
+
+
+def number_metrics(first_seen: DataFrame) -> DataFrame:
+    """The `metric_order` from each file's metrics and their first ``row_no``. It reads them twice."""
     numbered = by_position(["source_file"], "row_no").number(first_seen, "position")
     return numbered.select("source_file", *METRIC, (F.col("position") - 1).alias("order_index"))
 

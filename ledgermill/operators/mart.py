@@ -106,6 +106,13 @@ def build_mart(
     return project_mart(fact_ops.attach_metric_order(reported_facts(raw, stocks), order))
 
 
+def line_usage(raw: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per file and metric, its first ``row_no`` and its ``n_rows`` once compacted and joined to the calendar."""
+    compacted = attach_latest_period(fact_ops.compact(raw), calendar)
+    n_rows = F.sum(F.greatest(F.size("fiscal_months"), F.lit(1))).alias("n_rows")
+    return compacted.groupBy("statement", "source_file", *fact_ops.METRIC).agg(F.min("row_no").alias("row_no"), n_rows)
+
+
 def sort_mart(mart: DataFrame) -> DataFrame:
     """Each statement's rows in published order: by code, newest period first, then line order."""
     return mart.orderBy("statement", *_published_order())
@@ -114,12 +121,16 @@ def sort_mart(mart: DataFrame) -> DataFrame:
 def preview(raw: DataFrame, master: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` rows of each statement's mart in published order, numbered in ``row_rank``.
 
-    They belong to the first ``n`` stocks that have any row, so the mart is built for those alone.
+    They belong to the first ``n`` stocks that have any row, so the mart is built for those alone, and
+    lines are put in order only in the files that hold them.
     """
-    calendar = materialize(build_calendar(raw))
-    published = reported_facts(raw, stock_dimension(master, calendar)).select("statement", "stock_code").distinct()
-    leading = materialize(top_rows(published, ["statement"], ["stock_code"], n, "place"))
-    head = build_mart(raw, fact_ops.of_stocks(master, leading), calendar)
+    stocks = stock_dimension(master, build_calendar(raw))
+    holdings = materialize(reported_facts(raw, stocks).select("statement", "stock_code", "source_file").distinct())
+    leading = top_rows(holdings.drop("source_file").distinct(), ["statement"], ["stock_code"], n, "place")
+    wanted = materialize(holdings.join(leading, ["statement", "stock_code"], "semi"))
+    in_their_files = materialize(lookup(raw, wanted.select("source_file"), ["source_file"], "semi"))
+    reported = reported_facts(in_their_files, fact_ops.of_stocks(stocks, wanted))
+    head = project_mart(fact_ops.attach_metric_order(reported, fact_ops.metric_order(in_their_files)))
     return top_rows(head, ["statement"], _published_order(), n, "row_rank")
 
 

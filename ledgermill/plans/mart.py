@@ -4,22 +4,24 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill import schemas
 from ledgermill.functions.amounts import format_amount
 from ledgermill.functions.periods import utc_midnight
 from ledgermill.operators import facts, mart
-from ledgermill.operators.relational import changed_rows, counts_by, distinct_keys, lookup, run_summary, union_batches
+from ledgermill.operators.relational import changed_rows, counts_by, distinct_keys, lookup, union_batches
 from ledgermill.plans.store import NEW_FILES_SINCE
-from ledgermill.sources.statement_files import scan_fact_store
+from ledgermill.sources.statement_files import open_fact_store
 from ledgermill.sources.stores import BatchTable, KeyedTable
-from ledgermill.sources.tables import load, table_path
+from ledgermill.sources.tables import list_parts, load, read_parts, table_path
 from ledgermill.sources.text_files import scan_stock_master, write_csv
 from ledgermill.sources.workspace import dropping_intermediates, materialize, output_folder, report, write_table
 from ledgermill.vocabulary import CALENDAR_HEADERS, MART_HEADERS, STATEMENTS
 
+_HOLDINGS = "stamp string, source_file string, stock_code string, checksum bigint"
+
 
 def publish_calendar(raw: DataFrame, out_dir: str) -> DataFrame:
     """Write the reporting calendar as a table and as CSV."""
@@ -32,14 +34,21 @@ def publish_calendar(raw: DataFrame, out_dir: str) -> DataFrame:
 def publish_mart(spark: SparkSession, fact_store: str, stock_list: str, out_dir: str) -> DataFrame:
     """Write the calendar and the mart as tables, and the mart as sorted CSV per statement type.
 
-    The fact store is Parquet or a folder of statement CSV files, the stock list Parquet or CSV.
+    The fact store is Parquet or a folder of statement CSV files, the stock list Parquet or CSV. The
+    store is read three times: for the calendar, for the order and count of its lines, and for the facts.
     """
-    raw, master = scan_fact_store(spark, fact_store), scan_stock_master(spark, stock_list)
-    published = write_table(mart.build_mart(raw, master, publish_calendar(raw, out_dir)), f"{out_dir}/mart")
+    raw, rejections = open_fact_store(spark, fact_store, out_dir)
+    master, calendar = scan_stock_master(spark, stock_list), publish_calendar(raw, out_dir)
+    lines = materialize(mart.line_usage(raw, calendar))
+    order = materialize(facts.number_metrics(lines))
+    published = write_table(mart.build_mart(raw, master, calendar, order), f"{out_dir}/mart")
     printable = mart.sort_mart(published).withColumn("value", format_amount("value"))
     write_csv(printable, f"{out_dir}/mart_csv", MART_HEADERS, partition_by="statement")
-    before = counts_by(facts.route_by_filename(raw), "statement")
-    report(spark, out_dir, rows_before=before, rows_after=counts_by(published, "statement"))
+
+    before, after = dict(lines.groupBy("statement").sum("n_rows").collect()), counts_by(published, "statement")
+    for statement in set(STATEMENTS) - set(after):
+        write_csv(published.limit(0), f"{out_dir}/mart_csv/statement={statement}", MART_HEADERS)
+    report(spark, out_dir, rows_before=dict(sorted(before.items())), rows_after=after, **rejections)
     return published
 
 
@@ -85,49 +94,73 @@ def mart_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class LiveMart:
-    """A stored mart and calendar that follow an append-only fact store and a changing stock list."""
+    """A stored mart and calendar that follow a changing fact store and stock list.
+
+    It notes which stocks of which crawl files each Parquet file of the store holds, with a checksum. A
+    refresh finds added, rewritten and removed files in the listing, and opens only those that hold a
+    stock which it has to rebuild.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.mart = KeyedTable(spark, f"{folder}/mart", schemas.MART, ["stock_code"])
         self.calendar = KeyedTable(spark, f"{folder}/calendar", schemas.CALENDAR, ["stock_code"])
         self.line_order = KeyedTable(spark, f"{folder}/line_order", schemas.LINE_ORDER, ["source_file"])
         self.changes = BatchTable(spark, f"{folder}/changes", f"action string, {schemas.MART}")
-        self.inputs = BatchTable(
-            spark, f"{folder}/inputs", "source_file string, n_rows bigint, stock_code string, stock_name string"
-        )
+        self.holdings = BatchTable(spark, f"{folder}/holdings", _HOLDINGS)
+        self.inputs = BatchTable(spark, f"{folder}/inputs", "stamp string, stock_code string, stock_name string")
 
     @dropping_intermediates()
-    def refresh(self, raw: DataFrame, master: DataFrame) -> DataFrame:
+    def build(self, store: str, master: DataFrame, included: Column) -> None:
+        """The first, full build, from the ``included`` rows. The next refresh takes in the others."""
+        raw = read_parts(list_parts(master.sparkSession, store), schemas.RAW_FACTS)
+        held = materialize(_holdings(raw.withColumn("is_included", included.eqNullSafe(True)), "is_included"))
+        # A file that was taken only in part gets a stamp that no listing will show.
+        stamp = F.when(F.bool_and("is_included"), F.col("stamp")).otherwise(F.concat(F.lit("part of "), "stamp"))
+        restamped = lookup(held.where("is_included"), held.groupBy("stamp").agg(stamp.alias("seen_as")), ["stamp"])
+        seen = self.holdings.write(0, restamped.withColumn("stamp", F.col("seen_as"))).select("stamp").distinct()
+
+        raw = raw.where(included)
+        calendar = self.calendar.replace(0, mart.build_calendar(raw))
+        order = self.line_order.replace(0, facts.metric_order(raw))
+        self.mart.replace(0, mart.build_mart(raw, master, calendar, order))
+        self.inputs.write(0, union_batches(seen, mart.listed_names(master)))
+
+    @dropping_intermediates()
+    def refresh(self, store: str, master: DataFrame) -> DataFrame:
         """Rebuild the stocks whose files or names changed, and return the rows to insert and delete.
 
-        The first refresh is the full build and returns no changes. Each ends by noting the file
-        sizes and names that it saw, so an interrupted refresh is simply done again.
+        It ends by noting the files and names that it saw, so an interrupted refresh is simply done again.
         """
-        number, changes = self.inputs.next_number(), self.changes.read_batches([])
-        inputs = union_batches(run_summary(raw, "source_file"), mart.listed_names(master))
-        if number == 0:
-            calendar = self.calendar.replace(number, mart.build_calendar(raw))
-            order = self.line_order.replace(number, facts.metric_order(raw))
-            self.mart.replace(number, mart.build_mart(raw, master, calendar, order))
-        else:
-            inputs = materialize(inputs)
-            differences = materialize(changed_rows(self.inputs.read_batches([number - 1]).drop("batch"), inputs))
-            if differences.isEmpty():
-                return changes
-            changes = self._rebuild_stocks(number, raw, master, differences)
+        number, parts = self.inputs.next_number(), materialize(list_parts(master.sparkSession, store))
+        inputs = union_batches(parts.select("stamp"), mart.listed_names(master))
+        differences = materialize(changed_rows(self.inputs.read_batches([number - 1]).drop("batch"), inputs))
+        if differences.isEmpty() and number not in self.holdings.numbers():
+            return self.changes.read_batches([]).drop("batch")
+
+        added = read_parts(parts.join(differences, "stamp", "semi"), schemas.RAW_FACTS)
+        lost = lookup(self.holdings.read(before=number), differences.where("action = 'delete'"), ["stamp"], "semi")
+        gained = self.holdings.write(number, _holdings(added))
+        altered = materialize(changed_rows(lost.drop("stamp"), gained.drop("stamp")))
+        # Line order is shared by all stocks of a crawl file, so a file that changed counts as new as a whole.
+        held = lookup(self.holdings.read(), parts, ["stamp"], "semi")
+        neighbours = lookup(held, distinct_keys(altered, "source_file"), ["source_file"], "semi")
+        stocks = materialize(distinct_keys(union_batches(neighbours, altered, differences), "stock_code"))
+        needed = parts.join(neighbours.union(facts.of_stocks(held, stocks)).select("stamp").distinct(), "stamp")
+        changes = self._rebuild(number, read_parts(needed, schemas.RAW_FACTS), master, altered, stocks)
         self.inputs.write(number, inputs)
         return changes
 
-    def _rebuild_stocks(self, number: int, raw: DataFrame, master: DataFrame, differences: DataFrame) -> DataFrame:
-        # Line order is shared by all stocks of a file, so a file that grew counts as new as a whole.
-        arrived = lookup(raw, distinct_keys(differences, "source_file"), ["source_file"], "semi")
-        self.line_order.replace(number, facts.metric_order(arrived))
-        stocks = materialize(distinct_keys(union_batches(facts.with_normal_code(arrived), differences), "stock_code"))
-        theirs = facts.of_stocks(raw, stocks)
+    def _rebuild(
+        self, number: int, raw: DataFrame, master: DataFrame, altered: DataFrame, stocks: DataFrame
+    ) -> DataFrame:
+        crawl_files = distinct_keys(altered, "source_file")
+        reordered = facts.metric_order(lookup(raw, crawl_files, ["source_file"], "semi"))
+        self.line_order.replace(number, reordered, crawl_files)
+        theirs = materialize(facts.of_stocks(raw.drop("stamp"), stocks))
         calendar = self.calendar.replace(number, mart.build_calendar(theirs), stocks)
-        rebuilt = self.mart.replace(number, mart.build_mart(theirs, master, calendar, self.line_order.read()), stocks)
-        former = facts.of_stocks(self.mart.read(before=number), stocks)
-        return self.changes.write(number, changed_rows(former, facts.of_stocks(rebuilt, stocks)))
+        rebuilt = mart.build_mart(theirs, facts.of_stocks(master, stocks), calendar, self.line_order.read(near=theirs))
+        former = facts.of_stocks(self.mart.read(before=number, near=stocks), stocks)
+        return self.changes.write(number, changed_rows(former, self.mart.replace(number, rebuilt, stocks)))
 
 
 def refresh_report_mart(
@@ -138,7 +171,15 @@ def refresh_report_mart(
     If there is no stored mart yet, it is first built from the files written before ``since``.
     """
     live = LiveMart(spark, output_folder(spark, "live-mart", out_dir))
-    raw, master = load(spark, data_dir, "raw_facts"), load(spark, data_dir, "stock_master")
+    store, master = table_path(data_dir, "raw_facts"), load(spark, data_dir, "stock_master")
     if not live.inputs.numbers():
-        live.refresh(raw.where(F.col("written_at") < utc_midnight(since)), master)
-    return live.refresh(raw, master)
+        live.build(store, master, F.col("written_at") < utc_midnight(since))
+    return live.refresh(store, master)
+
+
+def _holdings(raw: DataFrame, *by: str) -> DataFrame:
+    """The checksum is a sum, so that it does not depend on the order of the rows."""
+    cells = (part for name in facts.PRINTED_COLUMNS for part in (F.isnull(name), name))
+    checksum = F.sum(F.shiftrightunsigned(F.xxhash64("row_no", *cells), 32)).alias("checksum")
+    coded = facts.with_normal_code(facts.route_by_filename(raw))
+    return coded.groupBy("stamp", "source_file", "stock_code", *by).agg(checksum)

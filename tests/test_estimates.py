@@ -1,6 +1,5 @@
 """Sketches, samples and lenient readings, against exact answers."""
 
-import datetime as dt
 import math
 import re
 import unicodedata
@@ -13,7 +12,7 @@ from ledgermill.analytics import market, store_profile
 from ledgermill.operators.facts import FACT_KEY
 from ledgermill.quality import validation
 from ledgermill.sources.tables import load
-from tests.support import assert_same_rows, defined_result, instant, read_table, records, write_tables
+from tests.support import add_part, assert_same_rows, defined_result, fact, fact_file, records, unreadable
 
 
 def test_quantiles_are_within_one_per_cent_in_rank(spark, data_dir):
@@ -50,14 +49,23 @@ def test_cardinalities_ignore_repeats_and_row_order(spark, sample_dir):
     assert_same_rows(once, shuffled)
 
 
-def test_stored_summaries_spare_rereading_earlier_months(spark, awkward_dir, tmp_path, out_dir):
-    rows = read_table(awkward_dir, "raw_facts")
-    early = [row for row in rows if row["written_at"] < instant("2025-09-15")]
-    late = [row for row in rows if row["written_at"] >= instant("2025-09-01")]
-    store_profile.approx_store_cardinality(spark, write_tables(tmp_path / "a", raw_facts=early), out_dir)
-    extended = store_profile.approx_store_cardinality(spark, write_tables(tmp_path / "b", raw_facts=late), out_dir)
-    assert extended.agg(F.min("month_start")).first()[0] == dt.date(2025, 1, 1)
-    assert_same_rows(extended, store_profile.approx_store_cardinality(spark, awkward_dir))
+def test_stored_summaries_follow_late_removed_and_rewritten_files_without_rereading(spark, tmp_path, out_dir):
+    def save(name, codes, written):
+        facts = fact_file(f"lrb_{name}", [fact(str(code), "24-12-31", "营业额", "1") for code in codes], written)
+        return add_part(tmp_path, "raw_facts", name, facts)
+
+    def progress():
+        found = store_profile.approx_store_cardinality(spark, str(tmp_path), out_dir)
+        return sorted(found.select(F.month("month_start"), "n_rows", "approx_stocks_to_date").collect())
+
+    old, removed = save("a", range(10), "2025-03-01"), save("b", [20], "2025-04-01")
+    save("c", [1, 2], "2025-06-01")
+    assert progress() == [(3, 10, 10), (4, 1, 11), (6, 2, 11)]
+    removed.unlink()
+    save("c", [1, 200], "2025-06-01")
+    save("late", range(100), "2025-03-20")
+    with unreadable([old]):
+        assert progress() == progress() == [(3, 110, 100), (6, 2, 101)]
 
 
 def test_the_sample_covers_every_stratum_evenly_and_repeatably(spark, sample_dir):

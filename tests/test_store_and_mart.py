@@ -2,6 +2,7 @@
 
 import csv
 import io
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from ledgermill.sources.tables import load
 from ledgermill.stages.mart import sorted_mart_rows
 from tests.plain import RETRY
 from tests.support import (
+    add_part,
     as_on_a_cluster,
     assert_same_rows,
     defined_result,
@@ -23,6 +25,7 @@ from tests.support import (
     read_table,
     records,
     text_lines,
+    unreadable,
 )
 
 INCOME_FILE = """报表截止日,年结日,数值,指标组,指标名称,股票代码,币种
@@ -67,7 +70,52 @@ def test_a_mart_from_csv_files_to_csv_files(spark, tmp_path, out_dir):
         "股票代码,最新报表截止日,年结月",
         *("00005,2023-12-31,12", "00005,2023-12-31,3", "00700,2024-06-30,12", "09999,2023-12-31,12"),
     }
-    assert read_report(out_dir) == {"rows_before": {"lrb": 8, "zyzb": 3}, "rows_after": {"lrb": 5, "zyzb": 3}}
+    assert [text_lines(f"{out_dir}/mart_csv/statement={name}") for name in ("zcfzb", "xjllb")] == [[MART_HEADER]] * 2
+    counts = {"rows_before": {"lrb": 9, "zyzb": 6}, "rows_after": {"lrb": 5, "zyzb": 3}}
+    assert read_report(out_dir) == counts | {"rejected": {}}
+
+
+def test_compaction_and_audit_report_rejected_records(spark, tmp_path, out_dir):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/lrb_1.csv").write_text(INCOME_FILE + "1,2,3,4,5,6,7,8\n", encoding="utf-8")
+    store.compact_store(spark, f"{tmp_path}/in", f"{out_dir}/compacted")
+    audit.audit_store(spark, f"{tmp_path}/in", f"{tmp_path}/no_log", f"{out_dir}/audit")
+    for job in ("compacted", "audit"):
+        assert read_report(f"{out_dir}/{job}")["rejected"] == {"more fields than the header": 1}
+        assert spark.read.parquet(f"{out_dir}/{job}/rejected_records").first().record == "1,2,3,4,5,6,7,8"
+
+
+def test_a_live_mart_follows_removed_and_rewritten_files_and_opens_no_others(spark, tmp_path, out_dir):
+    def save(number, code, period, value):
+        facts = fact_file(f"lrb_{number}", [fact(code, period, "营业额", value)])
+        return add_part(tmp_path, "raw_facts", f"run [{number}]", facts)
+
+    add_part(tmp_path, "stock_master", "all", [(int(code), code, "甲") for code in "123"])
+    removed, bystander = save(1, "1", "24-12-31", "1"), save(4, "3", "24-12-31", "9")
+    save(2, "1", "23-12-31", "2")
+    save(3, "2", "24-12-31", "5")
+    mart.refresh_report_mart(spark, str(tmp_path), out_dir)
+    removed.unlink()
+    save(3, "2", "24-12-31", "6")
+    with unreadable([bystander]):
+        changes = mart.refresh_report_mart(spark, str(tmp_path), out_dir)
+
+    expected = [("delete", "1", 1), ("delete", "2", 0), ("insert", "2", 1), ("delete", "5", 1), ("insert", "6", 1)]
+    assert_same_rows(changes.select("action", "raw_value", "is_latest"), expected)
+    assert_same_rows(mart.LiveMart(spark, out_dir).mart.read(), mart.build_report_mart(spark, str(tmp_path)))
+
+
+def test_a_merge_opens_only_the_bucket_of_its_stock(spark, tmp_path, out_dir):
+    def merge(number, codes):
+        facts = fact_file(f"lrb_{number}", [fact(str(code), "24-12-31", "营业额", str(number)) for code in codes])
+        return store.merge_fact_files(spark, str(add_part(tmp_path, "raw_facts", str(number), facts)), out_dir)
+
+    merge(0, range(40))
+    merge(1, [7])
+    (own,) = Path(out_dir).glob("current_facts/batch=*1/part=*")
+    with unreadable(path for path in Path(out_dir).rglob("*.parquet") if path.parent != own):
+        merged = merge(2, [7])
+    assert_same_rows(merged.select("stock_code", "raw_value"), [(f"{n:05d}", "02"[n == 7]) for n in range(40)])
 
 
 def test_the_published_order_holds_across_part_files(spark, awkward_dir, out_dir):
