@@ -39,6 +39,16 @@ def clean_cell(text: Column) -> Column:
     return F.when(text.rlike(r"(?U)[\s,]"), bind(collapse_spaces(text), tidy)).otherwise(null_if_missing(text))
 
 
+def table_width(header_rows: Column | str, body_rows: Column | str) -> Column:
+    """The number of cells in a table's longest row."""
+    return F.array_max(F.transform(F.concat(header_rows, body_rows), lambda row: F.size(row)))
+
+
+def pad_row(cells: Column, width: Column) -> Column:
+    """A row with nulls added up to a width."""
+    return F.concat(cells, F.array_repeat(F.lit(None).cast("string"), width - F.size(cells)))
+
+
 def flatten_header(header_rows: Column, body_rows: Column) -> Column:
     """One list of rows: the first two header rows, then the body. Deeper header levels are lost."""
     return F.concat(F.slice(header_rows, 1, 2), body_rows)
@@ -89,15 +99,16 @@ def transpose_periods(dates: Column, year_ends: Column) -> Column:
     )
 
 
-def shape_table(statement: Column, header_rows: Column, body_rows: Column) -> Column:
+def shape_table(statement: Column, header_rows: Column, body_rows: Column, width: Column | None = None) -> Column:
     """Read a wide statement as a struct of ``statement``, ``problem``, ``periods`` and ``lines``.
 
-    ``problem`` says why the table cannot be used and is null if it can.
+    ``problem`` says why the table cannot be used and is null if it can. With a ``width`` the table has
+    that many columns even if its row of dates is shorter.
     """
     has_year_end = statement != KEY_INDICATORS
 
     def describe(rows: Column, lines: Column, year_end_at: Column) -> Column:
-        top = F.get(rows, 0)
+        top = F.get(rows, 0) if width is None else pad_row(F.get(rows, 0), width)
         problem = (
             F.when(~statement.isin(*STATEMENTS), "unknown type")
             .when(F.coalesce(F.size(header_rows), F.lit(0)) < 1, "no header row")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill import schemas
-from ledgermill.functions.grids import bind, shape_table
+from ledgermill.functions.grids import bind, pad_row, shape_table, table_width
 from ledgermill.functions.labels import container_statement
 from ledgermill.functions.text import strip
 from ledgermill.operators.facts import PRINTED_COLUMNS
@@ -46,12 +46,14 @@ def table_rows(pages: DataFrame) -> DataFrame:
         "page_id",
         container_statement("container").alias("statement"),
         F.size("header_rows").alias("n_header_rows"),
+        table_width("header_rows", "body_rows").alias("width"),
         "header_rows",
         "body_rows",
     )
     rows = tables.select("*", F.posexplode(F.concat("header_rows", "body_rows")).alias("row_idx", "cells"))
     is_header = (F.col("row_idx") < F.col("n_header_rows")).alias("is_header")
-    return rows.select("page_id", "statement", "row_idx", is_header, "cells")
+    cells = pad_row(F.col("cells"), F.col("width")).alias("cells")
+    return rows.select("page_id", "statement", "row_idx", is_header, cells)
 
 
 def read_pages(pages: DataFrame) -> DataFrame:
@@ -63,7 +65,8 @@ def read_pages(pages: DataFrame) -> DataFrame:
 
     def shape(table: Column) -> Column:
         statement = container_statement(table["container"])
-        return shape_table(statement, table["header_rows"], table["body_rows"])
+        rows = table["header_rows"], table["body_rows"]
+        return shape_table(statement, *rows, table_width(*rows))
 
     def until_first_problem(shaped: Column) -> Column:
         ends = F.transform(shaped, lambda table: F.coalesce("skipped_as", table["problem"]).isNotNull())

@@ -38,7 +38,8 @@ def extract_html_tables(
 
     ``tables`` has one ``(container, header_rows, body_rows)`` per container class: the first table
     of ``table_class`` in the first such div, or in the whole page for the container ``None``. The
-    rows of an absent table are null.
+    rows of an absent table are null, and so are those of a table whose spans do not fit into memory.
+    Short rows stay short; `table_width` says how far they would have to be padded.
     """
     kept = pages.drop("html").schema
     arrow_findings = to_arrow_schema(_FINDINGS)
@@ -46,7 +47,10 @@ def extract_html_tables(
     def find_table(page: markup.Page, container: str | None) -> tuple:
         scope = page.find("div", CONTAINER_CLASS, container) if container else page.elements[0]
         table = scope and page.find("table", table_class, within=scope)
-        return (container, *(page.rows(table) if table else (None, None)))
+        try:
+            return (container, *(page.rows(table) if table else (None, None)))
+        except MemoryError:
+            return container, None, None
 
     def examine(html: str | None) -> dict:
         page = markup.Page(html or "")

@@ -31,7 +31,8 @@ _PLAIN_TEXT = re.compile(r"<t[dh]>(?:<[^/][^>]*+>)*+([^<]*+)")
 
 # Element classes and limits of the HTML standard.
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
-_RAW_TEXT = {"script", "style", "textarea", "title"}
+_INERT = {"script", "style", "noscript", "iframe", "noembed", "noframes", "template"}
+_RAW_TEXT = _INERT | {"textarea", "title"}
 _TABLE_LEVEL = {"table": 0, "caption": 1, "thead": 1, "tbody": 1, "tfoot": 1, "tr": 2, "td": 3, "th": 3}
 _BLOCKS = set(_TABLE_LEVEL) | set(
     "address article aside blockquote center dd details div dl dt fieldset figure footer form "
@@ -119,7 +120,7 @@ class Page:
         return "".join(text for text, _ in self.texts[owner.text_start : owner.text_end])
 
     def rows(self, table: Element) -> tuple[list[list], list[list]]:
-        """A table's header rows and other rows, with spanned cells copied and short rows padded."""
+        """A table's header rows and other rows, with spanned cells copied. Short rows are not padded."""
         groups = {"caption": [], "thead": [], "tbody": [], "tfoot": []}
         for section in table.parts:
             groups[section.tag] += self._section_rows(section)
@@ -129,9 +130,6 @@ class Page:
         header, body = [cells for _, cells in rows[:n_header]], [cells for _, cells in rows[n_header:]]
         if n_header > 1:
             header = [cells for cells in header if any(cell and not cell.isspace() for cell in cells)]
-        width = max(map(len, header + body), default=0)
-        for cells in header + body:
-            cells += [None] * (width - len(cells))
         return header, body
 
     def _section_rows(self, section: Element) -> list[tuple[bool, list]]:
@@ -167,8 +165,13 @@ class Page:
             self.texts.append((_decode(text), self._stack[-1]))
 
     def _read_raw_text(self, html: str, start: int, tag: str) -> int:
-        closing = re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE).search(html, start)
-        if tag not in ("script", "style"):
+        """Pass over an element's content without reading it as markup. Only templates nest."""
+        depth = 1
+        for closing in re.compile(rf"<(/?){tag}[\s/>]|\Z", re.IGNORECASE).finditer(html, start):
+            depth += (tag == "template") if closing[1] == "" else -1
+            if not depth:
+                break
+        if tag not in _INERT:
             self._add_text(html[start : closing.start()])
         return closing.start()
 
@@ -200,7 +203,9 @@ class Page:
             if tag in ("li", "dd", "dt") and self._stack[-1].block.tag in ("li", "dd", "dt"):
                 self._close_from(self._stack[-1].block.depth)
         if tag == "br":
+            self._push(tag, source)
             self._add_text(" ")
+            self._close_from(self._stack[-1].depth)
         elif tag not in _VOID:
             self._push(tag, source)
 

@@ -24,13 +24,15 @@ def rows_of(markup):
         ("<thead><tr><th> <tr><th>a</thead><tr><th>b", [["a"]], [["b"]]),
         ("<tr><th></th></tr><tr><td>1", [[""]], [["1"]]),
         ("<tr><td>a<tr><th>b", [], [["a"], ["b"]]),
-        ("<tr><td colspan=2>a<td>b<tr><td>c", [], [["a", "a", "b"], ["c", None, None]]),
+        ("<tr><td colspan=2>a<td>b<tr><td>c", [], [["a", "a", "b"], ["c"]]),
         ("<tr><td rowspan=2 colspan='2'>a<td>b<tr><td>c", [], [["a", "a", "b"], ["a", "a", "c"]]),
         ("<tr><td>a<td>b<td rowspan=9>c<tr><td>d", [], [["a", "b", "c"], ["d", None, "c"]]),
         ("<tr><td rowspan=0>a<tr><tr><tfoot><tr><td>b", [], [["a"], ["a"], ["a"], ["b"]]),
         ("<tr><td colspan=x>a<td colspan=0>b", [], [["a", "b"]]),
         ('<tr><td>a<i style="color:red; DISPLAY : none">?<b>!</b></i>b', [], [["ab"]]),
         ('<tr style="display:none"><td>x</td><tr><td style=display:none>y<td>z', [], [["z"]]),
+        ('<tr><td>1<br style="display:none">2', [], [["12"]]),
+        ("<tr><td>a</td><template><td>b<template></template><td>c</template><td>d", [], [["a", "d"]]),
         ("<tr><td>a<br>b<br/>c</br>d", [], [["a b c d"]]),
         ("<tr><td>a<!-- <td>b --><script>'<td>c'</script>", [], [["a"]]),
         ("<tr><td>a<table><tr><td>b</td><td>c</table>d<td>e", [], [["abcd", "e"]]),
@@ -55,6 +57,7 @@ def test_a_table_in_a_hidden_container_is_still_read():
         ("<DIV CLASS='x  empty'>", True),
         ("<div style=display:none class=empty>", True),
         ('<div class="empty-row"><span class="empty"><div data-class="empty">', False),
+        *((f"<{tag}><div class=empty></div></{tag}>", False) for tag in ("template", "noscript", "iframe")),
         ('<script>"<div class=empty>"</script><!-- <div class=empty> --><title><div class=empty>', False),
     ],
 )
@@ -101,7 +104,7 @@ def test_no_markup_raises(pieces):
     page.text_around("x")
     for table in (element for element in page.elements if element.tag == "table"):
         header, body = page.rows(table)
-        assert len({len(row) for row in header + body}) <= 1
+        assert all(cell is None or isinstance(cell, str) for row in header + body for cell in row)
 
 
 def test_extreme_pages_are_read_whole():
