@@ -72,5 +72,10 @@ def clip(number: Column | str, low: float, high: float) -> Column:
 
 
 def exact_sum(number: Column | str) -> Column:
-    """A sum to six decimal places that, unlike a floating one, does not depend on the order of rows."""
-    return F.try_sum(as_column(number).try_cast("decimal(28, 6)")).cast("double")
+    """A sum to six decimal places that, unlike a floating one, does not depend on the order of rows.
+
+    Terms of 1e22 or more, which have no decimal places, are added as floats.
+    """
+    fixed = as_column(number).try_cast("decimal(28, 6)")
+    ordinary, huge = F.try_sum(fixed).cast("double"), F.sum(F.when(fixed.isNull(), as_column(number)))
+    return F.coalesce(ordinary + huge, ordinary, huge)

@@ -7,18 +7,20 @@ the root mean square of its signals' deviations from them.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgermill.analytics.statements import with_base
-from ledgermill.functions.amounts import ratio
+from ledgermill.functions.amounts import clip, ratio
 from ledgermill.operators.facts import FACT_KEY, METRIC, SERIES
 from ledgermill.operators.ordered import by_ranges
 from ledgermill.operators.relational import lookup
 from ledgermill.sources.current import load_current
 from ledgermill.sources.workspace import materialize, output_folder, write_table
 
-# A line needs this many observations before anything can be called normal for it.
+# A line needs this many observations for a norm of its own. Rarer lines get that of their statement.
 MIN_OBSERVATIONS = 20
 
 # Shares are compared on a scale that is linear below this size and logarithmic above it.
@@ -26,7 +28,8 @@ _SMALL_SHARE = 0.01
 # The middle 90 per cent of a normal distribution are this many standard deviations wide.
 _WIDTH_OF_MIDDLE = 3.29
 _MIN_SPREAD = 0.05
-_MAX_DEVIATION = 25.0
+# Deviations count in full up to about this size and by their logarithm beyond it.
+_LARGE_DEVIATION = 10.0
 
 _NORM = ["statement", *METRIC, "signal"]
 
@@ -48,7 +51,7 @@ def signals(current: DataFrame) -> DataFrame:
         .where(F.col("value").isNotNull())
         .withColumn("movement", F.coalesce(smaller_change(1), smaller_change(-1)))
     )
-    mixed = with_base(moved, current).withColumn("mix", F.asinh(ratio("value", "base_value") / _SMALL_SHARE))
+    mixed = with_base(moved, current).withColumn("mix", _damped(ratio("value", "base_value") / _SMALL_SHARE))
     return mixed.unpivot(list(FACT_KEY), ["mix", "movement"], "signal", "reading")
 
 
@@ -56,16 +59,19 @@ def learn_norms(readings: DataFrame) -> DataFrame:
     """The median and spread of each line's `signals`; the odd reports themselves hardly move them."""
     quantiles = F.percentile_approx("reading", [0.05, 0.5, 0.95], 1000)
     spread = F.greatest((quantiles[2] - quantiles[0]) / _WIDTH_OF_MIDDLE, F.lit(_MIN_SPREAD))
-    norms = readings.groupBy(*_NORM).agg(
-        F.count("reading").alias("n_observations"), quantiles[1].alias("usual"), spread.alias("spread")
-    )
-    return norms.where(F.col("n_observations") >= MIN_OBSERVATIONS)
+    norm = F.struct(quantiles[1].alias("usual"), spread.alias("spread"))
+    own = readings.groupBy(*_NORM).agg(F.count("reading").alias("n_observations"), norm.alias("own"))
+    pooled = readings.groupBy("statement", "signal").agg(norm.alias("pooled"))
+    chosen = F.when(F.col("n_observations") >= MIN_OBSERVATIONS, F.col("own")).otherwise(F.col("pooled"))
+    # There are four statement types and two signals.
+    both = own.join(F.broadcast(pooled), ["statement", "signal"])
+    return both.withColumn("norm", chosen).select(*_NORM, "n_observations", "norm.*")
 
 
 def score_reports(readings: DataFrame, norms: DataFrame) -> DataFrame:
     """Each report's ``score``, and the signal that deviates most, as the place to start looking."""
     deviation = (F.col("reading") - F.col("usual")) / F.col("spread")
-    size = F.when(deviation.isNotNull(), F.least(F.abs(deviation), F.lit(_MAX_DEVIATION)))
+    size = _damped(F.abs(deviation) / _LARGE_DEVIATION) * _LARGE_DEVIATION
     details = F.struct(*(F.col(name).alias(f"top_{name}") for name in _NORM), deviation.alias("top_deviation"))
     return (
         lookup(readings, norms, _NORM)
@@ -86,3 +92,9 @@ def score_unusual_reports(spark: SparkSession, data_dir: str, out_dir: str | Non
     scored = score_reports(readings, norms)
     ordered, window = by_ranges(scored, [], [F.desc("score"), "stock_code", "period_end"])
     return window.number(ordered, "unusual_rank").select("unusual_rank", *scored.columns)
+
+
+def _damped(number: Column) -> Column:
+    """The inverse hyperbolic sine. Spark's own is infinite for large negative and for huge numbers."""
+    size = clip(F.abs(number), 0, sys.float_info.max / 4)
+    return F.signum(number) * F.log(size + F.hypot(size, F.lit(1)))

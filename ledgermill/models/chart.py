@@ -74,10 +74,11 @@ def map_to_chart(printed: DataFrame, chart: DataFrame) -> DataFrame:
     )
 
     usage = _usage(printed)
-    # Lacking a line says the more, the fewer companies lack it.
+    # Lacking a line says the more, the fewer companies lack it. An optional line's gap says little,
+    # since among thousands of labels some fall into it by chance.
     log_odds = (
         _PRIOR
-        - F.col("n_votes") * F.log(1 - F.col("coverage"))
+        - F.col("n_votes") * F.log(1 - F.col("coverage")) * F.col("coverage") ** 2
         + (F.col("n_stocks") - F.col("n_fits")) * _PER_CONTRADICTION
         + F.col("wording") * _SAME_WORDING
     )

@@ -43,9 +43,14 @@ class LinearModel:
 
 
 def fit_linear(
-    examples: DataFrame, features: Sequence[str], label: str, logistic: bool = False, ridge: float = 0.05
+    examples: DataFrame,
+    features: Sequence[str],
+    label: str,
+    logistic: bool = False,
+    ridge: float = 0.05,
+    weight: Column | float = 1.0,
 ) -> LinearModel:
-    """Fit a ridge or logistic regression. With nothing to learn from, the model is a constant."""
+    """Fit a weighted ridge or logistic regression. With nothing to learn from, the model is a constant."""
     varies = (F.coalesce(F.min(name) < F.max(name), F.lit(False)) for name in (label, *features))
     n, total, label_varies, *feature_varies = examples.agg(F.count("*"), F.sum(label), *varies).first()
     useful = [name for name, is_useful in zip(features, feature_varies) if is_useful]
@@ -55,11 +60,10 @@ def fit_linear(
         return LinearModel(round(constant, _COEFFICIENT_DIGITS), {}, logistic)
 
     vector = array_to_vector(F.array(*(F.col(name).cast("double") for name in useful)))
-    regression = GeneralizedLinearRegression(
-        family="binomial" if logistic else "gaussian", labelCol=label, regParam=ridge / n, tol=1e-3
-    )
-    fitted = regression.fit(examples.select(vector.alias("features"), label))
-    weights = (round(float(weight), _COEFFICIENT_DIGITS) for weight in fitted.coefficients)
+    family = "binomial" if logistic else "gaussian"
+    regression = GeneralizedLinearRegression(family=family, labelCol=label, weightCol="w", regParam=ridge / n, tol=1e-3)
+    fitted = regression.fit(examples.select(vector.alias("features"), label, F.lit(weight).alias("w")))
+    weights = (round(float(coefficient), _COEFFICIENT_DIGITS) for coefficient in fitted.coefficients)
     return LinearModel(round(fitted.intercept, _COEFFICIENT_DIGITS), dict(zip(useful, weights)), logistic)
 
 
@@ -79,3 +83,8 @@ def median_errors(rows: DataFrame, **errors: Column) -> dict:
     """The number of rows and the approximate median of each error, for a run report."""
     medians = (F.percentile_approx(F.abs(error), 0.5).alias(name) for name, error in errors.items())
     return rows.agg(F.count("*").alias("n_tested"), *medians).first().asDict()
+
+
+def credibility(change: Column | str, plausible: float) -> Column:
+    """A weight that is near 1 for a plausible change and fades beyond it, but never to 0."""
+    return 1 / (1 + F.pow(F.abs(change) / plausible, 4))

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.amounts import clip, exact_sum
 from ledgermill.functions.labels import is_top_line
-from ledgermill.models.fitting import median_errors
+from ledgermill.models.fitting import credibility, median_errors
 from ledgermill.operators.facts import METRIC
 from ledgermill.operators.relational import lookup
 from ledgermill.sources.current import load_current
 from ledgermill.sources.workspace import dropping_intermediates, materialize, output_folder, report, write_table
 from ledgermill.vocabulary import BALANCE_SHEET, SUBTOTAL_SUFFIX
 
-# A log distance from a line's median beyond this is a misprinted magnitude, not a movement.
+# A log distance from a line's median beyond this is likely a misprinted magnitude, and weighs little.
 _PLAUSIBLE_MOVE = 2.5
 
 _SHEET = ["stock_code", "period_end"]
@@ -35,14 +35,17 @@ def estimate_blanks(sheets: DataFrame, hidden: Column) -> DataFrame:
     move = F.log(F.try_divide(known, F.col("baseline")))
     lines = materialize(
         masked.withColumn("baseline", F.median(known).over(series))
-        .withColumn("move", F.when(F.abs(move) < _PLAUSIBLE_MOVE, move))
+        .withColumns({"move": move, "weight": credibility(move, _PLAUSIBLE_MOVE)})
         .withColumns(_place_in_sum())
     )
 
-    sheet_moves = lines.groupBy(*_SHEET).agg(F.try_divide(exact_sum("move"), F.count("move")).alias("sheet_move"))
-    moved, sheet_move = lookup(lines, sheet_moves.fillna(0.0), _SHEET), F.col("sheet_move")
+    def weighed(term: Column) -> Column:
+        return exact_sum(F.col("weight") * term)
+
+    mean_move = F.try_divide(weighed(F.col("move")), exact_sum("weight")).alias("sheet_move")
+    moved, sheet_move = lookup(lines, lines.groupBy(*_SHEET).agg(mean_move).fillna(0.0), _SHEET), F.col("sheet_move")
     # Least squares, with one imaginary observation of a line that follows its sheet exactly.
-    slope = (exact_sum(sheet_move * F.col("move")) + 1) / (exact_sum(sheet_move * sheet_move) + 1)
+    slope = (weighed(sheet_move * F.col("move")) + 1) / (weighed(sheet_move * sheet_move) + 1)
     slopes = moved.where(F.col("move").isNotNull()).groupBy(*METRIC).agg(clip(slope, 0, 2).alias("slope"))
     scaled = lookup(moved, slopes, METRIC).withColumn("scale", F.exp(F.coalesce("slope", F.lit(1.0)) * sheet_move))
     expected = scaled.withColumn("expected", F.median(known / F.col("scale")).over(series) * F.col("scale"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.analytics.fundamentals import comparable_years, load_fundamentals, years_before
 from ledgermill.functions.amounts import clip, ratio
-from ledgermill.models.fitting import LinearModel, classifier_quality, fit_linear, median_errors
+from ledgermill.models.fitting import LinearModel, classifier_quality, credibility, fit_linear, median_errors
 from ledgermill.sources.workspace import materialize, output_folder, report
 
 BACKTEST_FROM = dt.date(2024, 1, 1)
@@ -56,8 +56,8 @@ def forecast_revenue(
     """Learn to forecast revenue one year ahead, and backtest it on the reports from ``test_from`` on."""
     out = output_folder(spark, "revenue-model", out_dir)
     examples = _examples(spark, data_dir, "revenue", F.col("outcome") > 0)
-    past = examples.where(F.col("period_end") < test_from).withColumn("growth", _plausible_growth("outcome", "revenue"))
-    model = fit_linear(past.where(F.col("growth").isNotNull()), GROWTH_FEATURES, "growth")
+    past = examples.where(F.col("period_end") < test_from).withColumn("growth", F.log("outcome") - F.log("revenue"))
+    model = fit_linear(past, GROWTH_FEATURES, "growth", weight=credibility("growth", _PLAUSIBLE_GROWTH))
     model.save(spark, out)
 
     backtest = examples.where(F.col("period_end") >= test_from).select(

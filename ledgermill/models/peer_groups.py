@@ -11,14 +11,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.analytics.fundamentals import PROFILE, business_profiles, load_fundamentals
+from ledgermill.functions.amounts import clip
 from ledgermill.matching.peers import distance_to
-from ledgermill.sources.workspace import materialize, output_folder, write_table
+from ledgermill.sources.workspace import log, materialize, output_folder, write_table
 
 # The grid summary has at most (_GRID_STEPS + 2) ** 4 cells, however many stocks there are.
 _GRID_STEPS = 12
 _N_STARTS = 20
-_MAX_PASSES = 25
+_GRID_PASSES = 25
+_MAX_PASSES = 60
+# The fit ends once no centre moves by more than this share of the centres' spread.
 _SETTLED = 2e-3
+_SAME_PROFILE = 1e-12
 
 
 def peer_groups(profiles: DataFrame, n_groups: int) -> DataFrame:
@@ -27,10 +31,13 @@ def peer_groups(profiles: DataFrame, n_groups: int) -> DataFrame:
     if not len(centres):
         return profiles.withColumn("cluster_id", F.lit(0))
     for _ in range(_MAX_PASSES):
-        former, (centres, _) = centres, _centres_by(profiles, _nearest(centres))
-        if former.shape == centres.shape and np.abs(former - centres).max() < _SETTLED:
+        former = _top_up(profiles, centres, n_groups)
+        centres, _ = _centres_by(profiles, _nearest(former))
+        if former.shape == centres.shape and np.abs(former - centres).max() <= _SETTLED * np.ptp(centres, axis=0).max():
             break
-    return profiles.withColumn("cluster_id", _nearest(centres))
+    else:
+        log.warning("The peer groups were still moving after %d passes.", _MAX_PASSES)
+    return profiles.withColumn("cluster_id", _nearest(former))
 
 
 def cluster_peer_groups(
@@ -62,11 +69,30 @@ def _nearest(centres: np.ndarray) -> Column:
     return F.array_position(distances, F.array_min(distances)).cast("int") - 1
 
 
+def _top_up(profiles: DataFrame, centres: np.ndarray, n_groups: int) -> np.ndarray:
+    """Replace missing centres, one by one, by the profile that is farthest from all others."""
+    while len(centres) < n_groups:
+        gap = F.array_min(F.array(*(distance_to(centre) for centre in centres.tolist())))
+        distance, *farthest = profiles.agg(F.max(F.struct(gap, *PROFILE))).first()[0]
+        if distance < _SAME_PROFILE:
+            break
+        centres = np.vstack([centres, farthest])
+    return centres
+
+
+def _grid_cell(profiles: DataFrame) -> Column:
+    """The grid spans three standard deviations either way, so that a few outliers do not stretch it."""
+    moments = (F.struct(F.round(F.avg(name), 6), F.round(F.stddev_pop(name), 6)) for name in PROFILE)
+    scores = (
+        (F.col(name) - (mean or 0.0)) / (deviation or _SAME_PROFILE)
+        for name, (mean, deviation) in zip(PROFILE, profiles.agg(*moments).first())
+    )
+    return F.array(*(F.floor(clip(score, -3, 3) * _GRID_STEPS / 6) for score in scores))
+
+
 def _starting_centres(profiles: DataFrame, n_groups: int) -> np.ndarray:
-    """The best of several k-means++ runs on the grid summary."""
-    spans = profiles.agg(*(F.max(name) - F.min(name) for name in PROFILE)).first()
-    cell = F.array(*(F.floor(F.col(name) / max(span or 0, 1e-9) * _GRID_STEPS) for name, span in zip(PROFILE, spans)))
-    cells, weights = _centres_by(profiles, cell)
+    """The best of several k-means++ runs on the grid summary, or its cells if there are too few."""
+    cells, weights = _centres_by(profiles, _grid_cell(profiles))
     if len(cells) <= n_groups:
         return cells
     random = np.random.default_rng(0)
@@ -79,7 +105,7 @@ def _starting_centres(profiles: DataFrame, n_groups: int) -> np.ndarray:
         while len(centres) < n_groups:
             centres = np.vstack([centres, random.choice(cells, p=odds / odds.sum())])
             odds = weights * squared_distances(centres).min(axis=1)
-        for _ in range(_MAX_PASSES):
+        for _ in range(_GRID_PASSES):
             group = squared_distances(centres).argmin(axis=1)
             for number in np.unique(group):
                 centres[number] = np.average(cells, axis=0, weights=weights * (group == number))

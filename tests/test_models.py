@@ -138,6 +138,23 @@ def test_reports_with_misprinted_magnitudes_score_as_unusual(spark, sample_dir):
     assert area_under_roc([(row.stock_code, row.period_end) in misprinted for row in ranked], scores) > 0.9
 
 
+def test_a_swapped_unit_on_a_rare_line_ranks_first(spark, make_data):
+    usual = [fact(str(n // 3), f"{22 + n % 3}-12-31", "营业额", str(100 + n)) for n in range(90)]
+    rare = [fact("99", f"{year}-12-31", "孤项", value) for year, value in zip(range(21, 25), ["5万", "5万", "5万", "5亿"])]
+    ranked = anomalies.score_unusual_reports(spark, make_data(raw_facts=fact_file("lrb_1", usual + rare)))
+    assert ranked.where("unusual_rank = 1").first()[1:3] == ("00099", dt.date(2024, 12, 31))
+
+
+@pytest.mark.parametrize("spacing", [0.2, 1e-4])
+def test_outliers_do_not_cost_peer_groups(spark, spacing):
+    chance = np.random.default_rng(0)
+    points = 0.3 + spacing * (np.arange(2000)[:, None] % 5 + chance.normal(0, 0.02, (2000, 4)))
+    profiles = spark.createDataFrame([*points.tolist(), [-1.0] * 4, [2.0] * 4], list(PROFILE))
+    sizes = sorted(row["count"] for row in peer_groups.peer_groups(profiles, 5).groupBy("cluster_id").count().collect())
+    assert len(sizes) == 5
+    assert spacing < 0.2 or sizes == [400, 400, 400, 401, 401]
+
+
 def test_synonyms_and_other_scripts_map_onto_the_chart(spark, make_data):
     usual = ["营业额", "应收账款", "研发费用", "融资成本", "税项", "净利润"]
     synonyms = {"收益": "营业额", "應收賬款": "应收账款", "Finance costs": "融资成本"}
