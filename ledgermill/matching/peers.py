@@ -1,8 +1,8 @@
 """Each company's nearest neighbours by business profile, found exactly and without all pairs.
 
-A profile's neighbours along a Z-order curve give a radius that surely holds enough others. It is
-then compared only with the profiles in the grid cells that this radius touches, in a grid whose
-cells are about as wide as the radius. Dense regions thus get fine grids and sparse ones coarse.
+A profile's neighbours along a Z-order curve give a radius that surely holds enough others. The curve
+is also cut into leaves of sixteen stocks, and those into a tree of bounding boxes. A profile descends
+into the boxes that its radius touches. However crowded a region is, each stock lies in one small leaf.
 """
 
 from __future__ import annotations
@@ -21,6 +21,9 @@ from ledgermill.sources.workspace import materialize
 _LOW, _SPAN = PROFILE_RANGE[0], PROFILE_RANGE[1] - PROFILE_RANGE[0]
 _CURVE_BITS = 15
 _CURVE_REACH_PER_PEER = 3
+_FAN_OUT = 16
+# A level of at most so many boxes, of nine numbers each, is broadcast.
+_BROADCAST_BOXES = 100_000
 
 # Added to each radius, so that rounding cannot push a neighbour out and no cell is of size zero.
 _SLACK = 1e-12
@@ -39,23 +42,12 @@ def nearest(profiles: DataFrame, n_peers: int = 5) -> DataFrame:
     # A stock counts itself until the end. Of equal profiles, only the first codes can be peers.
     n_nearest = n_peers + 1
     eligible = top_rows(stocks, PROFILE, ["stock_code"], n_nearest, "copy")
-    searches = materialize(_search_radii(eligible, n_nearest))
-
-    cells = [f"cell_{name}" for name in PROFILE]
-    probes = searches
-    for name, cell in zip(PROFILE, cells):
-        ends = (F.floor((F.col(name) + sign * F.col("radius")) / F.col("width")) for sign in (-1, 1))
-        probes = probes.withColumn(cell, F.explode(F.sequence(*ends)))
-    widths = searches.agg(F.collect_set("width")).scalar()
-    residents = eligible.withColumn("widths", widths).withColumn("width", F.explode("widths")).select(
-        "width",
-        *(F.floor(F.col(name) / F.col("width")).alias(cell) for name, cell in zip(PROFILE, cells)),
-        *(F.col(name).alias(f"peer_{name}") for name in PROFILE),
-        F.col("stock_code").alias("peer_code"),
-    )
-    # Both sides are exploded, which Spark's size estimates miss, so neither may be broadcast.
+    placed = materialize(_along_curve(eligible, n_nearest))
+
+    peer = (F.col(name).alias(f"peer_{name}") for name in PROFILE)
+    residents = placed.select("node", *peer, F.col("stock_code").alias("peer_code"))
     near = (
-        lookup(residents, probes.hint("merge"), ["width", *cells], "inner")
+        lookup(_leaves_in_reach(placed), residents.hint("merge"), ["node"], "inner")
         .withColumn("distance", distance_to([F.col(f"peer_{name}") for name in PROFILE]))
         .where(F.col("distance") <= F.col("radius"))
     )
@@ -71,22 +63,43 @@ def nearest_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest(business_profiles(load_fundamentals(spark, data_dir)))
 
 
-def _search_radii(eligible: DataFrame, n_nearest: int) -> DataFrame:
-    """For each distinct profile a ``radius`` with ``n_nearest`` stocks in it, and its grid's ``width``."""
+def _along_curve(eligible: DataFrame, n_nearest: int) -> DataFrame:
+    """Each stock with its leaf as ``node``, and a ``radius`` that has ``n_nearest`` stocks in it."""
     along = ["z", *PROFILE, "copy"]
     curve, window = by_ranges(eligible.withColumn("z", _z_order()), [], along)
     reach = _CURVE_REACH_PER_PEER * n_nearest
     stretch = Window.partitionBy(window.block).orderBy(*along).rowsBetween(-reach, reach)
     distances = F.transform("beside", lambda other: distance_to([other[name] for name in PROFILE]))
     whole_space = F.lit(_SPAN * math.sqrt(len(PROFILE)))
+    radius = F.coalesce(F.get(F.sort_array(distances), n_nearest - 1), whole_space) + _SLACK
     return (
-        curve.withColumn("beside", F.collect_list(F.struct(*PROFILE)).over(stretch))
-        .where(F.col("copy") == 1)
-        .withColumn("radius", F.coalesce(F.get(F.sort_array(distances), n_nearest - 1), whole_space) + _SLACK)
-        .select(*PROFILE, "radius", F.pow(2.0, F.ceil(F.log2("radius"))).alias("width"))
+        window.number(curve, "position")
+        .withColumn("beside", F.collect_list(F.struct(*PROFILE)).over(stretch))
+        .withColumn("node", F.floor((F.col("position") - 1) / _FAN_OUT))
+        .select("stock_code", "copy", *PROFILE, "node", radius.alias("radius"))
     )
 
 
+def _leaves_in_reach(placed: DataFrame) -> DataFrame:
+    """Each distinct profile with every leaf ``node`` whose bounding box its radius touches."""
+    bounds = {"low": F.min, "high": F.max}
+    boxes = placed.select("node", *(F.col(name).alias(f"{side}_{name}") for side in bounds for name in PROFILE))
+    extent = [bound(f"{side}_{name}").alias(f"{side}_{name}") for side, bound in bounds.items() for name in PROFILE]
+    levels, n_boxes = [], placed.count()
+    while not levels or n_boxes > _FAN_OUT:
+        level, n_boxes = materialize(boxes.groupBy("node").agg(*extent)), math.ceil(n_boxes / _FAN_OUT)
+        levels.append(F.broadcast(level) if n_boxes <= _BROADCAST_BOXES else level.hint("merge"))
+        boxes = level.withColumn("node", F.floor(F.col("node") / _FAN_OUT))
+
+    closest_in_box = [F.least(F.greatest(name, f"low_{name}"), F.col(f"high_{name}")) for name in PROFILE]
+    children = F.explode(F.sequence(F.col("node") * _FAN_OUT, (F.col("node") + 1) * _FAN_OUT - 1))
+    probes = placed.where("copy = 1").select(*PROFILE, "radius", F.lit(0).cast("long").alias("node"))
+    for level in reversed(levels):
+        entered = lookup(probes.withColumn("node", children), level, ["node"], "inner")
+        probes = entered.where(distance_to(closest_in_box) <= F.col("radius")).select(*probes.columns)
+    return probes
+
+
 def _z_order() -> Column:
     """Interleave the bits of the four coordinates: binary digits read as hexadecimal are four apart."""
     steps = (F.floor((F.col(name) - _LOW) / _SPAN * (2**_CURVE_BITS - 1)) for name in PROFILE)
