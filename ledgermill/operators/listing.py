@@ -16,16 +16,23 @@ CAPTURE_ORDER = ("listing_id", "row_idx")
 
 
 def read_listing_pages(pages: DataFrame) -> DataFrame:
-    """Replace ``html`` by ``stocks``, the page's codes and names; null without a usable table."""
+    """Replace ``html`` by ``stocks``, null without a usable table.
+
+    Each has its code and name, and as ``other_columns`` its further cells, such as the lot size, by header.
+    """
     found = extract_html_tables(pages, TABLE_CLASS)
-    tables = found.select("listing_id", "crawl_date", F.inline_outer("tables"))
-    places = {
-        column: F.array_position(F.get("header_rows", 0), name).cast("int") - 1
-        for column, name in STOCK_LIST_HEADERS.items()
-    }
+    tables, header = found.select("listing_id", "crawl_date", F.inline_outer("tables")), F.get("header_rows", 0)
+
+    def place_of(name: Column | str) -> Column:
+        return F.array_position(header, name).cast("int") - 1
+
+    places = {column: place_of(name) for column, name in STOCK_LIST_HEADERS.items()}
+    others = F.array_except(F.array_compact(header), F.lit(list(STOCK_LIST_HEADERS.values())))
 
     def stock(row: Column) -> Column:
-        return F.struct(*(F.get(row, place).alias(column) for column, place in places.items()))
+        further = F.map_from_arrays(others, F.transform(others, lambda name: F.get(row, place_of(name))))
+        named = (F.get(row, place).alias(column) for column, place in places.items())
+        return F.struct(*named, further.alias("other_columns"))
 
     stocks = F.when(F.least(*places.values()) >= 0, F.transform("body_rows", stock))
     return tables.select("listing_id", "crawl_date", stocks.alias("stocks"))
@@ -39,7 +46,7 @@ def listing_rows(read: DataFrame) -> DataFrame:
 
 def extract_stock_listing(pages: DataFrame) -> DataFrame:
     """The securities of stored listing pages, with their codes in normal form."""
-    return with_normal_code(listing_rows(read_listing_pages(pages)))
+    return with_normal_code(listing_rows(read_listing_pages(pages))).drop("other_columns")
 
 
 def snapshots(listing: DataFrame) -> DataFrame:

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermill import schemas
 from ledgermill.operators import audit, crawl, pages, recrawl
 from ledgermill.operators.facts import with_normal_code
 from ledgermill.operators.relational import counts_by
 from ledgermill.plans.crawl import LAST_CRAWLED_CODE
 from ledgermill.plans.ingest import CrawlOutput
 from ledgermill.sources.stores import BatchTable
-from ledgermill.sources.tables import load
+from ledgermill.sources.tables import load, read_parquet
+from ledgermill.sources.text_files import scan_line_list
 from ledgermill.sources.workspace import materialize, output_folder, report
 
 
@@ -51,6 +53,24 @@ def resume_ingest_batch(
     return outcomes
 
 
+def ingest_chosen_stocks(spark: SparkSession, stored_pages: str, code_list: str, out_dir: str) -> DataFrame:
+    """Ingest the stored pages of the stocks in a text file of codes, and show how each ended.
+
+    A stock's pages are tried in fetch order, as in a batch of the stock list. A repeated code counts once.
+    """
+    listed = with_normal_code(scan_line_list(spark, code_list).withColumnRenamed("line", "stock_code"))
+    chosen = materialize(listed.groupBy("stock_code").agg(F.min("line_no").alias("list_pos")))
+    stored = with_normal_code(read_parquet(spark, stored_pages, schemas.TABLES["statement_pages"]))
+    tried = recrawl.tried_pages(materialize(pages.read_pages(stored.join(chosen, "stock_code", "semi"))))
+    outcomes, output = materialize(recrawl.batch_outcomes(chosen, tried)), CrawlOutput(spark, out_dir)
+
+    number = output.facts.next_number()
+    output.log_failures(number, outcomes, "list_pos")
+    output.facts.write(number, pages.pages_to_files(tried, f"chosen_{number:08d}"))
+    report(spark, out_dir, stocks=counts_by(outcomes, "outcome"))
+    return outcomes
+
+
 def refetch_incomplete_stocks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest the newest page of each stock on the refetch list, and show which are now complete.
 

@@ -12,15 +12,26 @@ from ledgermill.operators.ordered import by_ranges
 from ledgermill.operators.relational import counts_by
 from ledgermill.sources.tables import load, spread
 from ledgermill.sources.text_files import scan_stock_master, write_csv, write_stock_master
-from ledgermill.sources.workspace import dropping_intermediates, materialize, output_folder, report, write_table
+from ledgermill.sources.workspace import (
+    dropping_intermediates,
+    materialize,
+    new_table,
+    output_folder,
+    report,
+    write_table,
+)
 from ledgermill.vocabulary import STOCK_LIST_HEADERS
 
 
+@dropping_intermediates()
 def import_stock_listing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn stored captures of the exchange's securities list into the stock list file."""
+    """Turn stored captures of the exchange's securities list into the stock list file.
+
+    The table ``securities`` beside it also has the list's other columns.
+    """
     out = output_folder(spark, "listing", out_dir)
     read = materialize(listing.read_listing_pages(_listing_pages(spark, data_dir)))
-    rows = listing.listing_rows(read)
+    rows = write_table(listing.listing_rows(read), f"{out}/securities").drop("other_columns")
     write_csv(rows.orderBy(*listing.CAPTURE_ORDER), f"{out}/stock_list", STOCK_LIST_HEADERS)
     unusable = write_table(read.where(F.col("stocks").isNull()).drop("stocks"), f"{out}/unusable_pages")
     report(spark, out, rows=rows.count(), pages_without_table=unusable.count())
@@ -31,18 +42,21 @@ def import_stock_listing(spark: SparkSession, data_dir: str, out_dir: str | None
 def normalize_stock_master(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring every code of the stock list to its five-digit form and rewrite the list.
 
-    The crawl depends on this file, so it is read back and the job fails unless each code is in its place.
+    The crawl depends on this file, so a draft is read back first. The stored list is replaced only if each
+    code is in its place there.
     """
     out = output_folder(spark, "stock-list", out_dir)
     master = load(spark, data_dir, "stock_master").withColumn("raw_code", F.col("stock_code"))
     changed = (~F.col("raw_code").eqNullSafe(F.col("stock_code"))).alias("changed")
     normal = facts.with_normal_code(master).select("list_pos", "raw_code", "stock_code", "stock_name", changed)
-    write_stock_master(normal, f"{out}/stock_list")
+    draft = new_table(spark)
+    write_stock_master(normal, draft)
 
     ranged, window = by_ranges(normal, [], ["list_pos"])
     written = window.number(ranged, "position").select("position", null_if_missing("stock_code"))
-    if not written.subtract(scan_stock_master(spark, f"{out}/stock_list").drop("stock_name")).isEmpty():
-        raise RuntimeError(f"The stock list in {out} does not read back as it was written.")
+    if not written.subtract(scan_stock_master(spark, draft).drop("stock_name")).isEmpty():
+        raise RuntimeError(f"The new stock list does not read back as it was written, so {out} is unchanged.")
+    write_stock_master(normal, f"{out}/stock_list")
     report(spark, out, codes_changed=normal.where("changed").count())
     return normal
 

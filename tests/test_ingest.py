@@ -66,11 +66,26 @@ def test_tables_are_extracted(spark, data_dir, pages):
         for row_idx, cells in enumerate(header + body)
     ]
     assert_same_rows(ingest.extract_statement_tables(spark, data_dir), expected)
-    assert_same_rows(stages.parsed_tables(spark, data_dir), [(t[0], f"content_{t[1]}", *t[2:]) for t in tables])
+    parsed = records(stages.parsed_tables(spark, data_dir))
+    for table in parsed:
+        width = table.pop("width")
+        for row in table["header_rows"] + table["body_rows"]:
+            row += [None] * (width - len(row))
+    assert_same_rows(parsed, [(t[0], f"content_{t[1]}", *t[2:]) for t in tables])
     counts = Counter(kind for _, kind, _, _ in tables).items()
     assert_same_rows(stages.tables_per_statement(spark, data_dir).drop("container"), counts)
 
 
+def test_a_page_of_huge_spans_fails_alone(spark, make_data, out_dir):
+    # A hostile page, made up for the test: padded, its table would have 600 million cells.
+    hostile = '<div class="content content_zyzb"><table class=commonTable><tr>'
+    hostile += "<td colspan=1000>" * 200 + "<tr>" * 3000
+    stored = [(1, "1", NOW, hostile), (2, "2", NOW, company_page("zyzb", "zcfzb", "lrb", "xjllb"))]
+    facts = ingest.ingest_statement_pages(spark, make_data(statement_pages=stored), out_dir)
+    assert [row.page_id for row in facts.collect()] == [2] * 4
+    assert text_lines(f"{out_dir}/failure_log") == [f"1: {plain.RETRY}"]
+
+
 def test_ingest_writes_facts_log_and_report(spark, data_dir, pages, out_dir):
     facts = [row for page in pages for row in page["facts"]]
     assert_same_rows(ingest.ingest_statement_pages(spark, data_dir, out_dir), facts)
@@ -224,3 +239,12 @@ def test_the_chain_resumes_without_redoing_finished_stages(
     assert BatchTable(spark, f"{out_dir}/ingest/facts", "row_no bigint").read().count() == len(in_order)
     to_refetch = defined_result("refetch_list", as_files)["stock_code"].to_pylist()
     assert text_lines(f"{out_dir}/audit/refetch_list") == sorted(to_refetch)
+
+
+def test_a_hand_given_list_of_codes_is_ingested(spark, make_data, tmp_path, out_dir):
+    page = company_page("zyzb", "zcfzb", "lrb", "xjllb")
+    data = make_data(statement_pages=[(1, "00001", NOW, page), (2, "1", NOW, page), (3, "2", NOW, page)])
+    (tmp_path / "codes.txt").write_text(" 1\n\n7\n00001\n")
+    outcomes = recrawl.ingest_chosen_stocks(spark, f"{data}/statement_pages.parquet", f"{tmp_path}/codes.txt", out_dir)
+    assert_same_rows(outcomes.select("stock_code", "outcome", "n_facts"), [("00001", "ok", 4), ("00007", "pending", 0)])
+    assert [row.page_id for row in ingest.CrawlOutput(spark, out_dir).facts.read().collect()] == [1] * 4

@@ -101,3 +101,17 @@ def test_unlisted_stocks(spark, data_dir, names_by_date):
     ]
     assert expected
     assert_same_rows(stock_list.unlisted_stock_facts(spark, data_dir), expected)
+
+
+def test_the_other_columns_of_a_listing_are_kept(spark, make_data, out_dir):
+    html = "<table class=table-stocklist><tr><th>買賣單位<th>股份代號<th><th>股份簡稱<th>備註<tr><td>2,000<td>7<td>x<td>甲"
+    stock_list.import_stock_listing(spark, make_data(listing_pages=[(1, dt.date(2025, 1, 1), html)]), out_dir)
+    assert spark.read.parquet(f"{out_dir}/securities").first().other_columns == {"買賣單位": "2000", "備註": None}
+
+
+def test_a_list_that_does_not_read_back_leaves_the_stored_one_alone(spark, make_data, out_dir, monkeypatch):
+    stock_list.normalize_stock_master(spark, make_data(stock_master=[(1, "5", "甲")]), out_dir)
+    monkeypatch.setattr(stock_list, "scan_stock_master", lambda *where: scan_stock_master(*where).limit(0))
+    with pytest.raises(RuntimeError, match="is unchanged"):
+        stock_list.normalize_stock_master(spark, make_data(stock_master=[(1, "6", "乙")]), out_dir)
+    assert csv_records(f"{out_dir}/stock_list") == [{"股份代號": "00005", "股份簡稱": "甲"}]
