@@ -117,3 +117,123 @@ def test_small_strata_are_sampled_whole(run):
     file = fact_file("lrb_1", [fact(None, None, (None, None), value) for value in (None, None, "1", "1万", "2万")])
     found = run("review_sample", "row_no unit stratum_size weight", file, fact_file("stray", file))
     assert_same_rows(found, [(1, None, 1, 1), (3, "", 1, 1), (4, "万", 2, 1), (5, "万", 2, 1)])
+
+
+def lines(values, period="24-12-31", code="1", **printed):
+    return [fact(code, period, label, value, **printed) for label, value in values.items()]
+
+
+def test_fundamentals_take_only_annual_figures_in_the_currency_of_the_revenue(run):
+    income = lines({"营业额": "--", "毛利": "4"}, currency=None) + revenue({"24-06-30": "7"})
+    sheet = lines({"资产总额": "9"}) + lines({"负债总额": "3", ("附注", "权益总额"): "6"}, currency=None)
+    columns = "revenue gross_profit total_assets total_liabilities total_equity"
+    found = run("annual_fundamentals", columns, fact_file("lrb_1", income), fact_file("zcfzb_1", sheet))
+    assert_same_rows(found, [(None, 4, None, 3, None)])
+
+
+def test_ratios_need_a_positive_denominator_and_last_years_equity(run):
+    income = lines({"营业额": "0", "净利润": "1"}, "23-12-31") + lines({"营业额": "50", "净利润": "-5"})
+    sheet = lines({"权益总额": "10"}, "23-12-31") + lines({"权益总额": "30"})
+    files = fact_file("lrb_1", income), fact_file("zcfzb_1", sheet), fact_file("xjllb_1", lines({"经营现金总额": "2"}))
+    found = run("financial_ratios", "net_margin cash_conversion return_on_equity", *files)
+    assert_same_rows(found, [(None, None, None), (-0.1, None, -0.25)])
+
+
+def test_cash_flows_are_sized_by_revenue_and_nothing_by_a_negative_base(run):
+    figures = {"lrb": {"营业额": "8", "毛利": "--"}, "xjllb": {"股息": "-2"}, "zcfzb": {"资产总额": "-4"}}
+    files = [fact_file(statement, lines(values)) for statement, values in figures.items()]
+    found = run("common_size_statements", "value base_value base_share", *files)
+    assert_same_rows(found, [(8, 8, 1), (-2, 8, -0.25), (-4, -4, None)])
+
+
+def test_a_wide_statement_puts_lines_of_older_crawls_last(run):
+    old = fact_file("lrb_1", lines({"旧项": "1", "营业额": "2"}, "23-12-31"), "2025-01-01")
+    found = run("export_wide_statements", "line_idx metric_name cells", old, fact_file("lrb_2", lines({"营业额": "3"})))
+    assert_same_rows(found, [(0, "营业额", ["3", "2"]), (1, "旧项", [None, "1"])])
+
+
+def test_tied_peers_share_a_rank_and_unlisted_stocks_have_none(spark, make_data):
+    figures = [fact(code, "24-12-31", "营业额", value) for code, value in zip("12345", ["9", "9", "4", "--", "99"])]
+    master = [(n, code, None) for n, code in enumerate("11234")]
+    data = make_data(raw_facts=fact_file("lrb_1", figures), stock_master=master)
+    found = JOBS["peer_rankings"](spark, data).select("stock_code", "value_rank", "n_peers", "share_below")
+    assert_same_rows(found, [("00001", 1, 3, 1 / 3), ("00002", 1, 3, 1 / 3), ("00003", 3, 3, 0)])
+
+
+def test_the_catalog_counts_retries_once_and_null_as_a_label(run):
+    first = fact_file("lrb_1", lines({"营业额": "1万"}) * 2)
+    second = fact_file("lrb_2", lines({None: None, "营业额": "--"}, "bad", None))
+    columns = "metric_name n_facts n_values n_stocks last_period max_order_index units"
+    found = run("metric_catalog", columns, first, second)
+    assert_same_rows(found, [("营业额", 2, 1, 1, day("24-12-31"), 1, ["", "万"]), (None, 1, 0, 0, None, 0, [])])
+
+
+def test_a_stock_is_heavy_from_one_row_in_five_hundred_however_it_is_spelled(run):
+    codes = ["1"] * 1994 + ["2", "02", " 2", "00002", "3", "4", None]
+    found = run("approx_heavy_stocks", "*", fact_file("stray", [fact(code, None, "x", None) for code in codes]))
+    assert_same_rows(found, [("00001", 1994, 2000), ("00002", 4, 2000)])
+
+
+def test_conflicts_between_statements_allow_for_rounding_and_unknown_currencies(run):
+    income = fact_file("lrb_1", lines({"营业额": "100", "毛利": "100", "净利润": "100"}))
+    others = lines({("盈利", "营业额"): "102", "毛利": "103"}, currency=None) + lines({"净利润": "100"}, currency="美元")
+    found = run("cross_statement_conflicts", "metric_name conflict", income, fact_file("zyzb_1", others))
+    assert_same_rows(found, [("毛利", "value"), ("净利润", "currency")])
+
+
+def test_only_complete_sections_are_held_to_their_subtotal(run):
+    sections = {"甲": ("40", "50", "100"), "乙": ("40", "59", "100"), "丙": ("40", "--", "100")}
+    values = {(name, line): v for name, own in sections.items() for line, v in zip(("a", "b", f"{name}合计"), own)}
+    found = run("section_subtotal_check", "metric_group n_lines lines_sum gap", fact_file("zcfzb_1", lines(values)))
+    assert_same_rows(found, [("甲", 2, 90, 10)])
+
+
+def test_missing_years_ignore_interim_reports_and_misread_centuries(run):
+    file = fact_file("lrb_1", revenue({"20-12-31": "--", "21-06-30": "1", "23-12-31": "1", "99-12-31": "1"}))
+    assert_same_rows(run("missing_annual_reports", "missing_year", file), [(2021,), (2022,)])
+
+
+def test_a_statement_of_dashes_leaves_a_coverage_gap(run):
+    income, sheet = revenue({"23-12-31": "1", "24-12-31": "--"}), lines({"资产总额": "1"}) * 2
+    files = fact_file("lrb", income), fact_file("zcfzb", sheet)
+    found = run("period_coverage_gaps", "present n_values ahead_of_income", *files)
+    assert_same_rows(found, [(["lrb"], 1, False), (["zcfzb"], 1, True)])
+
+
+def test_a_basis_change_passes_over_unknown_settings_and_may_change_back(run):
+    currencies = {21: "港元", 22: None, 23: "美元", 24: "港元"}
+    figures = [fact("1", f"{year}-12-31", "营业额", "1", currency=currency) for year, currency in currencies.items()]
+    found = run("reporting_basis_changes", "previous_period_end old_value new_value", fact_file("lrb_1", figures))
+    assert_same_rows(found, [(day("21-12-31"), "港元", "美元"), (day("23-12-31"), "美元", "港元")])
+
+
+def test_of_two_identical_files_the_earlier_can_be_archived(run):
+    figures = revenue({"24-12-31": "1", "bad": "2"})
+    columns = "source_file n_current n_unkeyed n_superseded can_archive"
+    found = run("superseded_fact_files", columns, fact_file("lrb_9", figures), fact_file("lrb_10", figures))
+    assert_same_rows(found, [("lrb_10", 0, 1, 1, True), ("lrb_9", 1, 1, 0, False)])
+
+
+def test_the_preview_and_the_summary_of_a_stock_with_two_fiscal_years(spark, make_data):
+    figures = lines({"乙": "1", "甲": "2"}, "23-03-31", year_end="03-31") + lines({"甲": "3", "乙": "4"}) * 2
+    figures += lines({"甲": "interim"}, "24-06-30") + lines({"甲": "5", "乙": "6"}, code="2") + lines({"甲": "7"}, code="0")
+    data = make_data(raw_facts=fact_file("lrb_1", figures), stock_master=[(1, "2", "二"), (2, "1", "一")])
+    assert_same_rows(JOBS["mart_preview"](spark, data).select("row_rank", "raw_value"), enumerate("43126", 1))
+    unused = [(statement, *[0] * 6) for statement in ("zyzb", "zcfzb", "xjllb")]
+    assert_same_rows(JOBS["mart_run_summary"](spark, data), [("lrb", 1, 10, 8, 13, 6, 2), *unused])
+
+
+def test_fetch_outcomes_and_the_scorecard_count_a_repeated_record_once(spark, make_data):
+    columns = ("attempt_id", "stock_code", "attempt_no", "proxy", "status", "latency", "error")
+    tries = [
+        (1, "1", 1, "p", None, None, "b\ndetails"),
+        (1, "1", 1, "p", None, None, "b\ndetails"),
+        (2, "00001", 2, "p", 503, 9.0, "a"),
+        (3, "1", 3, "p", 200, 1.0, None),
+        (4, "2", 1, None, None, None, "c"),
+        (5, "3", 1, "p", 200, 2.0, None),
+    ]
+    data = make_data(fetch_attempts=[dict(zip(columns, row), run_id=1, pool_size=2) for row in tries])
+    outcomes = [("00001", "exhausted", 2, 1, "a"), ("00002", "pending", 1, 0, "c"), ("00003", "ok", 1, 1, None)]
+    assert_same_rows(JOBS["fetch_outcomes"](spark, data).drop("run_id"), outcomes)
+    assert_same_rows(JOBS["proxy_scorecard"](spark, data), [("p", 4, 1, 0.5, 1.5, "a", False)])
