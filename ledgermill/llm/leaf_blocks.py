@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import operator
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 
@@ -13,7 +14,7 @@ from ledgermill.sources.markup import RUN_OF_CELLS, Element, Page
 
 # Elements that do not break a line of text, and elements whose content no reader sees as text.
 _INLINE = set(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr q rp rt ruby s samp small "
+    "a abbr acronym b bdi bdo big br cite code data del dfn em font i ins kbd mark nobr q rp rt ruby s samp small "
     "span strike strong sub sup time tt u var".split()
 )
 _UNSEEN = set("audio button canvas datalist iframe noscript object select svg template textarea title video".split())
@@ -39,16 +40,19 @@ _CUE_OF_WORD = {word: cue for cue, words in CUES.items() for word in words.split
 # Classes such as "has-sidebar" or "tag-cookies" describe what is near an element, not the element.
 _MODIFIER = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# These also count inside a longer word, as in "cookiebar" or "commentlist".
+_STEM = re.compile("advert|breadcrumb|comment(?!ary)|cookie|footer|sidebar")
 
 FEATURES = (
-    ["bias", "ends_sentence", "has_copyright_sign", "beside_landmark", "in_densest", "headline", "in_furniture"]
+    ["bias", "ends_sentence", "has_copyright_sign", "headline", "in_furniture"]
+    + ["beside_landmark", "in_densest", "with_title", "apart_from_title"]
     + [f"{place}:{tag}" for place in ("block", "ancestor") for tag in _TAGS]
     + [f"cue:{cue}" for cue in CUES]
     + [f"{measure}:{step}" for measure in ("length", "links") for step in range(5)]
 )
 _BIT = {name: 1 << place for place, name in enumerate(FEATURES)}
 _FURNITURE = sum(_BIT[f"cue:{cue}"] for cue in CUES if cue != "content")
-_LANDMARKS = (_BIT["ancestor:article"], _BIT["ancestor:main"])
+_LANDMARKS = (_BIT["ancestor:article"], _BIT["ancestor:main"], _BIT["cue:content"])
 
 
 @dataclass(slots=True)
@@ -114,7 +118,8 @@ def _split(page: Page) -> list[Block]:
 @lru_cache(maxsize=4096)
 def _element_bits(tag: str, names: str) -> int:
     own_names = " ".join(name for name in names.split() if not _MODIFIER.match(name))
-    cues = {_CUE_OF_WORD.get(word.lower()) for word in _NAME_PART.findall(f"{tag} {own_names}")}
+    words = _NAME_PART.findall(f"{tag} {own_names}") + _STEM.findall(own_names)
+    cues = {_CUE_OF_WORD.get(word.lower()) for word in words}
     return _BIT.get(f"ancestor:{tag}", 0) | sum(_BIT[f"cue:{cue}"] for cue in cues if cue)
 
 
@@ -130,21 +135,37 @@ def _text_bits(block: Block) -> int:
 
 
 def _add_page_features(blocks: list[Block]) -> None:
-    """Mark where each block lies relative to the page's landmark and to its densest container of plain text."""
-    plain_chars, plain_bits = Counter(), 0
+    """Mark where each block lies relative to the page's landmark, its title and its densest plain text."""
+    if any(block.has("block:h1") for block in blocks):
+        # A name that covers the whole page, as that of a form around everything, tells no part from another.
+        everywhere = reduce(operator.and_, (block.bits for block in blocks), _FURNITURE)
+        for block in blocks:
+            block.bits &= ~everywhere
+
+    plain_chars, plain_bits, titled = Counter(), 0, None
     for block in blocks:
-        is_title = block.has("block:h1") and block.has("cue:content")
-        if is_title and not block.bits & _FURNITURE & ~_BIT["cue:header"]:
+        is_title = block.has("block:h1")
+        if is_title and block.has("cue:content") and not block.bits & _FURNITURE & ~_BIT["cue:header"]:
             block.bits |= _BIT["headline"]
         elif block.bits & _FURNITURE:
             block.bits |= _BIT["in_furniture"]
             continue
-        plain_chars[block.element.parent or block.element] += len(block.text) - block.n_link_chars
+        container = block.element.parent or block.element
+        plain_chars[container] += len(block.text) - block.n_link_chars
         plain_bits |= block.bits
+        if is_title and not block.has("cue:header") and (container.end or np.inf) > (block.element.end or np.inf):
+            titled = container
+
     landmark = next((bit for bit in _LANDMARKS if plain_bits & bit), 0)
     densest = max(plain_chars, key=plain_chars.get, default=None)
     for block in blocks:
         if landmark and not block.bits & landmark:
             block.bits |= _BIT["beside_landmark"]
-        elif densest and densest.index <= block.element.index < (densest.end or np.inf):
+        elif densest and _lies_in(block, densest):
             block.bits |= _BIT["in_densest"]
+        if titled and not plain_bits & _BIT["cue:content"]:
+            block.bits |= _BIT["with_title" if _lies_in(block, titled) else "apart_from_title"]
+
+
+def _lies_in(block: Block, container: Element) -> bool:
+    return container.index <= block.element.index < (container.end or np.inf)

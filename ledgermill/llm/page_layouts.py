@@ -31,6 +31,8 @@ class _Composer:
     def page(self) -> tuple[str, str]:
         chance = self._chance
         body = [self._title()] if chance.random() < 0.85 else []
+        # Text that nothing names can stand beside an article only if markup or a title shows where that is.
+        n_unnamed = chance.choice([0, 0, 1, 2]) if body or self._style != "bare" else 0
         for _ in range(chance.choice([1, 1, 2, 4, 8, 12])):
             body.append(self._passage())
             if self._style != "bare" and chance.random() < 0.15:
@@ -41,7 +43,9 @@ class _Composer:
         if chance.random() < 0.4:
             column = self._some_furniture(_BEFORE, 1) + article + self._some_furniture(_AFTER, 2)
             article = self._wrap("content", column, "main")
-        html = self._some_furniture(_BEFORE, 4) + article + self._some_furniture(_AFTER, 4)
+        columns = [article, *(self._unnamed() for _ in range(n_unnamed))]
+        chance.shuffle(columns)
+        html = self._some_furniture(_BEFORE, 4) + "".join(columns) + self._some_furniture(_AFTER, 4)
         return html, "\n\n".join(self._main)
 
     def _words(self, *counts: int) -> str:
@@ -77,6 +81,10 @@ class _Composer:
             html = f"<{tag}>{html}</{tag}>"
         return html
 
+    def _unnamed(self) -> str:
+        tags = self._chance.choices(["p", "p", "div", "h3"], k=self._chance.randint(1, 3))
+        return "<div>" + "".join(f"<{tag}>{self._prose()}</{tag}>" for tag in tags) + "</div>"
+
     def _some_furniture(self, cues: tuple[str, ...], most: int) -> str:
         return "".join(map(self._furniture, self._chance.sample(cues, self._chance.randint(0, most))))
 

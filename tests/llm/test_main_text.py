@@ -35,6 +35,10 @@ PAGES = {
     f"<article><p><b>{FIRST}<br><p>No.<p hidden>secret<p style='display:none'>gone</article><footer>x": (
         f"{FIRST}\n\nNo."
     ),
+    f"""<form id=all><div class=x1><a href=/>Home</a></div><div class=cookiebar>{SECOND}</div>
+    <div class=x2><h1>Flood</h1><p>{FIRST}</div><div class=x3><p>{SECOND}<p>{SECOND}</div></form>""": (
+        f"Flood\n\n{FIRST}"
+    ),
     "<article>" + f"<p>{FIRST}" * 5000: "\n\n".join([FIRST] * 5000),
     "<nav><a href=/>Home</a></nav>": "",
     "": "",
