@@ -15,7 +15,6 @@ Shingles are compared as 64-bit hashes, and whole sets as 128-bit ones.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,14 +26,14 @@ from pyspark.sql import functions as F
 from ledgermill.llm.columns import row_key, spare_name, whole_text
 from ledgermill.llm.count_tree import spanning_links
 from ledgermill.llm.joins import by_count, join_by, sized, with_group_totals
-from ledgermill.llm.shingles import run_starts, set_digests, shingle_sets
+from ledgermill.llm.shingle_census import shingle_census
+from ledgermill.llm.shingles import set_digests, shingle_sets
 from ledgermill.llm.workers import ship_package, text_pieces
 from ledgermill.operators.components import connected_by_links
 from ledgermill.operators.relational import lookup
 from ledgermill.sources.workspace import dropping_intermediates, materialize, new_table, write_table
 
-# Shingles that one task sorts at a time to find those that only one set has.
-_BUCKET_SHINGLES = 1 << 20
+_LINKS_PER_TASK = 500_000
 _LINK = pa.schema({"high": pa.int64(), "low": pa.int64(), "similarity": pa.float64()})
 
 
@@ -71,17 +70,26 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept.where(F.col(n_rows) == 1).union(repeated).drop(n_rows)
 
 
+def linking_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Why documents share a component: verified pairs ``(doc_id, other_id, similarity)`` that span it.
+
+    Documents with equal sets are represented by the smallest of their ids.
+    """
+    catalog, sets = _linkable_sets(docs, similarity)
+    names = catalog.groupBy("digest").agg(F.min("key.doc_id").alias("doc_id")).join(sets, "digest")
+    links, _ = _link_sets(sets, similarity)
+    for end, name in {"low": "doc_id", "high": "other_id"}.items():
+        links = lookup(links, names.select("set_id", "doc_id").toDF(end, name), [end])
+    return links.select("doc_id", "other_id", "similarity").where("similarity < 1")
+
+
 def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """A stored row per distinct `row_key`, with its component and whether it is the first there."""
-    ship_package(docs.sparkSession)
     result = new_table(docs.sparkSession)
     with dropping_intermediates():
-        texts = docs.select(row_key("text").alias("key"), whole_text().alias("text"))
-        catalog = materialize(_as_sets(texts, similarity, with_shingles=False))
-        chosen = texts.join(sized(_linkable(texts, catalog, similarity)), "key", "left_semi")
-        sets = _as_sets(chosen, similarity, with_shingles=True).drop("key")
-        sets = materialize(sets.withColumn("set_id", F.monotonically_increasing_id()))
-        roots = _link_sets(sets, similarity).join(sets, "set_id").groupBy("digest").agg(F.min("root").alias("root"))
+        catalog, sets = _linkable_sets(docs, similarity)
+        _, roots = _link_sets(sets, similarity)
+        roots = roots.join(sets, "set_id").groupBy("digest").agg(F.min("root").alias("root"))
 
         counted = catalog.groupBy("key", "digest", "size").agg(F.count("*").alias("n_rows"))
         unlinked = F.isnull("root")
@@ -98,78 +106,31 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
         return write_table(members.select("key", "n_rows", n_shingles, *verdict), result)
 
 
-def _as_sets(texts: DataFrame, similarity: Similarity, with_shingles: bool) -> DataFrame:
-    """Each text's ``key``, the ``size`` and ``digest`` of its set and, if asked for, its ``shingles``."""
+def _linkable_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The `shingle_census` of all documents, and the `_stored_sets` that could have a link."""
+    ship_package(docs.sparkSession)
+    texts = docs.select(row_key("text").alias("key"), whole_text().alias("text"))
+    # Counting somewhat more than the share of shingles that similar sets may differ in rules out most sets.
+    share = min(1.6 * (101 - similarity.percent) / 100, 1.0)
+    catalog, distinct = shingle_census(texts, similarity.shingle_words, share)
+    linkable = distinct.where(100 * (F.col("size") - F.col("n_own")) >= similarity.percent * F.col("size"))
+    return catalog, _stored_sets(texts.join(sized(linkable.select("key")), "key", "left_semi"), similarity)
+
+
+def _stored_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``size``, ``digest`` and ``shingles`` of each text's set, under a ``set_id``."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in text_pieces(batch["text"]):
                 sets = shingle_sets(batch["text"][piece], similarity.shingle_words)
                 sizes = np.array([len(shingles) for shingles in sets], np.int64)
-                digests = pa.StructArray.from_arrays(list(set_digests(sets).T.copy()), ["head", "tail"])
-                columns = {"key": batch["key"][piece], "size": sizes, "digest": digests}
-                if with_shingles:
-                    columns["shingles"] = pa.ListArray.from_arrays([0, *sizes.cumsum()], np.concatenate(sets))
-                yield pa.record_batch(columns)
-
-    schema = f"key {texts.schema['key'].dataType.simpleString()}, size long, digest struct<head: long, tail: long>"
-    return texts.mapInArrow(describe, schema + (", shingles array<long>" if with_shingles else ""))
-
-
-def _linkable(texts: DataFrame, catalog: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``key`` of one text per distinct set, unless that set has too many shingles of its own to link."""
-    n_shingles = catalog.agg(F.sum("size")).first()[0] or 1
-    distinct = catalog.where("size > 0").groupBy("digest", "size").agg(F.min("key").alias("key"))
-    counted = distinct.withColumn("owner", F.col("digest.head")).join(
-        _count_own_shingles(texts, n_shingles, similarity), "owner", "left"
-    )
-    shares_owner = F.count("*").over(Window.partitionBy("owner")) > 1
-    most_shared = F.col("size") - F.coalesce("n_own", F.lit(0))
-    may_link = shares_owner | (100 * most_shared >= similarity.percent * F.col("size"))
-    return counted.withColumn("may_link", may_link).where("may_link").select("key")
-
-
-def _count_own_shingles(texts: DataFrame, n_shingles: int, similarity: Similarity) -> DataFrame:
-    """A lower bound ``n_own`` on the shingles that only one set has, per ``owner``: half of its digest.
-
-    A lower bound is all that is needed, so only a range of hash values is counted, wide enough to rule
-    out an ordinary text. Shingles travel in arrays, and a common one only once per piece of input.
-    """
-    share = min(1.6 * (101 - similarity.percent) / 100, 1.0)
-    highest = math.ceil(share * (1 << 64)) - (1 << 63) - 1
-    n_partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets = max(math.ceil(share * n_shingles / _BUCKET_SHINGLES), n_partitions)
+                shingles = pa.ListArray.from_arrays([0, *sizes.cumsum()], np.concatenate(sets))
+                yield pa.record_batch({"size": sizes, "digest": set_digests(sets), "shingles": shingles})
 
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in text_pieces(batch["text"]):
-                sets = shingle_sets(batch["text"][piece], similarity.shingle_words)
-                counted = [shingles[: shingles.searchsorted(highest, "right")] for shingles in sets]
-                owners = np.repeat(set_digests(sets)[:, 0], [len(shingles) for shingles in counted])
-                shingles, owners = _sole_owners(np.concatenate(counted), owners)
-                buckets = ((shingles / 2.0**64 + 0.5) / share * n_buckets).astype(np.int32)
-                starts = run_starts(buckets)
-                lists = [pa.ListArray.from_arrays([*starts, len(buckets)], values) for values in (shingles, owners)]
-                yield pa.record_batch([buckets[starts], *lists], ["bucket", "shingles", "owners"])
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if received := list(batches):
-            columns = (np.concatenate([batch[name].flatten() for batch in received]) for name in ("shingles", "owners"))
-            owners, counts = np.unique(_sole_owners(*columns)[1], return_counts=True)
-            yield pa.record_batch([owners[owners != 0], counts[owners != 0]], ["owner", "n_own"])
-
-    postings = texts.select("text").mapInArrow(post, "bucket int, shingles array<long>, owners array<long>")
-    tallies = postings.repartitionById(n_buckets, "bucket").mapInArrow(tally, "owner long, n_own long")
-    return tallies.groupBy("owner").agg(F.sum("n_own").alias("n_own"))
-
-
-def _sole_owners(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingles in order, each with its owner, or with 0 if it has several."""
-    order = np.argsort(shingles)
-    shingles, owners = shingles[order], owners[order]
-    starts = run_starts(shingles)
-    lowest, highest = np.minimum.reduceat(owners, starts), np.maximum.reduceat(owners, starts)
-    return shingles[starts], np.where(lowest == highest, lowest, 0)
+    schema = "size long, digest struct<head: long, tail: long>, shingles array<long>"
+    sets = texts.select("text").mapInArrow(describe, schema)
+    return materialize(sets.withColumn("set_id", F.monotonically_increasing_id()))
 
 
 def _blocks(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -195,31 +156,52 @@ def _n_tiles(similarity: Similarity, counts: Column | bool = True) -> Column:
     return F.ceil(F.sum(F.when(F.lit(counts), F.least(load, F.lit(0.5)))))
 
 
-def _tile(n_tiles: str, deal: int) -> Column:
-    return F.pmod(F.xxhash64("set_id", "leader", F.lit(deal)), F.col(n_tiles))
+def _tile(n_tiles: Column | str, deal: int) -> Column:
+    return F.pmod(F.xxhash64("set_id", "leader", F.lit(deal)), n_tiles)
 
 
-def _link_sets(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each linked ``set_id`` with the smallest one that it is connected to, as ``root``."""
+def _link_sets(sets: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The verified links, and each linked ``set_id`` with the smallest one connected to it as ``root``."""
     members = materialize(_blocks(sets, similarity))
     # Dealing each set to two tiles ties the tiles of a large group of near copies together.
-    tiles = F.explode(F.array_distinct(F.array(_tile("n_tiles", 0), _tile("n_tiles", 1))))
+    n_dealt = 2 * F.col("n_tiles") - 1
+    tiles = F.explode(F.array_distinct(F.array(_tile(n_dealt, 0), _tile(n_dealt, 1))))
     roles = {"group": F.col("set_id"), "is_indexed": F.lit(True), "is_probing": F.lit(True)}
     links = materialize(_search_tiles(members.withColumn("tile", tiles).withColumns(roles), sets, similarity))
     roots = _roots(links)
 
     cut = members.where("n_tiles > 1")
     if cut.isEmpty():
-        return roots
+        return links, roots
     more_links = materialize(_search_tiles(_crossing_tiles(cut, roots, similarity), sets, similarity))
-    return roots if more_links.isEmpty() else _roots(links.union(more_links))
+    links = links.union(more_links)
+    return links, roots if more_links.isEmpty() else _roots(links)
 
 
 def _roots(links: DataFrame) -> DataFrame:
-    linked = connected_by_links(links, "set_id")
+    """Contracting a bounded number of links within each task first saves most passes over all of them."""
+    n_tasks = links.count() // _LINKS_PER_TASK + 1
+    linked = connected_by_links(links.coalesce(n_tasks).mapInArrow(_contract, "high long, low long"), "set_id")
     return linked.union(linked.select("root", "root").distinct())
 
 
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parents: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while node in parents:
+            parents[node] = node = parents.get(parents[node], parents[node])
+        return node
+
+    for batch in batches:
+        for ends in zip(batch["high"].to_pylist(), batch["low"].to_pylist()):
+            low, high = sorted(map(root, ends))
+            if low != high:
+                parents[high] = low
+    nodes = list(parents)
+    yield pa.record_batch({"high": pa.array(nodes, pa.int64()), "low": pa.array(map(root, nodes), pa.int64())})
+
+
 def _crossing_tiles(members: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
     """Tiles in which every set outside its block's largest component meets every set of the block."""
     grouped = members.join(roots, "set_id", "left").withColumn("group", F.coalesce("root", "set_id"))

@@ -11,8 +11,8 @@ from ledgermill.llm.columns import spare_name
 from ledgermill.operators.relational import lookup
 from ledgermill.sources.workspace import materialize
 
-# The most rows of a few numbers each that are broadcast, which is some 50 MB.
-BROADCAST_ROWS = 1_000_000
+# The most rows of a few numbers each that are broadcast, which makes a hash table of up to 80 MB.
+BROADCAST_ROWS = 500_000
 
 
 def sized(narrow: DataFrame) -> DataFrame:

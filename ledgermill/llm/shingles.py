@@ -9,6 +9,8 @@ import xxhash
 
 from ledgermill.llm.workers import split_words
 
+DIGEST = pa.struct({"head": pa.int64(), "tail": pa.int64()})
+
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -36,9 +38,10 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
-def set_digests(sets: list[np.ndarray]) -> np.ndarray:
-    """A 128-bit name for each set, as two 64-bit columns."""
-    return np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, sets)), np.int64).reshape(-1, 2)
+def set_digests(sets: list[np.ndarray]) -> pa.StructArray:
+    """A 128-bit name for each set."""
+    halves = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, sets)), np.int64).reshape(-1, 2)
+    return pa.StructArray.from_arrays(list(halves.T.copy()), fields=list(DIGEST))
 
 
 def run_starts(ordered: np.ndarray) -> np.ndarray:

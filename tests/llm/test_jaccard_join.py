@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 
 from ledgermill.llm.count_tree import CountTree
-from ledgermill.llm.jaccard_join import Similarity, drop_near_duplicates, group_near_duplicates
+from ledgermill.llm.jaccard_join import Similarity, drop_near_duplicates, group_near_duplicates, linking_pairs
 from tests.llm.corpus import assert_extras_survive, frame, lower_ascii, odd_rows, prose, sample_rows, words
 from tests.support import as_on_a_cluster, records
 
@@ -68,5 +68,10 @@ def test_dropping_leaves_one_row_of_each_component(spark):
     assert Counter(row.doc_id for row in left.collect()) == Counter([2, 4, 5, None])
 
 
+def test_pairs_name_representatives_and_their_exact_similarity(spark):
+    docs = frame(spark, [(5, prose("edge", 12)), (1, prose("edge", 12)), (2, prose("edge", 10)), (3, prose(3))])
+    assert [({*row[:2]}, row.similarity) for row in linking_pairs(docs).collect()] == [({1, 2}, 0.75)]
+
+
 def test_empty_table(spark):
     assert group_near_duplicates(frame(spark, [])).count() == 0
