@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -16,9 +17,14 @@ from ledgermill.llm.columns import whole_text
 from ledgermill.llm.workers import PIECE_BYTES, ship_package, split_words, text_pieces
 
 # Distinct words that a worker remembers, at some 40 bytes each, before it starts afresh.
-_KNOWN_WORDS = 2_000_000
+_KNOWN_WORDS = 1_500_000
+_WORDS_AT_ONCE = 256
 _IDS = pa.list_(pa.uint32())
-_SPACING_PROBE = " It's  one\tline,\r\nand 2 more. "
+_SEPARATOR = "\x01"
+_PROBE = " It's  One\tline,\r\nAnd 2 more. No? No! a; b: c# d$ e% f& g*"
+_IS_LETTER, _IS_PUNCTUATION = (
+    np.isin(np.arange(256), list(characters.encode())) for characters in (string.ascii_letters, ".,?!;:#$%&*")
+)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -29,22 +35,23 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class Encoder:
     """A tokenizer for many texts at once.
 
-    If it drops white space, a text's ids are those of its words in a row. Each distinct word is then
-    tokenized only once, which is several times faster. Other tokenizers get the whole texts.
+    If it drops white space and case and splits off punctuation, a text's ids are those of its words in a
+    row. Each distinct word is then tokenized only once, which is several times faster. Other tokenizers
+    get the whole texts.
     """
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_str(Path(path).read_text(encoding="utf-8"))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, by_word = self._tokenize([_SPACING_PROBE]), self._tokenize(_SPACING_PROBE.split())
-        self._drops_space = whole.flatten().equals(by_word.flatten())
+        simple_words = _simplified(pa.array([_PROBE]))[0].as_py().split()
+        self._works_by_word = self._tokenize([_PROBE]).flatten().equals(self._tokenize(simple_words).flatten())
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where those of each text begin."""
-        if self._drops_space:
-            distinct, codes, bounds = split_words(texts)
+        if self._works_by_word:
+            distinct, codes, bounds = split_words(_simplified(texts))
             ids = self._word_ids(distinct).take(codes)
         else:
             ids, bounds = self._tokenize(texts.to_pylist()), np.arange(len(texts) + 1)
@@ -57,6 +64,14 @@ class Encoder:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], _IDS)
 
+    def _tokenize_words(self, words: pa.Array) -> pa.ListArray:
+        """One text of many words costs less than many texts. It is cut again at a separator that none has."""
+        ids = self._tokenize(["".join(f"{word} {_SEPARATOR} " for word in words.to_pylist())]).flatten().to_numpy()
+        ends = np.flatnonzero(ids == ids[-1])
+        if len(ends) != len(words) or len(self._tokenize([_SEPARATOR])[0]) != 1:
+            return self._tokenize(words.to_pylist())
+        return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+
     def _word_ids(self, words: pa.Array) -> pa.ListArray:
         if len(self._words) > _KNOWN_WORDS:
             self._forget()
@@ -66,7 +81,7 @@ class Encoder:
         place[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
         new = words.filter(place < 0)
         place[place < 0] = len(self._words) + np.arange(len(new))
-        new_ids = [self._tokenize(new[at : at + 4096].to_pylist()) for at in range(0, len(new), 4096)]
+        new_ids = [self._tokenize_words(new[at : at + _WORDS_AT_ONCE]) for at in range(0, len(new), _WORDS_AT_ONCE)]
         self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *new_ids])
         return self._ids.take(place)
 
@@ -86,12 +101,26 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
                 ids, bounds = encoder.value.encode(batch["text"][part])
                 ended = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)
                 yield _cut(batch["doc_id"][part], ended, np.diff(bounds) + 1, max_tokens)
+                pa.default_memory_pool().release_unused()
 
     texts = docs.select("doc_id", whole_text().alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
     return texts.mapInArrow(tokenize, f"doc_id {id_type}, piece int, start long, length long, ids binary")
 
 
+def _simplified(texts: pa.Array) -> pa.Array:
+    """Texts with fewer distinct words: "Word," becomes "word ,". Only ASCII letters and marks are touched."""
+    texts = pa.concat_arrays([texts.cast(pa.string())])
+    bounds = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1)
+    content = np.frombuffer(texts.buffers()[2], np.uint8, bounds[-1]).copy()
+    capitals = np.flatnonzero(content[1:-1] - np.uint8(ord("A")) < 26) + 1
+    content[capitals[(content[capitals - 1] <= ord(" ")) & _IS_LETTER[content[capitals + 1]]]] += ord("a") - ord("A")
+    marks = np.flatnonzero(content[1:] - np.uint8(ord("!")) < ord("@") - ord("!")) + 1
+    marks = marks[_IS_PUNCTUATION[content[marks]] & _IS_LETTER[content[marks - 1]]]
+    buffers = (bounds + marks.searchsorted(bounds)).astype(np.int32), np.insert(content, marks, ord(" "))
+    return pa.StringArray.from_buffers(len(texts), *map(pa.py_buffer, buffers))
+
+
 def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, max_tokens: int) -> pa.RecordBatch:
     n_pieces = -(-sizes // max_tokens)
     owner = np.repeat(np.arange(len(sizes)), n_pieces)
