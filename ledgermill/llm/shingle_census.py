@@ -9,7 +9,7 @@ Shingles travel in arrays, and a common one only once per piece of input.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -50,7 +50,7 @@ def _claims_and_refutations(texts: DataFrame, width: int, share: float) -> DataF
     n_buckets = max(math.ceil(share * n_bytes / _BUCKET_BYTES), n_partitions)
     number, numbers, key = pa.int64(), pa.list_(pa.int64()), to_arrow_type(texts.schema["key"].dataType.toNullable())
     entry = pa.schema({"key": key, "size": number, "digest": DIGEST, "owner": number, "n_shingles": number})
-    message = pa.schema([*entry, ("bucket", pa.int32()), ("shingles", numbers), ("owners", numbers)])
+    message = pa.schema([*entry, ("bucket", pa.int32()), ("values", numbers), ("owners", numbers)])
 
     def claim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in (batch[stretch] for batch in batches for stretch in text_pieces(batch["text"])):
@@ -64,23 +64,43 @@ def _claims_and_refutations(texts: DataFrame, width: int, share: float) -> DataF
             ordered = np.sort(owners)
             n_claimed = ordered.searchsorted(owner, "right") - ordered.searchsorted(owner)
             described = {"key": piece["key"], "size": list(map(len, sets)), "digest": digests, "owner": owner}
-            yield _rows(message, **described, n_shingles=n_claimed * (owner != _SEVERAL), bucket=owner % n_buckets)
-            buckets = ((shingles / 2.0**64 + 0.5) / share * n_buckets).astype(np.int32)
-            bounds = [*run_starts(buckets), len(buckets)]
-            shingles, owners = (pa.ListArray.from_arrays(bounds, values) for values in (shingles, owners))
-            yield _rows(message, bucket=buckets[bounds[:-1]], shingles=shingles, owners=owners)
+            in_turn = (owner[0] % n_buckets + np.arange(len(sets))) % n_buckets
+            yield _rows(message, **described, n_shingles=n_claimed * (owner != _SEVERAL), bucket=in_turn)
+            yield _parcels(message, (shingles / 2.0**64 + 0.5) / share * n_buckets, shingles, owners)
 
     def refute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        received = [np.zeros((2, 0), np.int64)]
-        for batch in batches:
-            received.append(np.stack([batch["shingles"].flatten(), batch["owners"].flatten()]))
-            yield batch.select(entry.names).filter(batch["size"].is_valid())
-        shingles, owners = _distinct_pairs(*np.concatenate(received, axis=1))
+        shingles, owners = _distinct_pairs(*(yield from _unpack(batches, message)))
         losers, n_lost = np.unique(owners[_is_shared(shingles)], return_counts=True)
-        yield _rows(entry, owner=losers, n_shingles=n_lost)
-
-    messages = texts.select("key", "text").mapInArrow(claim, from_arrow_schema(message))
-    return messages.repartitionById(n_buckets, "bucket").mapInArrow(refute, from_arrow_schema(entry))
+        order = np.argsort(losers % n_buckets, kind="stable")
+        yield _parcels(message, losers[order] % n_buckets, n_lost[order], losers[order])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_lost, owners = yield from _unpack(batches, entry)
+        losers, places = np.unique(owners, return_inverse=True)
+        yield _rows(entry, owner=losers, n_shingles=np.bincount(places, n_lost).astype(np.int64))
+
+    # Claims depend on which texts share a piece. Sorted, a task that is run again makes the same ones.
+    rows = texts.select("key", "text").sortWithinPartitions("key").mapInArrow(claim, from_arrow_schema(message))
+    for step, schema in ((refute, message), (add_up, entry)):
+        rows = rows.repartitionById(n_buckets, "bucket").mapInArrow(step, from_arrow_schema(schema))
+    return rows
+
+
+def _parcels(schema: pa.Schema, buckets: np.ndarray, values: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
+    """A row for each bucket, which must ascend, with its values and their owners."""
+    buckets = buckets.astype(np.int32)
+    starts = run_starts(buckets)
+    values, owners = (pa.ListArray.from_arrays([*starts, len(buckets)], column) for column in (values, owners))
+    return _rows(schema, bucket=buckets[starts], values=values, owners=owners)
+
+
+def _unpack(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Generator[pa.RecordBatch, None, np.ndarray]:
+    """Pass on the rows that describe texts, and return the values and owners of all `_parcels`."""
+    received = [np.zeros((2, 0), np.int64)]
+    for batch in batches:
+        received.append(np.stack([batch["values"].flatten(), batch["owners"].flatten()]))
+        yield batch.select(schema.names).filter(batch["size"].is_valid())
+    return np.concatenate(received, axis=1)
 
 
 def _distinct_pairs(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
