@@ -20,6 +20,7 @@ from ledgermill.sources.workspace import dropping_intermediates, materialize, ne
 
 HEAD_BYTES = 32
 DIGIT_GROWTH = 16
+_SALTS = 1 << 16
 
 
 def normal_text() -> Column:
@@ -87,7 +88,8 @@ def _split_groups(rows: DataFrame, width: int) -> DataFrame:
     digits = rows.withColumns({"digit": F.substring("rest", 1, width), "rest": F.substr("rest", F.lit(width + 1))})
     totals = {"group_size": (F.sum, F.lit(1)), "winner": (F.max, F.struct("doc_id", "row"))}
     # Neighbouring rows share a salt, so a large group of copies is both spread and reduced before the shuffle.
-    grouped = with_group_totals(digits, ["path", "digit"], F.shiftright("row", 10), totals)
+    salt = F.pmod(F.xxhash64(F.shiftright("row", 10)), F.lit(_SALTS))
+    grouped = with_group_totals(digits, ["path", "digit"], salt, totals)
     is_open = (F.col("group_size") > 1) & (F.length("rest") > 0)
     rest = F.when(is_open, F.col("rest")).alias("rest")
     return grouped.select("row", "doc_id", "group_size", "winner", is_open.alias("is_open"), rest)
