@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.llm.columns import SPACE, WORD, row_key, spare_name, whole_text
-from ledgermill.llm.joins import join_by, sized
+from ledgermill.llm.joins import by_count, join_by, sized
 from ledgermill.operators.ordered import SplitWindow, by_position, by_ranges
 from ledgermill.operators.relational import lookup
 from ledgermill.sources.workspace import materialize
@@ -103,10 +103,10 @@ def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> Mix:
     weighed = materialize(_weigh(sizes, recipe))
     sources = sized(_set_targets(weighed.drop("source"), recipe))
 
-    shuffled = lookup(sizes, weighed.select("source", "source_no"), ["source"]).select(
-        "key", "source_no", "size", F.xxhash64(F.lit(recipe.seed), "key").alias("lot")
-    )
-    in_source = by_position(["source_no"], "lot", "key", block_bits=50)
+    numbers = by_count(weighed.select("source", "source_no"), 1 + F.coalesce(F.octet_length("source"), F.lit(0)) / 32)
+    shuffled = lookup(sizes, numbers, ["source"]).withColumn("lot", F.xxhash64(F.lit(recipe.seed), "key"))
+    # With as many stretches as each has rows, neither a stretch nor a source's summaries make a large task.
+    in_source = by_position(["source_no"], "lot", "key", block_bits=64 - max(sizes.count().bit_length() // 2, 1))
     laid = in_source.running(shuffled, {"end_word": (F.sum, F.col("size"))})
     layout = laid.select("key", "source_no", "size", (F.col("end_word") - F.col("size")).alias("first_word"))
     return Mix(sources, materialize(layout), _fill_slots(_draw_counts(sources, recipe), sources, recipe), recipe)
