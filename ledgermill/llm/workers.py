@@ -16,17 +16,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 import ledgermill
+from ledgermill.session import set_defaults
 from ledgermill.sources import files
 from ledgermill.sources.workspace import shared_folder
 
 # How much text a worker takes apart at a time. A longer text is a piece of its own.
 PIECE_BYTES = 4 << 20
+# The JVM and the worker each hold a whole Arrow batch, so one has just under four pieces.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "15m"}
 
 _shipped_to: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make the package importable on executors, through an archive in the shared folder."""
+    """Make the package importable on executors, through an archive in the shared folder, and size their batches."""
+    set_defaults(spark, _SMALL_BATCHES)
     context = spark.sparkContext
     if context.applicationId in _shipped_to:
         return
@@ -52,6 +56,8 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
     Work that depends only on a word's spelling is then done once per distinct word.
     """
+    # Arrow's allocator would otherwise hold on to what earlier pieces have freed.
+    pa.default_memory_pool().release_unused()
     parts = pc.ascii_split_whitespace(texts)
     encoded = parts.flatten().dictionary_encode()
     codes, bounds = encoded.indices.to_numpy(), parts.offsets.to_numpy().astype(np.int64)
