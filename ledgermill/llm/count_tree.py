@@ -65,11 +65,29 @@ def spanning_links(
         others = indexed[tree.search(sets[own], percent)]
         while len(others := others[groups[others] != groups[own]]):
             other, others = others[0], others[1:]
-            size, other_size = len(sets[own]), len(sets[other])
-            n_shared = len(np.intersect1d(sets[own], sets[other], assume_unique=True))
-            if is_similar(n_shared, size, other_size, percent):
+            if value := _verified(sets[own], sets[other], percent):
                 groups[groups == groups[other]] = groups[own]
-                yield own, other, n_shared / (size + other_size - n_shared)
+                yield own, other, value
+
+
+def all_links(
+    sets: Sequence[np.ndarray], ids: np.ndarray, indexed: np.ndarray, probing: np.ndarray, percent: int
+) -> Iterator[tuple[int, int, float]]:
+    """Every verified link, in the form of `spanning_links`. Of two indexed sets, that with the larger id reports it."""
+    tree = CountTree([sets[position] for position in indexed])
+    for own, is_indexed in zip(probing, np.isin(probing, indexed)):
+        others = indexed[tree.search(sets[own], percent)]
+        for other in others[ids[others] < ids[own]] if is_indexed else others:
+            if value := _verified(sets[own], sets[other], percent):
+                yield own, other, value
+
+
+def _verified(one: np.ndarray, other: np.ndarray, percent: int) -> float | None:
+    """The exact similarity of two sets, if it is high enough."""
+    n_shared = len(np.intersect1d(one, other, assume_unique=True))
+    if is_similar(n_shared, len(one), len(other), percent):
+        return n_shared / (len(one) + len(other) - n_shared)
+    return None
 
 
 def _packing_order(points: np.ndarray, members: np.ndarray) -> np.ndarray:

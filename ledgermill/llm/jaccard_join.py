@@ -10,12 +10,14 @@ each get their own trees. No step loses a link:
    surviving pairs are verified.
 4. If a block had to be cut, the sets outside its largest component probe all its tiles.
 
-Shingles are compared as 64-bit hashes, and whole sets as 128-bit ones.
+Components need only the links that span them. `similar_pairs` and `count_links` verify all links instead,
+for which every tile of a block meets every other. Shingles are compared as 64-bit hashes, and whole sets
+as 128-bit ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.llm.columns import row_key, spare_name, whole_text
-from ledgermill.llm.count_tree import spanning_links
+from ledgermill.llm.count_tree import all_links, spanning_links
 from ledgermill.llm.joins import by_count, join_by, sized, with_group_totals
 from ledgermill.llm.shingle_census import shingle_census
 from ledgermill.llm.shingles import set_digests, shingle_sets
@@ -83,6 +85,65 @@ def linking_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     return links.select("doc_id", "other_id", "similarity").where("similarity < 1")
 
 
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The whole join as ``(doc_id, other_id, similarity)``, the smaller id first and a null id last.
+
+    Documents with equal sets are represented by the first of them, which is paired with each of the others
+    at similarity 1. Every link between two representatives is listed once, so a thousand different texts
+    that all resemble each other make half a million rows; `linking_pairs` stays linear.
+    """
+    documents, links = _joined_sets(docs, similarity)
+    ranked = documents.where("size > 0").withColumn("rank", _rank())
+    members = with_group_totals(ranked, ["digest"], _salt(), {"first": (F.min, F.col("rank"))})
+    pairs = members.where("rank != first").select("first", "rank", F.lit(1.0).alias("similarity"))
+    firsts = ranked.groupBy("digest").agg(F.min("rank"))
+    for end, name in {"low": "first", "high": "rank"}.items():
+        links = lookup(links, firsts.toDF(end, name), [end])
+    return pairs.unionByName(links.drop("low", "high")).select(
+        F.least("first", "rank").key.doc_id.alias("doc_id"),
+        F.greatest("first", "rank").key.doc_id.alias("other_id"),
+        "similarity",
+    )
+
+
+def count_links(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Add ``n_links``: with how many other documents each one links directly, its copies included.
+
+    Copies are counted, not paired. Odd rows are treated as in `group_near_duplicates`.
+    """
+    documents, links = _joined_sets(docs, similarity)
+    copies = documents.groupBy("digest").agg(F.count_if(F.col("size") > 0).alias("n_copies"))
+    both_ways = links.select("low", "high").union(links.select("high", "low")).toDF("digest", "partner")
+    partners = lookup(both_ways, copies.toDF("partner", "n_copies"), ["partner"]).drop("partner")
+    n_links = F.greatest(F.sum("n_copies") - 1, F.lit(0)).alias("n_links")
+    counted = lookup(documents, copies.union(partners).groupBy("digest").agg(n_links), ["digest"])
+    return join_by(docs, row_key("text"), sized(counted.select("key", "n_links")))
+
+
+def _rank() -> Column:
+    return F.struct(F.isnull("key.doc_id").alias("is_unnamed"), "key")
+
+
+def _salt() -> Column:
+    return F.pmod("key.content", F.lit(1024))
+
+
+def _joined_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The distinct documents with their sets' digests, and all links between digests ``low`` and ``high``."""
+    catalog, stored = _linkable_sets(docs, similarity)
+    names = sized(stored.groupBy("digest").agg(F.min("set_id").alias("set_id")))
+    sets = stored.join(names, "set_id", "left_semi")
+    own, other = _tile("n_tiles", 0), F.col("other")
+    tile = F.least(own, other) * F.col("n_tiles") + F.greatest(own, other)
+    roles = {"tile": tile, "group": F.col("set_id"), "is_indexed": own <= other, "is_probing": own >= other}
+    seats = _blocks(sets, similarity).withColumn("other", _each_of("n_tiles")).withColumns(roles)
+    links = _search_tiles(seats, sets, similarity, all_links).distinct()
+    for end in ("low", "high"):
+        links = lookup(links.withColumnRenamed(end, "set_id"), names.withColumnRenamed("digest", end), ["set_id"])
+        links = links.drop("set_id")
+    return catalog.distinct(), materialize(links)
+
+
 def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """A stored row per distinct `row_key`, with its component and whether it is the first there."""
     result = new_table(docs.sparkSession)
@@ -94,12 +155,11 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
         counted = catalog.groupBy("key", "digest", "size").agg(F.count("*").alias("n_rows"))
         unlinked = F.isnull("root")
         component = F.struct("root", F.when(unlinked, F.col("digest")), F.when(F.col("size") == 0, F.col("key")))
-        rank = F.struct(F.isnull("key.doc_id").alias("is_unnamed"), "key")
         members = with_group_totals(
             lookup(counted, roots, ["digest"]).withColumn("component", component),
             ["component"],
-            F.pmod("key.content", F.lit(1024)),
-            {"first": (F.min, rank), "component_size": (F.sum, F.lit(1))},
+            _salt(),
+            {"first": (F.min, _rank()), "component_size": (F.sum, F.lit(1))},
         )
         first, n_shingles = F.col("first.key"), F.col("size").alias("n_shingles")
         verdict = [first.doc_id.alias("component_id"), "component_size", (first == F.col("key")).alias("is_first")]
@@ -160,6 +220,10 @@ def _tile(n_tiles: Column | str, deal: int) -> Column:
     return F.pmod(F.xxhash64("set_id", "leader", F.lit(deal)), n_tiles)
 
 
+def _each_of(n_tiles: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(n_tiles) - 1))
+
+
 def _link_sets(sets: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """The verified links, and each linked ``set_id`` with the smallest one connected to it as ``root``."""
     members = materialize(_blocks(sets, similarity))
@@ -218,21 +282,20 @@ def _crossing_tiles(members: DataFrame, roots: DataFrame, similarity: Similarity
         roles = F.lit(is_indexed).alias("is_indexed"), F.lit(not is_indexed).alias("is_probing")
         return placed.select("leader", "set_id", "group", F.expr("index * n_probes + probe AS tile"), *roles)
 
-    def each_of(n_tiles: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(n_tiles) - 1))
-
-    indexed = seats(open_members, _tile("n_tiles", 0), each_of("n_probes"), True)
-    return indexed.union(seats(open_members.where(is_outside), each_of("n_tiles"), _tile("n_probes", 1), False))
+    indexed = seats(open_members, _tile("n_tiles", 0), _each_of("n_probes"), True)
+    return indexed.union(seats(open_members.where(is_outside), _each_of("n_tiles"), _tile("n_probes", 1), False))
 
 
-def _search_tiles(seats: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _search_tiles(
+    seats: DataFrame, sets: DataFrame, similarity: Similarity, find_links: Callable = spanning_links
+) -> DataFrame:
     """Build a tree for each tile, search it and return the verified links as ``(high, low, similarity)``."""
 
     def search(tile: pa.Table) -> pa.Table:
         ids, groups = tile["set_id"].to_pylist(), tile["group"].to_numpy()
         indexed, probing = (np.flatnonzero(tile[role].to_numpy()) for role in ("is_indexed", "is_probing"))
         shingles = [own.values.to_numpy() for own in tile["shingles"]]
-        found = spanning_links(shingles, groups, indexed, probing, similarity.percent) if len(indexed) else ()
+        found = find_links(shingles, groups, indexed, probing, similarity.percent) if len(indexed) else ()
         links = [(max(ids[one], ids[other]), min(ids[one], ids[other]), value) for one, other, value in found]
         return pa.Table.from_pylist([dict(zip(_LINK.names, link)) for link in links], _LINK)
 

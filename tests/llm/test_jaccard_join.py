@@ -5,7 +5,14 @@ from itertools import combinations
 import numpy as np
 
 from ledgermill.llm.count_tree import CountTree
-from ledgermill.llm.jaccard_join import Similarity, drop_near_duplicates, group_near_duplicates, linking_pairs
+from ledgermill.llm.jaccard_join import (
+    Similarity,
+    count_links,
+    drop_near_duplicates,
+    group_near_duplicates,
+    linking_pairs,
+    similar_pairs,
+)
 from tests.llm.corpus import assert_extras_survive, frame, lower_ascii, odd_rows, prose, sample_rows, words
 from tests.support import as_on_a_cluster, records
 
@@ -73,5 +80,34 @@ def test_pairs_name_representatives_and_their_exact_similarity(spark):
     assert [({*row[:2]}, row.similarity) for row in linking_pairs(docs).collect()] == [({1, 2}, 0.75)]
 
 
+def test_the_whole_join_lists_every_link_once_across_tiles(spark, monkeypatch):
+    monkeypatch.setattr("ledgermill.llm.joins.BROADCAST_ROWS", 0)
+    chance, vocabulary = random.Random(2), words(prose("few", 13))
+    sets = list(dict.fromkeys(frozenset(chance.sample(vocabulary, chance.randint(6, 9))) for _ in range(90)))
+    rows = [(number, " ".join(own)) for number, own in enumerate(sets)]
+    rows += [rows[0], (500, rows[0][1]), (None, rows[1][1]), (501, None), (502, "")]
+    expected = [
+        (one, other, len(sets[one] & sets[other]) / len(sets[one] | sets[other]))
+        for one, other in combinations(range(len(sets)), 2)
+        if 100 * len(sets[one] & sets[other]) >= 65 * len(sets[one] | sets[other])
+    ]
+    with as_on_a_cluster(spark):
+        found = similar_pairs(frame(spark, rows), Similarity(65, 1, tile_sets=6)).collect()
+    assert len(expected) > len(sets)
+    assert Counter(map(tuple, found)) == Counter([*expected, (0, 500, 1.0), (1, None, 1.0)])
+
+
+def test_links_are_counted_with_copies_but_not_through_chains(spark):
+    story = words(prose("story", 100))
+    first, middle, last = (" ".join(story[at : at + 74]) for at in (0, 10, 20))
+    rows = [(1, first), (2, first), (2, first), (3, middle), (4, last), *odd_rows()]
+    found = records(count_links(frame(spark, rows)))
+    expected = {1: 2, 2: 2, 3: 3, 4: 1, -6: 1, -7: 1}
+    counted = Counter((row["doc_id"], row["n_links"]) for row in found)
+    assert counted == Counter((row[0], expected.get(row[0], 0)) for row in rows)
+    assert_extras_survive(found)
+
+
 def test_empty_table(spark):
+    assert similar_pairs(frame(spark, [])).count() == 0
     assert group_near_duplicates(frame(spark, [])).count() == 0
