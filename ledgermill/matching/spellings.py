@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgermill.functions.fingerprints import fingerprint
@@ -21,14 +21,23 @@ def patterns(labels: DataFrame) -> DataFrame:
     """Each label's ``form`` as it is and, if long enough, with a gap for or before each character.
 
     Two forms are at most one edit apart exactly if they share such a pattern, so no pairs have to
-    be compared. The gap is a space, which a folded form never contains.
+    be compared. A pattern is told by running fingerprints of what precedes and follows its gap, so the
+    work grows only in proportion to a label's length.
     """
-    at, length = F.col("at"), F.length("form")
-    last_gap = F.when(length >= MIN_FUZZY_LENGTH, length + 1).otherwise(0)
-    widths = F.when(at.between(1, length), F.lit([0, 1])).otherwise(F.lit([0]))
-    pattern = F.when(at == 0, F.col("form")).otherwise(F.overlay("form", F.lit(" "), at, F.col("width")))
-    gaps = labels.withColumn("at", F.explode(F.sequence(F.lit(0), last_gap))).withColumn("width", F.explode(widths))
-    return gaps.select("label_id", *fingerprint("statement", pattern))
+    at, length = F.col("at"), F.col("length")
+
+    def so_far(place: Column, include_own: bool) -> list[Column]:
+        passed = Window.partitionBy("label_id").orderBy(place).rowsBetween(Window.unboundedPreceding, include_own - 1)
+        return [F.coalesce(F.bit_xor(half).over(passed), F.lit(0)) for half in fingerprint("character", place)]
+
+    # A closing space, which a folded form never contains, gives the gap after the last character its row.
+    characters = F.posexplode(F.split(F.concat("form", F.lit(" ")), "")).alias("at", "character")
+    fuzzy = labels.withColumn("length", F.length("form")).where(length >= MIN_FUZZY_LENGTH).repartition("label_id")
+    places = fuzzy.select("label_id", "statement", "length", characters).withColumn("from_end", length - at)
+    gaps = (fingerprint("statement", *so_far(at, False), *so_far(F.col("from_end"), stays)) for stays in (True, False))
+    with_gaps = places.select("label_id", F.array(*map(F.struct, gaps)).alias("gaps"))
+    whole = labels.select("label_id", *fingerprint("statement", "form"))
+    return whole.union(with_gaps.select("label_id", F.inline("gaps")))
 
 
 def label_groups(raw: DataFrame) -> DataFrame:

@@ -47,6 +47,15 @@ def test_label_spellings_are_grouped(spark, make_data):
     assert_same_rows(spellings.group_label_variants(spark, make_data(raw_facts=sum(files, []))), expected)
 
 
+def test_very_long_labels_are_compared_to_their_end(spark, make_data):
+    stem = "".join(random.Random(0).choices("应收账款", k=60_000))
+    names = [stem, "短" + stem, stem + "短", stem[:30_000] + stem[30_001:], stem[:-2] + "长长"]
+    rows = fact_file("lrb_1", [fact("1", "24-12-31", ("g", name), "1") for name in names])
+    grouped = spellings.group_label_variants(spark, make_data(raw_facts=rows))
+    sizes = dict(grouped.select("metric_name", "n_labels").collect())
+    assert [sizes[name] for name in names] == [4, 4, 4, 4, 1]
+
+
 @pytest.mark.parametrize(("tile_size", "max_combined"), [(3, 500), (1, 15)])
 def test_copies_and_shared_boilerplate_are_paired_exactly(spark, tile_size, max_combined):
     common, day = [f"common {n}" for n in range(15)], dt.date(2024, 12, 31)
