@@ -14,7 +14,7 @@ from ledgermill.functions.text import compatibility_form, remove_spaces
 from ledgermill.operators import facts
 from ledgermill.operators.relational import lookup, none_null, top_rows
 from ledgermill.sources.tables import load
-from ledgermill.sources.workspace import output_folder, report, write_with_quarantine
+from ledgermill.sources.workspace import materialize, output_folder, report, write_with_quarantine
 from ledgermill.vocabulary import BALANCE_SHEET, FLOW_STATEMENTS, STATEMENTS
 
 # Every magnitude that statements print, and the endings that may follow one.
@@ -92,7 +92,8 @@ def stratified_sample(raw: DataFrame, per_stratum: int = 50, seed: int = 0) -> D
 
     The draw is by a hash of a row's identity, so it does not depend on how the rows are split.
     """
-    stratum, cleaned = ["statement", "unit"], facts.with_types(facts.compact(raw))
+    stratum, typed = ["statement", "unit"], facts.with_types(facts.compact(raw))
+    cleaned = materialize(typed.select("source_file", "row_no", *stratum, "stock_code", "raw_value"))
     lot = [F.xxhash64(F.lit(seed), "source_file", "row_no"), "source_file", "row_no"]
     sizes = cleaned.groupBy(*stratum).agg(F.count("row_no").alias("stratum_size"))
     return lookup(top_rows(cleaned, stratum, lot, per_stratum, "draw"), sizes, stratum).select(
