@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgermill import schemas
 from ledgermill.functions.amounts import parse_amount
+from ledgermill.functions.fingerprints import fingerprint
 from ledgermill.operators import facts as fact_ops
 from ledgermill.operators.relational import distinct_keys, lookup, top_rows
 from ledgermill.sources.workspace import materialize
@@ -23,7 +24,12 @@ def latest_period(facts: DataFrame, *by: str) -> DataFrame:
 
 def build_calendar(raw: DataFrame) -> DataFrame:
     """A row per stock and fiscal month of its income statements, with its latest period overall."""
-    per_month = latest_period(fact_ops.typed(raw, [INCOME]), "fiscal_month")
+    return calendar_of(fact_ops.typed(raw, [INCOME]))
+
+
+def calendar_of(dated: DataFrame) -> DataFrame:
+    """The same from typed facts, or from their `stock_holdings`."""
+    per_month = latest_period(dated.where(F.col("statement") == INCOME), "fiscal_month")
     return _per_stock(per_month).select("stock_code", "latest_period_end", F.inline("fiscal_months"))
 
 
@@ -106,11 +112,22 @@ def build_mart(
     return project_mart(fact_ops.attach_metric_order(reported_facts(raw, stocks), order))
 
 
-def line_usage(raw: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per file and metric, its first ``row_no`` and its ``n_rows`` once compacted and joined to the calendar."""
-    compacted = attach_latest_period(fact_ops.compact(raw), calendar)
-    n_rows = F.sum(F.greatest(F.size("fiscal_months"), F.lit(1))).alias("n_rows")
-    return compacted.groupBy("statement", "source_file", *fact_ops.METRIC).agg(F.min("row_no").alias("row_no"), n_rows)
+def stock_holdings(raw: DataFrame) -> DataFrame:
+    """The ``n_rows`` of each type and stock once compacted; for income, per fiscal month with its last period.
+
+    Repeats are told by a fingerprint, so no label or amount is shuffled.
+    """
+    printed = (part for name in ("source_file", *fact_ops.PRINTED_COLUMNS) for part in (F.isnull(name), name))
+    dates = (F.when(F.col("statement") == INCOME, F.col(name)).alias(name) for name in ("fiscal_month", "period_end"))
+    compacted = fact_ops.typed(raw).select("statement", "stock_code", *dates, *fingerprint(*printed)).distinct()
+    totals = F.max("period_end").alias("period_end"), F.count("*").alias("n_rows")
+    return compacted.groupBy("statement", "stock_code", "fiscal_month").agg(*totals)
+
+
+def count_dated_rows(holdings: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each type's ``n_rows`` in `stock_holdings`, a row counting once per fiscal month of its stock."""
+    n_rows = F.sum(F.col("n_rows") * F.greatest(F.size("fiscal_months"), F.lit(1))).alias("n_rows")
+    return attach_latest_period(holdings, calendar).groupBy("statement").agg(n_rows)
 
 
 def sort_mart(mart: DataFrame) -> DataFrame:

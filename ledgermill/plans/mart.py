@@ -23,11 +23,11 @@ from ledgermill.vocabulary import CALENDAR_HEADERS, MART_HEADERS, STATEMENTS
 _HOLDINGS = "stamp string, source_file string, stock_code string, checksum bigint"
 
 
-def publish_calendar(raw: DataFrame, out_dir: str) -> DataFrame:
+def publish_calendar(calendar: DataFrame, out_dir: str) -> DataFrame:
     """Write the reporting calendar as a table and as CSV."""
-    calendar = write_table(mart.build_calendar(raw), f"{out_dir}/calendar")
-    write_csv(calendar, f"{out_dir}/calendar_csv", CALENDAR_HEADERS)
-    return calendar
+    stored = write_table(calendar, f"{out_dir}/calendar")
+    write_csv(stored, f"{out_dir}/calendar_csv", CALENDAR_HEADERS)
+    return stored
 
 
 @dropping_intermediates()
@@ -35,17 +35,16 @@ def publish_mart(spark: SparkSession, fact_store: str, stock_list: str, out_dir:
     """Write the calendar and the mart as tables, and the mart as sorted CSV per statement type.
 
     The fact store is Parquet or a folder of statement CSV files, the stock list Parquet or CSV. The
-    store is read three times: for the calendar, for the order and count of its lines, and for the facts.
+    store is read three times: for the calendar and the counts, for the order of its lines, and for the facts.
     """
     raw, rejections = open_fact_store(spark, fact_store, out_dir)
-    master, calendar = scan_stock_master(spark, stock_list), publish_calendar(raw, out_dir)
-    lines = materialize(mart.line_usage(raw, calendar))
-    order = materialize(facts.number_metrics(lines))
-    published = write_table(mart.build_mart(raw, master, calendar, order), f"{out_dir}/mart")
+    master, holdings = scan_stock_master(spark, stock_list), materialize(mart.stock_holdings(raw))
+    calendar = publish_calendar(mart.calendar_of(holdings), out_dir)
+    published = write_table(mart.build_mart(raw, master, calendar), f"{out_dir}/mart")
     printable = mart.sort_mart(published).withColumn("value", format_amount("value"))
     write_csv(printable, f"{out_dir}/mart_csv", MART_HEADERS, partition_by="statement")
 
-    before, after = dict(lines.groupBy("statement").sum("n_rows").collect()), counts_by(published, "statement")
+    before, after = dict(mart.count_dated_rows(holdings, calendar).collect()), counts_by(published, "statement")
     for statement in set(STATEMENTS) - set(after):
         write_csv(published.limit(0), f"{out_dir}/mart_csv/statement={statement}", MART_HEADERS)
     report(spark, out_dir, rows_before=dict(sorted(before.items())), rows_after=after, **rejections)
@@ -60,7 +59,8 @@ def build_report_mart(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def reporting_calendar(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish each stock's latest income-statement period and the fiscal months it has used."""
-    return publish_calendar(load(spark, data_dir, "raw_facts"), output_folder(spark, "calendar", out_dir))
+    calendar = mart.build_calendar(load(spark, data_dir, "raw_facts"))
+    return publish_calendar(calendar, output_folder(spark, "calendar", out_dir))
 
 
 def mart_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from ledgermill.functions.codes import format_failure_line
 from ledgermill.operators import audit
 from ledgermill.operators.relational import run_summary
 from ledgermill.plans.ingest import CrawlOutput
-from ledgermill.plans.mart import publish_calendar
+from ledgermill.plans.mart import reporting_calendar
 from ledgermill.plans.store import compact_fact_store
 from ledgermill.sources.statement_files import accepted_facts, parse_contents
 from ledgermill.sources.stores import BatchTable
@@ -23,7 +23,7 @@ from ledgermill.vocabulary import CALENDAR_HEADERS
 def calendar_file(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The reporting calendar as the text of its CSV file."""
     out = output_folder(spark, "calendar", out_dir)
-    publish_calendar(load(spark, data_dir, "raw_facts"), out)
+    reporting_calendar(spark, data_dir, out)
     return read_csv(spark, f"{out}/calendar_csv", CALENDAR_HEADERS).drop("position")
 
 
