@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.llm.columns import kept_rows, spare_name, whole_text
-from ledgermill.llm.joins import by_count, join_by, sized, with_group_totals
+from ledgermill.llm.joins import KeySet, by_count, join_by, with_group_totals
 from ledgermill.operators.relational import union_batches
 from ledgermill.sources.workspace import dropping_intermediates, materialize, new_table, write_table
 
@@ -36,13 +36,13 @@ def mark_duplicates(docs: DataFrame) -> DataFrame:
     end, however long.
     """
     heads = docs.groupBy(_first_digit().alias("key")).count()
-    shared_heads = sized(heads.where("count > 1").select("key"))
+    shared_heads = KeySet(heads.where("count > 1"))
     verdict = {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}
     others = docs.drop(*verdict)
-    alone = join_by(others, _first_digit(), shared_heads, "left_anti").withColumns(verdict)
+    alone = shared_heads.outside(others, _first_digit()).withColumns(verdict)
 
     row = spare_name(docs, "row")
-    suspects = join_by(others, _first_digit(), shared_heads, "left_semi")
+    suspects = shared_heads.inside(others, _first_digit())
     suspects = materialize(suspects.withColumn(row, F.monotonically_increasing_id()))
     content = normal_text().cast("binary")
     groups = _partition(suspects.select(F.col(row).alias("row"), "doc_id", content.alias("rest")))

@@ -13,6 +13,8 @@ from ledgermill.sources.workspace import materialize
 
 # The most rows of a few numbers each that are broadcast, which makes a hash table of up to 80 MB.
 BROADCAST_ROWS = 500_000
+# The 64-bit words of a Bloom filter, one to a row. It passes 1 row in 200 by mistake at a million keys.
+SIEVE_WORDS = 500_000
 
 
 def sized(narrow: DataFrame) -> DataFrame:
@@ -34,6 +36,51 @@ def join_by(rows: DataFrame, key: Column, table: DataFrame, how: str = "left") -
     return joined.drop(name)
 
 
+class KeySet:
+    """The stored column ``key`` of a table, which tells rows apart without moving more texts than it must.
+
+    Few keys are broadcast. Of many, a Bloom filter of fixed size is broadcast instead, and only the rows that
+    pass it are shuffled to the keys themselves. A filter that fills up thus costs time but changes no result.
+    """
+
+    def __init__(self, table: DataFrame):
+        stored = materialize(table.select("key"))
+        if stored.count() <= BROADCAST_ROWS:
+            self._keys, self._sieve = F.broadcast(stored), None
+        else:
+            word, bits = _sieve_place(F.col("key"))
+            sieve = stored.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+            self._keys, self._sieve = stored.hint("merge"), materialize(sieve)
+
+    def inside(self, rows: DataFrame, key: Column) -> DataFrame:
+        """The rows whose key, which must be of the stored type, is in the set."""
+        likely = rows if self._sieve is None else self._sift(rows, key, "left_semi")
+        return join_by(likely, key, self._keys, "left_semi")
+
+    def outside(self, rows: DataFrame, key: Column) -> DataFrame:
+        """All other rows."""
+        if self._sieve is None:
+            return join_by(rows, key, self._keys, "left_anti")
+        mistaken = join_by(self._sift(rows, key, "left_semi"), key, self._keys, "left_anti")
+        return self._sift(rows, key, "left_anti").union(mistaken)
+
+    def _sift(self, rows: DataFrame, key: Column, how: str) -> DataFrame:
+        (word, bits), names = _sieve_place(key), [spare_name(rows, name) for name in self._sieve.columns]
+        passes = (F.col(names[0]) == word) & (F.col(names[1]).bitwiseAND(bits) == bits)
+        return rows.join(F.broadcast(self._sieve.toDF(*names)), passes, how)
+
+
+def _sieve_place(key: Column) -> tuple[Column, Column]:
+    """A key's word of the Bloom filter and its two bits there."""
+    hashed = F.xxhash64(key)
+
+    def bit(shift: int) -> Column:
+        place = F.shiftright(hashed, shift).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+    return F.pmod(F.shiftright(hashed, 12), F.lit(SIEVE_WORDS)), bit(0).bitwiseOR(bit(6))
+
+
 def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],
