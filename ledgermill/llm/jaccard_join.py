@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.llm.columns import row_key, spare_name, whole_text
 from ledgermill.llm.count_tree import all_links, spanning_links
-from ledgermill.llm.joins import by_count, join_by, sized, with_group_totals
+from ledgermill.llm.joins import KeySet, by_count, join_by, sized, with_group_totals
 from ledgermill.llm.shingle_census import shingle_census
 from ledgermill.llm.shingles import set_digests, shingle_sets
 from ledgermill.llm.workers import ship_package, text_pieces
@@ -65,11 +65,11 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each component of `group_near_duplicates`: that with the smallest id."""
-    firsts = _components(docs, similarity).where("is_first").select("key", "n_rows")
-    n_rows, key = spare_name(docs, "n_rows"), spare_name(docs, "row_key")
-    kept = join_by(docs, row_key("text"), by_count(firsts.withColumnRenamed("n_rows", n_rows)), "inner")
-    repeated = kept.where(F.col(n_rows) > 1).withColumn(key, row_key("text")).dropDuplicates([key]).drop(key)
-    return kept.where(F.col(n_rows) == 1).union(repeated).drop(n_rows)
+    members, key = _components(docs, similarity), spare_name(docs, "row_key")
+    # Most documents stay, so the keys of the others make the smaller set.
+    single = KeySet(members.where("NOT is_first OR n_rows > 1")).outside(docs, row_key("text"))
+    repeated = KeySet(members.where("is_first AND n_rows > 1")).inside(docs, row_key("text"))
+    return single.union(repeated.withColumn(key, row_key("text")).dropDuplicates([key]).drop(key))
 
 
 def linking_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -174,7 +174,7 @@ def _linkable_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame,
     share = min(1.6 * (101 - similarity.percent) / 100, 1.0)
     catalog, distinct = shingle_census(texts, similarity.shingle_words, share)
     linkable = distinct.where(100 * (F.col("size") - F.col("n_own")) >= similarity.percent * F.col("size"))
-    return catalog, _stored_sets(texts.join(sized(linkable.select("key")), "key", "left_semi"), similarity)
+    return catalog, _stored_sets(KeySet(linkable).inside(texts, F.col("key")), similarity)
 
 
 def _stored_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:

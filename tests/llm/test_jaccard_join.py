@@ -3,6 +3,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pytest
 
 from ledgermill.llm.count_tree import CountTree
 from ledgermill.llm.jaccard_join import (
@@ -68,7 +69,9 @@ def test_small_tiles_lose_no_link_in_crowded_blocks(spark, monkeypatch):
     assert 20 < len({row["component_id"] for row in found}) < 210
 
 
-def test_dropping_leaves_one_row_of_each_component(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_dropping_leaves_one_row_of_each_component(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("ledgermill.llm.joins.BROADCAST_ROWS", broadcast_rows)
     docs = frame(spark, [(2, prose(1)), (2, prose(1)), (3, prose(1) + " more"), (4, None), (5, ""), (None, prose(2))])
     left = drop_near_duplicates(docs)
     assert left.columns == docs.columns
