@@ -17,7 +17,14 @@ from ledgermill.sources.statement_files import open_fact_store
 from ledgermill.sources.stores import BatchTable, KeyedTable
 from ledgermill.sources.tables import list_parts, load, read_parts, table_path
 from ledgermill.sources.text_files import scan_stock_master, write_csv
-from ledgermill.sources.workspace import dropping_intermediates, materialize, output_folder, report, write_table
+from ledgermill.sources.workspace import (
+    dropping_intermediates,
+    materialize,
+    output_folder,
+    report,
+    side_by_side,
+    write_table,
+)
 from ledgermill.vocabulary import CALENDAR_HEADERS, MART_HEADERS, STATEMENTS
 
 _HOLDINGS = "stamp string, source_file string, stock_code string, checksum bigint"
@@ -38,13 +45,21 @@ def publish_mart(spark: SparkSession, fact_store: str, stock_list: str, out_dir:
     store is read three times: for the calendar and the counts, for the order of its lines, and for the facts.
     """
     raw, rejections = open_fact_store(spark, fact_store, out_dir)
-    master, holdings = scan_stock_master(spark, stock_list), materialize(mart.stock_holdings(raw))
-    calendar = publish_calendar(mart.calendar_of(holdings), out_dir)
-    published = write_table(mart.build_mart(raw, master, calendar), f"{out_dir}/mart")
-    printable = mart.sort_mart(published).withColumn("value", format_amount("value"))
-    write_csv(printable, f"{out_dir}/mart_csv", MART_HEADERS, partition_by="statement")
+    master = scan_stock_master(spark, stock_list)
+
+    def take_stock() -> tuple[DataFrame, DataFrame]:
+        held = materialize(mart.stock_holdings(raw))
+        return held, publish_calendar(mart.calendar_of(held), out_dir)
 
-    before, after = dict(mart.count_dated_rows(holdings, calendar).collect()), counts_by(published, "statement")
+    (holdings, calendar), order = side_by_side(spark, take_stock, lambda: materialize(facts.metric_order(raw)))
+    published = write_table(mart.build_mart(raw, master, calendar, order), f"{out_dir}/mart")
+    printable = mart.sort_mart(published).withColumn("value", format_amount("value"))
+    _, before, after = side_by_side(
+        spark,
+        lambda: write_csv(printable, f"{out_dir}/mart_csv", MART_HEADERS, partition_by="statement"),
+        lambda: dict(mart.count_dated_rows(holdings, calendar).collect()),
+        lambda: counts_by(published, "statement"),
+    )
     for statement in set(STATEMENTS) - set(after):
         write_csv(published.limit(0), f"{out_dir}/mart_csv/statement={statement}", MART_HEADERS)
     report(spark, out_dir, rows_before=dict(sorted(before.items())), rows_after=after, **rejections)

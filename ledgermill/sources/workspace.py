@@ -6,14 +6,17 @@ loses none of them.
 
 from __future__ import annotations
 
+import atexit
 import json
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,14 +29,16 @@ _own_tables: ContextVar[list] = ContextVar("own_tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder. Only a local session falls back to a temporary one."""
+    """The cluster's checkpoint folder. Only a local session falls back to one that ends with the program."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgermill-"))
+    temporary = tempfile.TemporaryDirectory(prefix="ledgermill-", ignore_cleanup_errors=True)
+    atexit.register(temporary.cleanup)
+    context.setCheckpointDir(temporary.name)
     return context.getCheckpointDir()
 
 
@@ -87,6 +92,17 @@ def dropping_intermediates() -> Iterator[None]:
             system.delete(location, True)
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of independent steps, run at once so that the small stages of one leave no executor idle.
+
+    All steps have ended when this returns or raises. They keep the caller's job group, and their
+    intermediate tables belong to the caller's `dropping_intermediates` block.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]
+
+
 def report(spark: SparkSession, folder: str, **figures) -> None:
     """Log a job's figures and keep them as ``report.json`` beside its outputs."""
     text = json.dumps(figures, ensure_ascii=False, default=str)

@@ -3,6 +3,8 @@
 import random
 import re
 import statistics
+import threading
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -120,3 +122,37 @@ def test_intermediate_tables_lie_in_the_shared_folder_and_go_with_their_block(sp
         dropped = workspace.materialize(spark.range(3)).inputFiles()
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in kept + dropped)
     assert [path for path in kept + dropped if files.exists(spark, path)] == kept
+
+
+def test_a_local_sessions_own_folder_goes_when_the_program_ends(monkeypatch):
+    chosen, at_exit = [None], []
+    monkeypatch.setattr(workspace, "atexit", SimpleNamespace(register=at_exit.append))
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    session = SimpleNamespace(sparkContext=context, conf={})
+    folder = Path(workspace.shared_folder(session))
+    assert folder.is_dir() and workspace.shared_folder(session) == str(folder)
+    (clean_up,) = at_exit
+    clean_up()
+    assert not folder.exists()
+
+
+def test_steps_side_by_side_overlap_and_keep_the_callers_properties(spark):
+    context, meeting = spark.sparkContext, threading.Barrier(2, timeout=30)
+
+    def step(name):
+        meeting.wait()
+        return name, context.getLocalProperty("purpose")
+
+    context.setLocalProperty("purpose", "mart")
+    results = workspace.side_by_side(spark, lambda: step("one"), lambda: step("other"))
+    context.setLocalProperty("purpose", None)
+    assert results == [("one", "mart"), ("other", "mart")]
+
+
+def test_a_failed_step_waits_for_the_others_so_that_their_tables_go_too(spark):
+    made = []
+    with pytest.raises(ZeroDivisionError), workspace.dropping_intermediates():
+        workspace.side_by_side(
+            spark, lambda: 1 / 0, lambda: made.extend(workspace.materialize(spark.range(3)).inputFiles())
+        )
+    assert made and not any(files.exists(spark, path) for path in made)
