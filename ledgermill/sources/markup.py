@@ -32,6 +32,7 @@ _PLAIN_TEXT = re.compile(r"<t[dh]>(?:<[^/][^>]*+>)*+([^<]*+)")
 # Element classes and limits of the HTML standard.
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _INERT = {"script", "style", "noscript", "iframe", "noembed", "noframes", "template"}
+_FOREIGN = ("svg", "math")
 _RAW_TEXT = _INERT | {"textarea", "title"}
 _TABLE_LEVEL = {"table": 0, "caption": 1, "thead": 1, "tbody": 1, "tfoot": 1, "tr": 2, "td": 3, "th": 3}
 _BLOCKS = set(_TABLE_LEVEL) | set(
@@ -96,6 +97,8 @@ class Page:
             tag = name.lower()
             if is_end:
                 self._end_tag(tag)
+            elif source.endswith("/") and self._may_close_itself(tag):
+                continue
             else:
                 self._start_tag(tag, source)
             if tag in _RAW_TEXT and not is_end:
@@ -189,6 +192,10 @@ class Page:
         self._stack[-1].parts.append((run[1], cells))
         return run.end()
 
+    def _may_close_itself(self, tag: str) -> bool:
+        """Only in drawings and formulas does a slash end an element."""
+        return tag not in _BLOCKS and tag != "br" and any(tag == root or self._open_by_tag[root] for root in _FOREIGN)
+
     def _start_tag(self, tag: str, source: str) -> None:
         """Open an element, after closing those whose end tags it implies."""
         level, part = _TABLE_LEVEL.get(tag), self._stack[-1].table_part
@@ -202,9 +209,9 @@ class Page:
             self._end_tag("p")
             if tag in ("li", "dd", "dt") and self._stack[-1].block.tag in ("li", "dd", "dt"):
                 self._close_from(self._stack[-1].block.depth)
-        if tag == "br":
+        if tag in ("br", "hr"):
             self._push(tag, source)
-            self._add_text(" ")
+            self._add_text(" " if tag == "br" else "")
             self._close_from(self._stack[-1].depth)
         elif tag not in _VOID:
             self._push(tag, source)

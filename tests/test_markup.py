@@ -34,6 +34,7 @@ def rows_of(markup):
         ('<tr><td>1<br style="display:none">2', [], [["12"]]),
         ("<tr><td>a</td><template><td>b<template></template><td>c</template><td>d", [], [["a", "d"]]),
         ("<tr><td>a<br>b<br/>c</br>d", [], [["a b c d"]]),
+        ("<tr><td>a<svg><title/><style/></svg>b<hr>c<td>d", [], [["abc", "d"]]),
         ("<tr><td>a<!-- <td>b --><script>'<td>c'</script>", [], [["a"]]),
         ("<tr><td>a<table><tr><td>b</td><td>c</table>d<td>e", [], [["abcd", "e"]]),
         ('<tr><td title="a>b">1 < 2</div></span>', [], [["1 < 2"]]),
