@@ -5,6 +5,7 @@ from __future__ import annotations
 import operator
 import re
 from collections import Counter
+from collections.abc import Container
 from dataclasses import dataclass, field
 from functools import lru_cache, reduce
 
@@ -17,7 +18,14 @@ _INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i ins kbd mark nobr q rp rt ruby s samp small "
     "span strike strong sub sup time tt u var".split()
 )
-_UNSEEN = set("audio button canvas datalist iframe noscript object select svg template textarea title video".split())
+_UNSEEN = set(
+    "annotation audio button canvas datalist iframe noembed noframes noscript object picture script select style svg "
+    "template textarea title video".split()
+)
+_INVISIBLE = re.compile(r"visibility\s*:\s*hidden", re.IGNORECASE)
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Within these, formulas and elements of a site's own invention continue the line too.
+_RUNNING_TEXT = _HEADINGS | {"p", "pre"}
 _TAGS = (
     "address article aside blockquote dd dialog div dl dt figcaption figure footer form h1 h2 h3 h4 h5 h6 header "
     "label li main menu nav ol p pre section table td th ul"
@@ -52,7 +60,9 @@ FEATURES = (
 )
 _BIT = {name: 1 << place for place, name in enumerate(FEATURES)}
 _FURNITURE = sum(_BIT[f"cue:{cue}"] for cue in CUES if cue != "content")
-_LANDMARKS = (_BIT["ancestor:article"], _BIT["ancestor:main"], _BIT["cue:content"])
+_FURNITURE_OR_FORM = _FURNITURE | _BIT["ancestor:form"]
+_CONTENT = _BIT["cue:content"]
+_LANDMARKS = (_BIT["ancestor:article"], _BIT["ancestor:main"], _CONTENT)
 
 
 @dataclass(slots=True)
@@ -72,10 +82,10 @@ class Block:
 
 def leaf_blocks(html: str) -> list[Block]:
     """The visible, non-blank blocks in page order, with references decoded and white space collapsed."""
-    blocks = _split(Page(html))
-    for block in blocks:
-        block.text = " ".join("".join(block.parts).split())
-    blocks = [block for block in blocks if block.text]
+    page = Page(html)
+    blocks = _split(page)
+    if wrappers := _misnamed_wrappers(page, blocks):
+        blocks = _split(page, wrappers)
     for block in blocks:
         block.bits |= _BIT["bias"] | _text_bits(block)
     _add_page_features(blocks)
@@ -89,30 +99,84 @@ def feature_matrix(blocks: list[Block]) -> np.ndarray:
     return np.unpackbits(packed.reshape(-1, n_bytes), axis=1, count=len(FEATURES), bitorder="little")
 
 
-def _split(page: Page) -> list[Block]:
-    # By element index: the enclosing block, the ancestors' features, and whether in a link or out of sight.
+def _contexts(page: Page, wrappers: Container[Element]) -> list[tuple[Element, int, bool, bool]]:
+    """By element index: the enclosing block, the ancestors' features, and whether in a link or out of sight."""
     contexts = [(page.elements[0], 0, False, False)]
     for element in page.elements[1:]:
         block, bits, in_link, unseen = contexts[element.parent.index]
-        tag, attributes = "td" if element.tag == RUN_OF_CELLS else element.tag, element.attributes
-        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop")) if attributes else ""
-        unseen = unseen or tag in _UNSEEN or element.hidden_depth > 0 or "hidden" in attributes
-        own_block = block if tag in _INLINE else element
-        contexts.append((own_block, bits | _element_bits(tag, names), in_link or tag == "a", unseen))
-
-    blocks = []
-    for text, owner in page.texts:
+        tag = "td" if element.tag == RUN_OF_CELLS else element.tag
+        own_bits = _element_bits(tag, _names(page, element))
+        if element in wrappers and tag not in ("aside", "footer", "nav"):
+            own_bits &= ~_FURNITURE_OR_FORM
+        is_inline = tag in _INLINE or (block.tag in _RUNNING_TEXT and tag not in _TAGS)
+        unseen = unseen or _is_unseen(element)
+        contexts.append((block if is_inline else element, bits | own_bits, in_link or tag == "a", unseen))
+    return contexts
+
+
+def _is_unseen(element: Element) -> bool:
+    if element.tag in _UNSEEN or element.hidden_depth or "hidden" in element.attributes:
+        return True
+    return "style" in element.attributes and bool(_INVISIBLE.search(element.attributes["style"]))
+
+
+def _names(page: Page, element: Element) -> str:
+    if not element.attributes:
+        return ""
+    naming = ("class", "role", "itemprop") if _has_anchor_id(page, element) else ("class", "id", "role", "itemprop")
+    return " ".join(element.attributes.get(name, "") for name in naming)
+
+
+def _has_anchor_id(page: Page, element: Element) -> bool:
+    """Whether an id only spells out a heading, as "social-effects" does, and so names a topic and no page part.
+
+    Short ones count only on the heading itself, since a box may well be both named and headed "Related stories".
+    """
+    spelled = re.split("[-_]", element.attributes.get("id", "").lower())
+    if len(spelled) < (2 if element.tag in _HEADINGS else 4):
+        return False
+    opening = page.texts[element.text_start : element.text_start + 3]
+    return any(re.findall(r"\w+", text.lower()) == spelled for text, _ in opening)
+
+
+def _misnamed_wrappers(page: Page, blocks: list[Block]) -> set[Element]:
+    """The titled article and its ancestors, if a name such as "content-sidebar-wrap" makes all of it furniture.
+
+    That is assumed only where the page has no other title or article, and less other text than the article.
+    """
+    plain = [block for block in blocks if not block.bits & _FURNITURE]
+    title = next((block for block in blocks if block.element.tag == "h1" and block.has("cue:content")), None)
+    if not title or any(block.element.tag == "h1" or block.has("cue:content") for block in plain):
+        return set()
+    around, element = [], title.element
+    while element := element.parent:
+        if around or (element.tag != "header" and _element_bits(element.tag, _names(page, element)) & _CONTENT):
+            around.append(element)
+    n_chars = sum(len(block.text) for block in blocks if around and _lies_in(block, around[0]))
+    return set(around) if n_chars > sum(len(block.text) - block.n_link_chars for block in plain) else set()
+
+
+def _split(page: Page, wrappers: Container[Element] = ()) -> list[Block]:
+    contexts = _contexts(page, wrappers)
+    # A rule or an empty block parts the texts around it although it has none of its own.
+    breaks = {block.text_start for block, _, _, unseen in contexts if not unseen}
+    blocks, is_broken = [], True
+    for place, (text, owner) in enumerate(page.texts):
         element, bits, in_link, unseen = contexts[owner.index]
+        is_broken = is_broken or place in breaks
         if unseen:
             continue
-        if not blocks or blocks[-1].element is not element or owner.tag == RUN_OF_CELLS:
+        if is_broken or blocks[-1].element is not element or owner.tag == RUN_OF_CELLS:
             blocks.append(Block(element, -1))
+            is_broken = False
         blocks[-1].parts.append(text)
         if not text.isspace():
             # An inline element speaks for a block only if it holds all its text.
             blocks[-1].bits &= bits
             blocks[-1].n_link_chars += len(text) * in_link
-    return blocks
+    for block in blocks:
+        block.text = " ".join("".join(block.parts).split())
+    return [block for block in blocks if block.text]
 
 
 @lru_cache(maxsize=4096)
@@ -138,14 +202,15 @@ def _add_page_features(blocks: list[Block]) -> None:
     """Mark where each block lies relative to the page's landmark, its title and its densest plain text."""
     if any(block.has("block:h1") for block in blocks):
         # A name that covers the whole page, as that of a form around everything, tells no part from another.
-        everywhere = reduce(operator.and_, (block.bits for block in blocks), _FURNITURE)
+        everywhere = reduce(operator.and_, (block.bits for block in blocks), _FURNITURE_OR_FORM)
         for block in blocks:
             block.bits &= ~everywhere
 
     plain_chars, plain_bits, titled = Counter(), 0, None
     for block in blocks:
         is_title = block.has("block:h1")
-        if is_title and block.has("cue:content") and not block.bits & _FURNITURE & ~_BIT["cue:header"]:
+        heads_article = block.has("block:h2") and block.has("cue:header") and block.has("ancestor:article")
+        if (is_title or heads_article) and block.bits & _CONTENT and not block.bits & _FURNITURE & ~_BIT["cue:header"]:
             block.bits |= _BIT["headline"]
         elif block.bits & _FURNITURE:
             block.bits |= _BIT["in_furniture"]
@@ -163,7 +228,7 @@ def _add_page_features(blocks: list[Block]) -> None:
             block.bits |= _BIT["beside_landmark"]
         elif densest and _lies_in(block, densest):
             block.bits |= _BIT["in_densest"]
-        if titled and not plain_bits & _BIT["cue:content"]:
+        if titled and not plain_bits & _CONTENT:
             block.bits |= _BIT["with_title" if _lies_in(block, titled) else "apart_from_title"]
 
 

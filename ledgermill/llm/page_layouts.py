@@ -94,7 +94,7 @@ class _Composer:
         listed = chance.choice([f"<ul><li>{'<li>'.join(links)}</ul>", " | ".join(links), f"<p>{'<p>'.join(links)}</p>"])
         if self._style == "bare":
             return self._wrap(cue, f"© {self._words(2, 6)}" if cue == "footer" else listed)
-        tags = chance.choices(["p", "p", "p", "div", "span", "h2", "h3", "h4", "label", "blockquote", "li"], k=3)
+        tags = chance.choices(["p", "p", "p", "div", "span", "h1", "h2", "h3", "h4", "label", "blockquote", "li"], k=3)
         written = [f"<{tag}>{self._prose()}</{tag}>" for tag in tags]
         content = "".join(chance.sample([listed, self._prose(), *written], chance.randint(1, 4)))
         if cue in ("comments", "sidebar") and chance.random() < 0.4:
@@ -108,6 +108,6 @@ class _Composer:
             stray = self._chance.choice(["div", "p"]) if tag == "article" and self._chance.random() < 0.3 else None
             parts = [f"<{tag}>{html}</{tag}>", f"<{stray}>{self._prose()}</{stray}>" if stray else ""]
             return "".join(self._chance.sample(parts, 2))
-        tag = self._chance.choice(["div", "div", "div", "section"])
+        tag = self._chance.choice(["div", "div", "div", "div", "section", "td"])
         name = "" if self._style == "bare" else f' class="{self._chance.choice(CUES[cue].split())}"'
-        return f"<{tag}{name}>{html}</{tag}>"
+        return f"<table><tr><td{name}>{html}</table>" if tag == "td" else f"<{tag}{name}>{html}</{tag}>"

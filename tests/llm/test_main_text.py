@@ -45,6 +45,28 @@ PAGES = {
     None: "",
 }
 
+STORY, ASIDE = f"<h1>Flood</h1><p>{FIRST}<p>{SECOND}", "<p>Our other stories cover the harvest and the fair."
+# Made-up markup that invites a wrong reading, and the blocks that a reader sees as the article.
+PITFALLS = {
+    f"<article><div>{FIRST}<hr>{SECOND}</div></article>": [FIRST, SECOND],
+    f"<article>{FIRST}<figure><img src=x></figure>{SECOND}</article>": [FIRST, SECOND],
+    f"<article>{FIRST} <script>x</script><div hidden></div>{SECOND}</article>": [f"{FIRST} {SECOND}"],
+    "<article><p>It <x-term>rose</x-term> by <math><mn>2</mn><mi>m</mi></math>.</article>": ["It rose by 2m."],
+    f"<article><p><svg/>{FIRST}<p><svg><title/></svg>{SECOND}</article>": [FIRST, SECOND],
+    f"<article><p>{FIRST}<p style='visibility: hidden'>{SECOND}</article>": [FIRST],
+    f"<article><p>{FIRST}<h2 id=social-costs>Social costs</h2><p>{SECOND}</article>": [FIRST, "Social costs", SECOND],
+    f"<article><section id=the-search-for-cows><h2>The search for cows</h2><p>{FIRST}</section>"
+    f"<section id=related-stories><h2>Related stories</h2>{ASIDE}</section></article>": ["The search for cows", FIRST],
+    f"<article><header><h2>Flood</h2></header><p>{FIRST}</article>": ["Flood", FIRST],
+    f"<div class=content-sidebar-wrap><article>{STORY}</article><aside>{ASIDE}</aside></div>": ["Flood", FIRST, SECOND],
+    f"<div class=widget><div class=post>{STORY}</div></div><div class=widget>{ASIDE}</div>": ["Flood", FIRST, SECOND],
+    f"<form><article>{STORY}</article></form>": ["Flood", FIRST, SECOND],
+    f"<article class=comments-open>{STORY}<div class=comments>{ASIDE}</div></article>": ["Flood", FIRST, SECOND],
+    f"<article><p>{FIRST}</article><div class=comments><article><h1>Re</h1>{ASIDE * 3}</article></div>": [FIRST],
+    f"<aside><article>{STORY}</article></aside>": [],
+    f"<table><tr><td><a href=/>Home</a><br><a href=/b>News</a><td>{STORY}</table>": ["Flood", FIRST, SECOND],
+}
+
 
 @pytest.fixture(scope="module")
 def model(spark, sample_dir):
@@ -59,6 +81,12 @@ def test_hand_written_pages(spark, model):
     assert main_text.extract_main_text(pages.limit(0), model).count() == 0
 
 
+@pytest.mark.parametrize(("markup", "blocks"), PITFALLS.items(), ids=range(len(PITFALLS)))
+def test_misleading_markup(model, markup, blocks):
+    page = f"<nav><a href=/>Home</a></nav>{markup}<footer>Gazette</footer>"
+    assert model(pa.array([page])).to_pylist() == ["\n\n".join(blocks)]
+
+
 def test_held_out_layouts(model):
     pages, texts = zip(*map(labelled_page, range(10_000, 10_400)))
     assert sum(map(str.__eq__, model(pa.array(pages)).to_pylist(), texts)) >= 0.95 * len(pages)
