@@ -10,6 +10,7 @@ from tests.test_ingest import NOW, company_page
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 PAGE_JOBS = [
     "ingest_statement_pages",
+    "pages_to_mart",
 ]
 
 
