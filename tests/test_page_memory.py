@@ -11,6 +11,7 @@ BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 PAGE_JOBS = [
     "ingest_statement_pages",
     "pages_to_mart",
+    "streamed_batches",
 ]
 
 
