@@ -13,6 +13,7 @@ PAGE_JOBS = [
     "pages_to_mart",
     "streamed_batches",
     "stream_ingest_pages",
+    "parsed_tables",
 ]
 
 
