@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.functions.amounts import parse_amount
 from ledgermill.functions.periods import parse_period_end
 from ledgermill.operators import facts, pages
-from ledgermill.operators.facts import FACT_KEY, WRITE_ORDER
+from ledgermill.operators.facts import FACT_KEY, SERIES, WRITE_ORDER
 from ledgermill.operators.ordered import by_ranges
-from ledgermill.operators.relational import last_row, lookup, none_null
+from ledgermill.operators.relational import last_row, lookup, none_null, union_batches
 from ledgermill.operators.reshape import melt_metrics
 from ledgermill.sources.workspace import materialize
 
@@ -19,10 +19,15 @@ READING = ("raw_value", "currency")
 
 
 def newer_than_stored(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """The arrived current facts that are new to a table of current facts or were written later."""
+    """The arrived current facts that are new to a table of current facts or were written later.
+
+    Both sides are dealt out by series, which compresses far better than a join on the whole key would.
+    """
     stamps = stored.select(*FACT_KEY, F.struct(*WRITE_ORDER).alias("stored_as"))
+    both = union_batches(arrived.withColumn("has_arrived", F.lit(True)), stamps).repartition(*SERIES)
+    stored_as = F.first("stored_as", ignorenulls=True).over(Window.partitionBy(*SERIES, "period_end"))
     is_newer = F.col("stored_as").isNull() | (F.struct(*WRITE_ORDER) > F.col("stored_as"))
-    return arrived.join(stamps, list(FACT_KEY), "left").where(is_newer).select(*arrived.columns)
+    return both.withColumn("stored_as", stored_as).where(F.col("has_arrived") & is_newer).select(*arrived.columns)
 
 
 def version_history(raw: DataFrame) -> DataFrame:

@@ -32,4 +32,4 @@ def load_current(
     stored = current_table(spark, data_dir)
     if not files.exists(spark, table_path(data_dir, "raw_facts")) and stored.batches.numbers():
         return stored.read().where(is_wanted & F.col("statement").isin(*statements))
-    return facts.current(load(spark, data_dir, "raw_facts").where(is_wanted), statements)
+    return facts.current(load(spark, data_dir, "raw_facts").where(is_wanted), statements, whole_reports=not lines)
