@@ -73,7 +73,8 @@ def listed_codes(master: DataFrame) -> DataFrame:
 
 def join_stock_master(facts: DataFrame, stocks: DataFrame) -> DataFrame:
     """Repeat each fact for each row of its stock in `listed_names`. Unlisted stocks drop out."""
-    return lookup(facts, stocks, ["stock_code"], "inner")
+    # Unlike a lookup, a plain join leaves facts that are already dealt out by stock where they are.
+    return facts.join(stocks, "stock_code").select(*facts.columns, *stocks.drop("stock_code").columns)
 
 
 def project_mart(facts: DataFrame) -> DataFrame:
@@ -90,9 +91,12 @@ def stock_dimension(master: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def reported_facts(raw: DataFrame, stocks: DataFrame) -> DataFrame:
     """The rows of the annual and latest reports of the stocks in a `stock_dimension`."""
+    return _reported(fact_ops.typed(raw), stocks)
+
+
+def _reported(typed: DataFrame, stocks: DataFrame) -> DataFrame:
     return (
-        fact_ops.typed(raw)
-        .transform(join_stock_master, stocks)
+        typed.transform(join_stock_master, stocks)
         .transform(attach_fiscal_calendar)
         .transform(flag_latest)
         .transform(keep_annual_or_latest)
@@ -104,12 +108,17 @@ def build_mart(
 ) -> DataFrame:
     """The mart of these raw facts. Pass a calendar or a metric order that is already at hand.
 
-    Interim reports are dropped first. The facts are not compacted, since the last step removes
-    repeats anyway.
+    The facts are shuffled once, by stock, and all steps follow in that task. They are not compacted,
+    since the last step removes repeats anyway.
     """
     stocks = stock_dimension(master, build_calendar(raw) if calendar is None else calendar)
     order = materialize(fact_ops.metric_order(raw)) if order is None else order
-    return project_mart(fact_ops.attach_metric_order(reported_facts(raw, stocks), order))
+    return fact_ops.stock_by_stock(
+        fact_ops.typed(raw),
+        raw,
+        lambda facts: project_mart(fact_ops.attach_metric_order(_reported(facts, stocks), order)),
+        lambda facts: project_mart(_reported(fact_ops.gather_in_order(facts, order), stocks)),
+    )
 
 
 def stock_holdings(raw: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from tests.support import assert_same_rows, defined_result, read_table, settings
 
 BY_STOCK = [
     "upsert_current_facts",
+    "mart_run_summary",
 ]
 
 
@@ -86,3 +87,8 @@ def test_upserts_do_not_pile_up_small_files(spark, out_dir, monkeypatch):
             table.upsert(number, spark.range(number, number + 1), ["id"])
     assert len(list(Path(out_dir).glob("batch=*3/*/*.parquet"))) <= 2
     assert_same_rows(table.read(), spark.range(4))
+
+
+def test_a_run_summary_shuffles_facts_once_to_compact_and_once_for_the_mart(spark, awkward_dir, shuffles):
+    partitionings = carrying("raw_value", shuffles_of(JOBS["mart_run_summary"](spark, awkward_dir)) + shuffles)
+    assert [partitioning.split(")")[0] for partitioning in partitionings] == ["hashpartitioning(stock_code, 8"] * 2
