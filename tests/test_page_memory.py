@@ -14,6 +14,7 @@ PAGE_JOBS = [
     "streamed_batches",
     "stream_ingest_pages",
     "parsed_tables",
+    "reconcile_pages_with_store",
 ]
 
 
