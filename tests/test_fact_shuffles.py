@@ -20,6 +20,7 @@ from tests.support import assert_same_rows, defined_result, read_table, settings
 BY_STOCK = [
     "upsert_current_facts",
     "mart_run_summary",
+    "clean_facts",
 ]
 
 
@@ -92,3 +93,9 @@ def test_upserts_do_not_pile_up_small_files(spark, out_dir, monkeypatch):
 def test_a_run_summary_shuffles_facts_once_to_compact_and_once_for_the_mart(spark, awkward_dir, shuffles):
     partitionings = carrying("raw_value", shuffles_of(JOBS["mart_run_summary"](spark, awkward_dir)) + shuffles)
     assert [partitioning.split(")")[0] for partitioning in partitionings] == ["hashpartitioning(stock_code, 8"] * 2
+
+
+def test_cleaning_shuffles_no_typed_column(spark, awkward_dir, shuffles):
+    planned = shuffles_of(JOBS["clean_facts"](spark, awkward_dir))
+    assert carrying("raw_value", planned)
+    assert not any(carrying(column, planned) for column in ("value", "unit", "period_end"))
