@@ -15,6 +15,7 @@ PAGE_JOBS = [
     "stream_ingest_pages",
     "parsed_tables",
     "reconcile_pages_with_store",
+    "tagged_tables",
 ]
 
 
