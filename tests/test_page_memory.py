@@ -16,6 +16,7 @@ PAGE_JOBS = [
     "parsed_tables",
     "reconcile_pages_with_store",
     "tagged_tables",
+    "page_facts",
 ]
 
 
