@@ -99,3 +99,11 @@ def test_cleaning_shuffles_no_typed_column(spark, awkward_dir, shuffles):
     planned = shuffles_of(JOBS["clean_facts"](spark, awkward_dir))
     assert carrying("raw_value", planned)
     assert not any(carrying(column, planned) for column in ("value", "unit", "period_end"))
+
+
+def test_any_session_writes_both_verdicts_without_sorting(spark, awkward_dir):
+    other, writers = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters"
+    assert int(other.conf.get(writers)) == 0
+    quarantined = JOBS["quarantine_bad_facts"](other, awkward_dir)
+    assert int(other.conf.get(writers)) > 2
+    assert_same_rows(quarantined, defined_result("quarantine_bad_facts", awkward_dir))
