@@ -18,6 +18,7 @@ from ledgermill.sources.stores import BatchTable, KeyedTable
 from ledgermill.sources.tables import list_parts, load, read_parts, table_path
 from ledgermill.sources.text_files import scan_stock_master, write_csv
 from ledgermill.sources.workspace import (
+    broadcast_if_short,
     dropping_intermediates,
     materialize,
     output_folder,
@@ -160,6 +161,7 @@ class LiveMart:
         held = lookup(self.holdings.read(), parts, ["stamp"], "semi")
         neighbours = lookup(held, distinct_keys(altered, "source_file"), ["source_file"], "semi")
         stocks = materialize(distinct_keys(union_batches(neighbours, altered, differences), "stock_code"))
+        stocks = broadcast_if_short(stocks)
         needed = parts.join(neighbours.union(facts.of_stocks(held, stocks)).select("stamp").distinct(), "stamp")
         changes = self._rebuild(number, read_parts(needed, schemas.RAW_FACTS), master, altered, stocks)
         self.inputs.write(number, inputs)
@@ -168,7 +170,7 @@ class LiveMart:
     def _rebuild(
         self, number: int, raw: DataFrame, master: DataFrame, altered: DataFrame, stocks: DataFrame
     ) -> DataFrame:
-        crawl_files = distinct_keys(altered, "source_file")
+        crawl_files = broadcast_if_short(materialize(distinct_keys(altered, "source_file")))
         reordered = facts.metric_order(lookup(raw, crawl_files, ["source_file"], "semi"))
         self.line_order.replace(number, reordered, crawl_files)
         theirs = materialize(facts.of_stocks(raw.drop("stamp"), stocks))

@@ -107,3 +107,10 @@ def test_any_session_writes_both_verdicts_without_sorting(spark, awkward_dir):
     quarantined = JOBS["quarantine_bad_facts"](other, awkward_dir)
     assert int(other.conf.get(writers)) > 2
     assert_same_rows(quarantined, defined_result("quarantine_bad_facts", awkward_dir))
+
+
+def test_a_refresh_picks_its_stocks_without_shuffling_the_store_or_the_mart(spark, awkward_dir, shuffles):
+    changes = JOBS["refresh_report_mart"](spark, awkward_dir)
+    partitionings = carrying("raw_value", shuffles)
+    assert partitionings and not any("coalesce(" in partitioning for partitioning in partitionings)
+    assert_same_rows(changes, defined_result("refresh_report_mart", awkward_dir))
