@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ledgermill import schemas
 from ledgermill.functions.amounts import parse_amount
-from ledgermill.functions.fingerprints import fingerprint
 from ledgermill.operators import facts as fact_ops
 from ledgermill.operators.relational import distinct_keys, lookup, top_rows
 from ledgermill.sources.workspace import materialize
@@ -122,13 +121,9 @@ def build_mart(
 
 
 def stock_holdings(raw: DataFrame) -> DataFrame:
-    """The ``n_rows`` of each type and stock once compacted; for income, per fiscal month with its last period.
-
-    Repeats are told by a fingerprint, so no label or amount is shuffled.
-    """
-    printed = (part for name in ("source_file", *fact_ops.PRINTED_COLUMNS) for part in (F.isnull(name), name))
+    """The ``n_rows`` of each type and stock once compacted; for income, per fiscal month with its last period."""
     dates = (F.when(F.col("statement") == INCOME, F.col(name)).alias(name) for name in ("fiscal_month", "period_end"))
-    compacted = fact_ops.typed(raw).select("statement", "stock_code", *dates, *fingerprint(*printed)).distinct()
+    compacted = fact_ops.with_types(fact_ops.compact(raw)).select("statement", "stock_code", *dates)
     totals = F.max("period_end").alias("period_end"), F.count("*").alias("n_rows")
     return compacted.groupBy("statement", "stock_code", "fiscal_month").agg(*totals)
 

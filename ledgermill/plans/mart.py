@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill import schemas
-from ledgermill.functions.amounts import format_amount
+from ledgermill.functions.amounts import format_amount, parse_amount
 from ledgermill.functions.periods import utc_midnight
 from ledgermill.operators import facts, mart
 from ledgermill.operators.relational import changed_rows, counts_by, distinct_keys, lookup, union_batches
@@ -43,7 +43,7 @@ def publish_mart(spark: SparkSession, fact_store: str, stock_list: str, out_dir:
     """Write the calendar and the mart as tables, and the mart as sorted CSV per statement type.
 
     The fact store is Parquet or a folder of statement CSV files, the stock list Parquet or CSV. The
-    store is read three times: for the calendar and the counts, for the order of its lines, and for the facts.
+    store is shuffled twice, both times by stock: for the calendar and the counts, and for the facts.
     """
     raw, rejections = open_fact_store(spark, fact_store, out_dir)
     master = scan_stock_master(spark, stock_list)
@@ -54,7 +54,9 @@ def publish_mart(spark: SparkSession, fact_store: str, stock_list: str, out_dir:
 
     (holdings, calendar), order = side_by_side(spark, take_stock, lambda: materialize(facts.metric_order(raw)))
     published = write_table(mart.build_mart(raw, master, calendar, order), f"{out_dir}/mart")
-    printable = mart.sort_mart(published).withColumn("value", format_amount("value"))
+    # Reading the amounts anew keeps them out of the sort's shuffle.
+    in_order = mart.sort_mart(published.drop("value")).withColumn("value", parse_amount("raw_value"))
+    printable = in_order.withColumn("value", format_amount("value"))
     _, before, after = side_by_side(
         spark,
         lambda: write_csv(printable, f"{out_dir}/mart_csv", MART_HEADERS, partition_by="statement"),

@@ -114,3 +114,10 @@ def test_a_refresh_picks_its_stocks_without_shuffling_the_store_or_the_mart(spar
     partitionings = carrying("raw_value", shuffles)
     assert partitionings and not any("coalesce(" in partitioning for partitioning in partitionings)
     assert_same_rows(changes, defined_result("refresh_report_mart", awkward_dir))
+
+
+def test_publishing_shuffles_facts_by_stock_and_sorts_them_without_their_values(spark, awkward_dir, shuffles):
+    JOBS["build_report_mart"](spark, awkward_dir)
+    leading_keys = [re.match(r"\w+\(\w+", partitioning)[0] for partitioning in carrying("raw_value", shuffles)]
+    assert leading_keys == ["hashpartitioning(stock_code"] * 2 + ["rangepartitioning(statement"]
+    assert not carrying("value", shuffles)
