@@ -11,12 +11,16 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from ledgermill import session
 from ledgermill.cli import JOBS
 from ledgermill.operators import facts
 from ledgermill.sources import stores
 from tests import plain
 from tests.support import assert_same_rows, defined_result, read_table, settings
 
+SIZED_TO_THE_STORE = [
+    "magnitude_outliers",
+]
 BY_STOCK = [
     "upsert_current_facts",
     "mart_run_summary",
@@ -121,3 +125,15 @@ def test_publishing_shuffles_facts_by_stock_and_sorts_them_without_their_values(
     leading_keys = [re.match(r"\w+\(\w+", partitioning)[0] for partitioning in carrying("raw_value", shuffles)]
     assert leading_keys == ["hashpartitioning(stock_code"] * 2 + ["rangepartitioning(statement"]
     assert not carrying("value", shuffles)
+
+
+@pytest.mark.parametrize("name", SIZED_TO_THE_STORE)
+def test_a_larger_store_gets_more_tasks_rather_than_larger_ones(spark, awkward_dir, shuffles, monkeypatch, name):
+    other, n_tasks = spark.newSession(), spark.sparkContext.defaultParallelism + 12
+    other.conf.set("spark.sql.files.openCostInBytes", "1")
+    store = Path(awkward_dir, "raw_facts.parquet")
+    monkeypatch.setattr(session, "BYTES_PER_TASK", store.stat().st_size // n_tasks)
+    result = JOBS[name](other, awkward_dir)
+    widths = [int(re.search(r", (\d+)\), ", one)[1]) for one in carrying("metric_name", shuffles + shuffles_of(result))]
+    assert min(widths) >= n_tasks
+    assert other.read.parquet(str(store)).rdd.getNumPartitions() >= n_tasks
