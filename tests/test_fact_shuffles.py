@@ -21,6 +21,7 @@ from tests.support import assert_same_rows, defined_result, read_table, settings
 SIZED_TO_THE_STORE = [
     "magnitude_outliers",
     "first_copies",
+    "year_over_year_growth",
 ]
 BY_STOCK = [
     "upsert_current_facts",
