@@ -17,6 +17,7 @@ PAGE_JOBS = [
     "reconcile_pages_with_store",
     "tagged_tables",
     "page_facts",
+    "tables_per_statement",
 ]
 
 
