@@ -22,6 +22,7 @@ SIZED_TO_THE_STORE = [
     "magnitude_outliers",
     "first_copies",
     "year_over_year_growth",
+    "review_sample",
 ]
 BY_STOCK = [
     "upsert_current_facts",
