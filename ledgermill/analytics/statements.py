@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgermill.functions.amounts import ratio
@@ -54,23 +54,25 @@ def export_wide_statements(spark: SparkSession, data_dir: str, out_dir: str | No
     return write_table(ordered, f"{output_folder(spark, 'wide', out_dir)}/wide_statements", "statement")
 
 
-def with_base(lines: DataFrame, current: DataFrame) -> DataFrame:
-    """Add ``base_value``: the report's total assets for balance-sheet lines, its revenue for flows."""
-    report = ["stock_code", "period_end", "currency", "base_statement"]
+def with_base(lines: DataFrame) -> DataFrame:
+    """Add ``base_value``: the report's total assets for balance-sheet lines, its revenue for flows.
+
+    The base is itself one of a report's current lines, so facts that are dealt out by stock need no shuffle.
+    """
     statement = F.col("statement")
-    base_statement = F.when(statement.isin(*FLOW_STATEMENTS), INCOME).otherwise(statement).alias("base_statement")
-    bases = current.where(is_top_line("revenue") | is_top_line("total_assets")).select("*", base_statement)
-    base_values = bases.select(*report, F.col("value").alias("base_value"))
-    return lookup(lines.select("*", base_statement), base_values, report).drop("base_statement")
+    base_statement = F.when(statement.isin(*FLOW_STATEMENTS), INCOME).otherwise(statement)
+    report = Window.partitionBy("stock_code", "period_end", "currency", base_statement)
+    base = F.when(is_top_line("revenue") | is_top_line("total_assets"), F.col("value"))
+    return lines.withColumn("base_value", F.max(base).over(report))
 
 
 def common_size(current: DataFrame) -> DataFrame:
     """Each valued line of the three main statements as a share of its base."""
     valued = current.where((F.col("statement") != KEY_INDICATORS) & F.col("value").isNotNull())
     share = ratio("value", "base_value").alias("base_share")
-    return with_base(valued, current).select(*FACT_KEY, "value", "base_value", share)
+    return with_base(valued).select(*FACT_KEY, "value", "base_value", share)
 
 
 def common_size_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Express every line as a share of revenue or assets, to compare any sizes and currencies."""
-    return common_size(load_current(spark, data_dir, [BALANCE_SHEET, *FLOW_STATEMENTS]))
+    return load_current(spark, data_dir, [BALANCE_SHEET, *FLOW_STATEMENTS], then=common_size)

@@ -18,7 +18,7 @@ from ledgermill.operators.facts import FACT_KEY, METRIC, SERIES
 from ledgermill.operators.ordered import by_ranges
 from ledgermill.operators.relational import lookup
 from ledgermill.sources.current import load_current
-from ledgermill.sources.workspace import materialize, output_folder, write_table
+from ledgermill.sources.workspace import broadcast_if_short, materialize, output_folder, write_table
 
 # A line needs this many observations for a norm of its own. Rarer lines get that of their statement.
 MIN_OBSERVATIONS = 20
@@ -34,24 +34,30 @@ _LARGE_DEVIATION = 10.0
 _NORM = ["statement", *METRIC, "signal"]
 
 
-def signals(current: DataFrame) -> DataFrame:
-    """A row per figure and ``signal``, mix or movement, with its ``reading`` if there is one.
+def signals(based: DataFrame) -> DataFrame:
+    """A row per figure of `with_base` and ``signal``, mix or movement, with its ``reading`` if there is one.
 
     Movement is measured from the closer of the two years before, so that the return to normal after
     an odd year is not odd as well. A line's first year is measured from the two years after it.
     """
-    years = Window.partitionBy(*SERIES, "currency", F.month("period_end")).orderBy("period_end")
+    line = (*SERIES, "currency", "month")
+    years = Window.partitionBy(*line).orderBy("period_end")
 
     def smaller_change(step: int) -> Column:
         near, far = (F.col("log_size") - F.lag("log_size", n * step).over(years) for n in (1, 2))
         return F.when(F.abs(far) < F.abs(near), far).otherwise(near)
 
+    # The sketches of `learn_norms` depend on the order of the rows, so these are always dealt out by line.
+    # Sorted rows take less room in that shuffle.
     moved = (
-        current.withColumn("log_size", F.log(F.abs("value")))
-        .where(F.col("value").isNotNull())
+        based.where(F.col("value").isNotNull())
+        .sortWithinPartitions(*SERIES, "period_end")
+        .withColumn("month", F.month("period_end"))
+        .repartition(*line)
+        .withColumn("log_size", F.log(F.abs("value")))
         .withColumn("movement", F.coalesce(smaller_change(1), smaller_change(-1)))
     )
-    mixed = with_base(moved, current).withColumn("mix", _damped(ratio("value", "base_value") / _SMALL_SHARE))
+    mixed = moved.withColumn("mix", _damped(ratio("value", "base_value") / _SMALL_SHARE))
     return mixed.unpivot(list(FACT_KEY), ["mix", "movement"], "signal", "reading")
 
 
@@ -87,9 +93,9 @@ def score_reports(readings: DataFrame, norms: DataFrame) -> DataFrame:
 
 def score_unusual_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn what normal reports look like, store that, and rank all reports for checking by hand."""
-    readings = materialize(signals(load_current(spark, data_dir)))
+    readings = materialize(signals(load_current(spark, data_dir, then=with_base)))
     norms = write_table(learn_norms(readings), f"{output_folder(spark, 'report-norms', out_dir)}/norms")
-    scored = score_reports(readings, norms)
+    scored = score_reports(readings, broadcast_if_short(norms))
     ordered, window = by_ranges(scored, [], [F.desc("score"), "stock_code", "period_end"])
     return window.number(ordered, "unusual_rank").select("unusual_rank", *scored.columns)
 

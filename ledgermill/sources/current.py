@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,15 +21,20 @@ def current_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def load_current(
-    spark: SparkSession, data_dir: str, statements: Sequence[str] = STATEMENTS, lines: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    statements: Sequence[str] = STATEMENTS,
+    lines: Sequence[str] = (),
+    then: Callable[[DataFrame], DataFrame] = lambda current: current,
 ) -> DataFrame:
     """The current facts of these types and, if ``lines`` names some TOP_LINES, with their labels.
 
     They are worked out from the folder's raw facts. A folder that has only a `current_table` gives
-    that, so many jobs can share one pass over the store.
+    that, so many jobs can share one pass over the store. ``then`` is a further step, as in `facts.current`.
     """
     is_wanted = F.col("metric_name").isin([TOP_LINES[name][1] for name in lines]) if lines else F.lit(True)
     stored = current_table(spark, data_dir)
     if not files.exists(spark, table_path(data_dir, "raw_facts")) and stored.batches.numbers():
-        return stored.read().where(is_wanted & F.col("statement").isin(*statements))
-    return facts.current(load(spark, data_dir, "raw_facts").where(is_wanted), statements, whole_reports=not lines)
+        return then(stored.read().where(is_wanted & F.col("statement").isin(*statements)))
+    raw = load(spark, data_dir, "raw_facts").where(is_wanted)
+    return facts.current(raw, statements, whole_reports=not lines, then=then)

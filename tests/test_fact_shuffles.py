@@ -28,6 +28,7 @@ BY_STOCK = [
     "upsert_current_facts",
     "mart_run_summary",
     "clean_facts",
+    "common_size_statements",
 ]
 
 
@@ -140,3 +141,8 @@ def test_a_larger_store_gets_more_tasks_rather_than_larger_ones(spark, awkward_d
     widths = [int(re.search(r", (\d+)\), ", one)[1]) for one in carrying("metric_name", shuffles + shuffles_of(result))]
     assert min(widths) >= n_tasks
     assert other.read.parquet(str(store)).rdd.getNumPartitions() >= n_tasks
+
+
+def test_scoring_shuffles_no_facts_to_meet_their_bases_or_norms(spark, awkward_dir, shuffles):
+    JOBS["score_unusual_reports"](spark, awkward_dir)
+    assert [len(carrying(column, shuffles)) for column in ("raw_value", "value", "reading")] == [1, 1, 0]
