@@ -39,7 +39,8 @@ def rows_per_kind(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that are no exact repeat within their file, before any code is normalised."""
-    return facts.dedup_rows(_raw(spark, data_dir), facts.PRINTED_COLUMNS).select(*_ROW)
+    raw = _raw(spark, data_dir)
+    return facts.dedup_rows(facts.cut_long_splits(raw, raw), facts.PRINTED_COLUMNS).select(*_ROW)
 
 
 def stock_statements(spark: SparkSession, data_dir: str) -> DataFrame:

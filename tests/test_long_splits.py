@@ -15,6 +15,7 @@ from tests.test_scale import plan_of
 MOST_ROWS = 200
 GROUPING_JOBS = [
     "magnitude_outliers",
+    "first_copies",
 ]
 
 
