@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgermill.functions.amounts import PLAIN_AMOUNT, parse_amount, scale_by_unit
@@ -14,7 +14,7 @@ from ledgermill.functions.text import compatibility_form, remove_spaces
 from ledgermill.operators import facts
 from ledgermill.operators.relational import lookup, none_null, top_rows
 from ledgermill.sources.tables import load
-from ledgermill.sources.workspace import materialize, output_folder, report, write_with_quarantine
+from ledgermill.sources.workspace import is_short, materialize, output_folder, report, write_with_quarantine
 from ledgermill.vocabulary import BALANCE_SHEET, FLOW_STATEMENTS, STATEMENTS
 
 # Every magnitude that statements print, and the endings that may follow one.
@@ -90,13 +90,24 @@ def recover_lost_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_sample(raw: DataFrame, per_stratum: int = 50, seed: int = 0) -> DataFrame:
     """Draw compacted facts evenly from each type and unit.
 
-    The draw is by a hash of a row's identity, so it does not depend on how the rows are split.
+    The draw is by a hash of a row's identity, so it does not depend on how the rows are split. The hashes are
+    counted by order of magnitude, so that only the few rows that can win are sorted if the strata can be broadcast.
     """
     stratum, typed = ["statement", "unit"], facts.with_types(facts.compact(raw))
     cleaned = materialize(typed.select("source_file", "row_no", *stratum, "stock_code", "raw_value"))
     lot = [F.xxhash64(F.lit(seed), "source_file", "row_no"), "source_file", "row_no"]
-    sizes = cleaned.groupBy(*stratum).agg(F.count("row_no").alias("stratum_size"))
-    return lookup(top_rows(cleaned, stratum, lot, per_stratum, "draw"), sizes, stratum).select(
+    level = F.floor(F.log1p(lot[0].cast("double") + 2.0**63))
+    levels = cleaned.groupBy(*stratum, level.alias("level")).agg(F.count("row_no").alias("n"))
+    n_lower = F.sum("n").over(Window.partitionBy(*stratum).orderBy("level")) - F.col("n")
+    strata = materialize(
+        levels.withColumn("winning_level", F.when(n_lower < per_stratum, F.col("level")))
+        .groupBy(*stratum)
+        .agg(F.sum("n").alias("stratum_size"), F.max("winning_level").alias("last_level"))
+    )
+    if is_short(strata):
+        bounded = lookup(cleaned, F.broadcast(strata), stratum)
+        cleaned = bounded.where(level <= F.col("last_level")).select(*cleaned.columns)
+    return lookup(top_rows(cleaned, stratum, lot, per_stratum, "draw"), strata, stratum).select(
         "source_file",
         "row_no",
         *stratum,

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from ledgermill.cli import JOBS
 from ledgermill.operators import facts
+from ledgermill.quality import validation
 from ledgermill.sources.tables import load
-from tests.support import as_on_a_cluster, assert_same_rows, fact, fact_file, records, write_tables
+from tests.support import as_on_a_cluster, assert_same_rows, fact, fact_file, records, settings, write_tables
 from tests.test_scale import plan_of
 
 MOST_ROWS = 200
@@ -17,6 +18,7 @@ GROUPING_JOBS = [
     "magnitude_outliers",
     "first_copies",
     "year_over_year_growth",
+    "review_sample",
 ]
 
 
@@ -79,3 +81,19 @@ def test_no_task_gets_the_whole_row_group_of_a_crowded_stock(spark, store_dir, m
 def test_short_splits_cost_no_shuffle(spark, store_dir):
     raw = load(spark, store_dir, "raw_facts")
     assert "Exchange" not in plan_of(facts.cut_long_splits(raw, raw))
+
+
+@pytest.mark.parametrize(("per_stratum", "most_sorted"), [(1, 20), (5, 60), (60, 250)])
+def test_a_sample_sorts_only_the_rows_that_can_win(spark, store_dir, monkeypatch, per_stratum, most_sorted):
+    raw, n_sorted, top_rows = load(spark, store_dir, "raw_facts"), [], validation.top_rows
+
+    def counted(rows, *args):
+        n_sorted.append(rows.count())
+        return top_rows(rows, *args)
+
+    monkeypatch.setattr(validation, "top_rows", counted)
+    from_all_rows = validation.stratified_sample(raw, per_stratum)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        assert_same_rows(validation.stratified_sample(raw, per_stratum), from_all_rows)
+    assert n_sorted[0] == facts.compact(raw).count()
+    assert n_sorted[1] <= most_sorted
