@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgermill import schemas
 from ledgermill.operators import facts
+from ledgermill.session import fit_tasks
 from ledgermill.sources import files
 from ledgermill.sources.stores import KeyedTable
 from ledgermill.sources.tables import load, table_path
@@ -35,6 +36,7 @@ def load_current(
     is_wanted = F.col("metric_name").isin([TOP_LINES[name][1] for name in lines]) if lines else F.lit(True)
     stored = current_table(spark, data_dir)
     if not files.exists(spark, table_path(data_dir, "raw_facts")) and stored.batches.numbers():
+        fit_tasks(spark, stored.size())
         return then(stored.read().where(is_wanted & F.col("statement").isin(*statements)))
     raw = load(spark, data_dir, "raw_facts").where(is_wanted)
     return facts.current(raw, statements, whole_reports=not lines, then=then)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrameWriter
 from ledgermill import session
 from ledgermill.cli import JOBS
 from ledgermill.operators import facts
-from ledgermill.sources import stores
+from ledgermill.sources import files, stores
 from tests import plain
 from tests.support import assert_same_rows, defined_result, read_table, settings
 
@@ -143,6 +143,17 @@ def test_a_larger_store_gets_more_tasks_rather_than_larger_ones(spark, awkward_d
     assert other.read.parquet(str(store)).rdd.getNumPartitions() >= n_tasks
 
 
+@pytest.mark.parametrize("name", ["year_over_year_growth", "trailing_twelve_months"])
+def test_stored_current_facts_get_tasks_by_their_size_too(spark, awkward_dir, out_dir, monkeypatch, name):
+    stored = JOBS["upsert_current_facts"](spark, awkward_dir, out_dir)
+    n_bytes = sum(files.total_size(spark, path) for path in stored.inputFiles())
+    other, n_tasks = spark.newSession(), spark.sparkContext.defaultParallelism + 12
+    monkeypatch.setattr(session, "BYTES_PER_TASK", n_bytes // n_tasks + 1)
+    result = JOBS[name](other, out_dir)
+    assert [int(re.search(r", (\d+)\), ", one)[1]) for one in carrying("metric_name", shuffles_of(result))] == [n_tasks]
+    assert_same_rows(result, defined_result(name, awkward_dir))
+
+
 def test_scoring_shuffles_no_facts_to_meet_their_bases_or_norms(spark, awkward_dir, shuffles):
     JOBS["score_unusual_reports"](spark, awkward_dir)
     assert [len(carrying(column, shuffles)) for column in ("raw_value", "value", "reading")] == [1, 1, 0]
